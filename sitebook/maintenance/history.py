@@ -25,28 +25,16 @@ def site_versions(establishments: DataFrame, updates: DataFrame) -> DataFrame:
     Of records with the same edit time only the winning one counts, and an edit that changes
     none of the three values opens no version.
     """
-    ranked_values = F.struct("update_id", F.struct(*TRACKED_COLUMNS).alias("values"))
-    moments = (
-        all_records(establishments, updates)
-        .groupBy("siret", F.col(EDITED_AT).alias("valid_from"))
-        .agg(F.max(ranked_values)["values"].alias("values"))
-    )
-    block = time_slot(F.col("valid_from"), _BLOCK)
-    compared = with_running(
-        moments, "siret", ["valid_from"], block, previous=greatest_before(F.struct("valid_from", "values"))
-    )
-    openings = compared.where(~F.col("values").eqNullSafe(F.col("previous.values"))).drop("previous")
-    versions = with_running(
-        materialize(openings),
-        "siret",
-        ["valid_from"],
-        block,
-        earlier=rows_before(),
-        valid_to=least_after(F.col("valid_from")),
+    edited = updates.select("siret").distinct()
+    stock = establishments.select("siret", EDITED_AT, *TRACKED_COLUMNS).dropDuplicates(["siret"])
+    # Most sites have no update, and so exactly one version, which needs no sorting.
+    unchanged = stock.join(edited, "siret", "left_anti").select(
+        "siret", F.col(EDITED_AT).alias("valid_from"), F.struct(*TRACKED_COLUMNS).alias("values")
     )
-    return versions.select(
+    changing = _versions(all_records(stock.join(edited, "siret", "left_semi"), updates))
+    return changing.unionByName(unchanged, allowMissingColumns=True).select(
         "siret",
-        (F.col("earlier") + 1).cast("int").alias("version_number"),
+        (F.zeroifnull("earlier") + 1).cast("int").alias("version_number"),
         "values.*",
         "valid_from",
         "valid_to",
@@ -54,6 +42,20 @@ def site_versions(establishments: DataFrame, updates: DataFrame) -> DataFrame:
     )
 
 
+def _versions(records: DataFrame) -> DataFrame:
+    """The records that open a version, with the number of ``earlier`` ones and ``valid_to``."""
+    ranked_values = F.struct("update_id", F.struct(*TRACKED_COLUMNS).alias("values"))
+    moments = records.groupBy("siret", F.col(EDITED_AT).alias("valid_from")).agg(
+        F.max(ranked_values)["values"].alias("values")
+    )
+    in_time = {"key": "siret", "order": ["valid_from"], "block": time_slot(F.col("valid_from"), _BLOCK)}
+    compared = with_running(moments, **in_time, previous=greatest_before(F.struct("valid_from", "values")))
+    openings = compared.where(~F.col("values").eqNullSafe(F.col("previous.values"))).drop("previous")
+    return with_running(
+        materialize(openings), **in_time, earlier=rows_before(), valid_to=least_after(F.col("valid_from"))
+    )
+
+
 def stock_as_known(establishments: DataFrame, updates: DataFrame, days: Sequence[date]) -> DataFrame:
     """Sites and active sites per department, from only what had arrived before each day.
 

@@ -98,16 +98,21 @@ def _contacts(sparse: DataFrame, spots: DataFrame, radius: float) -> DataFrame:
 
 
 def _dense_contacts(dense: DataFrame, radius: float) -> DataFrame:
-    """Pairs of dense cells that touch, found from each spot's nearest point in the other cell."""
-    index = PointIndex(dense.withColumnRenamed("unit", "label"), _CELL, radius)
-    ahead = F.array(
+    """Pairs of dense cells that touch: some spot of one has a nearest point in the other."""
+    index = PointIndex(dense.selectExpr("unit AS other", "x", "y", "0 AS label"), ["other"], radius)
+    behind = F.array(
         *(
-            F.struct((F.col("cell_x") + dx).alias("cell_x"), (F.col("cell_y") + dy).alias("cell_y"))
+            F.struct((F.col("cell_x") - dx).alias("cell_x"), (F.col("cell_y") - dy).alias("cell_y"))
             for dx, dy in _CELLS_AHEAD
         )
     )
-    found = index.search(dense.select("unit", "x", "y", F.inline(F.array_distinct(ahead))))
-    return found.select("unit", F.col("label").alias("other"))
+    cells = dense.select(*_CELL, F.col("unit").alias("other")).distinct()
+    neighbours = materialize(
+        cells.select("other", F.inline(F.array_distinct(behind))).join(cells, _CELL, "left_semi")
+    )
+    probes = balanced_join(dense, neighbours, _CELL, "inner", spread_by=["x", "y"])
+    touching = index.nearest_distance(probes.select(F.struct("unit", "other").alias("id"), "other", "x", "y"))
+    return touching.select("id.*")
 
 
 def _name_clusters(cores: DataFrame, edges: DataFrame) -> DataFrame:

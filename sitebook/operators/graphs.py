@@ -5,32 +5,35 @@ has converged, with no limit on the passes. Every pass is written to the shared
 lost executor costs one step and the plan does not grow. Hubs are handled by salted joins.
 """
 
-from itertools import count
+from collections.abc import Iterator
+from itertools import count, islice
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from sitebook.operators.joins import balanced_join
 from sitebook.storage import materialize
 
+# A task holds this many Arrow batches of edges at a time, by default a million edges.
+_CHUNK_BATCHES = 100
+
 
 def connected_components(edges: DataFrame) -> DataFrame:
     """Every ``node`` of an undirected graph with its ``component``'s least node and ``size``.
 
     ``edges`` has the columns ``a`` and ``b``. A node whose only edges lead to itself is left
     out. This is randomised contraction (Bögeholz, Brand and Todor, "In-database connected
-    component analysis", 2020): each node merges into the neighbour with the lowest hash, and
-    edges inside a merged node vanish, so the graph shrinks geometrically and never grows.
+    component analysis", 2020): each node merges into the lowest-hashed node that it can see,
+    and edges inside a merged node vanish, so the graph shrinks geometrically and never grows.
     """
     merges = []
     remaining = materialize(_proper_edges(edges))
     for seed in count():
-        both_ways = remaining.select(F.explode(F.array("a", "b")).alias("node"), "a", "b")
-        lower_end = F.least(
-            *(F.struct(F.xxhash64(end, F.lit(seed)), F.col(end).alias("end")) for end in "ab")
-        )
-        merged = both_ways.groupBy("node").agg(F.min(lower_end)["end"].alias("component"))
-        merges.append(materialize(merged))
+        sightings = _lowest_in_sight(remaining, seed)
+        lowest = F.min_by("seen", F.xxhash64("seen", F.lit(seed))).alias("component")
+        merges.append(materialize(sightings.groupBy("node").agg(lowest)))
         contracted = _relabel(_relabel(remaining, "a", merges[-1]), "b", merges[-1], remaining)
         remaining = materialize(_proper_edges(contracted))
         if remaining.isEmpty():
@@ -45,6 +48,37 @@ def connected_components(edges: DataFrame) -> DataFrame:
     return named.select("node", F.col("least").alias("component"), "size")
 
 
+def _lowest_in_sight(edges: DataFrame, seed: int) -> DataFrame:
+    """Each ``node`` with the lowest-hashed node ``seen`` from it within one chunk of edges.
+
+    That is a neighbour at least, and as the graph shrinks it is more and more of the component,
+    which saves the last passes.
+    """
+    chunk_batches = _CHUNK_BATCHES
+
+    # Nested, so that it is shipped by value and the workers need not have this package.
+    def contract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        while chunk := list(islice(batches, chunk_batches)):
+            table = pa.Table.from_batches(chunk)
+            ends = pa.concat_arrays(table["a"].chunks + table["b"].chunks).dictionary_encode()
+            hashes = np.empty(len(ends.dictionary), np.int64)
+            hashes[ends.indices] = np.concatenate([table["hash_a"], table["hash_b"]])
+            by_hash = np.argsort(hashes)
+            a, b = np.split(np.argsort(by_hash)[ends.indices], 2)
+
+            root = np.arange(len(by_hash))
+            while (root[a] != root[b]).any():
+                np.minimum.at(root, np.maximum(root[a], root[b]), np.minimum(root[a], root[b]))
+                while (root != root[root]).any():
+                    root = root[root]
+            nodes = ends.dictionary.take(by_hash)
+            yield pa.record_batch({"node": nodes, "seen": nodes.take(root)})
+
+    kind = edges.schema["a"].dataType.simpleString()
+    hashed = edges.withColumns({f"hash_{end}": F.xxhash64(end, F.lit(seed)) for end in "ab"})
+    return hashed.mapInArrow(contract, f"node {kind}, seen {kind}")
+
+
 def _proper_edges(edges: DataFrame) -> DataFrame:
     between_two = edges.where(F.col("a") != F.col("b"))
     ordered = between_two.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
@@ -106,31 +140,27 @@ def least_upstream(links: DataFrame, values: DataFrame) -> DataFrame:
     moves back to that source. Chains halve in each pass, and the links never multiply.
     """
     linked = links.select(F.explode(F.array("source", "target")).alias("node")).distinct()
-    own = values.join(linked, "node", "left_semi").select(
-        "node", F.col("value").alias("offer"), F.when(F.lit(False), F.col("value")).alias("known")
-    )
-    # A row holds what `node` was `known` to get through it before the last pass, what that
-    # pass added as an `offer`, and the `source`, if any, from which more may come.
+    own = values.join(linked, "node", "left_semi").withColumn("was_known", F.lit(False))
     incoming = links.select(F.col("target").alias("node"), F.nullif("source", "target").alias("source"))
+    # A node has a row for the value that `was_known` to it before the last pass, and a row per
+    # link with the value that came over it and the `source`, if any, from which more may come.
     flows = materialize(own.unionByName(incoming.distinct(), allowMissingColumns=True))
     while True:
+        earlier = F.min(F.when(F.col("was_known"), F.col("value")))
         nodes = flows.groupBy("node").agg(
-            F.min("known").alias("before"),
-            F.min(F.least("known", "offer")).alias("value"),
+            F.min("value").alias("value"),
+            (~F.min("value").eqNullSafe(earlier)).alias("improved"),
             F.min("source").alias("first_source"),
             F.max("source").alias("last_source"),
         )
-        nodes = materialize(nodes)
-        if nodes.where(~F.col("value").eqNullSafe(F.col("before"))).isEmpty():
-            return nodes.select("node", "value")
-
-        upstream = nodes.withColumnRenamed("node", "source").drop("before")
+        open_links = flows.select("node", "source").dropna()
         is_merger = F.col("first_source") != F.col("last_source")
         shortened = F.when(is_merger, F.col("source")).otherwise(F.col("first_source"))
-        flows = balanced_join(flows, upstream, "source", spread_by=["node"]).select(
-            "node",
-            F.col("value").alias("offer"),
-            F.least("known", "offer").alias("known"),
-            F.nullif(shortened, F.col("node")).alias("source"),
-        )
-        flows = materialize(flows)
+        deliveries = balanced_join(
+            open_links, nodes.withColumnRenamed("node", "source"), "source", "inner", spread_by=["node"]
+        ).select("node", "value", F.nullif(shortened, F.col("node")).alias("source"))
+
+        known = nodes.select("node", "value", "improved", F.lit(True).alias("was_known"))
+        flows = materialize(known.unionByName(deliveries, allowMissingColumns=True))
+        if flows.where("improved").isEmpty():
+            return flows.where("was_known").select("node", "value")

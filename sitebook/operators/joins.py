@@ -7,7 +7,7 @@ one owner alone holds a tenth of the register, so hot keys are salted explicitly
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 # Lookups that do not grow with the register are broadcast up to this size in bytes.
@@ -18,6 +18,13 @@ _SAMPLED_SHARE = 0.01
 _MIN_SAMPLED_ROWS = 20
 _MAX_HOT_KEYS = 1000
 
+# The bitmap of wanted keys has at most this many 64-bit words, whatever the number of keys.
+_BITMAP_WORDS = 2**19
+
+
+def shuffle_partitions(spark: SparkSession) -> int:
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
 
 def estimated_bytes(rows: DataFrame) -> int:
     """The optimizer's size estimate, which comes from file sizes and runs no job."""
@@ -61,7 +68,7 @@ def balanced_join(
         raise ValueError(f"the join keys {keys} must have the same types on both sides")
 
     right = right.where(F.expr(" AND ".join(f"`{key}` IS NOT NULL" for key in keys)))
-    splits = int(left.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    splits = shuffle_partitions(left.sparkSession)
     hot_left = _hot_key_test(left if left_keys is None else left_keys, keys, splits)
     hot_right = _hot_key_test(right, keys, splits) if right_repeats else None
     right_values = [name for name in right.columns if name not in keys]
@@ -85,13 +92,20 @@ def balanced_join(
 
 
 def narrowed_to(rows: DataFrame, wanted: DataFrame, key: str) -> DataFrame:
-    """Shrink a large table to the keys of a small one, so that the rest is never shuffled.
+    """Drop most rows whose key is not in ``wanted`` while they are scanned, before any shuffle.
 
-    This is only a shortcut before a join on the same key. If the wanted keys are too many to
-    broadcast it would cost a shuffle itself, and the table is returned as it is.
+    This is a shortcut ahead of a join on the same key: all wanted rows stay, and so may some
+    others. The wanted keys are hashed into a bitmap of fixed size, a Bloom filter with one
+    hash function, so it is always safe to broadcast. It filters well up to ten million keys.
     """
-    keys = wanted.select(key)
-    return rows.join(F.broadcast(keys), key, "left_semi") if fits_broadcast(keys) else rows
+    if fits_broadcast(rows):
+        return rows
+    position = F.xxhash64(F.col(key).cast("string"))
+    word = F.pmod(F.shiftright(position, 6), F.lit(_BITMAP_WORDS))
+    bit = F.call_function("shiftleft", F.lit(1).cast("long"), F.pmod(position, F.lit(64)).cast("int"))
+    bitmap = wanted.groupBy(word.alias("_word")).agg(F.bit_or(bit).alias("_bits"))
+    is_set = (word == F.col("_word")) & (F.col("_bits").bitwiseAND(bit) != 0)
+    return rows.join(F.broadcast(bitmap), is_set, "left_semi")
 
 
 def _hot_key_test(rows: DataFrame, keys: Sequence[str], splits: int) -> Column | None:

@@ -10,17 +10,17 @@ single points only inside small leaves.
 from collections.abc import Sequence
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from sitebook.functions.geometry import length
-from sitebook.operators.joins import balanced_join
+from sitebook.operators.joins import balanced_join, shuffle_partitions
 from sitebook.storage import materialize
 
-LEAF_POINTS = 128
+LEAF_POINTS = 512
 
-# A crowded box is cut into this many columns and as many rows.
-_CUTS = 8
+# A crowded box is cut into at most this many columns and as many rows.
+_MAX_CUTS = 12
 
 # Tiles are this many radii wide, so that a circle meets at most two of them each way.
 _TILE_RADII = 2.5
@@ -49,9 +49,13 @@ def in_tiles_reached(points: DataFrame, radius: float) -> DataFrame:
 class PointIndex:
     """Rows of finite ``x``, ``y`` and a ``label``, searchable within each group.
 
+    Searches take probes: rows with the group columns, finite ``x`` and ``y`` and an ``id``.
+    Probes with the same id are answered together, as if they were one.
+
     Args:
-        group: columns without nulls; a search only finds points of the probe's group.
+        group: columns without nulls; a probe only finds points of its own group.
         radius: how far a search looks, or None for no limit.
+        weight: what a row counts for.
         leaf_points: a box with more distinct points than this is split.
     """
 
@@ -60,155 +64,171 @@ class PointIndex:
         points: DataFrame,
         group: Sequence[str] = (),
         radius: float | None = None,
+        weight: Column | int = 1,
         leaf_points: int = LEAF_POINTS,
     ):
         self._radius = radius
-        self._root = [*group, *(("tile_x", "tile_y") if radius else ())]
-        # A box is named by its root and a path of two digits, column and row, per split.
+        # A box is named by its root, a group or a tile of it, and by the path of splits to it.
+        self._root = [*group, *(() if radius is None else ("tile_x", "tile_y"))]
         self._box = [*self._root, "path"]
 
         spots = points.groupBy(*group, "x", "y").agg(
-            F.count("*").alias("weight"),
+            F.sum(F.lit(weight)).alias("weight"),
             F.min("label").alias("first_label"),
             F.max("label").alias("last_label"),
         )
-        spots = (in_own_tile(spots, radius) if radius else spots).withColumn("path", F.lit(""))
-
-        levels, leaves = [], []
-        while True:
-            spots = materialize(spots)
-            levels.append(self._boxes(spots))
-            crowded = levels[-1].where(F.col("spots") > leaf_points)
-            if crowded.isEmpty():
-                break
-            extents = materialize(crowded.select(*self._box, "west", "east", "south", "north"))
+        if radius is not None:
+            spots = in_own_tile(spots, radius)
+        spots = materialize(spots.withColumn("path", F.lit("")))
+        is_crowded = F.col("spots") > leaf_points
+        crowded = materialize(self._boxes(spots).where(is_crowded))
+
+        self._levels, leaves = [], []
+        while not crowded.isEmpty():
+            extents = crowded.select(*self._box, "spots", "west", "east", "south", "north")
             placed = balanced_join(spots, extents, self._box, spread_by=["x", "y"])
-            leaves.append(placed.where(F.col("west").isNull()).select(*spots.columns))
-            deeper = F.concat("path", _cut("x", "west", "east"), _cut("y", "south", "north"))
-            inside = placed.where(F.col("west").isNotNull())
-            spots = inside.withColumn("path", deeper).select(*spots.columns)
+            leaves.append(placed.where(F.col("spots").isNull()).select(*spots.columns))
+            moved = placed.where(is_crowded).withColumn("path", _path_to_part(leaf_points))
+            spots = materialize(moved.select(*spots.columns))
+            boxes = materialize(self._boxes(spots))
+            self._levels.append(boxes.withColumns({"part": F.col("path"), "path": _parent_path()}))
+            crowded = boxes.where(is_crowded)
+
+        all_leaves = reduce(DataFrame.unionByName, leaves, spots)
+        self._leaves = all_leaves.withColumnsRenamed({"x": "spot_x", "y": "spot_y"})
+
+    def weight_within(self, probes: DataFrame) -> DataFrame:
+        """For each ``id`` with something in reach, the total ``weight`` within the radius."""
+        visits = [self._first_visits(probes)]
+        found = []
+        for parts in self._levels:
+            met = self._open(visits[-1], parts).where(_gap_to_box() <= F.col("reach"))
+            wholly_inside = _far_corner() <= F.col("reach")
+            found.append(met.where(wholly_inside).select("id", "weight"))
+            visits.append(_next_visits(met.where(~wholly_inside), visits[-1].columns))
+        found.append(self._compare(visits).select("id", "weight"))
+        sums = (rows.groupBy("id").agg(F.sum("weight").alias("weight")) for rows in found)
+        return reduce(DataFrame.union, sums).groupBy("id").agg(F.sum("weight").alias("weight"))
+
+    def nearest_distance(self, probes: DataFrame, unlike: str | None = None) -> DataFrame:
+        """For each ``id`` with something in reach, the ``distance`` to the nearest point.
+
+        Points whose label equals the probe's column ``unlike`` are passed over.
+        """
+        candidates = self._compare(self._promising_visits(probes, unlike, slack=0.0))
+        if unlike:
+            labels_differ = (F.col("first_label") != F.col(unlike)) | (F.col("last_label") != F.col(unlike))
+            candidates = candidates.where(labels_differ)
+        return candidates.groupBy("id").agg(F.min("distance").alias("distance"))
 
-        self._leaves = reduce(DataFrame.unionByName, leaves, spots)
-        self._splits = [self._by_parent(boxes) for boxes in levels[1:]]
+    def nearest_label(self, probes: DataFrame, decimals: int) -> DataFrame:
+        """For each ``id`` with something in reach, the nearest point's ``distance`` and ``label``.
 
-    def search(
-        self,
-        probes: DataFrame,
-        *,
-        count: bool = False,
-        unlike: str | None = None,
-        decimals: int | None = None,
-    ) -> DataFrame:
-        """Add the ``distance`` and ``label`` of the nearest point; ties go to the least label.
-
-        A probe with no point in reach gives no row.
-
-        Args:
-            probes: distinct rows with the group columns, ``x``, ``y`` and any others.
-            count: also add ``within``, the number of indexed rows in reach.
-            unlike: a probe column. A position that bears only this label is never nearest.
-            decimals: compare and report distances rounded to this many decimals.
+        Distances are rounded to ``decimals`` first, and of equally near labels the least wins.
+        """
+        slack = 2 * 10.0**-decimals
+        visits = self._promising_visits(probes, None, slack)
+        nearest = self._compare(visits).groupBy("id").agg((F.min("distance") + slack).alias("bound"))
+        finalists = self._compare([_tightened(reduce(DataFrame.unionByName, visits), nearest)])
+        best = F.min(F.struct(F.round("distance", decimals), "first_label")).alias("best")
+        return finalists.groupBy("id").agg(best).select("id", "best.*").toDF("id", "distance", "label")
+
+    def _first_visits(self, probes: DataFrame) -> DataFrame:
+        """A visit is a probe in a box, looking no farther than its ``reach``."""
+        if self._levels:
+            # In crowded places a probe costs far more than its few bytes lead Spark to expect.
+            probes = probes.repartition(shuffle_partitions(probes.sparkSession), "id", "x", "y")
+        if self._radius is None:
+            return probes.withColumns({"path": F.lit(""), "reach": F.lit(float("inf"))})
+        visits = in_tiles_reached(probes, self._radius)
+        return visits.withColumns({"path": F.lit(""), "reach": F.lit(float(self._radius))})
+
+    def _promising_visits(self, probes: DataFrame, unlike: str | None, slack: float) -> list[DataFrame]:
+        """Per level, the visits to boxes that may hold a point within ``slack`` of the nearest.
+
+        Every box names two of its points. The nearest point cannot be farther than those, so
+        the reach shrinks at each level and only a few boxes stay in it.
         """
-        probe = probes.columns
-        radius = F.lit(float(self._radius or "inf"))
-        slack = 0.0 if decimals is None else 2 * 10.0**-decimals
-
-        def eligible(labelled: Column) -> Column:
-            if unlike is None:
-                return F.lit(True)
-            return (labelled.first_label != F.col(unlike)) | (labelled.last_label != F.col(unlike))
-
-        # A visit is a probe's interest in a box: `counting` if the box has yet to be counted,
-        # and with a `bound` beyond which the nearest point cannot lie.
-        visits = in_tiles_reached(probes, self._radius) if self._radius else probes
-        visits = visits.withColumns({"path": F.lit(""), "counting": F.lit(count), "bound": radius})
-        all_visits, findings = [visits], []
-        for splits in self._splits:
-            opened = balanced_join(visits, splits, self._box, "inner", spread_by=probe)
-            step = materialize(self._descend(opened, probe, radius, slack, eligible))
-            findings.append(step.where(F.col("within") > 0).select(*probe, "within"))
-            visits = step.where("visit").select(*visits.columns)
-            all_visits.append(visits)
-
-        leaves = self._leaves.select(
-            *self._box, F.struct("x", "y", "weight", "first_label", "last_label").alias("spot")
-        )
-        visits = reduce(DataFrame.unionByName, all_visits)
-        spot = F.col("spot")
-        distance = length(spot.x - F.col("x"), spot.y - F.col("y"))
-        candidate = F.struct(
-            (distance if decimals is None else F.round(distance, decimals)).alias("distance"),
-            spot.first_label.alias("label"),
-        )
-        counts = F.col("counting") & (distance <= radius)
-        competes = eligible(spot) & (distance <= F.least(radius, F.col("bound") + slack))
-        compared = balanced_join(visits, leaves, self._box, "inner", spread_by=probe)
-        found = compared.where(counts | competes).select(
-            *probe,
-            F.when(counts, spot.weight).alias("within"),
-            F.when(competes, candidate).alias("nearest"),
-        )
-        for counted_whole in findings:
-            found = found.unionByName(counted_whole, allowMissingColumns=True)
-        totals = found.groupBy(*probe).agg(
-            F.sum("within").alias("within"), F.min("nearest").alias("nearest")
-        )
-        return totals.select(*probe, "nearest.*", *(["within"] if count else []))
-
-    def _descend(self, opened, probe, radius, slack, eligible) -> DataFrame:
-        """For each part of an opened box: what it adds to ``within``, and whether to ``visit``."""
-        # An eligible box holds a point no farther than its far corner, which tightens the bound.
-        corners = F.transform("parts", lambda box: F.when(eligible(box), _farthest(box)))
-        parts = opened.withColumn("bound", F.least("bound", F.array_min(corners)))
-        parts = parts.withColumn("part", F.explode("parts")).drop("parts")
-
-        part = F.col("part")
-        gap, wholly_inside = _nearest(part), _farthest(part) <= radius
-        counts = F.col("counting") & (gap <= radius)
-        competes = eligible(part) & (gap <= F.col("bound") + slack)
-        tightest = F.min("bound").over(Window.partitionBy(*probe))
-        kept = parts.where(counts | competes).withColumn("bound", tightest).where(counts | competes)
-        return kept.withColumns(
-            {
-                "path": part.path,
-                "within": F.when(counts & wholly_inside, part.weight),
-                "visit": competes | (counts & ~wholly_inside),
-                "counting": counts & ~wholly_inside,
-            }
-        ).drop("part")
+
+        def distance_to(name: str) -> Column:
+            point = F.col(name)
+            distance = length(point.x - F.col("x"), point.y - F.col("y"))
+            return F.when(point.label != F.col(unlike), distance) if unlike else distance
+
+        bound = F.min(F.least(distance_to("first"), distance_to("last"))) + slack
+        visits = [self._first_visits(probes)]
+        for parts in self._levels:
+            bounds = self._open(visits[-1], parts).groupBy("id").agg(bound.alias("bound"))
+            met = self._open(_tightened(visits[-1], bounds), parts, keys=visits[-1])
+            promising = met.where(_gap_to_box() <= F.col("reach"))
+            if unlike:
+                promising = promising.where(F.coalesce(distance_to("first"), distance_to("last")).isNotNull())
+            visits.append(_next_visits(promising, visits[-1].columns))
+        return visits
+
+    def _open(self, visits: DataFrame, contents: DataFrame, keys: DataFrame | None = None) -> DataFrame:
+        """Pair each visit with what its box holds, which is a bounded number of rows."""
+        return balanced_join(visits, contents, self._box, "inner", spread_by=["id", "x"], left_keys=keys)
+
+    def _compare(self, visits: list[DataFrame]) -> DataFrame:
+        """The ``distance`` to every point in reach in the visited leaves."""
+        met = self._open(reduce(DataFrame.unionByName, visits), self._leaves)
+        distance = length(F.col("spot_x") - F.col("x"), F.col("spot_y") - F.col("y"))
+        return met.withColumn("distance", distance).where(F.col("distance") <= F.col("reach"))
 
     def _boxes(self, spots: DataFrame) -> DataFrame:
         return spots.groupBy(*self._box).agg(
             F.count("*").alias("spots"),
             F.sum("weight").alias("weight"),
-            F.min("first_label").alias("first_label"),
-            F.max("last_label").alias("last_label"),
             F.min("x").alias("west"),
             F.max("x").alias("east"),
             F.min("y").alias("south"),
             F.max("y").alias("north"),
+            F.min(F.struct(F.col("first_label").alias("label"), "x", "y")).alias("first"),
+            F.max(F.struct(F.col("last_label").alias("label"), "x", "y")).alias("last"),
         )
 
-    def _by_parent(self, boxes: DataFrame) -> DataFrame:
-        """One row per split box with its ``parts``, of which there are at most cuts squared."""
-        parent = F.left("path", F.length("path") - 2).alias("path")
-        part = F.struct(*(name for name in boxes.columns if name not in self._root))
-        return boxes.groupBy(*self._root, parent).agg(F.collect_list(part).alias("parts"))
 
+def _path_to_part(leaf_points: int) -> Column:
+    """The part of its crowded box in which a point falls.
+
+    The cuts aim at parts well below the size of a leaf. They span only what the box's points
+    occupy, so the outermost points always part ways and the splitting comes to an end.
+    """
+    cuts = F.least(F.ceil(F.sqrt(8 * F.col("spots") / leaf_points)), F.lit(_MAX_CUTS))
+
+    def slice_of(axis: str, low: str, high: str) -> Column:
+        share = F.try_divide(F.col(axis) - F.col(low), F.col(high) - F.col(low))
+        return F.least(F.floor(F.nanvl(share, F.lit(1.0)) * cuts), cuts - 1)
+
+    part = slice_of("x", "west", "east") * cuts + slice_of("y", "south", "north")
+    return F.concat("path", F.lit("/"), part.cast("string"))
+
+
+def _parent_path() -> Column:
+    return F.regexp_replace("path", "/[0-9]+$", "")
 
-def _cut(axis: str, low: str, high: str) -> Column:
-    """In which slice of a box a point lies. The two extremes always fall in different ones."""
-    share = F.try_divide(F.col(axis) - F.col(low), F.col(high) - F.col(low))
-    return F.least(F.floor(F.nanvl(share, F.lit(1.0)) * _CUTS), F.lit(_CUTS - 1)).cast("string")
 
+def _next_visits(met: DataFrame, columns: Sequence[str]) -> DataFrame:
+    return materialize(met.withColumn("path", F.col("part")).select(*columns))
 
-def _nearest(box: Column) -> Column:
+
+def _tightened(visits: DataFrame, bounds: DataFrame) -> DataFrame:
+    joined = balanced_join(visits, bounds, "id", spread_by=["x", "y"])
+    return joined.withColumn("reach", F.least("reach", "bound")).select(*visits.columns)
+
+
+def _gap_to_box() -> Column:
     x, y, zero = F.col("x"), F.col("y"), F.lit(0.0)
     return length(
-        F.greatest(box.west - x, x - box.east, zero), F.greatest(box.south - y, y - box.north, zero)
+        F.greatest(F.col("west") - x, x - F.col("east"), zero),
+        F.greatest(F.col("south") - y, y - F.col("north"), zero),
     )
 
 
-def _farthest(box: Column) -> Column:
+def _far_corner() -> Column:
     x, y = F.col("x"), F.col("y")
-    return length(F.greatest(x - box.west, box.east - x), F.greatest(y - box.south, box.north - y))
+    return length(
+        F.greatest(x - F.col("west"), F.col("east") - x),
+        F.greatest(y - F.col("south"), F.col("north") - y),
+    )

@@ -1,67 +1,66 @@
 """All pairs of texts at most two edits apart, found without comparing all pairs.
 
-Cut a text into pieces: two edits spoil at most two of them, and the others reappear unchanged
-in the edited text, shifted by at most two places. So each text is filed under one signature
-per choice of two pieces to leave out, and only texts that share a signature are compared.
-This extends the partition filter of Li et al., "Pass-Join" (2011), and misses no pair.
+Cut a text in three: two edits leave at least one piece intact, and it reappears in the edited
+text at one of very few places. So texts are put in buckets by their pieces and compared only
+within a bucket, as in Li et al., "Pass-Join" (2011). A common word still makes a crowded
+bucket, but what remains of two close texts without the shared piece is close too. A crowded
+bucket is therefore split by the pieces of the remainders, until none is left. No pair is lost.
 """
 
 from collections.abc import Sequence
+from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from sitebook.operators.joins import balanced_join
 from sitebook.storage import materialize
 
 MAX_EDITS = 2
+BUCKET_TEXTS = 32
 
-# What an edit in each of two pieces can do: how much longer the text gets, and how far the
-# part between the two pieces moves. The shorter text of a pair is the one that is filed.
-_GROWTH_AND_SHIFT = [(0, -1), (0, 0), (0, 1), (1, 0), (1, 1), (2, 1)]
+_PIECES = MAX_EDITS + 1
 
-_FEWEST_PIECES = 3
-_MOST_PIECES = 10
 
-
-def near_texts(rows: DataFrame, group: Sequence[str], column: str) -> DataFrame:
+def near_texts(
+    rows: DataFrame, group: Sequence[str], column: str, bucket_texts: int = BUCKET_TEXTS
+) -> DataFrame:
     """The group columns, ``text_a``, ``text_b`` and ``edits`` for close texts of one group.
 
-    Every pair comes once, and a text that several rows bear is paired with itself. Larger
-    groups cut their texts into more pieces: that makes more signatures, but each keeps more of
-    the text, so that texts sharing just a common word do not meet.
+    Every pair comes once, and a text that several rows bear is paired with itself.
+    A bucket in which more than ``bucket_texts`` are filed is split.
     """
     texts = rows.groupBy(*group, F.col(column).alias("text")).agg(F.count("*").alias("bearers"))
-    sizes = texts.groupBy(*group).count().where(F.col("count") > 1)
-    wanted = F.floor(F.log2("count") / 2) + 1
-    pieces = F.least(F.greatest(wanted, F.lit(_FEWEST_PIECES)), F.lit(_MOST_PIECES)).cast("int")
-    rivals = balanced_join(texts, sizes, group, "inner", spread_by=["text"], left_keys=rows)
-    spoiled = (
-        materialize(rivals.select(*group, "text", pieces.alias("pieces")))
-        .withColumn("size", F.length("text"))
-        .withColumn("second", F.explode(F.sequence(F.lit(1), F.col("pieces") - 1)))
-        .withColumn("first", F.explode(F.sequence(F.lit(0), F.col("second") - 1)))
-    )
-
-    filed = spoiled.select(
-        _signature(group, F.lit(0), F.lit(0)).alias("signature"),
-        F.struct(*group).alias("filed_in"),
-        F.col("text").alias("text_a"),
-    )
-    changes = F.array(*(F.array(F.lit(growth), F.lit(shift)) for growth, shift in _GROWTH_AND_SHIFT))
-    growth, shift = F.col("change")[0], F.col("change")[1]
-    # Nothing lies between adjacent pieces, so one shift per growth is enough for them.
-    needed = (F.col("second") > F.col("first") + 1) | (shift == F.signum(growth))
-    sought = spoiled.withColumn("change", F.explode(changes)).where(needed)
-    sought = sought.select(
-        _signature(group, growth, shift).alias("signature"), *group, F.col("text").alias("text_b")
+    # A text is filed once, with a null growth, and seeks texts that are 0, 1 or 2 shorter.
+    growths = F.lit([None, *range(MAX_EDITS + 1)])
+    entries = texts.select(
+        F.struct(*group).alias("group"),
+        "text",
+        F.explode(growths).alias("growth"),
+        F.xxhash64(*group).alias("bucket"),
+        F.col("text").alias("rest"),
     )
-
+    is_filed = F.col("growth").isNull()
+
+    settled = []
+    while True:
+        entries = _by_piece(entries)
+        # Remainders too short to cut are all within two edits of each other anyway.
+        sizes = entries.where(is_filed & (F.length("rest") >= _PIECES)).groupBy("bucket").count()
+        crowded = materialize(sizes.where(F.col("count") > bucket_texts).select("bucket"))
+        if crowded.isEmpty():
+            break
+        settled.append(balanced_join(entries, crowded, "bucket", "left_anti", spread_by=["text"]))
+        entries = materialize(balanced_join(entries, crowded, "bucket", "left_semi", spread_by=["text"]))
+    entries = reduce(DataFrame.unionByName, settled, entries)
+
+    filed = entries.where(is_filed).selectExpr("bucket", "group AS filed_in", "text AS text_a")
+    seeking = entries.where(~is_filed).selectExpr("bucket", "group", "text AS text_b")
     a, b = F.col("text_a"), F.col("text_b")
-    met = balanced_join(sought, filed, "signature", "inner", spread_by=["text_b"], broadcast_limit=0)
+    in_order = ((F.length(a) < F.length(b)) | (a < b)) & (F.col("group") == F.col("filed_in"))
     pairs = (
-        met.where(((F.length(a) < F.length(b)) | (a < b)) & (F.struct(*group) == F.col("filed_in")))
-        .select(*group, a, b, F.levenshtein(a, b, MAX_EDITS).alias("edits"))
+        seeking.join(filed.hint("shuffle_merge"), "bucket")
+        .select("group.*", a, b, F.when(in_order, F.levenshtein(a, b, MAX_EDITS)).alias("edits"))
         .where(F.col("edits") >= 0)
         .distinct()
     )
@@ -69,15 +68,26 @@ def near_texts(rows: DataFrame, group: Sequence[str], column: str) -> DataFrame:
     return pairs.union(shared.select(*group, "text", "text", F.lit(0)))
 
 
-def _signature(group: Sequence[str], growth: Column, shift: Column) -> Column:
-    """A hash of what lies around the pieces ``first`` and ``second`` of the filed text."""
-    text, first, second = F.col("text"), F.col("first"), F.col("second")
-    filed_size = F.col("size") - growth
-
-    def start(piece: Column) -> Column:
-        return F.floor(piece.cast("long") * filed_size / F.col("pieces")).cast("int")
+def _by_piece(entries: DataFrame) -> DataFrame:
+    """Move each entry to a bucket per piece that it may share, and cut that from its ``rest``."""
+    rest, growth, piece = F.col("rest"), F.col("growth"), F.col("piece")
+    filed_size = F.length(rest) - F.zeroifnull(growth)
 
-    before = text.substr(F.lit(1), start(first))
-    between = text.substr(start(first + 1) + shift + 1, start(second) - start(first + 1))
-    after = text.substr(start(second + 1) + growth + 1, F.col("size"))
-    return F.xxhash64(*group, filed_size, first, second, before, between, after)
+    # If the first piece is intact it has not moved, and the last has moved by the growth. The
+    # middle one is needed only when both others were edited, once each.
+    shifts = (
+        F.when(growth.isNull() | (piece == 0), F.array(F.lit(0)))
+        .when(piece == _PIECES - 1, F.array(growth))
+        .otherwise(F.sequence(growth - 1, F.lit(1)))
+    )
+    begin, end = (F.floor(n * filed_size / _PIECES).cast("int") for n in (piece, piece + 1))
+    shift = F.col("shift")
+    shared = rest.substr(begin + shift + 1, end - begin)
+    remainder = F.concat(F.left(rest, begin + shift), rest.substr(end + shift + 1, F.length(rest)))
+    return (
+        entries.where(filed_size >= 0)
+        .withColumn("piece", F.explode(F.lit(list(range(_PIECES)))))
+        .withColumn("shift", F.explode(shifts))
+        .withColumns({"bucket": F.xxhash64("bucket", filed_size, piece, shared), "rest": remainder})
+        .drop("piece", "shift")
+    )

@@ -47,7 +47,8 @@ def enrich(
     """
     sites = clean_establishments(establishments, department)
     codes = geolocation_codes(geolocation, department, mainland_only)
-    return _combine(sites, owner_names(legal_units), codes, labels, as_of)
+    names = owner_names(legal_units, wanted_by=sites if department else None)
+    return _combine(sites, names, codes, labels, as_of)
 
 
 def export_layout(table: DataFrame) -> DataFrame:

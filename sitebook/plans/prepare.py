@@ -37,7 +37,7 @@ def unit_names(legal_units: DataFrame) -> DataFrame:
 def owner_names(legal_units: DataFrame, wanted_by: DataFrame | None = None) -> DataFrame:
     """One name per siren, so that joining owners to sites never multiplies rows.
 
-    If ``wanted_by`` is a small table, owners that it does not mention are skipped at the scan.
+    Owners that the table ``wanted_by`` does not mention may be left out, to spare the shuffle.
     """
     names = unit_names(legal_units)
     if wanted_by is not None:

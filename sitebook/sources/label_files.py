@@ -7,6 +7,7 @@ labels as they are, so the files are split by expressions, any number of them in
 
 import logging
 from collections.abc import Sequence
+from string import ascii_lowercase, ascii_uppercase
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -48,7 +49,7 @@ def label_entries(files: DataFrame) -> DataFrame:
     content = F.regexp_replace("content", rf"\A{BYTE_ORDER_MARK}", "")
     split = files.select(
         "file_name", F.regexp_extract_all(content, F.lit(_RECORD), 0).alias("records")
-    ).withColumn("header", F.transform(_fields(F.get("records", 0)), lambda name: F.lower(name)))
+    ).withColumn("header", _fields(F.translate(F.get("records", 0), ascii_uppercase, ascii_lowercase)))
     records = split.select(
         "file_name",
         _header_index(F.col("header"), LABEL_CODE_HEADERS).alias("code_index"),

@@ -37,22 +37,20 @@ def competitors(establishments: DataFrame, geolocation: DataFrame, radius_m: flo
     """How many other owners' sites of the same activity are near each site, and the nearest.
 
     Competitors are counted without being listed: they are all the sites of the activity in
-    reach, less the owner's own. Both counts come from one index that holds each site twice.
+    reach, less the owner's own. So the index holds each site twice: among all sites with a
+    weight of 1, and among its owner's with a weight of -1.
     """
     classified = active(establishments).dropna(subset=["siren", ACTIVITY])
     located = materialize(located_sites(classified, geolocation, "siren", "activity").drop("qpv_code"))
-    twice = located.withColumn("own_only", F.explode(F.lit([False, True]))).withColumn(
-        "owner", F.when(F.col("own_only"), F.col("siren")).otherwise("")
-    )
-    index = PointIndex(
-        twice.withColumnRenamed("siren", "label"), ["activity", "own_only", "owner"], radius_m
-    )
-    signed = F.when(F.col("own_only"), -F.col("within")).otherwise(F.col("within"))
-    return (
-        index.search(twice, count=True, unlike="siren")
-        .groupBy("siret")
-        .agg(F.sum(signed).alias("competitor_count"), F.min("distance").alias("nearest_m"))
-    )
+    probes = located.withColumnRenamed("siret", "id")
+    everyone = probes.withColumn("scope", F.lit("all"))
+    both = everyone.union(probes.withColumn("scope", F.concat(F.lit("own "), "siren")))
+    sign = F.when(F.col("scope") == "all", 1).otherwise(-1)
+    index = PointIndex(both.withColumnRenamed("siren", "label"), ["activity", "scope"], radius_m, sign)
+
+    counts = index.weight_within(both)
+    nearest = index.nearest_distance(everyone, unlike="siren")
+    return counts.join(nearest, "id", "left").toDF("siret", "competitor_count", "nearest_m")
 
 
 def largest_network(establishments: DataFrame) -> str | None:
@@ -70,12 +68,10 @@ def nearest_branches(
     located = located_sites(active(establishments), geolocation, "siren")
     involved = materialize(located.where(is_branch | F.col("qpv_code").isNotNull()))
 
-    prospects = involved.where(~is_branch).select("siret", "x", "y")
+    prospects = involved.where(~is_branch).selectExpr("siret AS id", "x", "y")
     branches = PointIndex(involved.where(is_branch).withColumnRenamed("siret", "label"))
-    nearest = branches.search(prospects, decimals=3)
-    return prospects.join(nearest, prospects.columns, "left").selectExpr(
-        "siret", "label AS branch_siret", "distance AS distance_m"
-    )
+    routed = prospects.join(branches.nearest_label(prospects, decimals=3), "id", "left")
+    return routed.selectExpr("id AS siret", "label AS branch_siret", "distance AS distance_m")
 
 
 def site_clusters(
