@@ -45,16 +45,25 @@ def age_in_years(created: Column, closed: Column, as_of: date) -> Column:
     return in_years(age_in_days(created, closed, as_of))
 
 
-def epoch_micros(moment: Column) -> Column:
-    """Microseconds from 1970 to a timestamp without time zone, whatever the session's zone."""
-    return F.timestamp_diff("MICROSECOND", F.lit("1970-01-01").cast("timestamp_ntz"), moment)
+def epoch_seconds(moment: Column) -> Column:
+    """Whole seconds from 1970 to a timestamp without time zone, rounded down.
+
+    Spark's conversions would pass through the session's zone and its clock changes; a plain
+    subtraction does not. Counting from the year 1 makes the cast round down before 1970 too.
+    """
+    elapsed = moment - F.lit(date.min.isoformat()).cast("timestamp_ntz")
+    return elapsed.cast("long") - _whole_seconds(date(1970, 1, 1) - date.min)
 
 
 def interval(span: timedelta) -> Column:
-    return F.make_dt_interval(secs=F.lit(span.total_seconds()))
+    """A span of whole seconds that can be added to a timestamp."""
+    return F.make_dt_interval(secs=F.lit(_whole_seconds(span)))
 
 
 def time_slot(moment: Column, span: timedelta) -> Column:
     """The number of the fixed-length slot of time in which a timestamp falls."""
-    micros, width = epoch_micros(moment), F.lit(span // timedelta(microseconds=1))
-    return F.call_function("div", micros - F.pmod(micros, width), width)
+    return F.floor(epoch_seconds(moment) / _whole_seconds(span))
+
+
+def _whole_seconds(span: timedelta) -> int:
+    return span // timedelta(seconds=1)

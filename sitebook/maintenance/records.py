@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from sitebook.functions.dates import epoch_micros
+from sitebook.functions.dates import epoch_seconds
 from sitebook.layout import EDITED_AT
 from sitebook.operators.joins import narrowed_to
 from sitebook.operators.rows import last_per_key
@@ -54,7 +54,7 @@ def newer_records(updates: DataFrame, stored: DataFrame) -> DataFrame:
 
 def arrival_batch(feed: DataFrame, arrived_at: str, batches: int) -> Column:
     """Cuts a stored feed into batches of similar size, numbered from 0 in order of arrival."""
-    moment = epoch_micros(F.col(arrived_at))
+    moment = epoch_seconds(F.col(arrived_at))
     shares = [number / batches for number in range(batches)]
     starts = feed.agg(F.percentile_approx(moment, shares)).first()[0] or []
     return sum((F.when(moment > start, 1).otherwise(0) for start in starts[1:]), F.lit(0))

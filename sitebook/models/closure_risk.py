@@ -62,7 +62,7 @@ def _with_risk(examples: DataFrame) -> DataFrame:
 
     # Sites with equal inputs become one weighted row, so the optimizer's passes stay short.
     label = F.col("closed_early").cast("double").alias("label")
-    patterns = training.groupBy(*_INPUTS, label).count()
+    patterns = materialize(training.groupBy(*_INPUTS, label).count())
     hasher = FeatureHasher(inputCols=_INPUTS, outputCol="features", numFeatures=2**14)
     learner = LogisticRegression(
         weightCol="count", regParam=1 / (_PRIOR_VARIANCE * size), standardization=False, tol=1e-5

@@ -1,5 +1,9 @@
 """Grouping by k-means: districts by their mix of activities, and sites into territories."""
 
+from concurrent.futures import ThreadPoolExecutor
+from functools import partial
+
+from pyspark import inheritable_thread_target
 from pyspark.ml.clustering import KMeans, KMeansModel
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
@@ -9,7 +13,7 @@ from sitebook.layout import ACTIVITY
 from sitebook.plans.sites import active, district_sites, located_sites
 from sitebook.storage import materialize
 
-# K-means ends in a local optimum, so it is started this many times and the best end is kept.
+# K-means ends in a local optimum, so this many starts run side by side and the best is kept.
 _STARTS = 3
 _MAX_ITERATIONS = 100
 
@@ -57,8 +61,9 @@ def with_clusters(rows: DataFrame, column: str, clusters: int) -> DataFrame:
         wanted = min(clusters, points.count())
         if wanted < 2:
             return rows.withColumn("cluster", F.lit(0))
-        fits = (_fit(points, wanted, seed) for seed in range(_STARTS))
-        best = min(fits, key=lambda model: model.summary.trainingCost)
+        fit = inheritable_thread_target(rows.sparkSession)(partial(_fit, points, wanted))
+        with ThreadPoolExecutor(_STARTS) as starts:
+            best = min(starts.map(fit, range(_STARTS)), key=lambda model: model.summary.trainingCost)
     finally:
         points.unpersist()
     return best.transform(rows.select("*", features)).drop("features")

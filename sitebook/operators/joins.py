@@ -21,6 +21,9 @@ _MAX_HOT_KEYS = 1000
 # The bitmap of wanted keys has at most this many 64-bit words, whatever the number of keys.
 _BITMAP_WORDS = 2**19
 
+# A smaller table is shuffled faster than a bitmap is built.
+_WORTH_NARROWING_BYTES = 2 * 1024 * 1024
+
 
 def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
@@ -98,7 +101,7 @@ def narrowed_to(rows: DataFrame, wanted: DataFrame, key: str) -> DataFrame:
     others. The wanted keys are hashed into a bitmap of fixed size, a Bloom filter with one
     hash function, so it is always safe to broadcast. It filters well up to ten million keys.
     """
-    if fits_broadcast(rows):
+    if estimated_bytes(rows) < _WORTH_NARROWING_BYTES:
         return rows
     position = F.xxhash64(F.col(key).cast("string"))
     word = F.pmod(F.shiftright(position, 6), F.lit(_BITMAP_WORDS))

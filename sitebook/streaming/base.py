@@ -1,13 +1,15 @@
 """What the streaming jobs share: the source, removal of repeats and exactly-once results."""
 
 from abc import ABC, abstractmethod
+from collections.abc import Iterator
+from contextlib import contextmanager
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
-from sitebook.functions.dates import epoch_micros
+from sitebook.functions.dates import epoch_seconds
 from sitebook.storage import Folder
 
 
@@ -29,7 +31,7 @@ def once_each(updates: DataFrame, arrival_slack: str | None) -> DataFrame:
     if arrival_slack is None:
         return updates.dropDuplicates(["update_id"])
     return (
-        updates.withColumn("_arrival", F.timestamp_micros(epoch_micros(F.col("received_at"))))
+        updates.withColumn("_arrival", F.timestamp_seconds(epoch_seconds(F.col("received_at"))))
         .withWatermark("_arrival", arrival_slack)
         .dropDuplicates(["update_id", "_arrival"])
         .drop("_arrival")
@@ -71,7 +73,10 @@ class StreamingJob(ABC):
         writer = writer.option("checkpointLocation", (self.folder / "checkpoint").path)
         if trigger:
             writer = writer.trigger(**trigger)
-        return writer.foreachBatch(self._on_batch).start()
+        # No job emits on a watermark, so a batch without data would only cost time. A query
+        # copies the session's settings when it starts.
+        with _setting(self.folder.spark, "spark.sql.streaming.noDataMicroBatches.enabled", "false"):
+            return writer.foreachBatch(self._on_batch).start()
 
     def catch_up(self, *feeds: DataFrame) -> None:
         """Process what has arrived since the last stop, and stop again."""
@@ -85,3 +90,13 @@ class StreamingJob(ABC):
             self.store(batch, batch_id + 1)
         finally:
             batch.unpersist()
+
+
+@contextmanager
+def _setting(spark: SparkSession, name: str, value: str) -> Iterator[None]:
+    previous = spark.conf.get(name)
+    spark.conf.set(name, value)
+    try:
+        yield
+    finally:
+        spark.conf.set(name, previous)

@@ -1,12 +1,16 @@
 """Helpers for comparing Spark results with DuckDB statements and with each other."""
 
+import io
 import math
 import os
-from collections.abc import Iterable
+from collections.abc import Iterable, Iterator
+from contextlib import contextmanager, redirect_stdout
 from pathlib import Path
 
 import duckdb
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
+
+from sitebook.statements import statement
 
 # Spark's names for the DuckDB types that results have.
 _SPARK_TYPES = {
@@ -25,6 +29,26 @@ def delivery(scale: str) -> str:
     return str(Path(os.environ["TEST_DATA_DIR"], scale))
 
 
+@contextmanager
+def settings(spark: SparkSession, values: dict[str, str]) -> Iterator[None]:
+    """Change session settings for the length of a block."""
+    previous = {name: spark.conf.get(name) for name in values}
+    try:
+        for name, value in values.items():
+            spark.conf.set(name, value)
+        yield
+    finally:
+        for name, value in previous.items():
+            spark.conf.set(name, value)
+
+
+def plan_of(result: DataFrame) -> str:
+    """The physical plan as ``explain`` prints it."""
+    with redirect_stdout(io.StringIO()) as printed:
+        result.explain("formatted")
+    return printed.getvalue()
+
+
 def connect(data_dir: str) -> duckdb.DuckDBPyConnection:
     """An in-memory DuckDB with a view of each table in the folder."""
     connection = duckdb.connect()
@@ -34,6 +58,12 @@ def connect(data_dir: str) -> duckdb.DuckDBPyConnection:
     return connection
 
 
+def exact(select: str, data_dir: str) -> list[tuple]:
+    """The rows of a DuckDB query that may use ``sites`` and ``located_sites``."""
+    with connect(data_dir) as connection:
+        return connection.sql(f"WITH {statement('sitebook', 'located_sites')} {select}").fetchall()
+
+
 def rows_of(result: DataFrame, *columns: str) -> list[tuple]:
     """The rows, or some of their columns, in a fixed order."""
     return _in_order((result.select(*columns) if columns else result).collect())
