@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from sitebook.functions.dates import DAYS_PER_YEAR, age_in_years
-from sitebook.operators.quantiles import cumulative_histogram, value_at
+from sitebook.operators.quantiles import at_position, cumulative_histogram
 from sitebook.plans.sites import has_sound_dates, zoned_sites
 
 QUARTILES = {"age_q1": 0.25, "age_median": 0.5, "age_q3": 0.75}
@@ -28,7 +28,7 @@ def monthly_flows(
     """Openings, closures and open sites per department, district status and month."""
 
     def month_number(day: str) -> Column:
-        """Counted from the first month. All earlier ones share -1, and later ones ``months``."""
+        """Counted from the first month. Earlier is -1; after the last, or never, is ``months``."""
         number = (F.year(day) - first_month.year) * 12 + F.month(day) - first_month.month
         return F.greatest(F.least(number, F.lit(months)), F.lit(-1))
 
@@ -39,7 +39,9 @@ def monthly_flows(
         dated.where(has_sound_dates())
         .select(*group, F.posexplode(event_months).alias("is_closure", "month"))
         .groupBy(*group, "month")
-        .agg(F.sum(1 - F.col("is_closure")).alias("openings"), F.sum("is_closure").alias("closures"))
+        .agg(
+            F.sum(1 - F.col("is_closure")).alias("openings"), F.sum("is_closure").alias("closures")
+        )
         .groupBy(*group)
         .agg(F.collect_list(F.struct("month", F.struct("openings", "closures"))).alias("flows"))
     )
@@ -51,9 +53,10 @@ def monthly_flows(
         .fillna(0, ["openings", "closures"])
     )
     so_far = Window.partitionBy(*group).orderBy("month")
+    balance = F.sum(F.col("openings") - F.col("closures")).over(so_far)
     month_start = F.add_months(F.lit(first_month.replace(day=1)), "month").alias("month_start")
     return (
-        every_month.withColumn("open_sites", F.sum(F.col("openings") - F.col("closures")).over(so_far))
+        every_month.withColumn("open_sites", balance)
         .where(F.col("month") >= 0)
         .select(*group, month_start, "openings", "closures", "open_sites")
     )
@@ -92,7 +95,8 @@ def kaplan_meier(establishments: DataFrame, geolocation: DataFrame, as_of: date)
     )
     group = Window.partitionBy("is_qpv")
     at_risk = F.sum("exits").over(group.orderBy(F.desc("duration_days")))
-    survival = F.product(1 - F.col("closures") / F.col("at_risk")).over(group.orderBy("duration_days"))
+    hazard = F.col("closures") / F.col("at_risk")
+    survival = F.product(1 - hazard).over(group.orderBy("duration_days"))
     return (
         exits.withColumn("at_risk", at_risk)
         .where(F.col("closures") > 0)
@@ -100,7 +104,9 @@ def kaplan_meier(establishments: DataFrame, geolocation: DataFrame, as_of: date)
     )
 
 
-def exact_age_quartiles(establishments: DataFrame, geolocation: DataFrame, as_of: date) -> DataFrame:
+def exact_age_quartiles(
+    establishments: DataFrame, geolocation: DataFrame, as_of: date
+) -> DataFrame:
     """Quartiles of site age per department and district status, each an age that occurs."""
     group = ["department", "is_qpv"]
     dated = zoned_sites(establishments, geolocation, "department", "created", "closed")
@@ -111,6 +117,6 @@ def exact_age_quartiles(establishments: DataFrame, geolocation: DataFrame, as_of
         .groupBy(*group)
         .agg(
             F.max(size).alias("site_count"),
-            *(value_at(share * size).alias(name) for name, share in QUARTILES.items()),
+            *(at_position(share * size).alias(name) for name, share in QUARTILES.items()),
         )
     )

@@ -8,6 +8,8 @@ from pyspark.sql import functions as F
 from sitebook.functions.codes import commune_department
 from sitebook.functions.dates import DAYS_PER_YEAR, in_years
 from sitebook.layout import ACTIVITY, CLOSED
+from sitebook.operators.columns import lead_with
+from sitebook.operators.joins import balanced_join
 from sitebook.operators.rows import first_per_group
 from sitebook.plans.extract import with_district_label, with_owner_name
 from sitebook.plans.prepare import owner_names
@@ -28,7 +30,8 @@ def young_prospects(
     is_young = site_field("created").between(F.add_months(today, -12 * max_years), today)
     eligible = active(establishments).where(site_field("is_public") & is_young)
     prospects = district_sites(eligible, geolocation, "siren", "code_postal", "created")
-    named = with_owner_name(prospects, owner_names(legal_units), eligible.select(site_field("siren")))
+    sirens = eligible.select(site_field("siren"))
+    named = with_owner_name(prospects, owner_names(legal_units, wanted_by=sirens), keys=sirens)
     return with_district_label(named, labels).select(
         "siret",
         "siren",
@@ -58,11 +61,11 @@ def district_summaries(
         F.count_distinct(F.when(is_active, F.col("siren"))).alias("owner_count"),
         (F.avg(days_open) / DAYS_PER_YEAR).alias("mean_age"),
     )
-    return with_district_label(summaries, labels).select("qpv_code", "nom_qpv", *summaries.columns[1:])
+    return lead_with(with_district_label(summaries, labels), ["qpv_code", "nom_qpv"])
 
 
 def territory_totals(establishments: DataFrame, geolocation: DataFrame) -> DataFrame:
-    """Active sites, their share in districts and their owners, by commune, department and country."""
+    """Active sites, their owners and their share in districts, from communes up to the country."""
     located = zoned_sites(active(establishments), geolocation, "siren", "commune_code")
     levels = F.lit(["commune", "department", "country"])
     totals = (
@@ -99,7 +102,9 @@ def leading_owners(
         .agg(F.count("*").alias("active_count"))
     )
     order = [F.desc("active_count"), "siren"]
-    leaders = materialize(first_per_group(holdings, ["qpv_code"], order, per_district, "owner_rank"))
+    leaders = materialize(
+        first_per_group(holdings, ["qpv_code"], order, per_district, "owner_rank")
+    )
     return leaders.join(owner_names(legal_units, wanted_by=leaders), "siren", "left").select(
         "qpv_code", "owner_rank", "siren", "raison_sociale", "active_count"
     )
@@ -108,24 +113,20 @@ def leading_owners(
 def location_quotients(establishments: DataFrame, geolocation: DataFrame) -> DataFrame:
     """Each division's share of a district's active sites, against its share nationwide."""
     classified = active(establishments).dropna(subset=ACTIVITY)
-    counts = (
+    counts = materialize(
         zoned_sites(classified, geolocation, "division")
         .groupBy("qpv_code", "division")
         .agg(F.count("*").alias("active_count"))
     )
-    counts = materialize(counts)
     sites = F.col("active_count")
-    # Each window sees one row per division, however many sites there are.
-    national = (
-        counts.groupBy("division")
-        .agg(F.sum(sites).alias("active_count"))
-        .select("division", (sites / F.sum(sites).over(Window.partitionBy())).alias("national_share"))
-    )
+    total = F.lit(counts.agg(F.sum(sites)).first()[0])
+    national = counts.groupBy("division").agg((F.sum(sites) / total).alias("national_share"))
+    # The window sees one row per division, however many sites a district has.
     local = counts.dropna(subset="qpv_code").withColumn(
         "zone_share", sites / F.sum(sites).over(Window.partitionBy("qpv_code"))
     )
     quotient = F.col("zone_share") / F.col("national_share")
-    return local.join(national, "division").select(
+    return balanced_join(local, national, "division", spread_by=["qpv_code"]).select(
         *local.columns, "national_share", quotient.alias("location_quotient")
     )
 

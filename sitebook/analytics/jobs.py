@@ -106,7 +106,9 @@ def age_quartiles(spark: SparkSession, data_dir: str, *, as_of: date = STOCK_DAT
 def legal_unit_footprint(spark: SparkSession, data_dir: str) -> DataFrame:
     """Roll sites up to their owner: how many it has and how widely they spread."""
     register = Register(spark, data_dir)
-    return owners.owner_footprints(register.establishments, register.legal_units, register.geolocation)
+    return owners.owner_footprints(
+        register.establishments, register.legal_units, register.geolocation
+    )
 
 
 def head_office_flows(spark: SparkSession, data_dir: str) -> DataFrame:

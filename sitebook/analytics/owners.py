@@ -17,7 +17,9 @@ def owner_footprints(
     """Each owner's sites, and the districts and departments in which it is active."""
     owned = establishments.dropna(subset="siren")
     located = zoned_sites(owned, geolocation, "siren", "is_active", "department", "created")
-    district, department = (F.when(F.col("is_active"), F.col(c)) for c in ("qpv_code", "department"))
+    district, department = (
+        F.when(F.col("is_active"), F.col(c)) for c in ("qpv_code", "department")
+    )
     footprints = located.groupBy("siren").agg(
         F.count("*").alias("site_count"),
         F.count_if("is_active").alias("active_count"),
@@ -62,7 +64,9 @@ def branch_flows(establishments: DataFrame, geolocation: DataFrame) -> DataFrame
         presences.withColumn("head", F.min("office").over(Window.partitionBy("siren")))
         .withColumns(without_head)
         .where(head.isNotNull() & (F.col("branch") > 0))
-        .groupBy(head.department.alias("head_department"), F.col("department").alias("branch_department"))
+        .groupBy(
+            head.department.alias("head_department"), F.col("department").alias("branch_department")
+        )
         .agg(
             F.sum("branch").alias("branch_count"),
             F.sum("zone_branch").alias("zone_branch_count"),

@@ -1,6 +1,7 @@
 WITH {{sites}},
 placed AS (
-    SELECT siren, qpv_code, codeCommuneEtablissement AS commune_code, left(commune_code, 2) AS department
+    SELECT siren, qpv_code, codeCommuneEtablissement AS commune_code,
+           left(commune_code, 2) AS department
     FROM sites
     WHERE is_active
 )

@@ -7,7 +7,8 @@ holdings AS (
     GROUP BY ALL
 )
 SELECT qpv_code,
-       (row_number() OVER (PARTITION BY qpv_code ORDER BY active_count DESC, siren))::INT AS owner_rank,
+       (row_number() OVER (PARTITION BY qpv_code ORDER BY active_count DESC, siren))::INT
+           AS owner_rank,
        siren, raison_sociale, active_count
 FROM holdings
 LEFT JOIN owners USING (siren)

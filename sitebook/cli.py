@@ -1,4 +1,4 @@
-"""The command line: ``python -m sitebook``, or this package's ``__main__.py`` under spark-submit."""
+"""The command line: ``python -m sitebook``, or ``sitebook/__main__.py`` under spark-submit."""
 
 import inspect
 import logging
@@ -39,7 +39,9 @@ def _parser() -> ArgumentParser:
     extract.add_argument("--output-dir", required=True, help="folder for the two exports")
     extract.add_argument("--labels", help="comma-separated lookup of district labels")
     extract.add_argument(
-        "--department", default=DEFAULT_DEPARTMENT, help="postal prefix; empty for the whole country"
+        "--department",
+        default=DEFAULT_DEPARTMENT,
+        help="postal prefix; empty for the whole country",
     )
     extract.add_argument(
         "--mainland-only",
@@ -67,7 +69,8 @@ def _parser() -> ArgumentParser:
 
     named_jobs = command("run", _run).add_subparsers(required=True, metavar="JOB")
     for name, job in jobs().items():
-        _add_job_options(named_jobs.add_parser(name, help=job.__doc__, description=job.__doc__), job)
+        job_parser = named_jobs.add_parser(name, help=job.__doc__, description=job.__doc__)
+        _add_job_options(job_parser, job)
     return parser
 
 
@@ -79,8 +82,12 @@ def _add_snapshot_options(parser: ArgumentParser) -> None:
 def _add_job_options(parser: ArgumentParser, job: Callable) -> None:
     """One option per keyword parameter of the job, typed like its default."""
     parser.set_defaults(job=job)
-    parser.add_argument("--data-dir", required=True, help="folder with one <table>.parquet per table")
-    parser.add_argument("--result", help="new folder for the result; without it a few rows are shown")
+    parser.add_argument(
+        "--data-dir", required=True, help="folder with one <table>.parquet per table"
+    )
+    parser.add_argument(
+        "--result", help="new folder for the result; without it a few rows are shown"
+    )
     parser.add_argument("--format", choices=("parquet", "csv"), default="parquet")
     for name, default in _job_defaults(job).items():
         many = isinstance(default, tuple)
@@ -119,7 +126,7 @@ def _extract(spark: SparkSession, arguments: Namespace) -> None:
         started_at=arguments.resume or datetime.now(),
     )
     if arguments.restartable or arguments.resume:
-        print(f"If this run stops, continue it with --resume {run.started_at.isoformat()}", flush=True)
+        print(f"To continue after a stop, add --resume {run.started_at.isoformat()}", flush=True)
         export = run.execute_restartably(spark)
     else:
         export = run.execute(spark)

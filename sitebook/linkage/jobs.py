@@ -6,12 +6,14 @@ from pyspark.sql import DataFrame, SparkSession
 
 from sitebook.layout import STOCK_DATE
 from sitebook.linkage.relocations import relocations
-from sitebook.linkage.successions import business_origins, final_successors
+from sitebook.linkage.successions import business_origins, district_moves, final_successors
 from sitebook.linkage.units import duplicate_units, premises_groups
 from sitebook.sources.snapshots import Register
 
 
-def inferred_relocations(spark: SparkSession, data_dir: str, *, max_gap_days: int = 90) -> DataFrame:
+def inferred_relocations(
+    spark: SparkSession, data_dir: str, *, max_gap_days: int = 90
+) -> DataFrame:
     """Tell moves from real closures, by a site that the owner opened at about the same time."""
     register = Register(spark, data_dir)
     return relocations(register.establishments, register.geolocation, max_gap_days)
@@ -37,6 +39,12 @@ def current_successor(spark: SparkSession, data_dir: str) -> DataFrame:
     return final_successors(register.establishments, register.succession_links)
 
 
+def zone_move_balance(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Count the businesses that each priority district gained and lost through moves."""
+    register = Register(spark, data_dir)
+    return district_moves(register.succession_links, register.geolocation)
+
+
 def shared_address_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Group the owners that are tied by shared premises, directly or through others."""
     return premises_groups(Register(spark, data_dir).establishments)

@@ -19,8 +19,10 @@ def relocations(establishments: DataFrame, geolocation: DataFrame, max_gap_days:
     """
     owned = establishments.dropna(subset="siren")
     located = materialize(zoned_sites(owned, geolocation, "siren", "created", "closed"))
-    closures = located.selectExpr("siren", "closed AS day", "siret", "qpv_code").dropna(subset="day")
-    openings = located.selectExpr("siren", "created AS day", "siret", "qpv_code").dropna(subset="day")
+    closures, openings = (
+        located.dropna(subset=day).select("siren", F.col(day).alias("day"), "siret", "qpv_code")
+        for day in ("closed", "created")
+    )
 
     shortlists = _nearest_openings(openings, closures.select(*_OWNER_DAY).distinct())
     paired = balanced_join(closures, shortlists, _OWNER_DAY, "inner", spread_by=["siret"])
@@ -71,9 +73,9 @@ def _nearest_openings(openings: DataFrame, closing_days: DataFrame) -> DataFrame
             opening.qpv_code.alias("qpv_code"),
         )
 
-    nearby = F.flatten(F.array_compact("nearby"))
+    by_distance = F.sort_array(F.transform(F.flatten(F.array_compact("nearby")), ranked))
     return (
         calendar.withColumn("nearby", F.array("opened", *neighbours))
         .where("has_closure")
-        .select(*_OWNER_DAY, F.slice(F.sort_array(F.transform(nearby, ranked)), 1, 2).alias("shortlist"))
+        .select(*_OWNER_DAY, F.slice(by_distance, 1, 2).alias("shortlist"))
     )

@@ -13,6 +13,7 @@ origins AS (
     QUALIFY row_number() OVER (PARTITION BY lineage.siret ORDER BY created, forerunner) = 1
 )
 SELECT siret, origin_siret, origin_date,
-       round((coalesce(closed, DATE '2026-01-01') - origin_date) / 365.25::DOUBLE, 1) + 0.0 AS business_age
+       round((coalesce(closed, DATE '2026-01-01') - origin_date) / 365.25::DOUBLE, 1) + 0.0
+           AS business_age
 FROM sites
 LEFT JOIN origins USING (siret)

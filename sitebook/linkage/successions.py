@@ -10,7 +10,7 @@ from sitebook.functions.text import as_text
 from sitebook.layout import ACTIVE, CLOSED, PREDECESSOR, STATE, SUCCESSOR
 from sitebook.operators.graphs import least_upstream, walk_ends
 from sitebook.operators.joins import balanced_join
-from sitebook.plans.sites import sites
+from sitebook.plans.sites import sites, smallest_district
 from sitebook.storage import materialize
 
 
@@ -22,10 +22,7 @@ def business_origins(establishments: DataFrame, links: DataFrame, as_of: date) -
     """
     dated = materialize(sites(establishments, "created", "closed"))
     itself = F.when(F.col("created").isNotNull(), F.struct("created", "siret"))
-    continuing = links.where("continuiteEconomique").select(
-        as_text(PREDECESSOR).alias("source"), as_text(SUCCESSOR).alias("target")
-    )
-    oldest = least_upstream(continuing, dated.select(F.col("siret").alias("node"), itself.alias("value")))
+    oldest = least_upstream(_continuing(links), dated.select("siret", itself).toDF("node", "value"))
 
     origin = F.coalesce("value", itself)
     return dated.join(oldest.withColumnRenamed("node", "siret"), "siret", "left").select(
@@ -42,7 +39,9 @@ def final_successors(establishments: DataFrame, links: DataFrame) -> DataFrame:
     The walk takes each site's latest link and stops at the first ``active`` site. It may also
     come to a ``dead_end``, or run in a ``cycle`` and stop nowhere.
     """
-    states = materialize(sites(establishments.where(F.col(STATE).isin(ACTIVE, CLOSED)), "is_active"))
+    states = materialize(
+        sites(establishments.where(F.col(STATE).isin(ACTIVE, CLOSED)), "is_active")
+    )
     open_sites = states.where("is_active")
     steps = _latest_links(links).join(open_sites.selectExpr("siret AS node"), "node", "left_anti")
 
@@ -64,6 +63,40 @@ def final_successors(establishments: DataFrame, links: DataFrame) -> DataFrame:
     )
 
 
+def district_moves(links: DataFrame, geolocation: DataFrame) -> DataFrame:
+    """Per district, the businesses that moved in, out or within it, and its ``net_gain``.
+
+    A move counts only if the district status of both its sites is known. Otherwise every site
+    that lacks geolocation would pass for one outside.
+    """
+    known = geolocation.where(F.col("plg_qp24") != "").groupBy("siret").agg(smallest_district())
+    raw = _continuing(links)
+    moves = raw.distinct()
+    for end, code in (("source", "old_code"), ("target", "new_code")):
+        places = known.toDF(end, code)
+        moves = balanced_join(moves, places, end, "inner", spread_by=raw.columns, left_keys=raw)
+
+    old, new, district = F.col("old_code"), F.col("new_code"), F.col("qpv_code")
+    return (
+        moves.withColumn("qpv_code", F.explode(F.array_distinct(F.array(old, new))))
+        .dropna(subset="qpv_code")
+        .groupBy(district)
+        .agg(
+            F.count_if(~old.eqNullSafe(district)).alias("moved_in"),
+            F.count_if(~new.eqNullSafe(district)).alias("moved_out"),
+            F.count_if(old == new).alias("moved_within"),
+        )
+        .withColumn("net_gain", F.col("moved_in") - F.col("moved_out"))
+    )
+
+
+def _continuing(links: DataFrame) -> DataFrame:
+    """The links from a ``source`` to another ``target`` across which a business goes on."""
+    source, target = as_text(PREDECESSOR), as_text(SUCCESSOR)
+    continuing = links.where(F.col("continuiteEconomique") & (source != target))
+    return continuing.select(source.alias("source"), target.alias("target"))
+
+
 def _latest_links(links: DataFrame) -> DataFrame:
     """Each predecessor's ``next``: by the latest handover day, then the smallest successor."""
     node, successor = as_text(PREDECESSOR), as_text(SUCCESSOR)

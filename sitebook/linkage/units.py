@@ -37,7 +37,9 @@ def duplicate_units(establishments: DataFrame, legal_units: DataFrame) -> DataFr
     pairs = materialize(near_texts(units, _STREET, "form"))
     for side in "ab":
         bearers = units.withColumnsRenamed({"form": f"text_{side}", "unit": side})
-        pairs = balanced_join(pairs, bearers, [*_STREET, f"text_{side}"], "inner", right_repeats=True)
+        pairs = balanced_join(
+            pairs, bearers, [*_STREET, f"text_{side}"], "inner", right_repeats=True
+        )
     first, second = F.least("a", "b"), F.greatest("a", "b")
     return (
         pairs.where(F.col("a.siren") != F.col("b.siren"))
@@ -59,7 +61,9 @@ def premises_groups(establishments: DataFrame) -> DataFrame:
     as well as all their pairs would, with one tie per occupant.
     """
     fields = map(site_field, ("siren", *ADDRESS))
-    presences = materialize(active(establishments).dropna(subset="siren").select(*fields).distinct())
+    presences = materialize(
+        active(establishments).dropna(subset="siren").select(*fields).distinct()
+    )
     occupants = presences.dropna()
     hosts = (
         occupants.groupBy(*ADDRESS)

@@ -30,7 +30,9 @@ def field_changes(establishments: DataFrame, updates: DataFrame) -> DataFrame:
 
     def change(name: str, old_value: Column, new_value: Column) -> Column:
         return F.struct(
-            F.lit(name).alias("column_name"), old_value.alias("old_value"), new_value.alias("new_value")
+            F.lit(name).alias("column_name"),
+            old_value.alias("old_value"),
+            new_value.alias("new_value"),
         )
 
     added = F.array(change("siret", F.lit(None).cast("string"), F.col("siret")))
@@ -53,4 +55,8 @@ def district_changes(establishments: DataFrame, earlier: DataFrame, later: DataF
     old, new = F.col("old_code"), F.col("new_code")
     moved = before.join(after, "siret").where(~old.eqNullSafe(new))
     kind = F.when(old.isNull(), "entered").when(new.isNull(), "left").otherwise("switched")
-    return sites(active(establishments), "siren").join(moved, "siret").withColumn("change_type", kind)
+    return (
+        sites(active(establishments), "siren")
+        .join(moved, "siret")
+        .withColumn("change_type", kind)
+    )

@@ -2,6 +2,7 @@
 
 from collections.abc import Sequence
 from datetime import date, timedelta
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -48,15 +49,18 @@ def _versions(records: DataFrame) -> DataFrame:
     moments = records.groupBy("siret", F.col(EDITED_AT).alias("valid_from")).agg(
         F.max(ranked_values)["values"].alias("values")
     )
-    in_time = {"key": "siret", "order": ["valid_from"], "block": time_slot(F.col("valid_from"), _BLOCK)}
-    compared = with_running(moments, **in_time, previous=greatest_before(F.struct("valid_from", "values")))
-    openings = compared.where(~F.col("values").eqNullSafe(F.col("previous.values"))).drop("previous")
-    return with_running(
-        materialize(openings), **in_time, earlier=rows_before(), valid_to=least_after(F.col("valid_from"))
-    )
+    block = time_slot(F.col("valid_from"), _BLOCK)
+    along_time = partial(with_running, key="siret", order=["valid_from"], block=block)
+
+    compared = along_time(moments, previous=greatest_before(F.struct("valid_from", "values")))
+    differs = ~F.col("values").eqNullSafe(F.col("previous.values"))
+    openings = materialize(compared.where(differs).drop("previous"))
+    return along_time(openings, earlier=rows_before(), valid_to=least_after(F.col("valid_from")))
 
 
-def stock_as_known(establishments: DataFrame, updates: DataFrame, days: Sequence[date]) -> DataFrame:
+def stock_as_known(
+    establishments: DataFrame, updates: DataFrame, days: Sequence[date]
+) -> DataFrame:
     """Sites and active sites per department, from only what had arrived before each day.
 
     One aggregation picks a site's record for all the days at once, so the stock is shuffled

@@ -88,7 +88,9 @@ def establishment_changes(spark: SparkSession, data_dir: str) -> DataFrame:
 def zone_changes_between_releases(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find active sites that entered, left or switched districts between two releases."""
     register = Register(spark, data_dir)
-    return district_changes(register.establishments, register.prior_geolocation, register.geolocation)
+    return district_changes(
+        register.establishments, register.prior_geolocation, register.geolocation
+    )
 
 
 def active_stock_as_known(

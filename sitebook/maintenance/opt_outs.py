@@ -30,7 +30,9 @@ class ContactStore:
         trace of the deleted rows; ``table.superseded()`` names the old ones.
         """
         contacts = self.table.read()
-        records = all_records(establishments, updates).select("siret", *VERSION, site_field("is_public"))
+        records = all_records(establishments, updates).select(
+            "siret", *VERSION, site_field("is_public")
+        )
         hidden_sites = current_records(records).where(~F.col("is_public"))
         hidden_units = legal_units.where(F.col("statutDiffusionUniteLegale") == OPTED_OUT)
         hidden_sirens = hidden_units.select(site_field("siren")).distinct()

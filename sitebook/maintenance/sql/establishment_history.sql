@@ -1,15 +1,18 @@
 WITH {{record_versions}},
 moments AS (
     SELECT siret, dateDernierTraitementEtablissement AS valid_from,
-           [etatAdministratifEtablissement, codePostalEtablissement, activitePrincipaleEtablissement]
+           [etatAdministratifEtablissement, codePostalEtablissement,
+               activitePrincipaleEtablissement]
                AS tracked
     FROM record_versions
-    QUALIFY row_number() OVER (PARTITION BY siret, valid_from ORDER BY update_id DESC NULLS LAST) = 1
+    QUALIFY row_number()
+        OVER (PARTITION BY siret, valid_from ORDER BY update_id DESC NULLS LAST) = 1
 ),
 openings AS (
     SELECT *
     FROM moments
-    QUALIFY tracked IS DISTINCT FROM lag(tracked) OVER (PARTITION BY siret ORDER BY valid_from NULLS FIRST)
+    QUALIFY tracked IS DISTINCT FROM lag(tracked)
+        OVER (PARTITION BY siret ORDER BY valid_from NULLS FIRST)
 )
 SELECT siret,
        (row_number() OVER in_time)::INT AS version_number,

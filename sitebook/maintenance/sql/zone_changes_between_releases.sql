@@ -5,7 +5,8 @@ earlier AS (
     GROUP BY 1
 )
 SELECT siret, siren, old_code, qpv_code AS new_code,
-       CASE WHEN old_code IS NULL THEN 'entered' WHEN qpv_code IS NULL THEN 'left' ELSE 'switched' END
+       CASE WHEN old_code IS NULL THEN 'entered' WHEN qpv_code IS NULL THEN 'left'
+           ELSE 'switched' END
            AS change_type
 FROM sites
 JOIN earlier USING (siret)

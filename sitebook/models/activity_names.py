@@ -49,11 +49,15 @@ def _with_prediction(companies: DataFrame) -> DataFrame:
 
     divisions = StringIndexer(inputCol="known_division", outputCol="label").fit(training)
     vocabulary = CountVectorizer(
-        inputCol="words", outputCol="features", minDF=_MIN_NAMES_PER_WORD, vocabSize=_VOCABULARY_SIZE
+        inputCol="words",
+        outputCol="features",
+        minDF=_MIN_NAMES_PER_WORD,
+        vocabSize=_VOCABULARY_SIZE,
     ).fit(training)
     if not vocabulary.vocabulary:
         return companies.withColumn("predicted_division", F.lit(divisions.labels[0]))
 
     model = NaiveBayes().fit(vocabulary.transform(divisions.transform(training)))
+    scored = model.transform(vocabulary.transform(companies))
     predicted = F.get(F.lit(divisions.labels), F.col("prediction").cast("int"))
-    return model.transform(vocabulary.transform(companies)).withColumn("predicted_division", predicted)
+    return scored.withColumn("predicted_division", predicted)

@@ -1,7 +1,6 @@
 """Grouping by k-means: districts by their mix of activities, and sites into territories."""
 
 from concurrent.futures import ThreadPoolExecutor
-from functools import partial
 
 from pyspark import inheritable_thread_target
 from pyspark.ml.clustering import KMeans, KMeansModel
@@ -45,7 +44,9 @@ def district_types(
 
 def territories(establishments: DataFrame, geolocation: DataFrame, teams: int) -> DataFrame:
     """A compact ``territory`` for each active district site with a mainland point."""
-    located = materialize(located_sites(active(establishments), geolocation).dropna(subset="qpv_code"))
+    located = materialize(
+        located_sites(active(establishments), geolocation).dropna(subset="qpv_code")
+    )
     divided = with_clusters(located.withColumn("point", F.array("x", "y")), "point", teams)
     return divided.selectExpr("siret", "x", "y", "cluster AS territory")
 
@@ -61,16 +62,27 @@ def with_clusters(rows: DataFrame, column: str, clusters: int) -> DataFrame:
         wanted = min(clusters, points.count())
         if wanted < 2:
             return rows.withColumn("cluster", F.lit(0))
-        fit = inheritable_thread_target(rows.sparkSession)(partial(_fit, points, wanted))
-        with ThreadPoolExecutor(_STARTS) as starts:
-            best = min(starts.map(fit, range(_STARTS)), key=lambda model: model.summary.trainingCost)
+        best = _best_fit(points, wanted, init_steps=2)
+        # On very uneven data the quick start finds too few centres; one step per centre does not.
+        if sum(size > 0 for size in best.summary.clusterSizes) < wanted:
+            best = _best_fit(points, wanted, init_steps=wanted)
     finally:
         points.unpersist()
     return best.transform(rows.select("*", features)).drop("features")
 
 
-def _fit(points: DataFrame, clusters: int, seed: int) -> KMeansModel:
+def _best_fit(points: DataFrame, clusters: int, init_steps: int) -> KMeansModel:
     learner = KMeans(
-        k=clusters, weightCol="count", predictionCol="cluster", maxIter=_MAX_ITERATIONS, seed=seed
+        k=clusters,
+        weightCol="count",
+        predictionCol="cluster",
+        initSteps=init_steps,
+        maxIter=_MAX_ITERATIONS,
     )
-    return learner.fit(points)
+
+    @inheritable_thread_target(points.sparkSession)
+    def fit(seed: int) -> KMeansModel:
+        return learner.fit(points, {learner.seed: seed})
+
+    with ThreadPoolExecutor(_STARTS) as starts:
+        return min(starts.map(fit, range(_STARTS)), key=lambda model: model.summary.trainingCost)

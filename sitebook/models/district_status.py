@@ -1,4 +1,4 @@
-"""Whether a site without geolocation lies in a priority district, judged by its neighbours."""
+"""Whether a site without geolocation lies in a priority district, going by its neighbours."""
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -58,7 +58,9 @@ def _place() -> list[Column]:
 def _place_rates(examples: DataFrame) -> DataFrame:
     """``qpv_probability`` of every place that occurs, learned from the training sites only."""
     teaches = F.col("split_name") == "train"
-    evidence = [F.count_if(teaches).alias("seen"), F.count_if(teaches & F.col("known_qpv")).alias("hits")]
+    evidence = [
+        F.count_if(teaches).alias("seen"), F.count_if(teaches & F.col("known_qpv")).alias("hits")
+    ]
     seen, hits = examples.agg(*evidence).first()
 
     def refined(wider: Column, prior: float, hits: Column, seen: Column) -> Column:
@@ -66,7 +68,11 @@ def _place_rates(examples: DataFrame) -> DataFrame:
 
     national = F.lit((hits + 1) / (seen + 2))
     commune_rate = refined(national, _COMMUNE_PRIOR, F.col("hits"), F.col("seen"))
-    communes = examples.groupBy("commune").agg(*evidence).select("commune", commune_rate.alias("rate"))
+    communes = (
+        examples.groupBy("commune")
+        .agg(*evidence)
+        .select("commune", commune_rate.alias("rate"))
+    )
     places = balanced_join(
         examples.groupBy(*_PLACE).agg(*evidence),
         communes,

@@ -17,7 +17,11 @@ from sitebook.sources.snapshots import Register
 
 
 def closure_risk_model(
-    spark: SparkSession, data_dir: str, *, first_test_year: int = 2020, first_scored_year: int = 2023
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    first_test_year: int = 2020,
+    first_scored_year: int = 2023,
 ) -> DataFrame:
     """Score every site's risk of closing within three years of its creation."""
     register = Register(spark, data_dir)

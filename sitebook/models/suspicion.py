@@ -41,7 +41,8 @@ def suspicion_ranking(
 
     rarities = [
         F.struct(
-            F.log(sites_from() / sites_from(F.desc(level))).alias("rarity"), F.lit(name).alias("signal")
+            F.log(sites_from() / sites_from(F.desc(level))).alias("rarity"),
+            F.lit(name).alias("signal"),
         )
         for name, level in zip(SIGNALS, levels)
     ]
@@ -64,7 +65,9 @@ def suspicion_ranking(
     )
 
 
-def _signals(establishments: DataFrame, legal_units: DataFrame, geolocation: DataFrame) -> DataFrame:
+def _signals(
+    establishments: DataFrame, legal_units: DataFrame, geolocation: DataFrame
+) -> DataFrame:
     fields = ("siren", "is_head_office", "staff_band", "created", *ADDRESS)
     working = materialize(
         zoned_sites(active(establishments), geolocation, *fields).withColumns(

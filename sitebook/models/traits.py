@@ -8,7 +8,9 @@ from sitebook.operators.joins import balanced_join
 from sitebook.plans.sites import has_sound_dates, site_field, zoned_sites
 
 
-def site_traits(establishments: DataFrame, legal_units: DataFrame, geolocation: DataFrame) -> DataFrame:
+def site_traits(
+    establishments: DataFrame, legal_units: DataFrame, geolocation: DataFrame
+) -> DataFrame:
     """Each site with sound dates: its activity, size and place, and its owner's ``legal_form``."""
     fields = ("siren", "division", "staff_band", "department", "created", "closed")
     dated = zoned_sites(establishments, geolocation, *fields).where(has_sound_dates())

@@ -54,7 +54,9 @@ def density_clusters(points: DataFrame, radius: float, min_points: int) -> DataF
         .groupBy("unit")
         .agg(F.min("cluster").alias("cluster"), F.max("is_core").alias("is_core"))
     )
-    spot_roles = balanced_join(spots.select("x", "y", "unit"), roles, "unit", "inner", spread_by=["x"])
+    spot_roles = balanced_join(
+        spots.select("x", "y", "unit"), roles, "unit", "inner", spread_by=["x"]
+    )
     role = F.when(F.col("is_core"), "core").when(~F.col("is_core"), "border").otherwise("noise")
     placed = balanced_join(cells, materialize(spot_roles), ["x", "y"], spread_by=["id"])
     return placed.select("id", role.alias("role"), "cluster")
@@ -62,7 +64,9 @@ def density_clusters(points: DataFrame, radius: float, min_points: int) -> DataF
 
 def _spots(cells: DataFrame, min_points: int) -> DataFrame:
     """Distinct positions with their ``weight`` and their ``unit``, named by its least id."""
-    spots = cells.groupBy(*_CELL, "x", "y").agg(F.count("*").alias("weight"), F.min("id").alias("id"))
+    spots = cells.groupBy(*_CELL, "x", "y").agg(
+        F.count("*").alias("weight"), F.min("id").alias("id")
+    )
     dense_cells = (
         cells.groupBy(*_CELL)
         .agg(F.count("*").alias("points"), F.min("id").alias("leader"))
@@ -111,7 +115,9 @@ def _dense_contacts(dense: DataFrame, radius: float) -> DataFrame:
         cells.select("other", F.inline(F.array_distinct(behind))).join(cells, _CELL, "left_semi")
     )
     probes = balanced_join(dense, neighbours, _CELL, "inner", spread_by=["x", "y"])
-    touching = index.nearest_distance(probes.select(F.struct("unit", "other").alias("id"), "other", "x", "y"))
+    touching = index.nearest_distance(
+        probes.select(F.struct("unit", "other").alias("id"), "other", "x", "y")
+    )
     return touching.select("id.*")
 
 

@@ -43,7 +43,9 @@ def connected_components(edges: DataFrame) -> DataFrame:
     for earlier in reversed(merges):
         members = _relabel(earlier, "component", members)
     members = materialize(members)
-    totals = members.groupBy("component").agg(F.min("node").alias("least"), F.count("*").alias("size"))
+    totals = members.groupBy("component").agg(
+        F.min("node").alias("least"), F.count("*").alias("size")
+    )
     named = balanced_join(members, totals, "component", "inner", spread_by=["node"])
     return named.select("node", F.col("least").alias("component"), "size")
 
@@ -57,7 +59,7 @@ def _lowest_in_sight(edges: DataFrame, seed: int) -> DataFrame:
     chunk_batches = _CHUNK_BATCHES
 
     # Nested, so that it is shipped by value and the workers need not have this package.
-    def contract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def lowest_per_chunk(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         while chunk := list(islice(batches, chunk_batches)):
             table = pa.Table.from_batches(chunk)
             ends = pa.concat_arrays(table["a"].chunks + table["b"].chunks).dictionary_encode()
@@ -76,7 +78,7 @@ def _lowest_in_sight(edges: DataFrame, seed: int) -> DataFrame:
 
     kind = edges.schema["a"].dataType.simpleString()
     hashed = edges.withColumns({f"hash_{end}": F.xxhash64(end, F.lit(seed)) for end in "ab"})
-    return hashed.mapInArrow(contract, f"node {kind}, seen {kind}")
+    return hashed.mapInArrow(lowest_per_chunk, f"node {kind}, seen {kind}")
 
 
 def _proper_edges(edges: DataFrame) -> DataFrame:
@@ -141,7 +143,9 @@ def least_upstream(links: DataFrame, values: DataFrame) -> DataFrame:
     """
     linked = links.select(F.explode(F.array("source", "target")).alias("node")).distinct()
     own = values.join(linked, "node", "left_semi").withColumn("was_known", F.lit(False))
-    incoming = links.select(F.col("target").alias("node"), F.nullif("source", "target").alias("source"))
+    incoming = links.select(
+        F.col("target").alias("node"), F.nullif("source", "target").alias("source")
+    )
     # A node has a row for the value that `was_known` to it before the last pass, and a row per
     # link with the value that came over it and the `source`, if any, from which more may come.
     flows = materialize(own.unionByName(incoming.distinct(), allowMissingColumns=True))
@@ -157,7 +161,11 @@ def least_upstream(links: DataFrame, values: DataFrame) -> DataFrame:
         is_merger = F.col("first_source") != F.col("last_source")
         shortened = F.when(is_merger, F.col("source")).otherwise(F.col("first_source"))
         deliveries = balanced_join(
-            open_links, nodes.withColumnRenamed("node", "source"), "source", "inner", spread_by=["node"]
+            open_links,
+            nodes.withColumnRenamed("node", "source"),
+            "source",
+            "inner",
+            spread_by=["node"],
         ).select("node", "value", F.nullif(shortened, F.col("node")).alias("source"))
 
         known = nodes.select("node", "value", "improved", F.lit(True).alias("was_known"))

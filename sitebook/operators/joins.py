@@ -5,7 +5,9 @@ and never the right side of a left join. Most joins here have an aggregate on th
 one owner alone holds a tenth of the register, so hot keys are salted explicitly.
 """
 
+from collections import defaultdict
 from collections.abc import Sequence
+from math import ceil, log2
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -18,6 +20,9 @@ _SAMPLED_SHARE = 0.01
 _MIN_SAMPLED_ROWS = 20
 _MAX_HOT_KEYS = 1000
 
+# Parts land in partitions by hash, so they must be much smaller than one to even out.
+_PARTS_PER_PARTITION = 16
+
 # The bitmap of wanted keys has at most this many 64-bit words, whatever the number of keys.
 _BITMAP_WORDS = 2**19
 
@@ -55,7 +60,7 @@ def balanced_join(
     """The rows of ``left.join(right, on, how)``, without sending a hot key to one task.
 
     A right side that passes the size check is broadcast. Otherwise the rows of each hot key
-    are scattered over all shuffle partitions, and their partners are copied to meet them.
+    are split into many parts, and their partners are copied to meet each part.
 
     Args:
         how: ``left``, ``inner``, ``left_semi`` or ``left_anti``.
@@ -70,28 +75,27 @@ def balanced_join(
     if left.select(*keys).dtypes != right.select(*keys).dtypes:
         raise ValueError(f"the join keys {keys} must have the same types on both sides")
 
-    right = right.where(F.expr(" AND ".join(f"`{key}` IS NOT NULL" for key in keys)))
-    splits = shuffle_partitions(left.sparkSession)
-    hot_left = _hot_key_test(left if left_keys is None else left_keys, keys, splits)
-    hot_right = _hot_key_test(right, keys, splits) if right_repeats else None
+    for key in keys:
+        right = right.where(F.col(key).isNotNull())
+    left_splits = _splits_per_key(left if left_keys is None else left_keys, keys)
+    right_splits = _splits_per_key(right, keys) if right_repeats else None
     right_values = [name for name in right.columns if name not in keys]
 
     salts = []
-    if hot_left is not None:
+    if left_splits is not None:
         salts.append("_left_salt")
-        left = left.withColumn("_left_salt", _one_salt(hot_left, spread_by, splits))
-        right = right.withColumn("_left_salt", _every_salt(hot_left, splits))
-    if hot_right is None:
+        left = left.withColumn("_left_salt", _one_salt(left_splits, spread_by))
+        right = right.withColumn("_left_salt", _every_salt(left_splits))
+    if right_splits is None:
         return left.join(right, keys + salts, how).drop(*salts)
 
     salts.append("_right_salt")
-    left = left.withColumn("_right_salt", _every_salt(hot_right, splits))
-    right = right.withColumns(
-        {"_right_salt": _one_salt(hot_right, right_values, splits), "_matched": F.lit(True)}
-    )
+    left = left.withColumn("_right_salt", _every_salt(right_splits))
+    right = right.withColumn("_right_salt", _one_salt(right_splits, right_values))
+    joined = left.join(right.withColumn("_matched", F.lit(True)), keys + salts, how)
     # A key that is hot on the right has partners, so a copy that met none is not a result.
-    joined = left.join(right, keys + salts, how).where(F.col("_matched").isNotNull() | ~hot_right)
-    return joined.drop(*salts, "_matched")
+    is_result = F.col("_matched").isNotNull() | (right_splits == 1)
+    return joined.where(is_result).drop(*salts, "_matched")
 
 
 def narrowed_to(rows: DataFrame, wanted: DataFrame, key: str) -> DataFrame:
@@ -105,32 +109,40 @@ def narrowed_to(rows: DataFrame, wanted: DataFrame, key: str) -> DataFrame:
         return rows
     position = F.xxhash64(F.col(key).cast("string"))
     word = F.pmod(F.shiftright(position, 6), F.lit(_BITMAP_WORDS))
-    bit = F.call_function("shiftleft", F.lit(1).cast("long"), F.pmod(position, F.lit(64)).cast("int"))
+    bit = F.call_function("shiftleft", F.lit(1).cast("long"), position.bitwiseAND(63).cast("int"))
     bitmap = wanted.groupBy(word.alias("_word")).agg(F.bit_or(bit).alias("_bits"))
     is_set = (word == F.col("_word")) & (F.col("_bits").bitwiseAND(bit) != 0)
     return rows.join(F.broadcast(bitmap), is_set, "left_semi")
 
 
-def _hot_key_test(rows: DataFrame, keys: Sequence[str], splits: int) -> Column | None:
-    """A test for the keys that would fill half a shuffle partition alone; None if none does."""
-    fingerprint = F.xxhash64(*keys)
-    fingerprints = rows.select(fingerprint.alias("key"))
+def _splits_per_key(rows: DataFrame, keys: Sequence[str]) -> Column | None:
+    """Into how many parts each key's rows should be split, or None if no key needs it.
+
+    A key is hot if it would fill half a shuffle partition alone, and is split in proportion
+    to its rows. Any hot keys beyond the largest thousand are joined in the ordinary way.
+    """
     if fits_broadcast(rows):
         return None
-    counts = fingerprints.sample(_SAMPLED_SHARE, seed=0).rollup("key").count()
-    largest = dict(counts.orderBy(F.desc("count"), "key").take(_MAX_HOT_KEYS + 1))
-    threshold = max(largest.pop(None, 0) / (2 * splits), _MIN_SAMPLED_ROWS)
-    hot = [key for key, count in largest.items() if count >= threshold]
-    return fingerprint.isin(hot) if hot else None
+    fingerprint = F.xxhash64(*keys)
+    sampled = rows.select(fingerprint.alias("key")).sample(_SAMPLED_SHARE, seed=0)
+    counts = sampled.rollup("key").count().orderBy(F.desc("count"), "key")
+    largest = dict(counts.take(_MAX_HOT_KEYS + 1))
+    partition_rows = largest.pop(None, 0) / shuffle_partitions(rows.sparkSession)
+
+    # Powers of two keep the expression short: one set lookup per size class.
+    by_splits = defaultdict(list)
+    for key, count in largest.items():
+        if count >= max(partition_rows / 2, _MIN_SAMPLED_ROWS):
+            by_splits[2 ** ceil(log2(_PARTS_PER_PARTITION * count / partition_rows))].append(key)
+    classes = [F.when(fingerprint.isin(hot), splits) for splits, hot in by_splits.items()]
+    return F.coalesce(*classes, F.lit(1)) if classes else None
 
 
-def _one_salt(is_hot: Column, spread_by: Sequence[str], splits: int) -> Column:
+def _one_salt(splits: Column, spread_by: Sequence[str]) -> Column:
     # The partition id separates exact copies and, unlike a random number, is the same when
     # a lost task runs again.
-    scattered = F.pmod(F.hash(F.spark_partition_id(), *spread_by), F.lit(4 * splits))
-    return F.when(is_hot, scattered).otherwise(0)
+    return F.pmod(F.hash(F.spark_partition_id(), *spread_by), splits)
 
 
-def _every_salt(is_hot: Column, splits: int) -> Column:
-    every = F.sequence(F.lit(0), F.lit(4 * splits - 1))
-    return F.explode(F.when(is_hot, every).otherwise(F.array(F.lit(0))))
+def _every_salt(splits: Column) -> Column:
+    return F.explode(F.sequence(F.lit(0), splits - 1))

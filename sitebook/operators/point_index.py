@@ -13,7 +13,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from sitebook.functions.geometry import length
+from sitebook.functions.geometry import length, slice_number
 from sitebook.operators.joins import balanced_join, shuffle_partitions
 from sitebook.storage import materialize
 
@@ -117,8 +117,8 @@ class PointIndex:
         """
         candidates = self._compare(self._promising_visits(probes, unlike, slack=0.0))
         if unlike:
-            labels_differ = (F.col("first_label") != F.col(unlike)) | (F.col("last_label") != F.col(unlike))
-            candidates = candidates.where(labels_differ)
+            first, last, own = F.col("first_label"), F.col("last_label"), F.col(unlike)
+            candidates = candidates.where((first != own) | (last != own))
         return candidates.groupBy("id").agg(F.min("distance").alias("distance"))
 
     def nearest_label(self, probes: DataFrame, decimals: int) -> DataFrame:
@@ -128,10 +128,13 @@ class PointIndex:
         """
         slack = 2 * 10.0**-decimals
         visits = self._promising_visits(probes, None, slack)
-        nearest = self._compare(visits).groupBy("id").agg((F.min("distance") + slack).alias("bound"))
+        # Comparing twice is cheaper than carrying a label through the first, far larger, pass.
+        bound = (F.min("distance") + slack).alias("bound")
+        nearest = self._compare(visits).groupBy("id").agg(bound)
         finalists = self._compare([_tightened(reduce(DataFrame.unionByName, visits), nearest)])
-        best = F.min(F.struct(F.round("distance", decimals), "first_label")).alias("best")
-        return finalists.groupBy("id").agg(best).select("id", "best.*").toDF("id", "distance", "label")
+        rounded = F.round("distance", decimals).alias("distance")
+        best = F.min(F.struct(rounded, F.col("first_label").alias("label")))
+        return finalists.groupBy("id").agg(best.alias("best")).select("id", "best.*")
 
     def _first_visits(self, probes: DataFrame) -> DataFrame:
         """A visit is a probe in a box, looking no farther than its ``reach``."""
@@ -143,11 +146,13 @@ class PointIndex:
         visits = in_tiles_reached(probes, self._radius)
         return visits.withColumns({"path": F.lit(""), "reach": F.lit(float(self._radius))})
 
-    def _promising_visits(self, probes: DataFrame, unlike: str | None, slack: float) -> list[DataFrame]:
+    def _promising_visits(
+        self, probes: DataFrame, unlike: str | None, slack: float
+    ) -> list[DataFrame]:
         """Per level, the visits to boxes that may hold a point within ``slack`` of the nearest.
 
-        Every box names two of its points. The nearest point cannot be farther than those, so
-        the reach shrinks at each level and only a few boxes stay in it.
+        Every box names its points with the first and the last label. The nearest point cannot
+        be farther than those, so the reach shrinks at each level and few boxes stay in it.
         """
 
         def distance_to(name: str) -> Column:
@@ -155,20 +160,24 @@ class PointIndex:
             distance = length(point.x - F.col("x"), point.y - F.col("y"))
             return F.when(point.label != F.col(unlike), distance) if unlike else distance
 
-        bound = F.min(F.least(distance_to("first"), distance_to("last"))) + slack
+        # Null for a box whose points all bear the label to pass over.
+        witness = F.least(distance_to("first"), distance_to("last"))
+        bound = F.min(witness) + slack
         visits = [self._first_visits(probes)]
         for parts in self._levels:
             bounds = self._open(visits[-1], parts).groupBy("id").agg(bound.alias("bound"))
             met = self._open(_tightened(visits[-1], bounds), parts, keys=visits[-1])
-            promising = met.where(_gap_to_box() <= F.col("reach"))
-            if unlike:
-                promising = promising.where(F.coalesce(distance_to("first"), distance_to("last")).isNotNull())
+            promising = met.where((_gap_to_box() <= F.col("reach")) & witness.isNotNull())
             visits.append(_next_visits(promising, visits[-1].columns))
         return visits
 
-    def _open(self, visits: DataFrame, contents: DataFrame, keys: DataFrame | None = None) -> DataFrame:
+    def _open(
+        self, visits: DataFrame, contents: DataFrame, keys: DataFrame | None = None
+    ) -> DataFrame:
         """Pair each visit with what its box holds, which is a bounded number of rows."""
-        return balanced_join(visits, contents, self._box, "inner", spread_by=["id", "x"], left_keys=keys)
+        return balanced_join(
+            visits, contents, self._box, "inner", spread_by=["id", "x"], left_keys=keys
+        )
 
     def _compare(self, visits: list[DataFrame]) -> DataFrame:
         """The ``distance`` to every point in reach in the visited leaves."""
@@ -196,13 +205,9 @@ def _path_to_part(leaf_points: int) -> Column:
     occupy, so the outermost points always part ways and the splitting comes to an end.
     """
     cuts = F.least(F.ceil(F.sqrt(8 * F.col("spots") / leaf_points)), F.lit(_MAX_CUTS))
-
-    def slice_of(axis: str, low: str, high: str) -> Column:
-        share = F.try_divide(F.col(axis) - F.col(low), F.col(high) - F.col(low))
-        return F.least(F.floor(F.nanvl(share, F.lit(1.0)) * cuts), cuts - 1)
-
-    part = slice_of("x", "west", "east") * cuts + slice_of("y", "south", "north")
-    return F.concat("path", F.lit("/"), part.cast("string"))
+    column = slice_number(F.col("x"), F.col("west"), F.col("east"), cuts)
+    row = slice_number(F.col("y"), F.col("south"), F.col("north"), cuts)
+    return F.concat("path", F.lit("/"), (column * cuts + row).cast("string"))
 
 
 def _parent_path() -> Column:

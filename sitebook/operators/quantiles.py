@@ -4,55 +4,67 @@ Spark's exact ``percentile`` gathers all distinct values of a group in one task'
 """
 
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from sitebook.functions.geometry import slice_number
 from sitebook.operators.joins import balanced_join
 from sitebook.storage import materialize
 
-# The sketch misses a rank by at most 1 / accuracy of a group; the bracket allows for twice that.
-_SKETCH_ACCURACY = 20_000
-_BRACKET = [0.5 - 2 / _SKETCH_ACCURACY, 0.5 + 2 / _SKETCH_ACCURACY]
+MEDIAN_BINS = 2**16
 
 
-def cumulative_histogram(rows: DataFrame, keys: Sequence[str], value: Column) -> DataFrame:
-    """Each distinct ``value`` of a group, with the rows ``up_to`` it and the ``group_size``.
+def cumulative_histogram(
+    rows: DataFrame, keys: Sequence[str], level: Column, *aggregates: Column
+) -> DataFrame:
+    """Each ``level`` of a group, with the rows ``up_to`` it, the ``group_size`` and any extras.
 
-    Meant for values with few distinct levels, since a group's levels do share a task.
+    The levels must be few, since those of one group do share a task.
     """
-    counts = rows.groupBy(*keys, value.alias("value")).count()
-    ascending = Window.partitionBy(*keys).orderBy("value")
+    counts = rows.groupBy(*keys, level.alias("level")).agg(F.count("*").alias("rows"), *aggregates)
+    ascending = Window.partitionBy(*keys).orderBy("level")
     whole_group = ascending.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    return counts.select(
-        *keys,
-        "value",
-        F.sum("count").over(ascending).alias("up_to"),
-        F.sum("count").over(whole_group).alias("group_size"),
+    return counts.withColumns(
+        {"up_to": F.sum("rows").over(ascending), "group_size": F.sum("rows").over(whole_group)}
     )
 
 
-def value_at(position: Column) -> Column:
-    """Aggregates a cumulative histogram to the value at a position, counted from 1."""
-    return F.min(F.when(F.col("up_to") >= position, F.col("value")))
+def at_position(position: Column, column: str = "level") -> Column:
+    """Aggregates a cumulative histogram to the level that holds a position, counted from 1.
+
+    ``column`` may name anything else that grows with the level.
+    """
+    return F.min(F.when(F.col("up_to") >= position, F.col(column)))
 
 
-def exact_medians(rows: DataFrame, keys: Sequence[str], column: str) -> DataFrame:
+def exact_medians(
+    rows: DataFrame, keys: Sequence[str], column: str, bins: int = MEDIAN_BINS
+) -> DataFrame:
     """The ``median`` of a column of finite numbers per group; keys must not be null.
 
-    A quantile sketch brackets each median. Values outside the bracket then only need to be
-    counted, so they collapse into two levels, and the few inside are ranked exactly.
+    Each pass cuts the range known to hold a group's median into bins, counts them and keeps
+    the bin in the middle. Values outside the range only need counting. A few passes settle any
+    group, and no task ever sees more of it than one row per bin.
     """
-    ends = F.percentile_approx(column, _BRACKET, _SKETCH_ACCURACY)
-    brackets = rows.groupBy(*keys).agg(ends[0].alias("_low"), ends[1].alias("_high"))
-    bracketed = balanced_join(rows, materialize(brackets), keys, "inner", spread_by=[column])
-
-    value = F.col(column)
-    level = (
-        F.when(value < F.col("_low"), float("-inf"))
-        .when(value > F.col("_high"), float("inf"))
-        .otherwise(value)
-    )
-    half = F.col("group_size") / 2
-    median = value_at(F.ceil(half)) / 2 + value_at(F.floor(half) + 1) / 2
-    return cumulative_histogram(bracketed, keys, level).groupBy(*keys).agg(median.alias("median"))
+    value, low, high = F.col(column), F.col("low"), F.col("high")
+    extremes = F.min(value).alias("low"), F.max(value).alias("high")
+    inside = slice_number(value, low, high, F.lit(bins))
+    level = F.when(value < low, -1).when(value > high, bins).otherwise(inside)
+
+    # Two middle values in different bins are the last of one and the first of the next.
+    lower, upper = F.ceil(F.col("group_size") / 2), F.floor(F.col("group_size") / 2) + 1
+    below, above = at_position(lower, "high"), at_position(upper, "low")
+    median = F.when(below <= above, below / 2 + above / 2).alias("median")
+    middle_bin = [at_position(lower, end).alias(end) for end in ("low", "high")]
+
+    passes = []
+    ranges = materialize(rows.groupBy(*keys).agg(*extremes))
+    while True:
+        ranged = balanced_join(rows, ranges, keys, "inner", spread_by=[column])
+        histogram = cumulative_histogram(ranged, keys, level, *extremes)
+        passes.append(materialize(histogram.groupBy(*keys).agg(*middle_bin, median)))
+        ranges = passes[-1].where(F.col("median").isNull()).drop("median")
+        if ranges.isEmpty():
+            return reduce(DataFrame.union, passes).dropna(subset="median").select(*keys, "median")

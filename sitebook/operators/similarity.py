@@ -51,7 +51,9 @@ def near_texts(
         if crowded.isEmpty():
             break
         settled.append(balanced_join(entries, crowded, "bucket", "left_anti", spread_by=["text"]))
-        entries = materialize(balanced_join(entries, crowded, "bucket", "left_semi", spread_by=["text"]))
+        entries = materialize(
+            balanced_join(entries, crowded, "bucket", "left_semi", spread_by=["text"])
+        )
     entries = reduce(DataFrame.unionByName, settled, entries)
 
     filed = entries.where(is_filed).selectExpr("bucket", "group AS filed_in", "text AS text_a")

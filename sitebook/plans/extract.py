@@ -113,7 +113,9 @@ def with_owner_name(sites: DataFrame, names: DataFrame, keys: DataFrame | None =
     return balanced_join(sites, names, "siren", spread_by=["siret"], left_keys=keys)
 
 
-def with_geolocation(sites: DataFrame, codes: DataFrame, keys: DataFrame | None = None) -> DataFrame:
+def with_geolocation(
+    sites: DataFrame, codes: DataFrame, keys: DataFrame | None = None
+) -> DataFrame:
     """Add the geolocation codes, joining on the columns that both tables have."""
     shared = [name for name in codes.columns if name in sites.columns]
     return balanced_join(sites, codes, shared, left_keys=keys, right_repeats=True)

@@ -78,7 +78,9 @@ def sourcing_extract_by_department(
     labels = read_labels(spark, delivery_label_file(spark, data_dir))
     snapshots = Snapshots.in_folder(data_dir).read(spark)
     extracts = extract_every_department(*snapshots, labels, as_of=as_of)
-    exports = export_by_department(extracts, output_folder(spark, output_dir, "extract"), started_at)
+    exports = export_by_department(
+        extracts, output_folder(spark, output_dir, "extract"), started_at
+    )
     if not exports:
         return extracts.limit(0)
     written = spark.read.parquet(*(export.parquet.path for export in exports.values()))
@@ -95,7 +97,9 @@ def extract_without_labels(
 ) -> DataFrame:
     """Export a department with no label lookup, so that district codes stand in for labels."""
     output = output_folder(spark, output_dir, "extract")
-    run = SourcingRun(Snapshots.in_folder(data_dir), output.path, department=department, as_of=as_of)
+    run = SourcingRun(
+        Snapshots.in_folder(data_dir), output.path, department=department, as_of=as_of
+    )
     return run.execute(spark).read()
 
 

@@ -54,7 +54,9 @@ def clean_establishments(
     closed sites and repeated rows stay.
     """
     require_columns(establishments, REQUIRED_ESTABLISHMENT_COLUMNS, "establishments")
-    address = street_address(as_text("numeroVoieEtablissement"), as_text("libelleVoieEtablissement"))
+    address = street_address(
+        as_text("numeroVoieEtablissement"), as_text("libelleVoieEtablissement")
+    )
     typed = with_prefix(establishments, POSTAL_CODE, department).select(
         as_text("siren").alias("siren"),
         as_text("siret").alias("siret"),

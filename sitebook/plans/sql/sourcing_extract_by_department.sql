@@ -6,7 +6,8 @@ WITH records AS (
 positions AS (
     SELECT *
     FROM geolocation
-    SEMI JOIN records ON records.siret = geolocation.siret AND starts_with(plg_code_commune, department)
+    SEMI JOIN records ON records.siret = geolocation.siret
+        AND starts_with(plg_code_commune, department)
     WHERE epsg = '2154'
 ),
 {{enriched}}

@@ -7,7 +7,6 @@ made of it.
 from datetime import date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from sitebook.layout import (
     CLOSED_ON,

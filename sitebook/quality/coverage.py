@@ -45,7 +45,9 @@ def enrichment_losses(establishments: DataFrame, geolocation: DataFrame) -> Data
     )
 
 
-def district_code_coverage(geolocation: DataFrame, labels: DataFrame, atlas: DataFrame) -> DataFrame:
+def district_code_coverage(
+    geolocation: DataFrame, labels: DataFrame, atlas: DataFrame
+) -> DataFrame:
     """Every district code that any source uses, and what each source knows of it."""
     mentions = [
         geolocation.selectExpr("plg_qp24 AS qpv_code", "siret"),

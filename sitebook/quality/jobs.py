@@ -6,7 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sitebook.quality.coverage import district_code_coverage, enrichment_losses, geocoding_quality
+from sitebook.quality.identifiers import identifier_repairs
 from sitebook.quality.keys import head_office_problems, repeated_keys, unmatched_keys
+from sitebook.quality.links import link_problems
 from sitebook.quality.profile import text_column_profile
 from sitebook.quality.towns import usual_town_names
 from sitebook.quality.validation import validate_sites
@@ -40,6 +42,18 @@ def unmatched_key_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     return unmatched_keys(register.establishments, register.legal_units, register.geolocation)
 
 
+def repair_identifiers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Propose repairs for ids and postal codes that lost leading zeros or gained spaces."""
+    register = Register(spark, data_dir)
+    return identifier_repairs(register.establishments, register.legal_units, register.geolocation)
+
+
+def succession_link_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List the succession links that dangle, loop back or contradict their sites' dates."""
+    register = Register(spark, data_dir)
+    return link_problems(register.establishments, register.succession_links)
+
+
 def head_office_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find working owners with no single active head office to contact, or marked as ceased."""
     register = Register(spark, data_dir)

@@ -14,7 +14,11 @@ def repeated_keys(table: DataFrame, key: str) -> DataFrame:
 
     A ``version_count`` of 1 means harmless copies; more means that the rows disagree.
     """
-    versions = table.where(F.col(key).isNotNull()).groupBy(*table.columns).agg(F.count("*").alias("_n"))
+    versions = (
+        table.where(F.col(key).isNotNull())
+        .groupBy(*table.columns)
+        .agg(F.count("*").alias("_n"))
+    )
     return (
         versions.groupBy(as_text(key).alias("key_value"))
         .agg(F.sum("_n").alias("row_count"), F.count("*").alias("version_count"))
@@ -27,18 +31,14 @@ def unmatched_keys(
 ) -> DataFrame:
     """Each ``id_value`` that finds no partner in another snapshot, and its ``problem``."""
     site_ids = establishments.select(site_field("siret"), site_field("siren"))
-    unit_ids = legal_units.select(site_field("siren"))
-    ownerless = balanced_join(site_ids, unit_ids.distinct(), "siren", "left_anti", spread_by=["siret"])
-    return (
-        ownerless.select(F.lit("site_without_unit").alias("problem"), F.col("siret").alias("id_value"))
-        .distinct()
-        .unionByName(_one_sided(unit_ids, site_ids, "siren", "unit_without_site", None))
-        .unionByName(
-            _one_sided(
-                site_ids, geolocation, "siret", "site_without_geolocation", "geolocation_without_site"
-            )
-        )
+    unit_ids = legal_units.select(site_field("siren")).distinct()
+    unowned = balanced_join(site_ids, unit_ids, "siren", "left_anti", spread_by=["siret"])
+    without_unit = unowned.selectExpr("'site_without_unit' AS problem", "siret AS id_value")
+    without_site = _one_sided(unit_ids, site_ids, "siren", "unit_without_site", None)
+    unlocated = _one_sided(
+        site_ids, geolocation, "siret", "site_without_geolocation", "geolocation_without_site"
     )
+    return without_unit.distinct().unionByName(without_site).unionByName(unlocated)
 
 
 def _one_sided(

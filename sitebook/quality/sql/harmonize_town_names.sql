@@ -1,5 +1,6 @@
 WITH towns AS (
-    SELECT DISTINCT siret, codeCommuneEtablissement AS commune_code, libelleCommuneEtablissement AS ville
+    SELECT DISTINCT siret, codeCommuneEtablissement AS commune_code,
+           libelleCommuneEtablissement AS ville
     FROM establishments
 ),
 winners AS (

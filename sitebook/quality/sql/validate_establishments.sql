@@ -10,7 +10,8 @@ checks AS (
            regexp_full_match(codePostalEtablissement, '\d{5}|\[ND\]')
     FROM sites
     UNION ALL
-    SELECT siret, 'state', etatAdministratifEtablissement, etatAdministratifEtablissement IN ('A', 'F')
+    SELECT siret, 'state', etatAdministratifEtablissement,
+           etatAdministratifEtablissement IN ('A', 'F')
     FROM sites
     UNION ALL
     SELECT siret, 'creation_date', dateCreationEtablissement, created IS NOT NULL FROM sites

@@ -18,8 +18,9 @@ def usual_town_names(establishments: DataFrame) -> DataFrame:
         F.min_by("ville", F.struct(-F.col("count"), "ville")).alias("usual_ville")
     )
     communes = establishments.select(site_field("commune_code"))
+    voted = balanced_join(towns, winners, "commune_code", spread_by=["siret"], left_keys=communes)
     usual = F.coalesce("usual_ville", "ville")
-    return balanced_join(towns, winners, "commune_code", spread_by=["siret"], left_keys=communes).select(
+    return voted.select(
         "siret",
         "commune_code",
         "ville",

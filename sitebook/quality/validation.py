@@ -27,6 +27,13 @@ class Rule(NamedTuple):
     column: str
     holds: Column
 
+    def finding(self) -> Column:
+        """An empty list if the rule holds, else a list of its name and the value at fault."""
+        entry = F.struct(
+            F.lit(self.name).alias("rule_name"), as_text(self.column).alias("raw_value")
+        )
+        return F.when(self.holds, F.array()).otherwise(F.array(entry))
+
 
 class ValidatedSites(NamedTuple):
     """Every site is in exactly one of these tables; ``broken_rules`` says why."""
@@ -40,10 +47,11 @@ def site_rules() -> list[Rule]:
     postal_code, state = as_text(POSTAL_CODE), as_text(STATE)
     created, period_start = lenient_date(F.col(CREATED_ON)), lenient_date(F.col("dateDebut"))
     closed_after_creation = period_start >= F.coalesce(created, period_start)
+    complete_or_masked = matches(postal_code, "[0-9]{5}") | (postal_code == MASKED)
     return [
         Rule("siret", "siret", matches(as_text("siret"), "[0-9]{14}")),
         Rule("siren", "siren", matches(as_text("siren"), "[0-9]{9}")),
-        Rule("postal_code", POSTAL_CODE, matches(postal_code, "[0-9]{5}") | (postal_code == MASKED)),
+        Rule("postal_code", POSTAL_CODE, complete_or_masked),
         Rule("state", STATE, state.isin(ACTIVE, CLOSED)),
         Rule("creation_date", CREATED_ON, created.isNotNull()),
         Rule("closure_date", "dateDebut", ~state.eqNullSafe(CLOSED) | closed_after_creation),
@@ -53,14 +61,8 @@ def site_rules() -> list[Rule]:
 def with_broken_rules(establishments: DataFrame) -> DataFrame:
     """Each site once, with ``broken_rules``: a list of ``rule_name`` and ``raw_value``."""
     require_columns(establishments, REQUIRED_ESTABLISHMENT_COLUMNS, "establishments")
-    findings = [
-        F.when(
-            ~rule.holds.eqNullSafe(True),
-            F.array(F.struct(F.lit(rule.name).alias("rule_name"), as_text(rule.column).alias("raw_value"))),
-        ).otherwise(F.array())
-        for rule in site_rules()
-    ]
-    return establishments.distinct().withColumn("broken_rules", F.concat(*findings))
+    findings = F.concat(*(rule.finding() for rule in site_rules()))
+    return establishments.distinct().withColumn("broken_rules", findings)
 
 
 def validate_sites(establishments: DataFrame, output: Folder) -> ValidatedSites:

@@ -47,42 +47,35 @@ def label_entries(files: DataFrame) -> DataFrame:
     is not recognised gives no entry.
     """
     content = F.regexp_replace("content", rf"\A{BYTE_ORDER_MARK}", "")
-    split = files.select(
-        "file_name", F.regexp_extract_all(content, F.lit(_RECORD), 0).alias("records")
-    ).withColumn("header", _fields(F.translate(F.get("records", 0), ascii_uppercase, ascii_lowercase)))
-    records = split.select(
+    header = F.translate(F.get("records", 0), ascii_uppercase, ascii_lowercase)
+    code_at, label_at = F.col("code_at"), F.col("label_at")
+    lines = (
+        files.withColumn("records", F.regexp_extract_all(content, F.lit(_RECORD), 0))
+        .withColumn("titles", F.transform(_raw_fields(header), _field_value))
+        .withColumn("code_at", _position(F.col("titles"), LABEL_CODE_HEADERS))
+        .withColumn("label_at", _position(F.col("titles"), LABEL_NAME_HEADERS))
+        .select("file_name", code_at, label_at, F.posexplode("records").alias("line", "record"))
+    )
+    fields = _raw_fields(F.col("record"))
+    entries = lines.where((F.col("line") > 0) & label_at.isNotNull()).select(
         "file_name",
-        _header_index(F.col("header"), LABEL_CODE_HEADERS).alias("code_index"),
-        _header_index(F.col("header"), LABEL_NAME_HEADERS).alias("label_index"),
-        "records",
-    ).select("file_name", "code_index", "label_index", F.posexplode("records").alias("line", "text"))
-    return (
-        records.where((F.col("line") > 0) & F.col("label_index").isNotNull())
-        .withColumn("fields", _fields(F.col("text")))
-        .select(
-            "file_name",
-            F.get("fields", "code_index").alias("qpv_code"),
-            F.get("fields", "label_index").alias("nom_qpv"),
-        )
-        .where(F.col("qpv_code").isNotNull())
+        _field_value(F.get(fields, code_at)).alias("qpv_code"),
+        _field_value(F.get(fields, label_at)).alias("nom_qpv"),
     )
+    return entries.dropna(subset="qpv_code")
 
 
-def _fields(record: Column) -> Column:
-    raw = F.regexp_extract_all(F.concat(F.lit(","), record), F.lit(f",({_FIELD})"), 1)
-    return F.transform(raw, _field_value)
+def _raw_fields(record: Column) -> Column:
+    return F.regexp_extract_all(F.concat(F.lit(","), record), F.lit(f",({_FIELD})"), 1)
 
 
 def _field_value(raw: Column) -> Column:
     """The text of a field: null if it is empty, unless it was quoted."""
-    inside = raw.substr(F.lit(2), F.length(raw) - 2)
-    return (
-        F.when(raw.like('"%"'), F.replace(inside, F.lit('""'), F.lit('"')))
-        .when(raw != "", raw)
-    )
+    unquoted = F.replace(raw.substr(F.lit(2), F.length(raw) - 2), F.lit('""'), F.lit('"'))
+    return F.when(raw.like('"%"'), unquoted).when(raw != "", raw)
 
 
-def _header_index(header: Column, candidates: Sequence[str]) -> Column:
-    """Where the first candidate that occurs stands, from 0; of equal headers, the last."""
-    from_end = [F.nullif(F.array_position(F.reverse(header), name), F.lit(0)) for name in candidates]
-    return (F.size(header) - F.coalesce(*from_end)).cast("int")
+def _position(titles: Column, candidates: Sequence[str]) -> Column:
+    """Where the first candidate that occurs stands, from 0; of equal titles, the last."""
+    present = F.filter(F.lit(list(candidates)), lambda title: F.array_contains(titles, title))
+    return (F.size(titles) - F.array_position(F.reverse(titles), F.get(present, 0))).cast("int")

@@ -41,12 +41,14 @@ def competitors(establishments: DataFrame, geolocation: DataFrame, radius_m: flo
     weight of 1, and among its owner's with a weight of -1.
     """
     classified = active(establishments).dropna(subset=["siren", ACTIVITY])
-    located = materialize(located_sites(classified, geolocation, "siren", "activity").drop("qpv_code"))
-    probes = located.withColumnRenamed("siret", "id")
+    located = located_sites(classified, geolocation, "siren", "activity")
+    probes = materialize(located.selectExpr("siret AS id", "siren", "activity", "x", "y"))
     everyone = probes.withColumn("scope", F.lit("all"))
     both = everyone.union(probes.withColumn("scope", F.concat(F.lit("own "), "siren")))
     sign = F.when(F.col("scope") == "all", 1).otherwise(-1)
-    index = PointIndex(both.withColumnRenamed("siren", "label"), ["activity", "scope"], radius_m, sign)
+    index = PointIndex(
+        both.withColumnRenamed("siren", "label"), ["activity", "scope"], radius_m, sign
+    )
 
     counts = index.weight_within(both)
     nearest = index.nearest_distance(everyone, unlike="siren")

@@ -12,11 +12,13 @@ cores (siret, cluster_siret) USING KEY (siret) AS (
     SELECT other, min(cores.cluster_siret)
     FROM cores
     JOIN neighbours ON one = cores.siret
-    JOIN recurring.cores AS known ON known.siret = other AND cores.cluster_siret < known.cluster_siret
+    JOIN recurring.cores AS known ON known.siret = other
+        AND cores.cluster_siret < known.cluster_siret
     GROUP BY other
 )
 SELECT one AS siret,
-       CASE WHEN count(*) >= 5 THEN 'core' WHEN count(cores.siret) > 0 THEN 'border' ELSE 'noise' END
+       CASE WHEN count(*) >= 5 THEN 'core' WHEN count(cores.siret) > 0 THEN 'border'
+           ELSE 'noise' END
            AS site_role,
        min(cluster_siret) AS cluster_siret
 FROM neighbours

@@ -1,6 +1,7 @@
 WITH {{located_sites}},
 network AS (
-    SELECT siren FROM sites WHERE siren IS NOT NULL GROUP BY siren ORDER BY count(*) DESC, siren LIMIT 1
+    SELECT siren FROM sites WHERE siren IS NOT NULL
+    GROUP BY siren ORDER BY count(*) DESC, siren LIMIT 1
 ),
 branches AS (SELECT siret, x, y FROM located_sites SEMI JOIN network USING (siren)),
 routed AS (

@@ -1,7 +1,8 @@
 WITH {{sites}},
 {{edges}},
 positions AS (
-    SELECT DISTINCT siret, x_longitude AS px, y_latitude AS py, 111320 * cos(radians(py)) AS x_metres
+    SELECT DISTINCT siret, x_longitude AS px, y_latitude AS py,
+           111320 * cos(radians(py)) AS x_metres
     FROM geolocation
     SEMI JOIN (FROM sites WHERE is_active AND NOT is_qpv) USING (siret)
     WHERE isfinite(x_longitude) AND isfinite(y_latitude)
@@ -10,10 +11,12 @@ segments AS (
     SELECT *,
            (x1 - px) * x_metres AS ax, (y1 - py) * 111320 AS ay,
            (x2 - x1) * x_metres AS dx, (y2 - y1) * 111320 AS dy,
-           if(dx = 0 AND dy = 0, 0, least(1, greatest(0, -(ax * dx + ay * dy) / (dx ** 2 + dy ** 2))))
+           if(dx = 0
+               AND dy = 0, 0, least(1, greatest(0, -(ax * dx + ay * dy) / (dx ** 2 + dy ** 2))))
                AS along
     FROM positions
-    JOIN boxes ON px BETWEEN west - 0.02 AND east + 0.02 AND py BETWEEN south - 0.003 AND north + 0.003
+    JOIN boxes ON px BETWEEN west - 0.02 AND east + 0.02
+        AND py BETWEEN south - 0.003 AND north + 0.003
     JOIN edges USING (feature_id, polygon_id)
 ),
 ring_tests AS (

@@ -19,7 +19,8 @@ edges AS MATERIALIZED (
     FROM (SELECT *, unnest(ring) AS a, unnest(ring[2:] || [ring[1]]) AS b FROM rings)
 ),
 boxes AS (
-    SELECT feature_id, polygon_id, min(x1) AS west, max(x1) AS east, min(y1) AS south, max(y1) AS north
+    SELECT feature_id, polygon_id, min(x1) AS west, max(x1) AS east, min(y1) AS south,
+           max(y1) AS north
     FROM edges
     GROUP BY ALL
 )

@@ -41,7 +41,11 @@ def stream_enrich_updates(
 
 
 def stream_department_counts(
-    spark: SparkSession, data_dir: str, *, batches: int = DEFAULT_BATCHES, output_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    batches: int = DEFAULT_BATCHES,
+    output_dir: str | None = None,
 ) -> DataFrame:
     """Keep live counts of sites per department as they open, close and change postal code."""
     register = Register(spark, data_dir)
@@ -50,7 +54,11 @@ def stream_department_counts(
 
 
 def stream_daily_activity(
-    spark: SparkSession, data_dir: str, *, batches: int = DEFAULT_BATCHES, output_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    batches: int = DEFAULT_BATCHES,
+    output_dir: str | None = None,
 ) -> DataFrame:
     """Monitor the feed's edits, closed records and late arrivals per day and department."""
     job = DailyActivity(output_folder(spark, output_dir, "activity"), _REPLAY_SLACK)
@@ -58,7 +66,11 @@ def stream_daily_activity(
 
 
 def stream_closure_alerts(
-    spark: SparkSession, data_dir: str, *, batches: int = DEFAULT_BATCHES, output_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    batches: int = DEFAULT_BATCHES,
+    output_dir: str | None = None,
 ) -> DataFrame:
     """Report each time that a site closes or reopens."""
     register = Register(spark, data_dir)
@@ -67,7 +79,11 @@ def stream_closure_alerts(
 
 
 def stream_new_zone_leads(
-    spark: SparkSession, data_dir: str, *, batches: int = DEFAULT_BATCHES, output_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    batches: int = DEFAULT_BATCHES,
+    output_dir: str | None = None,
 ) -> DataFrame:
     """Announce each newly registered active site in a priority district, once."""
     register = Register(spark, data_dir)
@@ -77,7 +93,11 @@ def stream_new_zone_leads(
 
 
 def stream_owner_edit_bursts(
-    spark: SparkSession, data_dir: str, *, batches: int = DEFAULT_BATCHES, output_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    batches: int = DEFAULT_BATCHES,
+    output_dir: str | None = None,
 ) -> DataFrame:
     """Bundle each owner's edits into bursts, so that a reorganisation makes one notice."""
     job = OwnerEditBursts(output_folder(spark, output_dir, "bursts"), _REPLAY_SLACK)
@@ -85,7 +105,11 @@ def stream_owner_edit_bursts(
 
 
 def stream_confirmed_successions(
-    spark: SparkSession, data_dir: str, *, batches: int = DEFAULT_BATCHES, output_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    batches: int = DEFAULT_BATCHES,
+    output_dir: str | None = None,
 ) -> DataFrame:
     """Match newly published succession links with the successor's updates."""
     register = Register(spark, data_dir)

@@ -1,6 +1,8 @@
 WITH edits AS (
-    SELECT siren, dateDernierTraitementEtablissement AS edited_at, etatAdministratifEtablissement AS state,
-           edited_at > lag(edited_at) OVER (PARTITION BY siren ORDER BY edited_at) + INTERVAL 30 MINUTE
+    SELECT siren, dateDernierTraitementEtablissement AS edited_at,
+           etatAdministratifEtablissement AS state,
+           edited_at > lag(edited_at)
+               OVER (PARTITION BY siren ORDER BY edited_at) + INTERVAL 30 MINUTE
                AS after_pause
     FROM (SELECT DISTINCT * FROM establishment_updates)
     WHERE siren IS NOT NULL

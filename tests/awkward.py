@@ -20,7 +20,13 @@ _DAYS = [
     *("2020-01-01T00:00:00", "2020-01-01 ", "2020-01-01\n", "", None),
 ]
 _NAMES = [
-    *("ATELIER DU PORT", "Atelier du Port", "ATELIERS DU PORT", "ATELIER DU PONT!", "TELIER DU POR"),
+    *(
+        "ATELIER DU PORT",
+        "Atelier du Port",
+        "ATELIERS DU PORT",
+        "ATELIER DU PONT!",
+        "TELIER DU POR",
+    ),
     *("ÉTOILE", "ETOILE", "ÉTOILES", "TOILE", "ÉPICERIE ŒUF", "EPICERIE OEUF", "[ND]", " ", ""),
     *("LONG " * 300, "LONG " * 299 + "LUNGE", None, None, None),
 ]
@@ -52,7 +58,9 @@ def awkward_tables(seed: int) -> dict[str, list[dict]]:
             "extra": pick([None, "", ' "B"; 2\\', "ligne\nsuivante", "\t"]),
             "number": pick(["1", " 1", "1\xa0", "[ND]", "", None, *map(str, range(2, 12))]),
             "street": pick(["HAUTE", "haute", "\tHAUTE", "DES PRÉS", "des prés", "[nd]", None]),
-            "postal": pick(["78000"] * 3 + ["78190", "97400", "20000", " 78000", "7", "[ND]", None]),
+            "postal": pick(
+                ["78000"] * 3 + ["78190", "97400", "20000", " 78000", "7", "[ND]", None]
+            ),
             "town": pick(["ÉVRY", "EVRY", "Évry", "", None]),
             "commune": pick(_COMMUNES),
             "activity": pick(["47.17K", "47.17K", "47.28L", "56.17K", "", None]),
@@ -124,7 +132,9 @@ def awkward_tables(seed: int) -> dict[str, list[dict]]:
             {"code": pick(_ZONES), "label": pick([None, "", " Nord ", 'Les "Prés", Sud', "a\r\nb"])}
             for _ in range(12)
         ],
-        "zone_outlines": [{"name": f"{n}.geojson", "content": text} for n, text in enumerate(_atlas())],
+        "zone_outlines": [
+            {"name": f"{n}.geojson", "content": text} for n, text in enumerate(_atlas())
+        ],
     }
 
 
@@ -134,7 +144,11 @@ def _atlas() -> list[str]:
 
     def feature(code: str | None, label: str | None, kind: str | None, coordinates=None) -> dict:
         geometry = {"coordinates": coordinates, "type": kind} if kind else None
-        return {"type": "Feature", "properties": {"code_qp": code, "lib_qp": label}, "geometry": geometry}
+        return {
+            "type": "Feature",
+            "properties": {"code_qp": code, "lib_qp": label},
+            "geometry": geometry,
+        }
 
     def collection(*features: dict, indent: int | None = None) -> str:
         return json.dumps({"type": "FeatureCollection", "features": features}, indent=indent)

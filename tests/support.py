@@ -72,7 +72,8 @@ def rows_of(result: DataFrame, *columns: str) -> list[tuple]:
 def assert_same_rows(actual: DataFrame | Iterable[tuple], expected: DataFrame | Iterable[tuple]):
     """Equal rows in any order, repeats included. Floats may differ in their last digits."""
     found, wanted = (
-        rows_of(rows) if isinstance(rows, DataFrame) else _in_order(rows) for rows in (actual, expected)
+        rows_of(rows) if isinstance(rows, DataFrame) else _in_order(rows)
+        for rows in (actual, expected)
     )
     for found_row, wanted_row in zip(found, wanted):
         same = all(_same(a, b) for a, b in zip(found_row, wanted_row, strict=True))

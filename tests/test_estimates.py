@@ -46,7 +46,10 @@ def test_the_sample_depends_on_the_seed_and_not_on_row_order(spark, awkward_deli
 
 def test_owner_estimates_are_close(spark, data_dir):
     counts = "is_qpv, count(*), count(DISTINCT siren) FROM sites WHERE is_active GROUP BY ALL"
-    truth = {row[:2]: row[2:] for row in exact(f"SELECT department, {counts} UNION SELECT 'FRANCE', {counts}", data_dir)}
+    truth = {
+        row[:2]: row[2:]
+        for row in exact(f"SELECT department, {counts} UNION SELECT 'FRANCE', {counts}", data_dir)
+    }
     estimates = jobs.approx_distinct_owners(spark, data_dir).collect()
 
     assert len(estimates) == len(truth)
@@ -101,7 +104,9 @@ def assert_heavy_hitters(reported, counts: dict[str, int]):
 
 
 def test_the_largest_owners_are_all_found(spark, data_dir):
-    counts = exact("SELECT siren, count(*) FROM establishments WHERE siren NOT NULL GROUP BY 1", data_dir)
+    counts = exact(
+        "SELECT siren, count(*) FROM establishments WHERE siren NOT NULL GROUP BY 1", data_dir
+    )
     assert_heavy_hitters(jobs.approx_largest_owners(spark, data_dir).collect(), dict(counts))
 
 

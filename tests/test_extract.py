@@ -30,8 +30,12 @@ def inputs():
         "establishments": stock(
             dict(siret="plain", siren="1", number="12", street="DE LA PAIX", since="2020-05-05"),
             dict(siret="closed", siren="1", head=False, number=None, state="F", since="2020-7-1"),
-            dict(siret="blank", siren="2", head=None, number=None, street=None, created="2021-02-30"),
-            dict(siret="padded", siren="3", number="\t3", street="HAUTE\xa0", state="F", since="n/a"),
+            dict(
+                siret="blank", siren="2", head=None, number=None, street=None, created="2021-02-30"
+            ),
+            dict(
+                siret="padded", siren="3", number="\t3", street="HAUTE\xa0", state="F", since="n/a"
+            ),
             dict(siret="future", siren="4", created="2028-01-01"),
             dict(siret="unlocated", siren="9", created="2026-01-05"),
             dict(siret="border", siren="1", state=None, since="2020-01-01"),
@@ -67,7 +71,9 @@ def extract(inputs, **changes):
 @pytest.fixture(scope="module")
 def values(inputs):
     rows = extract(inputs).collect()
-    return lambda siret, *columns: {tuple(row[c] for c in columns) for row in rows if row.siret == siret}
+    return lambda siret, *columns: {
+        tuple(row[c] for c in columns) for row in rows if row.siret == siret
+    }
 
 
 def test_an_ordinary_site_in_full(inputs):
@@ -161,7 +167,9 @@ def test_other_coordinate_systems_count_without_the_mainland_switch(inputs):
     assert in_first_district(extract(inputs, mainland_only=False)) == {"plain", "overseas"}
 
 
-@pytest.mark.parametrize(("column", "regained"), [("epsg", "overseas"), ("plg_code_commune", "border")])
+@pytest.mark.parametrize(
+    ("column", "regained"), [("epsg", "overseas"), ("plg_code_commune", "border")]
+)
 def test_a_filter_is_skipped_with_its_column(inputs, column, regained):
     result = extract(inputs, geolocation=inputs["geolocation"].drop(column))
     assert in_first_district(result) == {"plain", regained}
@@ -170,7 +178,9 @@ def test_a_filter_is_skipped_with_its_column(inputs, column, regained):
 def test_spelling_and_stored_types_do_not_matter(inputs):
     codes = {name: F.col(name).cast("int") for name in ("epsg", "qualite_xy", "qualite_qp24")}
     release = inputs["geolocation"].withColumns(codes)
-    days = {name: F.col(name).try_cast("date") for name in ("dateCreationEtablissement", "dateDebut")}
+    days = {
+        name: F.col(name).try_cast("date") for name in ("dateCreationEtablissement", "dateDebut")
+    }
     retyped = extract(
         inputs,
         geolocation=release.toDF(*map(str.upper, release.columns)),
@@ -233,5 +243,7 @@ def test_the_plan_prunes_pushes_down_and_stays_in_the_jvm(spark):
     assert "StringStartsWith(codePostalEtablissement,78)" in plan
     assert "StringStartsWith(plg_code_commune,78)" in plan
     assert "EqualTo(epsg,2154)" in plan
-    for unwanted in ("enseigne1Etablissement", "x_longitude", "categorieJuridique", "Python", "Cartesian"):
+    for unwanted in (
+        "enseigne1Etablissement", "x_longitude", "categorieJuridique", "Python", "Cartesian"
+    ):
         assert unwanted not in plan

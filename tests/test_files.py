@@ -24,7 +24,9 @@ MARK = "\N{ZERO WIDTH NO-BREAK SPACE}"
 troublesome = st.none() | st.text(f' \t\r\n;,"\'\\#0aé\xa0\x01😀{MARK}', max_size=6)
 pairs = st.lists(st.tuples(troublesome, troublesome), min_size=30, max_size=60)
 few_examples = settings(max_examples=8, deadline=None, database=None, derandomize=True)
-plain_cases = [(None, None), ("", ""), ("#", "\r"), ("a\r\nb", '"'), (" 007 ", "\\"), ("x" * 9000, "\n")]
+plain_cases = [
+    (None, None), ("", ""), ("#", "\r"), ("a\r\nb", '"'), (" 007 ", "\\"), ("x" * 9000, "\n")
+]
 
 
 def test_the_bytes_of_a_spreadsheet_csv(spark, tmp_path):
@@ -34,7 +36,9 @@ def test_the_bytes_of_a_spreadsheet_csv(spark, tmp_path):
     )
     write_spreadsheet_csv(rows.coalesce(1), str(tmp_path / "out"))
     (part,) = (tmp_path / "out").glob("*.csv")
-    lines = [f"{MARK}id;text;flag;day;age", '007;"ZA ""EST""; É";true;2020-01-05;10.0', r' a\;"";false;;']
+    lines = [
+        f"{MARK}id;text;flag;day;age", '007;"ZA ""EST""; É";true;2020-01-05;10.0', r' a\;"";false;;'
+    ]
     assert part.read_bytes() == "".join(line + "\n" for line in lines).encode()
 
 
@@ -49,14 +53,18 @@ def test_every_file_starts_with_one_mark_and_the_header(spark, tmp_path, monkeyp
 
 def test_a_single_file_is_refused_beyond_a_worksheet(spark, tmp_path):
     with pytest.raises(ValueError, match="worksheet"):
-        write_spreadsheet_csv(spark.range(csv_files.SHEET_ROWS + 1), str(tmp_path), single_file=True)
+        write_spreadsheet_csv(
+            spark.range(csv_files.SHEET_ROWS + 1), str(tmp_path), single_file=True
+        )
 
 
 @few_examples
 @given(values=pairs)
 @example(values=plain_cases)
 def test_any_text_survives_the_spreadsheet_csv(spark, tmp_path_factory, values):
-    rows, path = spark.createDataFrame(values, "a string, b string"), tmp_path_factory.mktemp("csv") / "out"
+    rows, path = (
+        spark.createDataFrame(values, "a string, b string"), tmp_path_factory.mktemp("csv") / "out"
+    )
     write_spreadsheet_csv(rows, str(path))
     assert_same_rows(read_spreadsheet_csv(spark, str(path), rows.schema), values)
 
@@ -75,16 +83,22 @@ def test_the_stock_survives_both_exports(spark, awkward_delivery):
         loaded = spreadsheet_csv_round_trip(spark, data_dir)
         dated = f"SELECT *, {statement('sitebook', 'dated_columns')} FROM establishments"
         typed = f"SELECT * REPLACE (created AS dateCreationEtablissement) FROM ({dated})"
-        assert_matches_statement(loaded, f"SELECT {', '.join(loaded.columns)} FROM ({typed})", data_dir)
+        assert_matches_statement(
+            loaded, f"SELECT {', '.join(loaded.columns)} FROM ({typed})", data_dir
+        )
         cleaned = statement("sitebook.plans", "prepare_establishments")
         assert_matches_statement(parquet_round_trip(spark, data_dir), cleaned, data_dir)
 
 
 LABEL_FILES = {
     "plain": ("code_qp,lib_qp\n007, Nord \n", [("007", " Nord ")]),
-    "mark, case and CRLF": (f'{MARK}"COD_VAR",Lib_Var\r\nA,"x\r\ny"\r\nB,z', [("A", "x\r\ny"), ("B", "z")]),
+    "mark, case and CRLF": (
+        f'{MARK}"COD_VAR",Lib_Var\r\nA,"x\r\ny"\r\nB,z', [("A", "x\r\ny"), ("B", "z")]
+    ),
     "quotes": ('qp,libQPV\nA,"""Sud"", 2"\nB,5" 6\n', [("A", '"Sud", 2'), ("B", '5" 6')]),
-    "empty fields": ('qp,lib_qp\nA,\nB,""\nC\n,x\n\n"",y\n', [("", "y"), ("A", None), ("B", ""), ("C", None)]),
+    "empty fields": (
+        'qp,lib_qp\nA,\nB,""\nC\n,x\n\n"",y\n', [("", "y"), ("A", None), ("B", ""), ("C", None)]
+    ),
     "preferred headers": ("code_qpv,QP,lib_var,lib_qpv\n1,2,3,4\n", [("2", "4")]),
     "last of two spellings": ("code_qp,LIB_QP,lib_qp\n1,2,3\n", [("1", "3")]),
     "unknown label header": ("code_qp,nom\n1,2\n", []),
@@ -101,18 +115,23 @@ def test_label_files_are_each_read_by_their_own_header():
 
 
 def test_the_sample_label_files_agree_with_another_csv_reader(spark, tmp_path):
-    wanted = (("code_qp", "qp", "cod_var", "codeqpv", "code_qpv"), ("lib_qp", "libqpv", "lib_qpv", "lib_var"))
+    wanted = (
+        ("code_qp", "qp", "cod_var", "codeqpv", "code_qpv"),
+        ("lib_qp", "libqpv", "lib_qpv", "lib_var"),
+    )
     expected = []
     with connect(delivery("sf0.01")) as connection:
         for name, content in connection.sql("FROM zone_label_files").fetchall():
             (tmp_path / name).write_bytes(content.encode())
             header, *records = connection.sql(
-                f"FROM read_csv('{tmp_path / name}', header = false, all_varchar = true, delim = ',', "
-                """quote = '"', escape = '"', allow_quoted_nulls = false, null_padding = true, """
-                "parallel = false)"
+                f"FROM read_csv('{tmp_path / name}', header = false, all_varchar = true, "
+                """delim = ',', quote = '"', escape = '"', allow_quoted_nulls = false, """
+                "null_padding = true, parallel = false)"
             ).fetchall()
             places = {title.lower(): place for place, title in enumerate(header)}
-            code, label = ([places[title] for title in titles if title in places] for titles in wanted)
+            code, label = (
+                [places[title] for title in titles if title in places] for titles in wanted
+            )
             if code and label:
                 for value in {record[code[0]] for record in records} - {None}:
                     labels = {record[label[0]] for record in records if record[code[0]] == value}
@@ -145,4 +164,6 @@ def test_a_file_that_is_not_json_gives_no_label():
     valid = json.dumps({"features": FEATURES, "type": "FeatureCollection"})
     damaged = [valid[:-1], valid[:-40], valid + "x", valid + "}", valid + valid, valid + ', "a": 1']
     damaged += [valid.replace('"features"', "'features'"), f"[{valid}]", "null", ""]
-    assert rows_of(atlas_labels(table("zone_outlines", *(dict(content=text) for text in damaged)))) == []
+    assert rows_of(
+        atlas_labels(table("zone_outlines", *(dict(content=text) for text in damaged)))
+    ) == []

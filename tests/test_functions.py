@@ -22,7 +22,9 @@ def assert_maps(spark, function, cases: dict, kind: str = "string"):
 
 def test_only_year_month_day_is_a_date(spark):
     unreadable = ["2021-02-30", "2020", "2020-01", "05/01/2020", "2020-01-05T00:00:00", "20-1-5"]
-    unreadable += [" 2020-01-05", "2020-01-05 ", "2020-01-05\n", "+2020-01-05", "٢٠٢٠-01-05", "", None]
+    unreadable += [
+        " 2020-01-05", "2020-01-05 ", "2020-01-05\n", "+2020-01-05", "٢٠٢٠-01-05", "", None
+    ]
     readable = dict.fromkeys(["2020-01-05", "2020-1-5"], date(2020, 1, 5))
     assert_maps(spark, lenient_date, readable | dict.fromkeys(unreadable))
 
@@ -37,7 +39,9 @@ def test_years_equal_decimal_rounding_over_two_millennia(spark):
 
 def test_all_unicode_white_space_is_stripped_and_nothing_else(spark):
     separators = "\x1c\x1d\x1e\x1f"
-    spaces = "".join(c for c in map(chr, range(sys.maxunicode)) if c.isspace() and c not in separators)
+    spaces = "".join(
+        c for c in map(chr, range(sys.maxunicode)) if c.isspace() and c not in separators
+    )
     kept = f"\N{ZERO WIDTH SPACE}a{separators}"
     assert_maps(spark, strip, {f"{spaces}a\tb{spaces}": "a\tb", spaces: "", kept: kept, None: None})
 

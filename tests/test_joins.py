@@ -30,7 +30,9 @@ def largest_share(spark, rows) -> float:
 @pytest.mark.parametrize("hot", [2, -1], ids=["matched", "unmatched"])
 def test_a_hot_left_key(spark, no_broadcast, how, hot):
     left, right = skewed(spark, hot, "a"), spark.range(20_000).selectExpr("id AS key", "-id AS b")
-    assert_equal(balanced_join(left, right, "key", how, spread_by=["a"]), left.join(right, "key", how))
+    assert_equal(
+        balanced_join(left, right, "key", how, spread_by=["a"]), left.join(right, "key", how)
+    )
 
 
 @pytest.mark.parametrize("how", ["left", "inner"])

@@ -38,7 +38,11 @@ def test_batches_may_come_in_any_order_and_twice(spark, awkward_delivery, tmp_pa
 
 def test_batches_follow_the_order_of_arrival(spark, awkward_delivery):
     feed = Register(spark, awkward_delivery).updates
-    arrivals = feed.select("received_at", arrival_batch(feed, "received_at", 3)).distinct().collect()
+    arrivals = (
+        feed.select("received_at", arrival_batch(feed, "received_at", 3))
+        .distinct()
+        .collect()
+    )
     numbers = [number for _, number in sorted(arrivals)]
     assert numbers == sorted(numbers) and set(numbers) == {0, 1, 2}
 
@@ -47,7 +51,9 @@ def test_a_refresh_rewrites_all_rows_of_the_changed_sites_and_no_others(spark, t
     geolocation = positions(dict(siret="twice", zone="QN07801A"), dict(siret="twice"))
     enrichment = Enrichment(units(dict(name="ACME")), geolocation, None, date(2026, 2, 1))
     store = ExtractStore(Folder(spark, tmp_path), enrichment)
-    store.load(stock(dict(siret="twice"), dict(siret="stale"), dict(siret="calm"), dict(siret="calm")))
+    store.load(
+        stock(dict(siret="twice"), dict(siret="stale"), dict(siret="calm"), dict(siret="calm"))
+    )
     feed = updates(
         dict(id=1, siret="twice", town="POISSY", edited=NEW),
         dict(id=2, siret="stale", town="POISSY", edited=OLD),

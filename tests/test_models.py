@@ -21,16 +21,22 @@ SAMPLE = "sf0.01"
 
 # Per job: its key, the statement for the keys that it must return, and a column that is never null.
 COVERAGE = {
-    "closure_risk_model": ("siret", "FROM sites WHERE coalesce(closed, created) >= created", "risk"),
+    "closure_risk_model": (
+        "siret", "FROM sites WHERE coalesce(closed, created) >= created", "risk"
+    ),
     "zone_status_imputation": ("siret", "FROM sites", "qpv_probability"),
     "activity_from_name": (
         "siren",
         "FROM legal_units WHERE siren NOT NULL AND denominationUniteLegale <> '' GROUP BY 1",
         "predicted_division",
     ),
-    "zone_typology": ("qpv_code", "FROM sites WHERE is_qpv GROUP BY 1 HAVING count(division) >= 5", "zone_type"),
+    "zone_typology": (
+        "qpv_code", "FROM sites WHERE is_qpv GROUP BY 1 HAVING count(division) >= 5", "zone_type"
+    ),
     "prospecting_territories": ("siret", "FROM located_sites WHERE is_qpv", "territory"),
-    "suspicious_zone_registrations": ("siret", "FROM sites WHERE is_active AND is_qpv", "suspicion_rank"),
+    "suspicious_zone_registrations": (
+        "siret", "FROM sites WHERE is_active AND is_qpv", "suspicion_rank"
+    ),
 }
 
 
@@ -48,7 +54,9 @@ def train_and_test(result: pd.DataFrame):
 def test_every_awkward_row_gets_an_answer(spark, awkward_delivery, empty_delivery, name):
     key, source, answer = COVERAGE[name]
     result = getattr(jobs, name)(spark, awkward_delivery)
-    assert_same_rows(result.dropna(subset=answer).select(key), exact(f"SELECT {key} {source}", awkward_delivery))
+    assert_same_rows(
+        result.dropna(subset=answer).select(key), exact(f"SELECT {key} {source}", awkward_delivery)
+    )
     assert getattr(jobs, name)(spark, empty_delivery).isEmpty()
 
 
@@ -65,27 +73,42 @@ def test_closure_risk_beats_the_rate_of_the_activity(spark, sample_sites):
 
     assert risks.risk.between(0, 1).all()
     assert (risks.closed_early.isna() == (risks.split_name == "score")).all()
-    assert area_under_curve(test.closed_early, test.risk) > area_under_curve(test.closed_early, baseline) + 0.03
+    assert area_under_curve(test.closed_early, test.risk) > area_under_curve(
+        test.closed_early, baseline
+    ) + 0.03
 
 
 def test_closure_risk_does_not_learn_from_held_out_years():
     def risks(recent_state: str):
         sites = stock(
-            *(dict(siret=f"a{n}", activity="56.17K", state="F", since="2018-12-31") for n in range(20)),
+            *(
+                dict(siret=f"a{n}", activity="56.17K", state="F", since="2018-12-31")
+                for n in range(20)
+            ),
             *(dict(siret=f"b{n}", state="F", since="2019-01-01") for n in range(20)),
-            *(dict(siret=f"c{n}", created="2020-01-01", state=recent_state, since="2020-06-01") for n in range(20)),
+            *(
+                dict(siret=f"c{n}", created="2020-01-01", state=recent_state, since="2020-06-01")
+                for n in range(20)
+            ),
         )
-        return {row.siret: row for row in closure_risks(sites, units(), positions(), 2020, 2023).collect()}
+        return {
+            row.siret: row
+            for row in closure_risks(sites, units(), positions(), 2020, 2023).collect()
+        }
 
     closing, lasting = risks("F"), risks("A")
-    assert [closing[siret][1:3] for siret in ("a0", "b0", "c0")] == [("train", True), ("train", False), ("test", True)]
+    assert [closing[siret][1:3] for siret in ("a0", "b0", "c0")] == [
+        ("train", True), ("train", False), ("test", True)
+    ]
     assert closing["a0"].risk > closing["c0"].risk == pytest.approx(lasting["c0"].risk)
 
 
 def test_district_status_is_far_better_than_the_national_share(spark):
     train, test = train_and_test(jobs.zone_status_imputation(spark, delivery(SAMPLE)).toPandas())
     truth = test.known_qpv.astype(float)
-    assert ((truth - test.qpv_probability) ** 2).mean() < 0.35 * ((truth - train.known_qpv.mean()) ** 2).mean()
+    assert ((truth - test.qpv_probability) ** 2).mean() < 0.35 * (
+        (truth - train.known_qpv.mean()) ** 2
+    ).mean()
 
 
 def test_district_status_comes_from_training_neighbours_only():
@@ -133,7 +156,9 @@ def assert_compact(points: np.ndarray, labels: np.ndarray, clusters: int, max_sp
 
 def test_district_types_are_compact(spark, sample_sites):
     types = jobs.zone_typology(spark, delivery(SAMPLE)).toPandas()
-    counts = pd.crosstab(sample_sites.qpv_code, sample_sites.division).loc[types.qpv_code].to_numpy()
+    counts = pd.crosstab(
+        sample_sites.qpv_code, sample_sites.division
+    ).loc[types.qpv_code].to_numpy()
     assert (counts.sum(axis=1) == types.site_count).all()
     assert_compact(counts / counts.sum(axis=1, keepdims=True), types.zone_type.to_numpy(), 4, 0.85)
 
@@ -143,10 +168,10 @@ def test_territories_are_compact(spark):
     assert_compact(sites[["x", "y"]].to_numpy(), sites.territory.to_numpy(), 20, 0.04)
 
 
-@pytest.mark.parametrize("distinct", [1, 3, 20, 21])
+@pytest.mark.parametrize("distinct", [1, 3, 20, 25])
 def test_every_cluster_is_used_if_there_are_enough_points(spark, distinct):
     # Very uneven gaps and weights, on which a random start easily leaves a cluster empty.
-    place = F.pow(F.lit(3.0), F.least("id", F.lit(distinct - 1)))
+    place = F.pow(F.lit(10.0), F.least("id", F.lit(distinct - 1)))
     clustered = with_clusters(spark.range(500).select(F.array(place).alias("point")), "point", 20)
     assert {row.cluster for row in clustered.collect()} == set(range(min(distinct, 20)))
 
@@ -154,42 +179,70 @@ def test_every_cluster_is_used_if_there_are_enough_points(spark, distinct):
 def test_the_forecast_beats_last_year(spark):
     months = jobs.openings_forecast(spark, delivery(SAMPLE)).toPandas()
     counted = exact(
-        "SELECT department, count(*) FILTER (year(created) = 2025), count(*) FILTER (year(created) = 2024) "
-        "FROM sites WHERE department NOT NULL GROUP BY 1",
+        "SELECT department, count(*) FILTER (year(created) = 2025), "
+        "count(*) FILTER (year(created) = 2024) FROM sites WHERE department NOT NULL GROUP BY 1",
         delivery(SAMPLE),
     )
     totals = months.groupby("department")[["actual_openings", "last_year_openings"]].sum()
     assert_same_rows(totals.itertuples(), counted)
-    errors = months[["forecast_openings", "last_year_openings"]].sub(months.actual_openings, axis=0) ** 2
+    errors = months[["forecast_openings", "last_year_openings"]].sub(
+        months.actual_openings, axis=0
+    ) ** 2
     assert errors.forecast_openings.sum() < 0.75 * errors.last_year_openings.sum()
 
 
 def test_the_forecast_follows_growth_and_season_and_ignores_its_own_year():
     per_year = {2020: 256, 2021: 320, 2022: 400, 2023: 500, 2024: 625}
     sites = stock(
-        *(dict(siret=f"{year}-{n}", created=f"{year}-09-15") for year in per_year for n in range(per_year[year])),
+        *(
+            dict(siret=f"{year}-{n}", created=f"{year}-09-15")
+            for year in per_year for n in range(per_year[year])
+        ),
         *(dict(siret=f"new-{n}", created="2025-03-01") for n in range(50)),
         dict(siret="undated", postal="01000", created=None),
     )
     months = monthly_forecast(sites, 2025).collect()
     assert len(months) == 24
-    expected = [(m.department, m.month_start.month, m.forecast_openings) for m in months if m.forecast_openings != 0]
+    expected = [
+        (m.department, m.month_start.month, m.forecast_openings)
+        for m in months if m.forecast_openings != 0
+    ]
     assert expected == [("78", 9, pytest.approx(625 * 1.25))]
 
 
 def test_matching_removes_a_difference_that_comes_from_the_activity():
     # Half of the restaurants close and a tenth of the shops, wherever they are; but the
     # district has mostly restaurants.
-    groups = [("in", "56.17K", 80, 40), ("in", "47.17K", 20, 2), ("out", "56.17K", 20, 10), ("out", "47.17K", 80, 8)]
+    groups = [
+        ("in", "56.17K", 80, 40),
+        ("in", "47.17K", 20, 2),
+        ("out", "56.17K", 20, 10),
+        ("out", "47.17K", 80, 8),
+    ]
     rows = [
-        dict(siret=f"{place}-{activity}-{n}", activity=activity, state="F" if n < closed else "A", since="2017-06-01")
+        dict(
+            siret=f"{place}-{activity}-{n}",
+            activity=activity,
+            state="F" if n < closed else "A",
+            since="2017-06-01",
+        )
         for place, activity, size, closed in groups
         for n in range(size)
     ]
-    rows += [dict(siret="in-unmatched", activity="01.17K"), dict(siret="in-unknown", state="F", since="n/a")]
-    codes = positions(*(dict(siret=row["siret"], zone="QN07801A") for row in rows if row["siret"].startswith("in")))
+    rows += [
+        dict(siret="in-unmatched", activity="01.17K"),
+        dict(siret="in-unknown", state="F", since="n/a"),
+    ]
+    codes = positions(
+        *(
+            dict(siret=row["siret"], zone="QN07801A")
+            for row in rows if row["siret"].startswith("in")
+        )
+    )
 
-    first, third = sorted(matched_survival_effect(stock(*rows), units(), codes, [1, 3], STOCK_DATE).collect())
+    first, third = sorted(
+        matched_survival_effect(stock(*rows), units(), codes, [1, 3], STOCK_DATE).collect()
+    )
 
     assert (first.survival_inside, first.effect) == (1.0, 0.0)
     assert (third.district_sites, third.matched_sites, third.comparable_sites) == (101, 100, 100)
@@ -200,15 +253,27 @@ def test_matching_removes_a_difference_that_comes_from_the_activity():
 
 def test_a_letterbox_head_office_ranks_above_ordinary_sites():
     ordinary = [dict(siret=f"shop-{n}", siren=f"s{n}", number=str(10 + n)) for n in range(40)]
-    letterbox = [dict(siret=f"box-{n}", siren=f"b{n}", staff="NN", created="2025-03-02") for n in range(6)]
+    letterbox = [
+        dict(siret=f"box-{n}", siren=f"b{n}", staff="NN", created="2025-03-02") for n in range(6)
+    ]
     masked = dict(siret="masked", siren="s0", head=False, number="[ND]", created=None)
     factory = dict(siret="factory", siren="b0", head=False, staff="21", street="AILLEURS")
     inside = [*ordinary, *letterbox, masked]
-    owners = units(*(dict(siren=row["siren"], created="2016-01-01" if row is letterbox[0] else "2025-03-02") for row in inside))
+    owners = units(
+        *(
+            dict(siren=row["siren"], created="2016-01-01" if row is letterbox[0] else "2025-03-02")
+            for row in inside
+        )
+    )
     codes = positions(*(dict(siret=row["siret"], zone="QN07801A") for row in inside))
 
-    ranked = {row.siret: row for row in suspicion_ranking(stock(*inside, factory), owners, codes).collect()}
+    ranked = {
+        row.siret: row
+        for row in suspicion_ranking(stock(*inside, factory), owners, codes).collect()
+    }
 
-    assert [ranked[siret].suspicion_rank for siret in ("box-0", "box-1", "box-5", "shop-3", "masked")] == [1, 2, 2, 7, 7]
+    assert [
+        ranked[siret].suspicion_rank for siret in ("box-0", "box-1", "box-5", "shop-3", "masked")
+    ] == [1, 2, 2, 7, 7]
     assert ranked["box-0"][-5:] == (5, 5, 1, 9, 0)
     assert (ranked["shop-3"].suspicion_score, ranked["shop-3"].main_reason) == (0.0, None)

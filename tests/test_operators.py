@@ -35,7 +35,9 @@ def reachable(start, following: dict) -> set:
 
 def test_running_values_equal_those_of_a_plain_window(spark, chance):
     moments = [None, *range(-40, 160)]
-    rows = [(key, at, chance.choice([None, *range(50)])) for key in "ab" for at in moments] + [("c", 1, 1)]
+    rows = [
+        (key, at, chance.choice([None, *range(50)])) for key in "ab" for at in moments
+    ] + [("c", 1, 1)]
     events = spark.createDataFrame(rows, "key string, at long, value long")
     value, in_order = F.col("value"), Window.partitionBy("key").orderBy("at")
 
@@ -58,12 +60,17 @@ def test_running_values_equal_those_of_a_plain_window(spark, chance):
     assert_same_rows(running, plain)
 
 
-def test_medians_are_exact_for_groups_of_any_size(spark, chance):
-    groups = {size: [chance.gauss(0, 1e4) for _ in range(size)] for size in (1, 2, 3, 4, 90_001, 150_000)}
+@pytest.mark.parametrize("bins", [16, 2**16])
+def test_medians_are_exact_for_groups_of_any_size(spark, chance, bins):
+    sizes = (1, 2, 3, 4, 90_001, 150_000)
+    groups = {size: [chance.gauss(0, 1e4) for _ in range(size)] for size in sizes}
     groups[-1] = [1.0] * 500 + [9.0] * 500
-    rows = spark.createDataFrame([(key, v) for key in groups for v in groups[key]], "key int, v double")
+    groups[-2] = [-1.7e308, 1.0, 2.0, 2.0, 4.0, 5.0, 6.0, 1.7e308]
+    rows = spark.createDataFrame(
+        [(key, v) for key in groups for v in groups[key]], "key int, v double"
+    )
     expected = [(key, statistics.median(values)) for key, values in groups.items()]
-    assert_same_rows(exact_medians(rows, ["key"], "v"), expected)
+    assert_same_rows(exact_medians(rows, ["key"], "v", bins), expected)
 
 
 @pytest.mark.parametrize("batch_rows", ["1", "10000"], ids=["many passes", "one pass"])
@@ -99,7 +106,9 @@ def test_the_least_value_travels_through_chains_mergers_and_cycles(spark, chance
     tangle = [(chance.randrange(3_000, 3_060), chance.randrange(3_000, 3_060)) for _ in range(80)]
     links = chain + side_streams + ring + tangle
     nodes = {node for link in links for node in link}
-    values = {node: chance.randrange(1, 10_000) for node in nodes if chance.random() < 0.7} | {1_010: 0}
+    values = (
+        {node: chance.randrange(1, 10_000) for node in nodes if chance.random() < 0.7} | {1_010: 0}
+    )
     sources = defaultdict(set)
     for source, target in links:
         sources[target].add(source)
@@ -128,20 +137,35 @@ def test_every_pair_within_two_edits_is_found(spark, chance, bucket_texts):
     def word() -> str:
         return "".join(chance.choices("AÉ😀", k=chance.randrange(7)))
 
-    groups = {"short": {word() for _ in range(120)}, "framed": {f"SOCIÉTÉ{word()}SA" for _ in range(120)}}
-    rows = [(group, text) for group, texts in groups.items() for text in texts] + [("twins", "AÉ")] * 2
-    distances = [(g, a, b, edit_distance(a, b)) for g in groups for a, b in combinations(sorted(groups[g]), 2)]
+    groups = {
+        "short": {word() for _ in range(120)}, "framed": {f"SOCIÉTÉ{word()}SA" for _ in range(120)}
+    }
+    rows = (
+        [(group, text) for group, texts in groups.items() for text in texts] + [("twins", "AÉ")] * 2
+    )
+    distances = [
+        (g, a, b, edit_distance(a, b))
+        for g in groups for a, b in combinations(sorted(groups[g]), 2)
+    ]
 
-    found = near_texts(spark.createDataFrame(rows, "g string, name string"), ["g"], "name", bucket_texts)
+    found = near_texts(
+        spark.createDataFrame(rows, "g string, name string"), ["g"], "name", bucket_texts
+    )
 
-    ordered = found.select("g", F.least("text_a", "text_b"), F.greatest("text_a", "text_b"), "edits")
-    assert_same_rows(ordered, [pair for pair in distances if pair[3] <= 2] + [("twins", "AÉ", "AÉ", 0)])
+    ordered = found.select(
+        "g", F.least("text_a", "text_b"), F.greatest("text_a", "text_b"), "edits"
+    )
+    assert_same_rows(
+        ordered, [pair for pair in distances if pair[3] <= 2] + [("twins", "AÉ", "AÉ", 0)]
+    )
 
 
 @pytest.fixture
 def points(chance):
     """A lattice full of ties, a dense blob, a pile on one spot and two far outliers."""
-    places = [(10.0 * chance.randrange(-20, 20), 10.0 * chance.randrange(-20, 20)) for _ in range(300)]
+    places = [
+        (10.0 * chance.randrange(-20, 20), 10.0 * chance.randrange(-20, 20)) for _ in range(300)
+    ]
     places += [(chance.gauss(60, 8), chance.gauss(60, 8)) for _ in range(250)]
     places += [(-0.0, 0.0)] * 40 + [(1e7, -1e7), (1e150, 0.0)]
     return [(n, x, y, chance.choice("aaabc")) for n, (x, y) in enumerate(places)]
@@ -174,7 +198,9 @@ def test_the_nearest_label_at_any_distance_with_ties_after_rounding(spark, point
 
     found = index.nearest_label(as_table(spark, probes).drop("label"), decimals=0)
 
-    best = {p[0]: min((float(math.floor(distance(p, q) + 0.5)), q[3]) for q in targets) for p in probes}
+    best = {
+        p[0]: min((float(math.floor(distance(p, q) + 0.5)), q[3]) for q in targets) for p in probes
+    }
     assert_same_rows(found, [(probe, *nearest) for probe, nearest in best.items()])
 
 

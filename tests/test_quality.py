@@ -14,7 +14,9 @@ from tests.tables import stock, table
 def test_each_site_is_either_accepted_or_quarantined(spark, awkward_delivery, tmp_path):
     sites = Register(spark, awkward_delivery).establishments
     validate_sites(sites, Folder(spark, tmp_path))
-    accepted, quarantine = (spark.read.parquet(str(tmp_path / name)) for name in ("accepted", "quarantine"))
+    accepted, quarantine = (
+        spark.read.parquet(str(tmp_path / name)) for name in ("accepted", "quarantine")
+    )
 
     assert_same_rows(accepted.union(quarantine).drop("broken_rules"), sites.distinct())
     assert {bool(row.broken_rules) for row in accepted.collect()} == {False}
@@ -33,7 +35,9 @@ def test_validation_names_a_missing_column(spark, tmp_path):
 
 def test_harmonized_towns_stay_as_they_are(spark, awkward_delivery):
     harmonized = usual_town_names(Register(spark, awkward_delivery).establishments).selectExpr(
-        "siret", "commune_code AS codeCommuneEtablissement", "usual_ville AS libelleCommuneEtablissement"
+        "siret",
+        "commune_code AS codeCommuneEtablissement",
+        "usual_ville AS libelleCommuneEtablissement",
     )
     assert usual_town_names(harmonized).where("changed").isEmpty()
 

@@ -48,9 +48,13 @@ def fail(*_, **__):
 def test_both_exports_are_named_after_the_run_and_hold_the_same_rows(spark, run):
     export = run.execute(spark)
 
-    assert names_in(run.output_dir) == ["sourcing_78_20260309_0705.csv", "sourcing_78_20260309_0705.parquet"]
+    assert names_in(run.output_dir) == [
+        "sourcing_78_20260309_0705.csv", "sourcing_78_20260309_0705.parquet"
+    ]
     assert rows_of(export.read(), "siret", "age_entreprise") == [("a", 10.2), ("b", 10.2)]
-    assert_same_rows(read_spreadsheet_csv(spark, export.csv.path, export.read().schema), export.read())
+    assert_same_rows(
+        read_spreadsheet_csv(spark, export.csv.path, export.read().schema), export.read()
+    )
     part = next(Path(export.parquet.path).glob("*.parquet"))
     assert pq.read_metadata(part).row_group(0).column(0).compression == "SNAPPY"
 
@@ -63,7 +67,11 @@ def test_an_empty_department_is_the_whole_country(spark, run):
 
 @pytest.mark.parametrize(
     ("content", "label"),
-    [("COD_VAR,Lib_Var\nQN07801A,Prés\n", "Prés"), ("a,b\nQN07801A,Prés\n", "QN07801A"), (None, "QN07801A")],
+    [
+        ("COD_VAR,Lib_Var\nQN07801A,Prés\n", "Prés"),
+        ("a,b\nQN07801A,Prés\n", "QN07801A"),
+        (None, "QN07801A"),
+    ],
     ids=["usable", "unknown headers", "missing"],
 )
 def test_the_label_file_is_optional(spark, run, tmp_path, content, label):
@@ -85,7 +93,9 @@ def test_an_unreadable_label_file_fails_the_run_and_leaves_nothing(spark, run, t
 def test_the_exports_of_another_run_are_never_taken_over(spark, run):
     run.execute(spark)
     same_minute = replace(run, mainland_only=False)
-    for attempt in (same_minute.execute, same_minute.execute_restartably, same_minute.execute_restartably):
+    for attempt in (
+        same_minute.execute, same_minute.execute_restartably, same_minute.execute_restartably
+    ):
         with pytest.raises(FileExistsError):
             attempt(spark)
 
@@ -107,7 +117,9 @@ def test_a_stopped_run_finishes_from_its_staged_copies(spark, run, data_dir, mon
     export = replace(run).execute_restartably(spark)
 
     assert rows_of(export.read(), "siret") == [("a",), ("b",)]
-    assert_same_rows(read_spreadsheet_csv(spark, export.csv.path, export.read().schema), export.read())
+    assert_same_rows(
+        read_spreadsheet_csv(spark, export.csv.path, export.read().schema), export.read()
+    )
     assert not staging.exists()
     assert all(Path(source).exists() for source in run.snapshots)
 
@@ -131,7 +143,9 @@ def test_staging_reuses_complete_copies_and_passes_over_half_written_ones(spark,
         ("geolocation", "staged", 1, 1, 0),
         ("legal_units", "reused", 3, 1, 1),
     ]
-    assert written == {file: file.stat().st_mtime_ns for file in (folder / "legal_units").rglob("*")}
+    assert (
+        written == {file: file.stat().st_mtime_ns for file in (folder / "legal_units").rglob("*")}
+    )
     for copy, source in zip(copies, run.snapshots.read(spark)):
         assert_same_rows(spark.read.parquet(copy.path), source)
 
@@ -150,7 +164,8 @@ def test_each_department_gets_exports_that_stand_alone(spark, data_dir, tmp_path
     assert rows_of(result, "department", "siret") == [("01", "c"), ("78", "a"), ("78", "b")]
     (stamp,) = {Path(name).stem.split("_", 2)[2] for name in names_in(output)}
     assert names_in(output) == [
-        f"sourcing_{department}_{stamp}.{kind}" for department in ("01", "78") for kind in ("csv", "parquet")
+        f"sourcing_{department}_{stamp}.{kind}"
+        for department in ("01", "78") for kind in ("csv", "parquet")
     ]
     (part,) = (output / f"sourcing_01_{stamp}.csv").glob("*.csv")
     assert part.read_bytes().startswith(b"\xef\xbb\xbfsiren;")

@@ -77,7 +77,9 @@ def test_no_row_is_lost_or_doubled(spark, register, tmp_path, monkeypatch, name)
         restart()
     deliver(2, 0)
 
-    assert_matches_statement(restart().read(), statement("sitebook.streaming", name), register.data_dir)
+    assert_matches_statement(
+        restart().read(), statement("sitebook.streaming", name), register.data_dir
+    )
 
 
 def test_an_arrival_slack_bounds_the_state_and_still_catches_old_repeats(spark, register, tmp_path):
@@ -89,7 +91,10 @@ def test_an_arrival_slack_bounds_the_state_and_still_catches_old_repeats(spark,
         query = job.start(read_feed(inbox, feed.schema), availableNow=True)
         query.awaitTermination()
 
-    kept = {operator.operatorName: operator.numRowsTotal for operator in query.lastProgress.stateOperators}
+    kept = {
+        operator.operatorName: operator.numRowsTotal
+        for operator in query.lastProgress.stateOperators
+    }
     assert kept["dedupe"] < feed.select("update_id").distinct().count() / 4
     sql = statement("sitebook.streaming", "stream_daily_activity")
     assert_matches_statement(job.read(), sql, register.data_dir)
