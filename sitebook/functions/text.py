@@ -5,12 +5,6 @@ from pyspark.sql import functions as F
 
 from sitebook.layout import MASKED
 
-# Every character with the Unicode White_Space property.
-WHITE_SPACE = (
-    "\t\n\v\f\r \x85\xa0\u1680\u2000\u2001\u2002\u2003\u2004\u2005\u2006\u2007\u2008\u2009\u200a"
-    "\u2028\u2029\u202f\u205f\u3000"
-)
-
 
 def as_text(name: str) -> Column:
     """A column as text, whatever type the file stores it in. Nothing is zero-padded."""
@@ -19,7 +13,7 @@ def as_text(name: str) -> Column:
 
 def strip(text: Column) -> Column:
     """Remove outer white space, including the tabs and no-break spaces that ``trim`` keeps."""
-    return F.btrim(text, F.lit(WHITE_SPACE))
+    return F.regexp_extract(text, r"(?Us)\S(?:.*\S)?", 0)
 
 
 def matches(text: Column, pattern: str) -> Column:

@@ -57,17 +57,14 @@ def with_clusters(rows: DataFrame, column: str, clusters: int) -> DataFrame:
     Equal rows are merged into one weighted point for the fit, and so always share a cluster.
     """
     features = array_to_vector(F.col(column)).alias("features")
-    points = rows.groupBy(column).count().select(features, "count").persist()
-    try:
-        wanted = min(clusters, points.count())
-        if wanted < 2:
-            return rows.withColumn("cluster", F.lit(0))
-        best = _best_fit(points, wanted, init_steps=2)
-        # On very uneven data the quick start finds too few centres; one step per centre does not.
-        if sum(size > 0 for size in best.summary.clusterSizes) < wanted:
-            best = _best_fit(points, wanted, init_steps=wanted)
-    finally:
-        points.unpersist()
+    points = materialize(rows.groupBy(column).count()).select(features, "count")
+    wanted = min(clusters, points.count())
+    if wanted < 2:
+        return rows.withColumn("cluster", F.lit(0))
+    best = _best_fit(points, wanted, init_steps=2)
+    # On very uneven data the quick start finds too few centres; one step per centre does not.
+    if sum(size > 0 for size in best.summary.clusterSizes) < wanted:
+        best = _best_fit(points, wanted, init_steps=wanted)
     return best.transform(rows.select("*", features)).drop("features")
 
 

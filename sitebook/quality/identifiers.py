@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from sitebook.functions.codes import commune_department
-from sitebook.functions.text import WHITE_SPACE, as_text, matches
+from sitebook.functions.text import as_text, matches
 from sitebook.layout import POSTAL_CODE
 from sitebook.operators.joins import balanced_join, narrowed_to
 from sitebook.plans.sites import site_field
@@ -21,7 +21,7 @@ DIGITS = {"siret": (6, 14), "siren": (1, 9), POSTAL_CODE: (4, 5)}
 def repaired(column: str) -> Column:
     """The value without white space and with its zeros, or as it is if that cannot mend it."""
     fewest, width = DIGITS[column]
-    digits = F.translate(as_text(column), WHITE_SPACE, "")
+    digits = F.regexp_replace(as_text(column), r"(?U)\s+", "")
     can_be_mended = matches(digits, f"[0-9]{{{fewest},{width}}}")
     return F.when(can_be_mended, F.lpad(digits, width, "0")).otherwise(as_text(column))
 

@@ -66,21 +66,28 @@ class StreamingJob(ABC):
     def read(self) -> DataFrame:
         """The result so far."""
 
-    def start(self, *feeds: DataFrame, **trigger) -> StreamingQuery:
-        """Start or resume the job, with a trigger such as ``processingTime="1 hour"``."""
+    def start(self, *feeds: DataFrame, partitions: int | None = None, **trigger) -> StreamingQuery:
+        """Start or resume the job, with a trigger such as ``processingTime="1 hour"``.
+
+        ``partitions`` is the number of state partitions, by default that of a shuffle. Spark
+        fixes it at the first start, and every batch then commits a file for each.
+        """
         self.prepare()
         writer = self.plan(*feeds).writeStream.outputMode(self.output_mode)
         writer = writer.option("checkpointLocation", (self.folder / "checkpoint").path)
         if trigger:
             writer = writer.trigger(**trigger)
-        # No job emits on a watermark, so a batch without data would only cost time. A query
-        # copies the session's settings when it starts.
-        with _setting(self.folder.spark, "spark.sql.streaming.noDataMicroBatches.enabled", "false"):
+
+        # No job emits on a watermark, so a batch without data would only cost time.
+        settings = {"spark.sql.streaming.noDataMicroBatches.enabled": "false"}
+        if partitions:
+            settings["spark.sql.shuffle.partitions"] = str(partitions)
+        with _query_settings(self.folder.spark, settings):
             return writer.foreachBatch(self._on_batch).start()
 
-    def catch_up(self, *feeds: DataFrame) -> None:
+    def catch_up(self, *feeds: DataFrame, partitions: int | None = None) -> None:
         """Process what has arrived since the last stop, and stop again."""
-        self.start(*feeds, availableNow=True).awaitTermination()
+        self.start(*feeds, partitions=partitions, availableNow=True).awaitTermination()
 
     def _on_batch(self, batch: DataFrame, batch_id: int) -> None:
         # Counting runs the whole batch exactly once. That commits its state even if every
@@ -93,10 +100,13 @@ class StreamingJob(ABC):
 
 
 @contextmanager
-def _setting(spark: SparkSession, name: str, value: str) -> Iterator[None]:
-    previous = spark.conf.get(name)
-    spark.conf.set(name, value)
+def _query_settings(spark: SparkSession, settings: dict[str, str]) -> Iterator[None]:
+    """Settings for a query started in the block, which copies them from the session."""
+    previous = {name: spark.conf.get(name) for name in settings}
     try:
+        for name, value in settings.items():
+            spark.conf.set(name, value)
         yield
     finally:
-        spark.conf.set(name, previous)
+        for name, value in previous.items():
+            spark.conf.set(name, value)

@@ -1,14 +1,18 @@
 """Backfilling: running a streaming job over feeds that were kept as tables."""
 
+from collections.abc import Sequence
 from typing import NamedTuple
 from uuid import uuid4
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from sitebook.maintenance.records import arrival_batch
+from sitebook.operators.joins import estimated_bytes, shuffle_partitions
 from sitebook.storage import Folder, draft_in
 from sitebook.streaming.base import StreamingJob, read_feed
 
+_FEED_BYTES_PER_PARTITION = 16 * 1024 * 1024
+
 
 class StoredFeed(NamedTuple):
     """A feed kept as a table, with the timestamp column that tells when each row came."""
@@ -28,6 +32,7 @@ def replay(job: StreamingJob, *feeds: StoredFeed, batches: int) -> DataFrame:
     for inbox in inboxes:
         inbox.create()
     streams = [read_feed(inbox, feed.rows.schema) for inbox, feed in zip(inboxes, feeds)]
+    partitions = _state_partitions(job.folder.spark, feeds)
 
     with draft_in(job.folder) as draft:
         deliveries = [_cut(feed, draft / feed.name, batches) for feed in feeds]
@@ -35,10 +40,16 @@ def replay(job: StreamingJob, *feeds: StoredFeed, batches: int) -> DataFrame:
             for inbox, parts in zip(inboxes, deliveries):
                 if parts[number].exists():
                     parts[number].move_to(inbox / f"replay-{number}-{uuid4().hex}")
-            job.catch_up(*streams)
+            job.catch_up(*streams, partitions=partitions)
     return job.read()
 
 
+def _state_partitions(spark: SparkSession, feeds: Sequence[StoredFeed]) -> int:
+    """Enough for the feeds and the cores. The session's number is sized for the larger stock."""
+    needed = sum(estimated_bytes(feed.rows) for feed in feeds) // _FEED_BYTES_PER_PARTITION
+    return min(max(needed, spark.sparkContext.defaultParallelism), shuffle_partitions(spark))
+
+
 def _cut(feed: StoredFeed, folder: Folder, batches: int) -> list[Folder]:
     """Write all deliveries of a feed in one parallel pass. Only the first is sure to exist."""
     numbered = feed.rows.withColumn("delivery", arrival_batch(feed.rows, feed.arrived_at, batches))
