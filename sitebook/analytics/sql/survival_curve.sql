@@ -7,8 +7,10 @@ spells AS (
 ),
 steps AS (
     SELECT is_qpv, duration_days, at_risk, count(*) AS closures
-    FROM (SELECT *, count(*) OVER (PARTITION BY is_qpv ORDER BY duration_days DESC) AS at_risk
-        FROM spells)
+    FROM (
+        SELECT *, count(*) OVER (PARTITION BY is_qpv ORDER BY duration_days DESC) AS at_risk
+        FROM spells
+    )
     WHERE ended
     GROUP BY ALL
 )

@@ -48,13 +48,14 @@ def _nearest_openings(openings: DataFrame, closing_days: DataFrame) -> DataFrame
     the two smallest sirets of that day and of the two opening days on either side.
     """
     contenders = first_per_group(openings, _OWNER_DAY, ["siret"], 2, "place").select(
-        *_OWNER_DAY, F.struct("day", "siret", "qpv_code").alias("opening")
+        *_OWNER_DAY, "place", F.struct("day", "siret", "qpv_code").alias("opening")
     )
+    both = F.array(*(F.min(F.when(F.col("place") == place, F.col("opening"))) for place in (1, 2)))
     calendar = (
         contenders.unionByName(closing_days, allowMissingColumns=True)
         .groupBy(*_OWNER_DAY)
         .agg(
-            F.when(F.count("opening") > 0, F.collect_list("opening")).alias("opened"),
+            F.when(F.count("opening") > 0, both).alias("opened"),
             F.bool_or(F.isnull("opening")).alias("has_closure"),
         )
     )
@@ -73,7 +74,8 @@ def _nearest_openings(openings: DataFrame, closing_days: DataFrame) -> DataFrame
             opening.qpv_code.alias("qpv_code"),
         )
 
-    by_distance = F.sort_array(F.transform(F.flatten(F.array_compact("nearby")), ranked))
+    nearby = F.array_compact(F.flatten(F.array_compact("nearby")))
+    by_distance = F.sort_array(F.transform(nearby, ranked))
     return (
         calendar.withColumn("nearby", F.array("opened", *neighbours))
         .where("has_closure")

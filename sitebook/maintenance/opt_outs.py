@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from sitebook.layout import OPTED_OUT
 from sitebook.maintenance.records import VERSION, all_records, current_records
-from sitebook.operators.joins import balanced_join
+from sitebook.operators.joins import balanced_join, narrowed_to
 from sitebook.plans.sites import site_field, sites
 from sitebook.sinks.tables import AppendLog, VersionedTable
 from sitebook.storage import Folder
@@ -30,14 +30,10 @@ class ContactStore:
         trace of the deleted rows; ``table.superseded()`` names the old ones.
         """
         contacts = self.table.read()
-        records = all_records(establishments, updates).select(
-            "siret", *VERSION, site_field("is_public")
-        )
-        hidden_sites = current_records(records).where(~F.col("is_public"))
         hidden_units = legal_units.where(F.col("statutDiffusionUniteLegale") == OPTED_OUT)
         hidden_sirens = hidden_units.select(site_field("siren")).distinct()
 
-        by_site = contacts.join(hidden_sites, "siret", "left_semi")
+        by_site = contacts.join(_hidden_sites(establishments, updates), "siret", "left_semi")
         by_owner = balanced_join(contacts, hidden_sirens, "siren", "left_semi", spread_by=["siret"])
         doomed = by_site.select("siret").union(by_owner.select("siret")).distinct()
         if self.deleted.exists():
@@ -48,3 +44,11 @@ class ContactStore:
 
     def read(self) -> DataFrame:
         return self.table.read()
+
+
+def _hidden_sites(establishments: DataFrame, updates: DataFrame) -> DataFrame:
+    """The sites whose current record has opted out. Public, unedited ones are not shuffled."""
+    is_public = site_field("is_public")
+    in_doubt = establishments.where(~is_public).union(narrowed_to(establishments, updates, "siret"))
+    records = all_records(in_doubt, updates).select("siret", *VERSION, is_public)
+    return current_records(records).where(~F.col("is_public"))

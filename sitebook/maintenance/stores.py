@@ -43,12 +43,12 @@ class ExtractStore:
         if not self.table.exists():
             needed = establishments.select(*REQUIRED_ESTABLISHMENT_COLUMNS, EDITED_AT)
             records = materialize(stock_records(needed.distinct()))
-            self.table.rewrite(self.enrichment.apply(records, keep=VERSION))
+            self.table.rewrite(self.enrichment.of_stock(records, keep=VERSION))
 
     def refresh(self, updates: DataFrame) -> None:
         """Enrich again only the sites that have a newer record, and replace all their rows."""
         changed = materialize(newer_records(updates, self.table.read_with_replaced()))
-        self.table.replace(self.enrichment.apply(changed, keep=VERSION))
+        self.table.replace(self.enrichment.of_updates(changed, keep=VERSION))
 
     def read(self) -> DataFrame:
         return self.table.read().drop(*VERSION)

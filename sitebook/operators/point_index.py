@@ -81,18 +81,18 @@ class PointIndex:
             spots = in_own_tile(spots, radius)
         spots = materialize(spots.withColumn("path", F.lit("")))
         is_crowded = F.col("spots") > leaf_points
-        crowded = materialize(self._boxes(spots).where(is_crowded))
+        extent = [*self._box, "spots", "west", "east", "south", "north"]
+        crowded = materialize(self._boxes(spots).where(is_crowded).select(extent))
 
         self._levels, leaves = [], []
         while not crowded.isEmpty():
-            extents = crowded.select(*self._box, "spots", "west", "east", "south", "north")
-            placed = balanced_join(spots, extents, self._box, spread_by=["x", "y"])
+            placed = balanced_join(spots, crowded, self._box, spread_by=["x", "y"])
             leaves.append(placed.where(F.col("spots").isNull()).select(*spots.columns))
             moved = placed.where(is_crowded).withColumn("path", _path_to_part(leaf_points))
             spots = materialize(moved.select(*spots.columns))
             boxes = materialize(self._boxes(spots))
             self._levels.append(boxes.withColumns({"part": F.col("path"), "path": _parent_path()}))
-            crowded = boxes.where(is_crowded)
+            crowded = boxes.where(is_crowded).select(extent)
 
         all_leaves = reduce(DataFrame.unionByName, leaves, spots)
         self._leaves = all_leaves.withColumnsRenamed({"x": "spot_x", "y": "spot_y"})
@@ -138,13 +138,16 @@ class PointIndex:
 
     def _first_visits(self, probes: DataFrame) -> DataFrame:
         """A visit is a probe in a box, looking no farther than its ``reach``."""
-        if self._levels:
-            # In crowded places a probe costs far more than its few bytes lead Spark to expect.
-            probes = probes.repartition(shuffle_partitions(probes.sparkSession), "id", "x", "y")
-        if self._radius is None:
-            return probes.withColumns({"path": F.lit(""), "reach": F.lit(float("inf"))})
-        visits = in_tiles_reached(probes, self._radius)
-        return visits.withColumns({"path": F.lit(""), "reach": F.lit(float(self._radius))})
+        reach = float("inf" if self._radius is None else self._radius)
+        visits = probes.withColumns({"path": F.lit(""), "reach": F.lit(reach)})
+        if self._radius is not None:
+            visits = in_tiles_reached(visits, self._radius)
+            if not self._levels:
+                return visits
+        # Several joins read these visits, and each costs far more than its few bytes lead
+        # Spark to expect, so they are spread over all partitions once.
+        partitions = shuffle_partitions(probes.sparkSession)
+        return materialize(visits.repartition(partitions, "id", "x", "y"))
 
     def _promising_visits(
         self, probes: DataFrame, unlike: str | None, slack: float

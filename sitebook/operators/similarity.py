@@ -56,10 +56,11 @@ def near_texts(
         )
     entries = reduce(DataFrame.unionByName, settled, entries)
 
-    filed = entries.where(is_filed).selectExpr("bucket", "group AS filed_in", "text AS text_a")
-    seeking = entries.where(~is_filed).selectExpr("bucket", "group", "text AS text_b")
+    filed = entries.where(is_filed).selectExpr("bucket", "group", "text AS text_a")
+    seeking = entries.where(~is_filed).selectExpr("bucket", "text AS text_b")
     a, b = F.col("text_a"), F.col("text_b")
-    in_order = ((F.length(a) < F.length(b)) | (a < b)) & (F.col("group") == F.col("filed_in"))
+    in_order = (F.length(a) < F.length(b)) | (a < b)
+    # Spark's size estimate overlooks how much the entries multiplied, so no side is broadcast.
     pairs = (
         seeking.join(filed.hint("shuffle_merge"), "bucket")
         .select("group.*", a, b, F.when(in_order, F.levenshtein(a, b, MAX_EDITS)).alias("edits"))

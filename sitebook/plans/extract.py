@@ -1,7 +1,7 @@
 """Sites joined with their owner, geolocation and district label, and shaped for export."""
 
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from datetime import date
 
 from pyspark.sql import DataFrame
@@ -96,17 +96,21 @@ class Enrichment:
     labels: DataFrame | None
     as_of: date
 
-    def apply(self, records: DataFrame, keep: Sequence[str]) -> DataFrame:
-        """The national extract's rows for these records, followed by their columns in ``keep``.
-
-        When the records are few, as in a day's updates, the two national tables are filtered
-        while they are scanned instead of being shuffled.
-        """
+    def of_stock(self, records: DataFrame, keep: Sequence[str]) -> DataFrame:
+        """The national extract's rows for these records, followed by their columns in ``keep``."""
         sites = clean_establishments(records, keep=keep)
-        names = owner_names(self.legal_units, wanted_by=sites)
-        codes = narrowed_to(geolocation_codes(self.geolocation), sites, "siret")
+        names, codes = owner_names(self.legal_units), geolocation_codes(self.geolocation)
         return export_layout(_combine(sites, names, codes, self.labels, self.as_of))
 
+    def of_updates(self, records: DataFrame, keep: Sequence[str]) -> DataFrame:
+        """The same for a small share of the sites, shuffling only what they need of the inputs."""
+        needed = replace(
+            self,
+            legal_units=narrowed_to(self.legal_units, records, "siren"),
+            geolocation=narrowed_to(geolocation_codes(self.geolocation), records, "siret"),
+        )
+        return needed.of_stock(records, keep)
+
 
 def with_owner_name(sites: DataFrame, names: DataFrame, keys: DataFrame | None = None) -> DataFrame:
     """Add ``raison_sociale``. ``keys`` may stand in for ``sites`` in the search for chains."""

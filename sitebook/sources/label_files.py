@@ -9,12 +9,12 @@ import logging
 from collections.abc import Sequence
 from string import ascii_lowercase, ascii_uppercase
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sitebook.layout import LABEL_CODE_HEADERS, LABEL_NAME_HEADERS
 from sitebook.sources.text_files import BYTE_ORDER_MARK, read_text_files
+from sitebook.storage import Folder
 
 log = logging.getLogger(__name__)
 
@@ -30,14 +30,10 @@ def read_labels(spark: SparkSession, path: str | None) -> DataFrame | None:
     """
     if not path:
         return None
-    try:
-        files = read_text_files(spark, path)
-    except AnalysisException as error:
-        if error.getCondition() != "PATH_NOT_FOUND":
-            raise
+    if not Folder(spark, path).exists():
         log.warning("No label file at %s: district codes will stand in for labels", path)
         return None
-    return label_entries(files).drop("file_name")
+    return label_entries(read_text_files(spark, path)).drop("file_name")
 
 
 def label_entries(files: DataFrame) -> DataFrame:

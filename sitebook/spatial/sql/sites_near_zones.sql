@@ -11,9 +11,8 @@ segments AS (
     SELECT *,
            (x1 - px) * x_metres AS ax, (y1 - py) * 111320 AS ay,
            (x2 - x1) * x_metres AS dx, (y2 - y1) * 111320 AS dy,
-           if(dx = 0
-               AND dy = 0, 0, least(1, greatest(0, -(ax * dx + ay * dy) / (dx ** 2 + dy ** 2))))
-               AS along
+           if(dx = 0 AND dy = 0, 0,
+              least(1, greatest(0, -(ax * dx + ay * dy) / (dx ** 2 + dy ** 2)))) AS along
     FROM positions
     JOIN boxes ON px BETWEEN west - 0.02 AND east + 0.02
         AND py BETWEEN south - 0.003 AND north + 0.003

@@ -29,7 +29,7 @@ class EnrichedUpdates(StreamingJob):
         return once_each(updates, self.arrival_slack)
 
     def store(self, batch: DataFrame, version: int) -> None:
-        enriched = self.enrichment.apply(batch, keep=["update_id"])
+        enriched = self.enrichment.of_updates(batch, keep=["update_id"])
         self.rows.append(lead_with(enriched, ["update_id"]), version)
 
     def read(self) -> DataFrame:
