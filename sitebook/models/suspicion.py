@@ -10,41 +10,36 @@ from sitebook.operators.joins import balanced_join
 from sitebook.plans.sites import ADDRESS, active, site_field, zoned_sites
 from sitebook.storage import materialize
 
-# Counts that are 0 for an ordinary business and the more telling the higher they are.
-SIGNALS = {
-    "other_owners_at_address": "other owners with an active site at the same address",
-    "same_month_arrivals": "other owners that registered there in the same month",
-    "staffed_sites_outside": "for a head office without staff, staffed sites outside districts",
-    "years_before_moving_in": "for a head office, the owner's age when it opened",
-    "owner_not_in_business": "1 if the owner is ceased or missing from the register",
-}
+_IDS = ("siret", "siren", "qpv_code")
 
 
 def suspicion_ranking(
     establishments: DataFrame, legal_units: DataFrame, geolocation: DataFrame
 ) -> DataFrame:
-    """Every active district site with its ``SIGNALS``, a score, a rank and the main reason.
+    """Every active district site with a rank, a score, the main reason and its warning signals.
 
     There are no known cases to learn from, so a signal scores by its rarity: minus the log of
     the share of district sites that reach its order of magnitude. Scores add up across signals
     (as in Li et al., "ECOD", 2022), and equal scores share a rank. A high rank is a reason to
     look at a site, not a finding.
     """
-    signals = materialize(_signals(establishments, legal_units, geolocation))
-    levels = {f"{name}_level": F.ceil(F.log2(F.col(name) + 1)) for name in SIGNALS}
+    counts = {name: F.greatest(count, F.lit(0)) for name, count in _warning_signals().items()}
+    described = _district_sites_in_context(establishments, legal_units, geolocation)
+    signals = materialize(described.withColumns(counts).select(*_IDS, *counts))
+    levels = {f"{name}_level": F.ceil(F.log2(F.col(name) + 1)) for name in counts}
     levelled = signals.withColumns(levels)
 
     # Orders of magnitude combine in few ways, so the windows run over a small table and no
     # sort of all the sites is needed to rank them.
-    def sites_from(*order: Column) -> Column:
+    def sites_up_to(*order: Column) -> Column:
         return F.sum("count").over(Window.orderBy(*order))
 
     rarities = [
         F.struct(
-            F.log(sites_from() / sites_from(F.desc(level))).alias("rarity"),
+            F.log(sites_up_to() / sites_up_to(F.desc(level))).alias("rarity"),
             F.lit(name).alias("signal"),
         )
-        for name, level in zip(SIGNALS, levels)
+        for name, level in zip(counts, levels)
     ]
     score = F.col("suspicion_score")
     patterns = (
@@ -54,20 +49,38 @@ def suspicion_ranking(
         .withColumn("suspicion_score", array_total(F.col("rarities.rarity")))
         .select(
             *levels,
-            (sites_from() - sites_from(score) + 1).alias("suspicion_rank"),
+            (sites_up_to() - sites_up_to(score) + 1).alias("suspicion_rank"),
             score,
             F.when(score > 0, F.array_max("rarities")["signal"]).alias("main_reason"),
         )
     )
     ranked = balanced_join(levelled, materialize(patterns), list(levels), spread_by=["siret"])
-    return ranked.select(
-        "siret", "siren", "qpv_code", "suspicion_rank", "suspicion_score", "main_reason", *SIGNALS
-    )
+    return ranked.select(*_IDS, "suspicion_rank", "suspicion_score", "main_reason", *counts)
+
+
+def _warning_signals() -> dict[str, Column]:
+    """Counts that are 0 or null for an ordinary business, and the more telling the higher."""
+    is_head_office = F.col("is_head_office")
+    is_empty_office = is_head_office & ~F.col("is_staffed")
+    owner_age = F.floor(F.datediff("created", "founded") / DAYS_PER_YEAR)
+    has_real_date = F.year("founded") > PLACEHOLDER_YEAR
+    return {
+        # A letterbox address, and a wave of registrations there.
+        "other_owners_at_address": F.col("neighbours"),
+        "same_month_arrivals": F.col("arrivals"),
+        # The head office is in the district while the work is done elsewhere.
+        "staffed_sites_outside": F.when(is_empty_office, F.col("workplaces")),
+        # An established owner moved its head office in.
+        "years_before_moving_in": F.when(is_head_office & has_real_date, owner_age),
+        # The owner is ceased, or missing from the register.
+        "owner_not_in_business": F.coalesce("is_ceased", F.lit(True)).cast("long"),
+    }
 
 
-def _signals(
+def _district_sites_in_context(
     establishments: DataFrame, legal_units: DataFrame, geolocation: DataFrame
 ) -> DataFrame:
+    """Active district sites with what is known of their address and of their owner."""
     fields = ("siren", "is_head_office", "staff_band", "created", *ADDRESS)
     working = materialize(
         zoned_sites(active(establishments), geolocation, *fields).withColumns(
@@ -97,20 +110,4 @@ def _signals(
     suspects = inside = working.where("is_qpv")
     for keys, facts in context.items():
         suspects = balanced_join(suspects, facts, keys, spread_by=["siret"], left_keys=inside)
-
-    is_head_office = F.col("is_head_office")
-    owner_age = F.floor(F.datediff("created", "founded") / DAYS_PER_YEAR)
-    has_real_date = F.year("founded") > PLACEHOLDER_YEAR
-    values = (
-        F.col("neighbours"),
-        F.col("arrivals"),
-        F.when(is_head_office & ~F.col("is_staffed"), F.col("workplaces")),
-        F.when(is_head_office & has_real_date, owner_age),
-        F.coalesce("is_ceased", F.lit(True)).cast("long"),
-    )
-    return suspects.select(
-        "siret",
-        "siren",
-        "qpv_code",
-        *(F.greatest(value, F.lit(0)).alias(name) for name, value in zip(SIGNALS, values)),
-    )
+    return suspects

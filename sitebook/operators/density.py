@@ -18,6 +18,8 @@ from sitebook.storage import materialize
 # cells apart.
 _CELL_RADII = 0.7
 _CELL = ["cell_x", "cell_y"]
+
+# Half of the cells around a cell, so that each pair of cells is looked at once.
 _CELLS_AHEAD = [(dx, dy) for dx in range(3) for dy in range(-2, 3) if (dx, dy) > (0, 0)]
 
 
@@ -34,31 +36,20 @@ def density_clusters(points: DataFrame, radius: float, min_points: int) -> DataF
     dense, sparse = spots.where("dense"), spots.where(~F.col("dense"))
 
     contacts = materialize(_contacts(sparse, spots, radius))
-    crowded = contacts.groupBy("unit").agg(F.sum("weight").alias("neighbours"))
-    cores = materialize(
-        crowded.where(F.col("neighbours") >= min_points)
-        .select("unit")
-        .unionByName(dense.select("unit").distinct())
-    )
-    # A unit touches a bounded number of others, so the joins on units below cannot be skewed.
-    core_contacts = contacts.join(cores, "unit", "left_semi").join(
-        cores.toDF("other"), "other", "left_semi"
-    )
-    edges = core_contacts.select("unit", "other").unionByName(_dense_contacts(dense, radius))
-    clusters = materialize(_name_clusters(cores, edges.toDF("a", "b")))
+    clusters = materialize(_core_clusters(dense, contacts, radius, min_points))
 
     touching = contacts.join(clusters.toDF("other", "cluster"), "other")
-    roles = (
+    members = (
         clusters.withColumn("is_core", F.lit(True))
         .unionByName(touching.select("unit", "cluster", F.lit(False).alias("is_core")))
         .groupBy("unit")
         .agg(F.min("cluster").alias("cluster"), F.max("is_core").alias("is_core"))
     )
-    spot_roles = balanced_join(
-        spots.select("x", "y", "unit"), roles, "unit", "inner", spread_by=["x"]
+    member_spots = balanced_join(
+        spots.select("x", "y", "unit"), members, "unit", "inner", spread_by=["x", "y"]
     )
+    placed = balanced_join(cells, materialize(member_spots), ["x", "y"], spread_by=["id"])
     role = F.when(F.col("is_core"), "core").when(~F.col("is_core"), "border").otherwise("noise")
-    placed = balanced_join(cells, materialize(spot_roles), ["x", "y"], spread_by=["id"])
     return placed.select("id", role.alias("role"), "cluster")
 
 
@@ -102,17 +93,17 @@ def _contacts(sparse: DataFrame, spots: DataFrame, radius: float) -> DataFrame:
 
 
 def _dense_contacts(dense: DataFrame, radius: float) -> DataFrame:
-    """Pairs of dense cells that touch: some spot of one has a nearest point in the other."""
+    """Pairs of dense cells that touch: a spot of one has a point of the other in reach."""
     index = PointIndex(dense.selectExpr("unit AS other", "x", "y", "0 AS label"), ["other"], radius)
-    behind = F.array(
+    ahead = F.array(
         *(
-            F.struct((F.col("cell_x") - dx).alias("cell_x"), (F.col("cell_y") - dy).alias("cell_y"))
+            F.struct((F.col("cell_x") + dx).alias("cell_x"), (F.col("cell_y") + dy).alias("cell_y"))
             for dx, dy in _CELLS_AHEAD
         )
     )
     cells = dense.select(*_CELL, F.col("unit").alias("other")).distinct()
     neighbours = materialize(
-        cells.select("other", F.inline(F.array_distinct(behind))).join(cells, _CELL, "left_semi")
+        cells.select("other", F.inline(F.array_distinct(ahead))).join(cells, _CELL, "left_semi")
     )
     probes = balanced_join(dense, neighbours, _CELL, "inner", spread_by=["x", "y"])
     touching = index.nearest_distance(
@@ -121,8 +112,20 @@ def _dense_contacts(dense: DataFrame, radius: float) -> DataFrame:
     return touching.select("id.*")
 
 
-def _name_clusters(cores: DataFrame, edges: DataFrame) -> DataFrame:
-    """Each core ``unit`` with the least unit of its ``cluster``."""
-    members = connected_components(edges).selectExpr("node AS unit", "component")
-    named = cores.join(members, "unit", "left")
+def _core_clusters(
+    dense: DataFrame, contacts: DataFrame, radius: float, min_points: int
+) -> DataFrame:
+    """Each core ``unit`` with the least unit of its ``cluster``.
+
+    A unit touches a bounded number of others, so joins on units cannot be skewed.
+    """
+    neighbours = contacts.groupBy("unit").agg(F.sum("weight").alias("points"))
+    sparse_cores = neighbours.where(F.col("points") >= min_points).select("unit")
+    cores = materialize(sparse_cores.union(dense.select("unit").distinct()))
+
+    from_cores = contacts.join(cores, "unit", "left_semi")
+    between_cores = from_cores.join(cores.toDF("other"), "other", "left_semi")
+    edges = between_cores.select("unit", "other").union(_dense_contacts(dense, radius))
+    components = connected_components(edges.toDF("a", "b")).withColumnRenamed("node", "unit")
+    named = cores.join(components, "unit", "left")
     return named.select("unit", F.coalesce("component", "unit").alias("cluster"))

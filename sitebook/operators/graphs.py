@@ -1,8 +1,8 @@
 """Questions about chains of links of any length, answered by repeated joins.
 
-Each algorithm shortens the remaining chains by a constant factor per pass and runs until it
-has converged, with no limit on the passes. Every pass is written to the shared folder, so a
-lost executor costs one step and the plan does not grow. Hubs are handled by salted joins.
+Each algorithm roughly halves a plain chain per pass and runs until it has converged, with no
+limit on the passes. Every pass is written to the shared folder, so a lost executor costs one
+step and the plan does not grow. Hubs are handled by salted joins.
 """
 
 from collections.abc import Iterator
@@ -56,11 +56,11 @@ def _lowest_in_sight(edges: DataFrame, seed: int) -> DataFrame:
     That is a neighbour at least, and as the graph shrinks it is more and more of the component,
     which saves the last passes.
     """
-    chunk_batches = _CHUNK_BATCHES
 
     # Nested, so that it is shipped by value and the workers need not have this package.
     def lowest_per_chunk(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        while chunk := list(islice(batches, chunk_batches)):
+        while chunk := list(islice(batches, _CHUNK_BATCHES)):
+            # Number the nodes in the order of their hashes.
             table = pa.Table.from_batches(chunk)
             ends = pa.concat_arrays(table["a"].chunks + table["b"].chunks).dictionary_encode()
             hashes = np.empty(len(ends.dictionary), np.int64)
@@ -68,6 +68,7 @@ def _lowest_in_sight(edges: DataFrame, seed: int) -> DataFrame:
             by_hash = np.argsort(hashes)
             a, b = np.split(np.argsort(by_hash)[ends.indices], 2)
 
+            # Hook the higher root of each edge onto the lower one, and flatten the trees.
             root = np.arange(len(by_hash))
             while (root[a] != root[b]).any():
                 np.minimum.at(root, np.maximum(root[a], root[b]), np.minimum(root[a], root[b]))
