@@ -11,7 +11,14 @@ from pyspark.sql import functions as F
 from sitebook.functions.geometry import length
 from sitebook.operators.graphs import connected_components
 from sitebook.operators.joins import balanced_join
-from sitebook.operators.point_index import PointIndex, grid_index, in_own_tile, in_tiles_reached
+from sitebook.operators.point_index import (
+    PointIndex,
+    box_extent,
+    gap_to_box,
+    grid_index,
+    in_own_tile,
+    in_tiles_reached,
+)
 from sitebook.storage import materialize
 
 # The side of a cell in radii: its diagonal is just under one, and neighbours are at most two
@@ -19,6 +26,9 @@ from sitebook.storage import materialize
 _CELL_RADII = 0.7
 _CELL = ["cell_x", "cell_y"]
 
+# Single points meet in tiles this many radii wide.
+_TILE_RADII = 2.5
+
 # Half of the cells around a cell, so that each pair of cells is looked at once.
 _CELLS_AHEAD = [(dx, dy) for dx in range(3) for dy in range(-2, 3) if (dx, dy) > (0, 0)]
 
@@ -79,10 +89,10 @@ def _contacts(sparse: DataFrame, spots: DataFrame, radius: float) -> DataFrame:
 
     Only a fixed number of sparse spots fit near any spot, so the join is linear in the spots.
     """
-    others = in_own_tile(spots, radius).select(
+    others = in_own_tile(spots, _TILE_RADII * radius).select(
         "tile_x", "tile_y", F.struct("x", "y", "weight", "unit").alias("other")
     )
-    probes = in_tiles_reached(sparse.select("x", "y", "unit"), radius)
+    probes = in_tiles_reached(sparse.select("x", "y", "unit"), _TILE_RADII * radius, radius)
     other = F.col("other")
     return (
         balanced_join(probes, others, ["tile_x", "tile_y"], "inner", right_repeats=True)
@@ -94,22 +104,22 @@ def _contacts(sparse: DataFrame, spots: DataFrame, radius: float) -> DataFrame:
 
 def _dense_contacts(dense: DataFrame, radius: float) -> DataFrame:
     """Pairs of dense cells that touch: a spot of one has a point of the other in reach."""
-    index = PointIndex(dense.selectExpr("unit AS other", "x", "y", "0 AS label"), ["other"], radius)
+    index = PointIndex(dense.selectExpr("unit AS other", "x", "y", "0 AS label"), ["other"])
     ahead = F.array(
         *(
             F.struct((F.col("cell_x") + dx).alias("cell_x"), (F.col("cell_y") + dy).alias("cell_y"))
             for dx, dy in _CELLS_AHEAD
         )
     )
-    cells = dense.select(*_CELL, F.col("unit").alias("other")).distinct()
-    neighbours = materialize(
-        cells.select("other", F.inline(F.array_distinct(ahead))).join(cells, _CELL, "left_semi")
-    )
-    probes = balanced_join(dense, neighbours, _CELL, "inner", spread_by=["x", "y"])
-    touching = index.nearest_distance(
-        probes.select(F.struct("unit", "other").alias("id"), "other", "x", "y")
+    cells = dense.groupBy(*_CELL, F.col("unit").alias("other")).agg(*box_extent())
+    shifted = cells.select(*cells.drop(*_CELL).columns, F.inline(F.array_distinct(ahead)))
+    neighbours = materialize(shifted.join(cells, _CELL, "left_semi"))
+    probes = (
+        balanced_join(dense, neighbours, _CELL, "inner", spread_by=["x", "y"])
+        .where(gap_to_box() <= radius)
+        .select(F.struct("unit", "other").alias("id"), "other", "x", "y")
     )
-    return touching.select("id.*")
+    return index.nearest_distance(probes).where(F.col("distance") <= radius).select("id.*")
 
 
 def _core_clusters(

@@ -3,27 +3,33 @@
 Comparing all points of a grid cell fails where points crowd: a letterbox address, a dense
 centre, or a search with no radius. The index merges equal points and splits every crowded
 cell, again and again, into smaller boxes. A search walks down these boxes by joins. It counts
-a box that lies wholly in reach without opening it, skips one that cannot matter, and compares
-single points only inside small leaves.
+a box that lies wholly in reach without opening it and skips one that cannot matter. The boxes
+that need no splitting are the leaves, and each is searched in a task with a bounded share of
+the probes that reach it.
 """
 
-from collections.abc import Sequence
-from functools import reduce
+from collections.abc import Callable, Sequence
+from functools import partial, reduce
 
+from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from sitebook.functions.geometry import length, slice_number
+from sitebook.operators import leaf_search
 from sitebook.operators.joins import balanced_join, shuffle_partitions
 from sitebook.storage import materialize
 
-LEAF_POINTS = 512
+# The search of a leaf travels with its tasks, so the workers need not have this package.
+cloudpickle.register_pickle_by_value(leaf_search)
+
+LEAF_POINTS = 32_768
 
 # A crowded box is cut into at most this many columns and as many rows.
 _MAX_CUTS = 12
 
-# Tiles are this many radii wide, so that a circle meets at most two of them each way.
-_TILE_RADII = 2.5
+# Tiles are this many radii wide, so that most circles lie in a single one.
+_TILE_RADII = 8
 
 
 def grid_index(coordinate: Column, side: float) -> Column:
@@ -31,21 +37,39 @@ def grid_index(coordinate: Column, side: float) -> Column:
     return F.rint(coordinate / side) + 0.0
 
 
-def in_own_tile(points: DataFrame, radius: float) -> DataFrame:
+def in_own_tile(points: DataFrame, side: float) -> DataFrame:
     """Add ``tile_x`` and ``tile_y``: the tile that holds the point."""
-    side = _TILE_RADII * radius
     return points.withColumns({f"tile_{axis}": grid_index(F.col(axis), side) for axis in "xy"})
 
 
-def in_tiles_reached(points: DataFrame, radius: float) -> DataFrame:
-    """Repeat each point for the one to four tiles that may hold something within the radius."""
-    side, margin = _TILE_RADII * radius, 1.001 * radius
+def in_tiles_reached(points: DataFrame, side: float, radius: float) -> DataFrame:
+    """Repeat each point for the one to four tiles, over two radii wide, that its circle meets."""
+    margin = 1.001 * radius
     for axis in "xy":
         ends = (grid_index(F.col(axis) + shift, side) for shift in (-margin, margin))
         points = points.withColumn(f"tile_{axis}", F.explode(F.array_distinct(F.array(*ends))))
     return points
 
 
+def box_extent() -> list[Column]:
+    """Aggregates points to the ``west``, ``east``, ``south`` and ``north`` of their box."""
+    return [
+        F.min("x").alias("west"),
+        F.max("x").alias("east"),
+        F.min("y").alias("south"),
+        F.max("y").alias("north"),
+    ]
+
+
+def gap_to_box() -> Column:
+    """The distance from a point to the box in the same row, 0 inside it."""
+    x, y, zero = F.col("x"), F.col("y"), F.lit(0.0)
+    return length(
+        F.greatest(F.col("west") - x, x - F.col("east"), zero),
+        F.greatest(F.col("south") - y, y - F.col("north"), zero),
+    )
+
+
 class PointIndex:
     """Rows of finite ``x``, ``y`` and a ``label``, searchable within each group.
 
@@ -68,6 +92,7 @@ class PointIndex:
         leaf_points: int = LEAF_POINTS,
     ):
         self._radius = radius
+        self._leaf_points = leaf_points
         # A box is named by its root, a group or a tile of it, and by the path of splits to it.
         self._root = [*group, *(() if radius is None else ("tile_x", "tile_y"))]
         self._box = [*self._root, "path"]
@@ -78,7 +103,7 @@ class PointIndex:
             F.max("label").alias("last_label"),
         )
         if radius is not None:
-            spots = in_own_tile(spots, radius)
+            spots = in_own_tile(spots, _TILE_RADII * radius)
         spots = materialize(spots.withColumn("path", F.lit("")))
         is_crowded = F.col("spots") > leaf_points
         extent = [*self._box, "spots", "west", "east", "south", "north"]
@@ -94,31 +119,26 @@ class PointIndex:
             self._levels.append(boxes.withColumns({"part": F.col("path"), "path": _parent_path()}))
             crowded = boxes.where(is_crowded).select(extent)
 
-        all_leaves = reduce(DataFrame.unionByName, leaves, spots)
-        self._leaves = all_leaves.withColumnsRenamed({"x": "spot_x", "y": "spot_y"})
+        self._leaves = reduce(DataFrame.unionByName, leaves, spots)
 
     def weight_within(self, probes: DataFrame) -> DataFrame:
         """For each ``id`` with something in reach, the total ``weight`` within the radius."""
         visits = [self._first_visits(probes)]
         found = []
         for parts in self._levels:
-            met = self._open(visits[-1], parts).where(_gap_to_box() <= F.col("reach"))
+            met = self._open(visits[-1], parts).where(gap_to_box() <= F.col("reach"))
             wholly_inside = _far_corner() <= F.col("reach")
             found.append(met.where(wholly_inside).select("id", "weight"))
             visits.append(_next_visits(met.where(~wholly_inside), visits[-1].columns))
-        found.append(self._compare(visits).select("id", "weight"))
-        sums = (rows.groupBy("id").agg(F.sum("weight").alias("weight")) for rows in found)
-        return reduce(DataFrame.union, sums).groupBy("id").agg(F.sum("weight").alias("weight"))
+        found.append(self._search_leaves(visits, leaf_search.weights_in_reach, ["id", "weight"]))
+        return reduce(DataFrame.union, found).groupBy("id").agg(F.sum("weight").alias("weight"))
 
     def nearest_distance(self, probes: DataFrame, unlike: str | None = None) -> DataFrame:
         """For each ``id`` with something in reach, the ``distance`` to the nearest point.
 
         Points whose label equals the probe's column ``unlike`` are passed over.
         """
-        candidates = self._compare(self._promising_visits(probes, unlike, slack=0.0))
-        if unlike:
-            first, last, own = F.col("first_label"), F.col("last_label"), F.col(unlike)
-            candidates = candidates.where((first != own) | (last != own))
+        candidates = self._nearest_candidates(probes, unlike, slack=0.0)
         return candidates.groupBy("id").agg(F.min("distance").alias("distance"))
 
     def nearest_label(self, probes: DataFrame, decimals: int) -> DataFrame:
@@ -126,33 +146,25 @@ class PointIndex:
 
         Distances are rounded to ``decimals`` first, and of equally near labels the least wins.
         """
-        slack = 2 * 10.0**-decimals
-        visits = self._promising_visits(probes, None, slack)
-        # Comparing twice is cheaper than carrying a label through the first, far larger, pass.
-        bound = (F.min("distance") + slack).alias("bound")
-        nearest = self._compare(visits).groupBy("id").agg(bound)
-        finalists = self._compare([_tightened(reduce(DataFrame.unionByName, visits), nearest)])
-        rounded = F.round("distance", decimals).alias("distance")
-        best = F.min(F.struct(rounded, F.col("first_label").alias("label")))
-        return finalists.groupBy("id").agg(best.alias("best")).select("id", "best.*")
+        candidates = self._nearest_candidates(probes, None, slack=2 * 10.0**-decimals)
+        best = F.min(F.struct(F.round("distance", decimals).alias("distance"), "label"))
+        return candidates.groupBy("id").agg(best.alias("best")).select("id", "best.*")
 
     def _first_visits(self, probes: DataFrame) -> DataFrame:
         """A visit is a probe in a box, looking no farther than its ``reach``."""
         reach = float("inf" if self._radius is None else self._radius)
         visits = probes.withColumns({"path": F.lit(""), "reach": F.lit(reach)})
         if self._radius is not None:
-            visits = in_tiles_reached(visits, self._radius)
-            if not self._levels:
-                return visits
+            visits = in_tiles_reached(visits, _TILE_RADII * self._radius, self._radius)
+        if not self._levels:
+            return visits
         # Several joins read these visits, and each costs far more than its few bytes lead
         # Spark to expect, so they are spread over all partitions once.
         partitions = shuffle_partitions(probes.sparkSession)
         return materialize(visits.repartition(partitions, "id", "x", "y"))
 
-    def _promising_visits(
-        self, probes: DataFrame, unlike: str | None, slack: float
-    ) -> list[DataFrame]:
-        """Per level, the visits to boxes that may hold a point within ``slack`` of the nearest.
+    def _nearest_candidates(self, probes: DataFrame, unlike: str | None, slack: float) -> DataFrame:
+        """``id``, ``label`` and ``distance`` of all points within ``slack`` of the nearest.
 
         Every box names its points with the first and the last label. The nearest point cannot
         be farther than those, so the reach shrinks at each level and few boxes stay in it.
@@ -170,9 +182,10 @@ class PointIndex:
         for parts in self._levels:
             bounds = self._open(visits[-1], parts).groupBy("id").agg(bound.alias("bound"))
             met = self._open(_tightened(visits[-1], bounds), parts, keys=visits[-1])
-            promising = met.where((_gap_to_box() <= F.col("reach")) & witness.isNotNull())
+            promising = met.where((gap_to_box() <= F.col("reach")) & witness.isNotNull())
             visits.append(_next_visits(promising, visits[-1].columns))
-        return visits
+        search = partial(leaf_search.nearest_in_reach, slack=slack)
+        return self._search_leaves(visits, search, ["id", "label", "reach AS distance"], unlike)
 
     def _open(
         self, visits: DataFrame, contents: DataFrame, keys: DataFrame | None = None
@@ -182,20 +195,46 @@ class PointIndex:
             visits, contents, self._box, "inner", spread_by=["id", "x"], left_keys=keys
         )
 
-    def _compare(self, visits: list[DataFrame]) -> DataFrame:
-        """The ``distance`` to every point in reach in the visited leaves."""
-        met = self._open(reduce(DataFrame.unionByName, visits), self._leaves)
-        distance = length(F.col("spot_x") - F.col("x"), F.col("spot_y") - F.col("y"))
-        return met.withColumn("distance", distance).where(F.col("distance") <= F.col("reach"))
+    def _search_leaves(
+        self, visits: list[DataFrame], search: Callable, gives: list[str], unlike: str | None = None
+    ) -> DataFrame:
+        """Run a search of ``leaf_search`` on every visited leaf.
+
+        A leaf with many visits is copied, and each copy takes a shard of them.
+        """
+        probes = reduce(DataFrame.unionByName, visits)
+        needed = F.ceil(F.count("*") / self._leaf_points).alias("shards")
+        busy = materialize(probes.groupBy(*self._box).agg(needed).where(F.col("shards") > 1))
+        shards, first_label = F.coalesce("shards", F.lit(1)), F.col("first_label")
+        place = [*self._box, "x", "y"]
+        spots = balanced_join(self._leaves, busy, self._box).select(
+            *place,
+            F.explode(F.sequence(F.lit(0), shards - 1)).alias("shard"),
+            F.when(first_label == F.col("last_label"), first_label).alias("mark"),
+            first_label.alias("label"),
+            "weight",
+        )
+        visitors = balanced_join(probes, busy, self._box, spread_by=["id", "x"]).select(
+            *place,
+            F.pmod(F.xxhash64("id", "x", "y"), shards).alias("shard"),
+            (F.col(unlike) if unlike else F.lit(None)).alias("mark"),
+            "id",
+            "reach",
+        )
+        leaf = [*self._box, "shard"]
+        rows = spots.unionByName(visitors, allowMissingColumns=True)
+        # The hash makes the sort cheap. Spots have no reach, and so come before their probes.
+        return (
+            rows.repartition(shuffle_partitions(rows.sparkSession), *leaf)
+            .sortWithinPartitions(F.xxhash64(*leaf), *leaf, "reach")
+            .mapInArrow(partial(search, leaf=leaf), rows.selectExpr(*gives).schema.toNullable())
+        )
 
     def _boxes(self, spots: DataFrame) -> DataFrame:
         return spots.groupBy(*self._box).agg(
             F.count("*").alias("spots"),
             F.sum("weight").alias("weight"),
-            F.min("x").alias("west"),
-            F.max("x").alias("east"),
-            F.min("y").alias("south"),
-            F.max("y").alias("north"),
+            *box_extent(),
             F.min(F.struct(F.col("first_label").alias("label"), "x", "y")).alias("first"),
             F.max(F.struct(F.col("last_label").alias("label"), "x", "y")).alias("last"),
         )
@@ -207,7 +246,7 @@ def _path_to_part(leaf_points: int) -> Column:
     The cuts aim at parts well below the size of a leaf. They span only what the box's points
     occupy, so the outermost points always part ways and the splitting comes to an end.
     """
-    cuts = F.least(F.ceil(F.sqrt(8 * F.col("spots") / leaf_points)), F.lit(_MAX_CUTS))
+    cuts = F.least(F.ceil(F.sqrt(4 * F.col("spots") / leaf_points)), F.lit(_MAX_CUTS))
     column = slice_number(F.col("x"), F.col("west"), F.col("east"), cuts)
     row = slice_number(F.col("y"), F.col("south"), F.col("north"), cuts)
     return F.concat("path", F.lit("/"), (column * cuts + row).cast("string"))
@@ -226,14 +265,6 @@ def _tightened(visits: DataFrame, bounds: DataFrame) -> DataFrame:
     return joined.withColumn("reach", F.least("reach", "bound")).select(*visits.columns)
 
 
-def _gap_to_box() -> Column:
-    x, y, zero = F.col("x"), F.col("y"), F.lit(0.0)
-    return length(
-        F.greatest(F.col("west") - x, x - F.col("east"), zero),
-        F.greatest(F.col("south") - y, y - F.col("north"), zero),
-    )
-
-
 def _far_corner() -> Column:
     x, y = F.col("x"), F.col("y")
     return length(
