@@ -1,24 +1,19 @@
 """The past that each new snapshot overwrites: versions of sites, and counts as once known."""
 
 from collections.abc import Sequence
-from datetime import date, timedelta
+from datetime import date
 from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from sitebook.functions.dates import time_slot
 from sitebook.layout import ACTIVITY, EDITED_AT, POSTAL_CODE, STATE
 from sitebook.maintenance.records import VERSION, all_records
 from sitebook.operators.sequences import greatest_before, least_after, rows_before, with_running
 from sitebook.plans.sites import site_field
-from sitebook.storage import materialize
 
 TRACKED_COLUMNS = (STATE, POSTAL_CODE, ACTIVITY)
 
-# A site's edits are sorted in blocks of this length, so that a flood of them spreads out.
-_BLOCK = timedelta(minutes=10)
-
 
 def site_versions(establishments: DataFrame, updates: DataFrame) -> DataFrame:
     """One row per period in which a site's state, postal code and activity stayed the same.
@@ -32,7 +27,7 @@ def site_versions(establishments: DataFrame, updates: DataFrame) -> DataFrame:
     unchanged = stock.join(edited, "siret", "left_anti").select(
         "siret", F.col(EDITED_AT).alias("valid_from"), F.struct(*TRACKED_COLUMNS).alias("values")
     )
-    changing = _versions(all_records(stock.join(edited, "siret", "left_semi"), updates))
+    changing = _versions(stock.join(edited, "siret", "left_semi"), updates)
     return changing.unionByName(unchanged, allowMissingColumns=True).select(
         "siret",
         (F.zeroifnull("earlier") + 1).cast("int").alias("version_number"),
@@ -43,18 +38,19 @@ def site_versions(establishments: DataFrame, updates: DataFrame) -> DataFrame:
     )
 
 
-def _versions(records: DataFrame) -> DataFrame:
+def _versions(stock: DataFrame, updates: DataFrame) -> DataFrame:
     """The records that open a version, with the number of ``earlier`` ones and ``valid_to``."""
     ranked_values = F.struct("update_id", F.struct(*TRACKED_COLUMNS).alias("values"))
-    moments = records.groupBy("siret", F.col(EDITED_AT).alias("valid_from")).agg(
-        F.max(ranked_values)["values"].alias("values")
+    moments = (
+        all_records(stock, updates)
+        .groupBy("siret", F.col(EDITED_AT).alias("valid_from"))
+        .agg(F.max(ranked_values)["values"].alias("values"))
     )
-    block = time_slot(F.col("valid_from"), _BLOCK)
-    along_time = partial(with_running, key="siret", order=["valid_from"], block=block)
+    along_time = partial(with_running, key="siret", order=["valid_from"], keys=updates)
 
     compared = along_time(moments, previous=greatest_before(F.struct("valid_from", "values")))
     differs = ~F.col("values").eqNullSafe(F.col("previous.values"))
-    openings = materialize(compared.where(differs).drop("previous"))
+    openings = compared.where(differs).drop("previous")
     return along_time(openings, earlier=rows_before(), valid_to=least_after(F.col("valid_from")))
 
 

@@ -77,8 +77,8 @@ def balanced_join(
 
     for key in keys:
         right = right.where(F.col(key).isNotNull())
-    left_splits = _splits_per_key(left if left_keys is None else left_keys, keys)
-    right_splits = _splits_per_key(right, keys) if right_repeats else None
+    left_splits = splits_per_key(left if left_keys is None else left_keys, keys)
+    right_splits = splits_per_key(right, keys) if right_repeats else None
     right_values = [name for name in right.columns if name not in keys]
 
     salts = []
@@ -115,7 +115,7 @@ def narrowed_to(rows: DataFrame, wanted: DataFrame, key: str) -> DataFrame:
     return rows.join(F.broadcast(bitmap), is_set, "left_semi")
 
 
-def _splits_per_key(rows: DataFrame, keys: Sequence[str]) -> Column | None:
+def splits_per_key(rows: DataFrame, keys: Sequence[str]) -> Column | None:
     """Into how many parts each key's rows should be split, or None if no key needs it.
 
     A key is hot if it would fill half a shuffle partition alone, and is split in proportion

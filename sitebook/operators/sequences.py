@@ -1,8 +1,9 @@
 """Running values along each key's rows, without sorting a whole key in one task.
 
-A plain window sends all rows of a key to one task. Here a key's rows are cut into blocks,
-such as hours. Windows run inside each block, and a second window over one summary row per
-block supplies what the other blocks contribute.
+A plain window sends all rows of a key to one task, which is fine for all but the hot keys.
+Their rows are cut into blocks of similar size by a range partitioning, however they bunch up.
+Windows run inside each block, and a second window over one summary row per block supplies what
+the other blocks contribute.
 """
 
 from collections.abc import Callable, Sequence
@@ -11,6 +12,12 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from sitebook.operators.joins import shuffle_partitions, splits_per_key
+from sitebook.storage import materialize
+
+# Blocks land in partitions by hash, so they must be smaller than one to even out.
+_BLOCKS_PER_PARTITION = 4
+
 _EARLIER_ROWS = (Window.unboundedPreceding, -1)
 
 
@@ -22,6 +29,13 @@ class Running(NamedTuple):
     merge: Callable[[Column, Column], Column]
     backwards: bool = False
 
+    def over(self, value: Column, partition: Sequence[str], order: Sequence[str]) -> Column:
+        # Later rows are read as the earlier ones of the reverse order, which Spark does in
+        # one pass; a frame that reaches forward would be aggregated anew for every row.
+        ordering = map(F.desc if self.backwards else F.asc, order)
+        window = Window.partitionBy(*partition).orderBy(*ordering).rowsBetween(*_EARLIER_ROWS)
+        return self.aggregate(value).over(window)
+
 
 def greatest_before(value: Column) -> Running:
     """The greatest non-null value among earlier rows; null if there is none."""
@@ -39,37 +53,47 @@ def rows_before() -> Running:
 
 
 def with_running(
-    rows: DataFrame, key: str, order: Sequence[str], block: Column, **columns: Running
+    rows: DataFrame,
+    key: str,
+    order: Sequence[str],
+    keys: DataFrame | None = None,
+    **columns: Running,
 ) -> DataFrame:
     """Add running values per key.
 
     Args:
         key: a column without nulls.
         order: columns that put the rows of a key in a strict order, nulls first.
-        block: a whole number that never decreases along that order; null comes first.
+        keys: a table with the same hot keys that is cheaper to scan than ``rows``.
     """
-    blocked = rows.withColumn("_block", F.coalesce(block, F.lit(-(2**62))))
+    whole_key = {
+        name: running.merge(F.lit(None), running.over(running.value, [key], order))
+        for name, running in columns.items()
+    }
+    splits = splits_per_key(rows if keys is None else keys, [key])
+    if splits is None:
+        return rows.withColumns(whole_key)
+    hot = _block_by_block(rows.where(splits > 1), key, order, columns)
+    return rows.where(splits == 1).withColumns(whole_key).unionByName(hot)
 
-    def over(running: Running, value: Column, partition: list[str], by: Sequence[str]) -> Column:
-        # Later rows are read as the earlier ones of the reverse order, which Spark does in
-        # one pass; a frame that reaches forward would be aggregated anew for every row.
-        ordering = [F.desc(name) if running.backwards else F.asc(name) for name in by]
-        window = Window.partitionBy(*partition).orderBy(*ordering).rowsBetween(*_EARLIER_ROWS)
-        return running.aggregate(value).over(window)
 
-    summaries = blocked.groupBy(key, "_block").agg(
+def _block_by_block(
+    rows: DataFrame, key: str, order: Sequence[str], columns: dict[str, Running]
+) -> DataFrame:
+    blocks = _BLOCKS_PER_PARTITION * shuffle_partitions(rows.sparkSession)
+    # The ranges come from a sample, so they are written down before two steps rely on them.
+    blocked = materialize(
+        rows.repartitionByRange(blocks, key, *order).withColumn("_block", F.spark_partition_id())
+    )
+    block = [key, "_block"]
+    summaries = blocked.groupBy(*block).agg(
         *(running.aggregate(running.value).alias(name) for name, running in columns.items())
     )
-    from_other_blocks = summaries.select(
-        key,
-        "_block",
-        *(
-            over(running, F.col(name), [key], ["_block"]).alias(name)
-            for name, running in columns.items()
-        ),
+    from_other_blocks = summaries.withColumns(
+        {name: running.over(F.col(name), [key], ["_block"]) for name, running in columns.items()}
     )
     complete = {
-        name: running.merge(F.col(name), over(running, running.value, [key, "_block"], order))
+        name: running.merge(F.col(name), running.over(running.value, block, order))
         for name, running in columns.items()
     }
-    return blocked.join(from_other_blocks, [key, "_block"]).withColumns(complete).drop("_block")
+    return blocked.join(from_other_blocks, block).withColumns(complete).drop("_block")

@@ -6,7 +6,8 @@ credentials. Nothing is ever overwritten, and only folders made here are removed
 
 import tempfile
 from collections.abc import Iterator
-from contextlib import contextmanager
+from contextlib import ExitStack, contextmanager
+from contextvars import ContextVar
 from functools import cached_property
 from uuid import uuid4
 
@@ -14,6 +15,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
+_cleanup: ContextVar[ExitStack | None] = ContextVar("cleanup", default=None)
+
 
 class Folder:
     """A path on any file system that Spark can read, which need not exist yet."""
@@ -117,6 +120,17 @@ def output_folder(spark: SparkSession, path: str | None, purpose: str) -> Folder
     return Folder(spark, path) if path else new_folder(spark, purpose)
 
 
+@contextmanager
+def short_lived_steps() -> Iterator[None]:
+    """Remove what the block materializes when the block ends, not when the application does.
+
+    A stream that runs for months would otherwise pile up the steps of all its batches.
+    """
+    with ExitStack() as cleanup:
+        cleanup.callback(_cleanup.reset, _cleanup.set(cleanup))
+        yield
+
+
 def materialize(rows: DataFrame) -> DataFrame:
     """Write an intermediate result to the shared folder and continue from the files.
 
@@ -126,5 +140,8 @@ def materialize(rows: DataFrame) -> DataFrame:
     spark = rows.sparkSession
     folder = new_folder(spark, "step")
     rows.write.parquet(folder.path)
-    folder.remove_at_exit()
+    if cleanup := _cleanup.get():
+        cleanup.callback(folder.remove)
+    else:
+        folder.remove_at_exit()
     return spark.read.schema(rows.schema).parquet(folder.path)

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from sitebook.functions.dates import interval, time_slot
-from sitebook.layout import CLOSED, EDITED_AT, STATE
+from sitebook.layout import CLOSED, EDITED_AT, POSTAL_CODE, STATE
 from sitebook.plans.sites import site_field
 from sitebook.sinks.tables import KeyedTable, VersionedTable
 from sitebook.storage import Folder
@@ -20,9 +20,10 @@ BURST_GAP = timedelta(minutes=30)
 
 
 class DailyActivity(StreamingJob):
-    """Counts updates, closed records and late arrivals per day of edit and department."""
+    """Counts updates, closed records and late arrivals per day of edit and department.
 
-    output_mode = "complete"
+    Each batch adds its new updates to the stored counts, whatever days they fall on.
+    """
 
     def __init__(self, folder: Folder, arrival_slack: str | None = None):
         super().__init__(folder)
@@ -31,18 +32,25 @@ class DailyActivity(StreamingJob):
 
     def plan(self, updates: DataFrame) -> DataFrame:
         is_late = F.col("received_at") > F.col(EDITED_AT) + interval(LATE_AFTER)
-        return (
-            once_each(updates, self.arrival_slack)
-            .groupBy(F.to_date(EDITED_AT).alias("event_day"), site_field("department"))
-            .agg(
-                F.count("*").alias("update_count"),
-                F.count_if(F.col(STATE) == CLOSED).alias("closed_count"),
-                F.count_if(is_late).alias("late_count"),
-            )
+        columns = ["received_at", EDITED_AT, POSTAL_CODE, STATE]
+        return once_each(updates, columns, self.arrival_slack).select(
+            F.to_date(EDITED_AT).alias("event_day"),
+            site_field("department"),
+            (F.col(STATE) == CLOSED).alias("is_closed"),
+            is_late.alias("is_late"),
         )
 
     def store(self, batch: DataFrame, version: int) -> None:
-        self.counts.rewrite(batch, version)
+        day = ["event_day", "department"]
+        counts = batch.groupBy(*day).agg(
+            F.count("*").alias("update_count"),
+            F.count_if("is_closed").alias("closed_count"),
+            F.count_if("is_late").alias("late_count"),
+        )
+        if self.counts.exists(before=version):
+            both = counts.union(self.counts.read(before=version))
+            counts = both.groupBy(*day).sum().toDF(*counts.columns)
+        self.counts.rewrite(counts, version)
 
     def read(self) -> DataFrame:
         return self.counts.read()
@@ -62,7 +70,8 @@ class OwnerEditBursts(StreamingJob):
 
     def plan(self, updates: DataFrame) -> DataFrame:
         owned = updates.where(F.col("siren").isNotNull())
-        return once_each(owned, self.arrival_slack).select(site_field("siren"), EDITED_AT, STATE)
+        edits = once_each(owned, ["siren", EDITED_AT, STATE], self.arrival_slack)
+        return edits.select(site_field("siren"), EDITED_AT, STATE)
 
     def store(self, batch: DataFrame, version: int) -> None:
         # Edits in one gap-long slot always share a burst. Merging them first leaves the window

@@ -1,7 +1,7 @@
 """What the streaming jobs share: the source, removal of repeats and exactly-once results."""
 
 from abc import ABC, abstractmethod
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
@@ -10,7 +10,7 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
 from sitebook.functions.dates import epoch_seconds
-from sitebook.storage import Folder
+from sitebook.storage import Folder, short_lived_steps
 
 
 def read_feed(inbox: Folder, schema: StructType) -> DataFrame:
@@ -19,22 +19,35 @@ def read_feed(inbox: Folder, schema: StructType) -> DataFrame:
     return reader.option("recursiveFileLookup", True).parquet(inbox.path)
 
 
-def once_each(updates: DataFrame, arrival_slack: str | None) -> DataFrame:
-    """Let each ``update_id`` through once, however late its edit time is.
+def once_each(updates: DataFrame, columns: Sequence[str], arrival_slack: str | None) -> DataFrame:
+    """``update_id`` and the given columns of each update, once, however late its edit time is.
 
     Args:
         arrival_slack: how far out of ``received_at`` order the files may be, such as "1 day".
-            Ids are then forgotten after that long, which bounds the state: a repeat keeps its
-            first arrival time, so a later one is recognised by its age. With None the files
-            may come in any order, and every id is kept.
+            Updates are then forgotten after that long, which bounds the state: a repeat keeps
+            its first arrival time, so a later one is recognised by its age. With None the files
+            may come in any order, and every update is kept.
     """
     if arrival_slack is None:
-        return updates.dropDuplicates(["update_id"])
+        return _first_sightings(updates.select("update_id", *columns))
+    arrival = F.timestamp_seconds(epoch_seconds(F.col("received_at"))).alias("_arrival")
+    timed = updates.select("update_id", *columns, arrival).withWatermark("_arrival", arrival_slack)
+    return _first_sightings(timed).drop("_arrival")
+
+
+def _first_sightings(rows: DataFrame) -> DataFrame:
+    """Each distinct row of a stream, once, in the batch in which it first comes.
+
+    On a stream ``dropDuplicates`` shuffles every copy, so a flood of them lands in one task.
+    An aggregation merges them before the shuffle. In update mode it gives the groups that a
+    batch touches, and those that have only ever seen one batch's timestamp are new.
+    """
     return (
-        updates.withColumn("_arrival", F.timestamp_seconds(epoch_seconds(F.col("received_at"))))
-        .withWatermark("_arrival", arrival_slack)
-        .dropDuplicates(["update_id", "_arrival"])
-        .drop("_arrival")
+        rows.withColumn("_batch", F.current_timestamp())
+        .groupBy(*rows.columns)
+        .agg((F.min("_batch") == F.max("_batch")).alias("_is_new"))
+        .where("_is_new")
+        .drop("_is_new")
     )
 
 
@@ -46,8 +59,6 @@ class StreamingJob(ABC):
     already has the number ignores the write. Version 0 is for a table's starting content.
     """
 
-    output_mode = "append"
-
     def __init__(self, folder: Folder):
         self.folder = folder
 
@@ -73,7 +84,7 @@ class StreamingJob(ABC):
         fixes it at the first start, and every batch then commits a file for each.
         """
         self.prepare()
-        writer = self.plan(*feeds).writeStream.outputMode(self.output_mode)
+        writer = self.plan(*feeds).writeStream.outputMode("update")
         writer = writer.option("checkpointLocation", (self.folder / "checkpoint").path)
         if trigger:
             writer = writer.trigger(**trigger)
@@ -94,7 +105,8 @@ class StreamingJob(ABC):
         # write is skipped, and gives the joins that follow a measured size.
         batch.persist().count()
         try:
-            self.store(batch, batch_id + 1)
+            with short_lived_steps():
+                self.store(batch, batch_id + 1)
         finally:
             batch.unpersist()
 

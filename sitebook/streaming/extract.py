@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from sitebook.layout import REQUIRED_ESTABLISHMENT_COLUMNS
 from sitebook.operators.columns import lead_with
 from sitebook.operators.joins import narrowed_to
 from sitebook.plans.extract import Enrichment, with_district_label
@@ -26,7 +27,7 @@ class EnrichedUpdates(StreamingJob):
         self.rows = AppendLog(folder / "extract_rows")
 
     def plan(self, updates: DataFrame) -> DataFrame:
-        return once_each(updates, self.arrival_slack)
+        return once_each(updates, REQUIRED_ESTABLISHMENT_COLUMNS, self.arrival_slack)
 
     def store(self, batch: DataFrame, version: int) -> None:
         enriched = self.enrichment.of_updates(batch, keep=["update_id"])

@@ -4,12 +4,9 @@ Their memory is a Parquet table with a row per site, not Spark's state store. It
 from the stock in one batch job, and a site's updates are reduced before they are shuffled.
 """
 
-from datetime import timedelta
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from sitebook.functions.dates import time_slot
 from sitebook.layout import ACTIVE, CLOSED, EDITED_AT, STATE
 from sitebook.maintenance.records import VERSION, stock_records
 from sitebook.operators.joins import balanced_join, narrowed_to
@@ -19,9 +16,6 @@ from sitebook.sinks.tables import AppendLog, KeyedTable, VersionedTable
 from sitebook.storage import Folder
 from sitebook.streaming.base import StreamingJob
 
-# A site's updates are sorted in blocks of this length, so that a flood of them spreads out.
-_BLOCK = timedelta(minutes=1)
-
 
 class DepartmentCounts(StreamingJob):
     """Keeps the number of sites, active sites and updated sites per department.
@@ -93,7 +87,7 @@ class ClosureAlerts(StreamingJob):
             batch.distinct(),
             "siret",
             order=["record.received_at", "record.update_id"],
-            block=time_slot(record.received_at, _BLOCK),
+            keys=batch,
             earlier=greatest_before(record),
         )
         previous = F.greatest("known", "earlier")

@@ -8,9 +8,10 @@ from pyspark.sql import functions as F
 from sitebook.functions.dates import interval, time_slot
 from sitebook.functions.text import as_text
 from sitebook.layout import EDITED_AT, LINK_EDITED_AT, PREDECESSOR, SUCCESSOR
+from sitebook.operators.joins import balanced_join, narrowed_to
 from sitebook.plans.sites import site_field
 from sitebook.sinks.tables import AppendLog
-from sitebook.storage import Folder
+from sitebook.storage import Folder, materialize
 from sitebook.streaming.base import StreamingJob
 
 CONFIRMATION_WINDOW = timedelta(hours=72)
@@ -19,46 +20,70 @@ CONFIRMATION_WINDOW = timedelta(hours=72)
 class ConfirmedSuccessions(StreamingJob):
     """Appends each pair of a link and an update of its successor that were edited close in time.
 
-    Either side may come first, by any margin, so the join has no watermark and keeps both in
-    its state. It is keyed by siret and slot of time: a row meets only those of its own few
-    days, and a site with very many edits is spread over several partitions.
+    Either side may come first, by any margin, so nothing can ever be forgotten. Spark's own
+    join of two streams would hold it all in its state, a busy site's share in a single task.
+    Here both sides are kept in a Parquet log, and each batch is joined with what it needs of it.
     """
 
     def __init__(self, folder: Folder):
         super().__init__(folder)
+        self.events = AppendLog(folder / "events")
         self.pairs = AppendLog(folder / "pairs")
 
     def plan(self, links: DataFrame, updates: DataFrame) -> DataFrame:
-        link_time, update_time = F.col("link_time"), F.col("update_time")
-        link_slot = time_slot(link_time, CONFIRMATION_WINDOW)
-        handovers = (
-            links.select(
-                as_text(PREDECESSOR).alias("old_siret"),
-                as_text(SUCCESSOR).alias("new_siret"),
-                F.col(LINK_EDITED_AT).alias("link_time"),
-            )
-            .where(link_time.isNotNull())
-            .dropDuplicates()
-            .withColumn("slot", F.explode(F.sequence(link_slot - 1, link_slot + 1)))
+        """Both feeds as events at a site. Only those of the update feed have an ``update_id``."""
+        handovers = links.select(
+            as_text(SUCCESSOR).alias("new_siret"),
+            F.col(LINK_EDITED_AT).alias("time"),
+            as_text(PREDECESSOR).alias("old_siret"),
         )
-        edits = (
-            updates.select(
-                "update_id",
-                as_text("siret").alias("new_siret"),
-                F.col(EDITED_AT).alias("update_time"),
-                site_field("code_postal"),
-            )
-            .dropDuplicates(["update_id"])
-            .withColumn("slot", time_slot(update_time, CONFIRMATION_WINDOW))
-        )
-        return (
-            handovers.join(edits, ["new_siret", "slot"])
-            .where(F.abs(update_time - link_time) <= interval(CONFIRMATION_WINDOW))
-            .select("old_siret", "new_siret", link_time, "update_id", update_time, "code_postal")
+        edits = updates.select(
+            as_text("siret").alias("new_siret"),
+            F.col(EDITED_AT).alias("time"),
+            "update_id",
+            site_field("code_postal"),
         )
+        return handovers.unionByName(edits, allowMissingColumns=True).dropna(subset="time")
 
     def store(self, batch: DataFrame, version: int) -> None:
-        self.pairs.append(batch, version)
+        sightings = batch.withColumn("is_new", F.lit(True))
+        if self.events.exists(before=version):
+            logged = narrowed_to(self.events.read(before=version), batch, "new_siret")
+            sightings = sightings.union(logged.withColumn("is_new", F.lit(False)))
+        events = materialize(
+            sightings.groupBy(*batch.columns).agg(F.bool_and("is_new").alias("is_new"))
+        )
+        new, known = events.where("is_new"), events.where(~F.col("is_new"))
+        self.events.append(new.drop("is_new"), version)
+        self.pairs.append(_confirmed(new, events).union(_confirmed(known, new)), version)
 
     def read(self) -> DataFrame:
         return self.pairs.read()
+
+
+def _confirmed(link_events: DataFrame, update_events: DataFrame) -> DataFrame:
+    """The links among some events, each with the updates among others that confirm it.
+
+    The join is keyed by slot of time as well, so a link meets only the edits of its own few days.
+    """
+    slot = time_slot(F.col("time"), CONFIRMATION_WINDOW)
+    links = link_events.where(F.col("update_id").isNull()).select(
+        "old_siret",
+        "new_siret",
+        F.col("time").alias("link_time"),
+        F.explode(F.sequence(slot - 1, slot + 1)).alias("slot"),
+    )
+    edits = update_events.where(F.col("update_id").isNotNull()).select(
+        "new_siret",
+        "update_id",
+        F.col("time").alias("update_time"),
+        "code_postal",
+        slot.alias("slot"),
+    )
+    met = balanced_join(
+        links, edits, ["new_siret", "slot"], "inner", spread_by=links.columns, right_repeats=True
+    )
+    in_time = F.abs(F.col("update_time") - F.col("link_time")) <= interval(CONFIRMATION_WINDOW)
+    return met.where(in_time).select(
+        "old_siret", "new_siret", "link_time", "update_id", "update_time", "code_postal"
+    )

@@ -16,7 +16,7 @@ from sitebook.operators.point_index import PointIndex
 from sitebook.operators.quantiles import exact_medians
 from sitebook.operators.sequences import greatest_before, least_after, rows_before, with_running
 from sitebook.operators.similarity import near_texts
-from tests.support import assert_same_rows, settings
+from tests.support import assert_same_rows, plan_of, settings
 
 
 @pytest.fixture
@@ -33,11 +33,14 @@ def reachable(start, following: dict) -> set:
     return seen
 
 
-def test_running_values_equal_those_of_a_plain_window(spark, chance):
-    moments = [None, *range(-40, 160)]
+@pytest.mark.parametrize("hot_rows", [0, 5_000], ids=["even keys", "a hot key"])
+def test_running_values_equal_those_of_a_plain_window(spark, chance, no_broadcast, hot_rows):
+    moments = {"a": [None, *range(-40, 160)], "b": [None, *range(-40, 160 + hot_rows)], "c": [1]}
     rows = [
-        (key, at, chance.choice([None, *range(50)])) for key in "ab" for at in moments
-    ] + [("c", 1, 1)]
+        (key, at, chance.choice([None, chance.randrange(50) + (at or 0) // 10]))
+        for key in moments
+        for at in moments[key]
+    ]
     events = spark.createDataFrame(rows, "key string, at long, value long")
     value, in_order = F.col("value"), Window.partitionBy("key").orderBy("at")
 
@@ -45,7 +48,6 @@ def test_running_values_equal_those_of_a_plain_window(spark, chance):
         events,
         "key",
         ["at"],
-        F.floor(F.col("at") / 7),
         high=greatest_before(value),
         low=least_after(value),
         earlier=rows_before(),
@@ -58,6 +60,7 @@ def test_running_values_equal_those_of_a_plain_window(spark, chance):
         F.row_number().over(in_order) - 1,
     )
     assert_same_rows(running, plain)
+    assert ("_block" in plan_of(running)) == (hot_rows > 0)
 
 
 @pytest.mark.parametrize("bins", [16, 2**16])
@@ -179,8 +182,15 @@ def as_table(spark, points):
     return spark.createDataFrame(points, "id long, x double, y double, label string")
 
 
+@pytest.fixture
+def tiny_batches(spark):
+    """Make the spots and the probes of one leaf span many of the chunks that a task holds."""
+    with settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "7"}):
+        yield
+
+
 @pytest.mark.parametrize("leaf_points", [16, 10_000], ids=["boxes split", "boxes whole"])
-def test_searches_within_a_radius(spark, points, leaf_points):
+def test_searches_within_a_radius(spark, points, leaf_points, tiny_batches):
     index = PointIndex(as_table(spark, points), radius=50, leaf_points=leaf_points)
     probes = as_table(spark, points).withColumnRenamed("label", "own")
     near = {p: [q for q in points if distance(p, q) <= 50] for p in points}

@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from sitebook.sinks.tables import AppendLog, KeyedTable
-from sitebook.storage import Folder, materialize, publishing, shared_folder
+from sitebook.storage import Folder, materialize, publishing, shared_folder, short_lived_steps
 from tests.support import rows_of
 
 
@@ -33,6 +33,16 @@ def test_intermediate_tables_lie_in_the_shared_folder(spark):
     assert files and all(shared in file for file in files)
 
 
+def test_only_the_steps_made_in_a_short_lived_block_are_removed_after_it(spark):
+    before = materialize(spark.range(3))
+    with short_lived_steps():
+        files = materialize(before).inputFiles()
+    after = materialize(before)
+
+    assert files and not any(Folder(spark, file).exists() for file in files)
+    assert before.count() == after.count() == 3
+
+
 def test_a_cluster_must_name_its_shared_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):

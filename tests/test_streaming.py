@@ -91,10 +91,19 @@ def test_an_arrival_slack_bounds_the_state_and_still_catches_old_repeats(spark,
         query = job.start(read_feed(inbox, feed.schema), availableNow=True)
         query.awaitTermination()
 
-    kept = {
-        operator.operatorName: operator.numRowsTotal
-        for operator in query.lastProgress.stateOperators
-    }
-    assert kept["dedupe"] < feed.select("update_id").distinct().count() / 4
+    kept = sum(operator.numRowsTotal for operator in query.lastProgress.stateOperators)
+    assert 0 < kept < feed.select("update_id").distinct().count() / 4
     sql = statement("sitebook.streaming", "stream_daily_activity")
     assert_matches_statement(job.read(), sql, register.data_dir)
+
+
+def test_copies_of_an_update_are_merged_before_the_shuffle(spark, register, tmp_path, capsys):
+    inbox = Folder(spark, tmp_path / "inbox")
+    register.updates.write.parquet(inbox.path)
+    job = DailyActivity(Folder(spark, tmp_path / "job"))
+    query = job.start(read_feed(inbox, register.updates.schema), availableNow=True)
+    query.awaitTermination()
+
+    query.explain()
+
+    assert "partial_min" in capsys.readouterr().out.rpartition("Exchange")[2]
