@@ -4,7 +4,7 @@ One owner may hold a large part of the register, so sites are reduced to counts
 anything is gathered by siren.
 """
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from sitebook.plans.prepare import owner_names
@@ -18,20 +18,28 @@ def owner_footprints(
     owned = establishments.dropna(subset="siren")
     located = zoned_sites(owned, geolocation, "siren", "is_active", "department", "created")
     district, department = (
-        F.when(F.col("is_active"), F.col(c)) for c in ("qpv_code", "department")
+        F.when(F.col("is_active"), F.col(name)) for name in ("qpv_code", "department")
     )
     footprints = located.groupBy("siren").agg(
         F.count("*").alias("site_count"),
         F.count_if("is_active").alias("active_count"),
         F.count(district).alias("zone_site_count"),
         F.count_distinct(district).alias("zone_count"),
-        F.count_distinct(department).alias("department_count"),
+        _distinct_departments(department).alias("department_count"),
         F.min("created").alias("first_created"),
     )
     named = footprints.join(owner_names(legal_units), "siren", "left")
     return named.select("siren", "raison_sociale", *footprints.columns[1:])
 
 
+def _distinct_departments(department: Column) -> Column:
+    """Counts two-digit codes in two words of bits; a second distinct count triples the rows."""
+    number = department.cast("int")
+    bit = F.call_function("shiftleft", F.lit(1).cast("long"), number % 64)
+    low, high = (F.bit_count(F.bit_or(F.when(half, bit))) for half in (number < 64, number >= 64))
+    return (F.zeroifnull(low) + F.zeroifnull(high)).cast("long")
+
+
 def branch_flows(establishments: DataFrame, geolocation: DataFrame) -> DataFrame:
     """Active branches by their own department and by that of their owner's head office.
 

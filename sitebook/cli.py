@@ -22,7 +22,9 @@ def main(argv: Sequence[str] | None = None) -> None:
     arguments = _parser().parse_args(argv)
     logging.basicConfig(format="%(message)s")
     logging.getLogger("sitebook").setLevel(logging.INFO)
-    arguments.command(SparkSession.builder.appName("sitebook").getOrCreate(), arguments)
+    # Recording the Python call site of every column expression slows the building of plans.
+    builder = SparkSession.builder.config("spark.python.sql.dataFrameDebugging.enabled", "false")
+    arguments.command(builder.appName("sitebook").getOrCreate(), arguments)
 
 
 def _parser() -> ArgumentParser:

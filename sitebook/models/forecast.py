@@ -4,8 +4,10 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from sitebook.plans.sites import sites
+from sitebook.storage import materialize
 
 _HISTORY_YEARS = 10
+_MONTHS = range(1, 13)
 
 # What a year counts for against the next. Departments drift, while seasons hardly do.
 _LEVEL_DECAY = 0.7
@@ -34,30 +36,32 @@ def monthly_forecast(establishments: DataFrame, year: int) -> DataFrame:
     def faded(decay: float) -> Column:
         return F.sum(F.when(back >= 1, F.col("openings") * F.pow(F.lit(decay), back)).otherwise(0))
 
-    # One row per department and month, so the windows below see 1,200 rows at most.
-    cells = history.groupBy("department", "month").agg(
-        openings(back == 0).alias("actual_openings"),
-        openings(back == 1).alias("last_year_openings"),
-        openings(back.between(1, _GROWTH_YEARS)).alias("recent"),
-        openings(back.between(2, _GROWTH_YEARS + 1)).alias("year_earlier"),
-        faded(_LEVEL_DECAY).alias("level"),
-        faded(_SEASON_DECAY).alias("season"),
-    )
-
-    def total(column: str, *within: str) -> Column:
-        return F.sum(column).over(Window.partitionBy(*within))
-
-    slowest, fastest = map(F.lit, _GROWTH_BOUNDS)
-    measured = F.coalesce(F.try_divide(total("recent"), total("year_earlier")), F.lit(1.0))
-    national = total("last_year_openings") * F.least(F.greatest(measured, slowest), fastest)
-    department_share = F.try_divide(total("level", "department"), total("level"))
-    month_share = F.try_divide(total("season", "month"), total("season"))
+    measures = {
+        "actual_openings": openings(back == 0),
+        "last_year_openings": openings(back == 1),
+        "recent": openings(back.between(1, _GROWTH_YEARS)),
+        "year_earlier": openings(back.between(2, _GROWTH_YEARS + 1)),
+        "level": faded(_LEVEL_DECAY),
+        "season": faded(_SEASON_DECAY),
+    }
+    aggregates = (measure.alias(name) for name, measure in measures.items())
+    cells = materialize(history.groupBy("department", "month").agg(*aggregates))
+    months = cells.groupBy("month").agg(*(F.sum(name).alias(name) for name in measures)).collect()
+    total = {name: sum(month[name] for month in months) for name in measures}
+    seasons = {month.month: month.season for month in months}
+
+    slowest, fastest = _GROWTH_BOUNDS
+    growth = total["recent"] / total["year_earlier"] if total["year_earlier"] else 1.0
+    national = total["last_year_openings"] * min(max(growth, slowest), fastest)
+    level = F.sum("level").over(Window.partitionBy("department"))
+    season = F.element_at(F.lit([seasons.get(month, 0.0) for month in _MONTHS]), F.col("month"))
+    share = F.try_divide(level * season, F.lit(total["level"] * total["season"]))
     return cells.select(
         "department",
         F.make_date(F.lit(year), "month", F.lit(1)).alias("month_start"),
         "actual_openings",
         "last_year_openings",
-        F.zeroifnull(national * department_share * month_share).alias("forecast_openings"),
+        F.zeroifnull(national * share).alias("forecast_openings"),
     )
 
 
@@ -65,7 +69,7 @@ def _monthly_history(establishments: DataFrame, year: int) -> DataFrame:
     """``openings`` by ``years_back`` and ``month``, with all twelve months for each department."""
     years_back = year - F.year("created")
     in_history = years_back.between(0, _HISTORY_YEARS)
-    by_month = [F.count_if(F.month("created") == month) for month in range(1, 13)]
+    by_month = [F.count_if(F.month("created") == month) for month in _MONTHS]
     return (
         sites(establishments, "department", "created")
         .dropna(subset="department")

@@ -140,36 +140,43 @@ def least_upstream(links: DataFrame, values: DataFrame) -> DataFrame:
 
     Values flow one link per pass while the links are shortened: a link from a node with no
     source has delivered all it can and is dropped, and one from a node with a single source
-    moves back to that source. Chains halve in each pass, and the links never multiply.
+    moves back to that source. Chains halve in each pass, and the links never multiply. Where
+    every node has several sources, a node also asks the origin of its value for a better one,
+    which leaps ever farther as long as values fall upstream.
     """
     linked = links.select(F.explode(F.array("source", "target")).alias("node")).distinct()
-    own = values.join(linked, "node", "left_semi").withColumn("was_known", F.lit(False))
+    signed = F.when(F.col("value").isNotNull(), F.struct("value", F.col("node").alias("origin")))
+    own = values.join(linked, "node", "left_semi").select(
+        "node", signed.alias("best"), F.lit(False).alias("was_known")
+    )
     incoming = links.select(
         F.col("target").alias("node"), F.nullif("source", "target").alias("source")
     )
     # A node has a row for the value that `was_known` to it before the last pass, and a row per
-    # link with the value that came over it and the `source`, if any, from which more may come.
+    # link with the value that came over it. Each names the `source`, if any, to ask for more.
     flows = materialize(own.unionByName(incoming.distinct(), allowMissingColumns=True))
+    is_link = F.col("was_known").isNull()
     while True:
-        earlier = F.min(F.when(F.col("was_known"), F.col("value")))
+        earlier = F.min(F.when(F.col("was_known"), F.col("best")))
         nodes = flows.groupBy("node").agg(
-            F.min("value").alias("value"),
-            (~F.min("value").eqNullSafe(earlier)).alias("improved"),
-            F.min("source").alias("first_source"),
-            F.max("source").alias("last_source"),
+            F.min("best").alias("best"),
+            (~F.min("best").eqNullSafe(earlier)).alias("improved"),
+            F.min(F.when(is_link, F.col("source"))).alias("first_source"),
+            F.max(F.when(is_link, F.col("source"))).alias("last_source"),
         )
-        open_links = flows.select("node", "source").dropna()
         is_merger = F.col("first_source") != F.col("last_source")
         shortened = F.when(is_merger, F.col("source")).otherwise(F.col("first_source"))
+        still_open = F.when(is_link, F.nullif(shortened, F.col("node")))
         deliveries = balanced_join(
-            open_links,
+            flows.dropna(subset="source").select("node", "source", "was_known"),
             nodes.withColumnRenamed("node", "source"),
             "source",
             "inner",
             spread_by=["node"],
-        ).select("node", "value", F.nullif(shortened, F.col("node")).alias("source"))
+        ).select("node", "best", still_open.alias("source"))
 
-        known = nodes.select("node", "value", "improved", F.lit(True).alias("was_known"))
+        leap = F.when(is_merger, F.nullif("best.origin", "node")).alias("source")
+        known = nodes.select("node", "best", "improved", F.lit(True).alias("was_known"), leap)
         flows = materialize(known.unionByName(deliveries, allowMissingColumns=True))
         if flows.where("improved").isEmpty():
-            return flows.where("was_known").select("node", "value")
+            return flows.where("was_known").select("node", "best.value")

@@ -5,6 +5,7 @@ import random
 import statistics
 from collections import defaultdict
 from itertools import combinations, pairwise
+from unittest.mock import patch
 
 import pytest
 from pyspark.sql import Window
@@ -16,6 +17,7 @@ from sitebook.operators.point_index import PointIndex
 from sitebook.operators.quantiles import exact_medians
 from sitebook.operators.sequences import greatest_before, least_after, rows_before, with_running
 from sitebook.operators.similarity import near_texts
+from sitebook.storage import materialize
 from tests.support import assert_same_rows, plan_of, settings
 
 
@@ -126,6 +128,17 @@ def test_the_least_value_travels_through_chains_mergers_and_cycles(spark, chance
     assert_same_rows(found.dropna(), expected)
 
 
+def test_the_least_value_leaps_along_a_chain_of_mergers(spark):
+    braid = [(node, node + step) for node in range(400) for step in (1, 2)]
+    links = spark.createDataFrame(braid, "source long, target long")
+
+    with patch("sitebook.operators.graphs.materialize", wraps=materialize) as passes:
+        found = least_upstream(links, spark.range(402).selectExpr("id AS node", "id AS value"))
+
+    assert_same_rows(found, [(node, 0) for node in range(402)])
+    assert passes.call_count < 20
+
+
 def edit_distance(a: str, b: str) -> int:
     row = list(range(len(b) + 1))
     for i, letter in enumerate(a, 1):
