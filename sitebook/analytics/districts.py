@@ -13,7 +13,7 @@ from sitebook.operators.joins import balanced_join
 from sitebook.operators.rows import first_per_group
 from sitebook.plans.extract import with_district_label, with_owner_name
 from sitebook.plans.prepare import owner_names
-from sitebook.plans.sites import active, district_sites, site_field, zoned_sites
+from sitebook.plans.sites import active, district_sites, opened_within, site_field, zoned_sites
 from sitebook.storage import materialize
 
 
@@ -26,8 +26,7 @@ def young_prospects(
     max_years: int,
 ) -> DataFrame:
     """Active, public district sites that opened in the ``max_years`` up to ``as_of``."""
-    today = F.lit(as_of)
-    is_young = site_field("created").between(F.add_months(today, -12 * max_years), today)
+    is_young = opened_within(max_years, as_of)
     eligible = active(establishments).where(site_field("is_public") & is_young)
     prospects = district_sites(eligible, geolocation, "siren", "code_postal", "created")
     sirens = eligible.select(site_field("siren"))
@@ -38,7 +37,7 @@ def young_prospects(
         "raison_sociale",
         "code_postal",
         F.col("created").alias("dateCreationEtablissement"),
-        in_years(F.datediff(today, "created")).alias("age_entreprise"),
+        in_years(F.datediff(F.lit(as_of), "created")).alias("age_entreprise"),
         "qpv_code",
         "nom_qpv",
     )

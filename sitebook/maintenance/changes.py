@@ -1,13 +1,22 @@
 """What differs between the last snapshot and now, so that users look only at that."""
 
+from datetime import date
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from sitebook.functions.text import as_text
 from sitebook.layout import POSTAL_CODE, STATE
-from sitebook.maintenance.records import precedence, stock_records
+from sitebook.maintenance.records import all_records, precedence, stock_records
 from sitebook.operators.joins import narrowed_to
-from sitebook.plans.sites import active, sites, smallest_district
+from sitebook.plans.sites import (
+    active,
+    districts,
+    opened_within,
+    site_field,
+    sites,
+    smallest_district,
+)
 
 WATCHED_COLUMNS = (
     STATE,
@@ -60,3 +69,48 @@ def district_changes(establishments: DataFrame, earlier: DataFrame, later: DataF
         .join(moved, "siret")
         .withColumn("change_type", kind)
     )
+
+
+def prospect_changes(
+    establishments: DataFrame,
+    updates: DataFrame,
+    geolocation: DataFrame,
+    since: date,
+    as_of: date,
+    max_years: int,
+) -> DataFrame:
+    """The sites that ``joined`` or ``left`` the list of young district prospects.
+
+    The list that the stock gave on ``since`` is compared with the one that the current records
+    give on ``as_of``. The ``obstacle`` is what kept a site off the first, or keeps it off the
+    second, so that whoever holds a copy of the list can act on the few rows that differ.
+    """
+    then, now = _obstacle(since, max_years), _obstacle(as_of, max_years)
+    # Without an update, only the passing of time can move a site.
+    ageing = establishments.where(then.isNull() != now.isNull())
+    in_doubt = ageing.union(narrowed_to(establishments, updates, "siret"))
+    in_stock = F.col("update_id").isNull()
+    earlier = F.when(F.bool_or(in_stock), F.max(F.when(in_stock, then))).otherwise("not_registered")
+    joined = F.col("now").isNull()
+    return (
+        all_records(in_doubt, updates)
+        .groupBy(site_field("siret"))
+        .agg(earlier.alias("then"), F.max_by(now, precedence()).alias("now"))
+        .where(F.col("then").isNull() != joined)
+        .join(districts(geolocation), "siret")
+        .select(
+            "siret",
+            "qpv_code",
+            F.when(joined, "joined").otherwise("left").alias("change_type"),
+            F.coalesce("then", "now").alias("obstacle"),
+        )
+    )
+
+
+def _obstacle(as_of: date, max_years: int) -> Column:
+    """The first thing that keeps a raw record from being a prospect, or null if nothing does."""
+    return (
+        F.when(~site_field("is_active"), "not_active")
+        .when(~site_field("is_public"), "opted_out")
+        .when(~opened_within(max_years, as_of).eqNullSafe(True), "not_young")
+    )

@@ -9,7 +9,7 @@ from datetime import date, timedelta
 from pyspark.sql import DataFrame, SparkSession
 
 from sitebook.layout import ACTIVITY, EDITED_AT, FEED_DATE, POSTAL_CODE, STATE, STOCK_DATE
-from sitebook.maintenance.changes import district_changes, field_changes
+from sitebook.maintenance.changes import district_changes, field_changes, prospect_changes
 from sitebook.maintenance.history import site_versions, stock_as_known
 from sitebook.maintenance.opt_outs import ContactStore
 from sitebook.maintenance.records import arrival_batch
@@ -85,6 +85,21 @@ def establishment_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     return field_changes(register.establishments, register.updates)
 
 
+def prospect_list_changes(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    since: date = STOCK_DATE,
+    as_of: date = FEED_DATE,
+    max_years: int = 3,
+) -> DataFrame:
+    """List the sites to add to last month's list of prospects, and those to strike off it."""
+    register = Register(spark, data_dir)
+    return prospect_changes(
+        register.establishments, register.updates, register.geolocation, since, as_of, max_years
+    )
+
+
 def zone_changes_between_releases(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find active sites that entered, left or switched districts between two releases."""
     register = Register(spark, data_dir)

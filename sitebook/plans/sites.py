@@ -5,6 +5,7 @@ instead: copies are merged, and a site gets at most one district and one point.
 """
 
 from collections.abc import Callable
+from datetime import date
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -59,6 +60,12 @@ def active(records: DataFrame) -> DataFrame:
     return records.where(F.col(STATE) == ACTIVE)
 
 
+def opened_within(years: int, as_of: date) -> Column:
+    """Whether a raw record was created in the years up to ``as_of``; null without a date."""
+    today = F.lit(as_of)
+    return site_field("created").between(F.add_months(today, -12 * years), today)
+
+
 def sites(establishments: DataFrame, *fields: str) -> DataFrame:
     """``siret`` and the named fields, once per site.
 
@@ -85,6 +92,11 @@ def has_mainland_point() -> Column:
     return (F.col("epsg") == MAINLAND_EPSG) & finite(F.col("x")) & finite(F.col("y"))
 
 
+def smallest_point() -> Column:
+    """Aggregates a siret's geolocation rows to its smallest mainland point, by ``x`` first."""
+    return F.min(F.when(has_mainland_point(), F.struct("x", "y")))
+
+
 def zoned_sites(establishments: DataFrame, geolocation: DataFrame, *fields: str) -> DataFrame:
     """``sites`` with their district as ``qpv_code``, and whether they have one as ``is_qpv``."""
     zoned = sites(establishments, *fields).join(districts(geolocation), "siret", "left")
@@ -97,13 +109,9 @@ def district_sites(establishments: DataFrame, geolocation: DataFrame, *fields: s
 
 
 def located_sites(establishments: DataFrame, geolocation: DataFrame, *fields: str) -> DataFrame:
-    """The ``sites`` that have a mainland point, with ``x``, ``y`` and any ``qpv_code``.
-
-    Of several points the smallest is taken, by ``x`` first.
-    """
+    """The ``sites`` that have a mainland point, with ``x``, ``y`` and any ``qpv_code``."""
     places = geolocation.groupBy("siret").agg(
-        F.min(F.when(has_mainland_point(), F.struct("x", "y"))).alias("point"),
-        smallest_district().alias("qpv_code"),
+        smallest_point().alias("point"), smallest_district().alias("qpv_code")
     )
     points = places.where(F.col("point").isNotNull()).select("siret", "point.*", "qpv_code")
     return sites(establishments, *fields).join(points, "siret")

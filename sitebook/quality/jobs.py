@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sitebook.quality.coverage import district_code_coverage, enrichment_losses, geocoding_quality
+from sitebook.quality.drift import release_drift
 from sitebook.quality.identifiers import identifier_repairs
 from sitebook.quality.keys import head_office_problems, repeated_keys, unmatched_keys
 from sitebook.quality.links import link_problems
@@ -77,6 +78,14 @@ def geocoding_quality_by_department(spark: SparkSession, data_dir: str) -> DataF
     return geocoding_quality(Register(spark, data_dir).geolocation)
 
 
+def geolocation_release_drift(
+    spark: SparkSession, data_dir: str, *, min_shift: float = 0.01
+) -> DataFrame:
+    """Flag the departments whose mix of geolocation codes moved since the prior release."""
+    register = Register(spark, data_dir)
+    return release_drift(register.prior_geolocation, register.geolocation, min_shift)
+
+
 def snapshot_column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Profile the snapshots' text columns for missing, blank, masked and overlong values."""
     register = Register(spark, data_dir)

@@ -1,16 +1,25 @@
 """Completing and checking the positions in a geolocation release."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from sitebook.functions.geometry import length
+from sitebook.functions.geometry import finite, length
 from sitebook.functions.projection import lambert93_latitude, lambert93_longitude
 from sitebook.operators.joins import balanced_join
 from sitebook.operators.quantiles import exact_medians
-from sitebook.plans.sites import has_mainland_point
+from sitebook.plans.sites import ADDRESS, active, has_mainland_point, sites, smallest_point
 from sitebook.spatial.outlines import has_degrees
 from sitebook.storage import materialize
 
+# The places that a site may share with its neighbours, from the narrowest to the widest.
+_PLACES = {
+    "address": ADDRESS,
+    "street": ("postal_area", "street_name"),
+    "commune": ("commune_code",),
+}
+
 
 def completed_degrees(geolocation: DataFrame) -> DataFrame:
     """Each row's longitude and latitude, converted from Lambert-93 where they are missing."""
@@ -35,15 +44,64 @@ def outlying_points(geolocation: DataFrame, max_distance_m: float) -> DataFrame:
     commune = "plg_code_commune"
     located = geolocation.where(has_mainland_point()).select("siret", commune, "x", "y")
     points = materialize(located.dropna().distinct())
-
-    coordinates = points.unpivot(commune, ["x", "y"], "axis", "coordinate")
-    medians = exact_medians(coordinates, [commune, "axis"], "coordinate")
-    centres = medians.groupBy(commune).pivot("axis", ["x", "y"]).max("median")
-    centres = materialize(centres.toDF(commune, "centre_x", "centre_y"))
-
+    centres = _median_centres(points, [commune])
     distance = length(F.col("x") - F.col("centre_x"), F.col("y") - F.col("centre_y"))
     return (
         balanced_join(points, centres, commune, "inner", spread_by=["siret"])
         .select(*points.columns, distance.alias("distance_m"))
         .where(F.col("distance_m") > max_distance_m)
     )
+
+
+def borrowed_positions(establishments: DataFrame, geolocation: DataFrame) -> DataFrame:
+    """A Lambert-93 point for each active site that has no position but has located neighbours.
+
+    It is the median point of the active sites at the same address or, failing any, in the same
+    street or commune. ``matched_on`` and ``neighbour_count`` tell how far to trust it.
+    """
+    entries = materialize(_site_places(establishments, geolocation))
+    place = ["breadth", "place"]
+    neighbours = entries.dropna(subset="x")
+    counts = neighbours.groupBy(*place).agg(F.count("*").alias("neighbour_count"))
+    narrowest = materialize(
+        balanced_join(entries.where(F.isnull("x")), counts, place, "inner", spread_by=["siret"])
+        .groupBy("siret")
+        .agg(F.min(F.struct(*counts.columns)).alias("best"))
+        .select("siret", "best.*")
+    )
+    needed = narrowest.select(*place).distinct()
+    evidence = balanced_join(neighbours, needed, place, "left_semi", spread_by=["siret"])
+    centres = _median_centres(materialize(evidence), place)
+    matched_on = F.get(F.lit(list(_PLACES)), "breadth").alias("matched_on")
+    return balanced_join(narrowest, centres, place, "inner", spread_by=["siret"]).select(
+        "siret",
+        F.col("centre_x").alias("x"),
+        F.col("centre_y").alias("y"),
+        matched_on,
+        "neighbour_count",
+    )
+
+
+def _site_places(establishments: DataFrame, geolocation: DataFrame) -> DataFrame:
+    """Each ``place`` of the active sites that have a mainland point, or no position at all."""
+    has_position = has_degrees() | (finite(F.col("x")) & finite(F.col("y")))
+    known = geolocation.where(has_position).groupBy("siret").agg(smallest_point().alias("point"))
+    places = (
+        F.when(F.concat(*parts).isNotNull(), F.to_json(F.array(*parts)))
+        for parts in _PLACES.values()
+    )
+    return (
+        sites(active(establishments), *ADDRESS, "commune_code")
+        .join(known.withColumn("is_placed", F.lit(True)), "siret", "left")
+        .where(F.col("is_placed").isNull() | F.col("point").isNotNull())
+        .select("siret", "point.*", F.posexplode(F.array(*places)).alias("breadth", "place"))
+        .dropna(subset="place")
+    )
+
+
+def _median_centres(points: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """``centre_x`` and ``centre_y`` of each group of points: the exact median on each axis."""
+    coordinates = points.unpivot(keys, ["x", "y"], "axis", "coordinate")
+    medians = exact_medians(coordinates, [*keys, "axis"], "coordinate")
+    centres = medians.groupBy(*keys).pivot("axis", ["x", "y"]).max("median")
+    return materialize(centres.toDF(*keys, "centre_x", "centre_y"))

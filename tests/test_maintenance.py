@@ -5,6 +5,9 @@ from datetime import date, datetime
 import pytest
 
 from sitebook import Register
+from sitebook.analytics.districts import young_prospects
+from sitebook.layout import FEED_DATE, STOCK_DATE
+from sitebook.maintenance.changes import prospect_changes
 from sitebook.maintenance.opt_outs import ContactStore
 from sitebook.maintenance.records import all_records, arrival_batch, current_records
 from sitebook.maintenance.stores import EstablishmentStore, ExtractStore, GeolocationStore
@@ -112,3 +115,19 @@ def test_an_interrupted_purge_is_completed_and_logs_each_site_once(spark, tmp_pa
         store.purge(sites, feed, owners)
         assert rows_of(store.read(), "siret") == [("came back",), ("public",)]
         assert rows_of(store.deleted.read()) == [("hid later",), ("hidden",), ("owner hid",)]
+
+
+def test_the_changes_turn_the_old_list_of_prospects_into_the_new_one(spark, awkward_delivery):
+    register = Register(spark, awkward_delivery)
+    sites, feed, places = register.establishments, register.updates, register.geolocation
+
+    def listed(records, day) -> set:
+        prospects = young_prospects(records, register.legal_units, places, None, day, max_years=3)
+        return set(rows_of(prospects, "siret"))
+
+    old = listed(sites, STOCK_DATE)
+    new = listed(current_records(all_records(sites, feed)), FEED_DATE)
+    changes = prospect_changes(sites, feed, places, STOCK_DATE, FEED_DATE, max_years=3)
+
+    assert set(rows_of(changes.where("change_type = 'joined'"), "siret")) == new - old != set()
+    assert set(rows_of(changes.where("change_type = 'left'"), "siret")) == old - new != set()

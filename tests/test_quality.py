@@ -3,12 +3,13 @@
 import pytest
 
 from sitebook import Register
+from sitebook.quality.drift import release_drift
 from sitebook.quality.profile import text_column_profile
 from sitebook.quality.towns import usual_town_names
 from sitebook.quality.validation import validate_sites
 from sitebook.storage import Folder
 from tests.support import assert_same_rows, rows_of
-from tests.tables import stock, table
+from tests.tables import positions, stock, table
 
 
 def test_each_site_is_either_accepted_or_quarantined(spark, awkward_delivery, tmp_path):
@@ -46,3 +47,23 @@ def test_the_columns_of_an_empty_table_are_still_profiled():
     assert rows_of(text_column_profile({"labels": table("zone_labels")})) == [
         ("labels", column, 0, 0, 0, 0, 0, None) for column in ("code_qp", "lib_qp")
     ]
+
+
+def test_drift_takes_a_real_shift_in_enough_rows_or_a_missing_department():
+    earlier = positions(
+        *[dict(commune="78646", zone="QN07801A")] * 100,
+        dict(commune="01001"),
+        dict(commune="2A004"),
+    )
+    later = positions(
+        *[dict(commune="78646", zone="QN07809Z", quality="33")] * 80,
+        dict(commune="01001", quality="33"),
+    ).drop("epsg")
+
+    drifted = release_drift(earlier, later, min_shift=0.01).where("drifted")
+
+    assert_same_rows(
+        drifted.where("latest_rows > 0").select("department", "column_name", "shift"),
+        [("78", "epsg", 1.0), ("78", "qualite_xy", 1.0)],
+    )
+    assert set(rows_of(drifted.where("latest_rows = 0"), "department", "shift")) == {("2A", None)}

@@ -5,6 +5,7 @@ import json
 import pytest
 
 from sitebook.spatial.outlines import district_densities, district_fringe, outline_agreement
+from sitebook.spatial.positions import borrowed_positions
 from sitebook.spatial.proximity import competitors, nearest_branches, site_clusters
 from tests.support import assert_same_rows, plan_of, rows_of
 from tests.tables import positions, stock, table
@@ -96,3 +97,46 @@ def test_an_area_excludes_its_holes(atlas):
     area = (0.06**2 / 2 - 0.01**2) * 111.32**2
     densities = district_densities(*placed(("a", "1", 0, 0)), atlas)
     assert_same_rows(densities, [("QN07801A", area, 1, 1 / area)])
+
+
+def test_vast_outlines_are_found_beside_small_ones():
+    def square(code: str, side: float) -> dict:
+        ring = [[0, 0], [side, 0], [side, side], [0, side], [0, 0]]
+        return {
+            "properties": {"code_qp": code},
+            "geometry": {"type": "Polygon", "coordinates": [ring]},
+        }
+
+    squares = [square("A", 0.01), square("B", 40), square("C", 7e6), square("D", 0)]
+    outlines = table("zone_outlines", dict(content=json.dumps({"features": squares})))
+    spots = {"A": 0.005, "B": 39.0, "C": 50.0, None: -1.0}
+    points = positions(*(dict(siret=code, longitude=at, latitude=at) for code, at in spots.items()))
+
+    found = outline_agreement(points, outlines).select("siret", "poly_code")
+
+    assert_same_rows(found, [(code, code) for code in spots])
+
+
+def test_a_site_without_position_borrows_one_from_its_closest_neighbours():
+    located = {"next door": 10.0, "down the street": 30.0, "misplaced": 9e5}
+    establishments = stock(
+        *(dict(siret=siret, number=str(number)) for number, siret in enumerate(located)),
+        dict(siret="same address", number=" 0", street="haute"),
+        dict(siret="same street", number="99"),
+        dict(siret="masked", number="[ND]", street="[ND]", postal="[ND]"),
+        dict(siret="alone", street="BASSE", commune="78999"),
+        dict(siret="in another system", number="0"),
+    )
+    geolocation = positions(
+        *(dict(siret=siret, x=x, y=5.0) for siret, x in located.items()),
+        dict(siret="same street", x=None),
+        dict(siret="in another system", epsg="2975"),
+    )
+    assert_same_rows(
+        borrowed_positions(establishments, geolocation),
+        [
+            ("same address", 10.0, 5.0, "address", 1),
+            ("same street", 30.0, 5.0, "street", 3),
+            ("masked", 30.0, 5.0, "commune", 3),
+        ],
+    )
