@@ -29,6 +29,9 @@ _BITMAP_WORDS = 2**19
 # A smaller table is shuffled faster than a bitmap is built.
 _WORTH_NARROWING_BYTES = 2 * 1024 * 1024
 
+# Even a hundredth of this many bytes of wanted keys would set nearly every bit of the bitmap.
+_SATURATING_BYTES = 128 * 1024**3
+
 
 def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
@@ -105,7 +108,10 @@ def narrowed_to(rows: DataFrame, wanted: DataFrame, key: str) -> DataFrame:
     others. The wanted keys are hashed into a bitmap of fixed size, a Bloom filter with one
     hash function, so it is always safe to broadcast. It filters well up to ten million keys.
     """
-    if estimated_bytes(rows) < _WORTH_NARROWING_BYTES:
+    size = estimated_bytes(rows)
+    if size < _WORTH_NARROWING_BYTES:
+        return rows
+    if size > _SATURATING_BYTES and estimated_bytes(wanted.select(key)) > _SATURATING_BYTES:
         return rows
     position = F.xxhash64(F.col(key).cast("string"))
     word = F.pmod(F.shiftright(position, 6), F.lit(_BITMAP_WORDS))

@@ -93,12 +93,13 @@ def extract_without_labels(
     *,
     department: str | None = DEFAULT_DEPARTMENT,
     as_of: date = STOCK_DATE,
+    label_file: str | None = None,
     output_dir: str | None = None,
 ) -> DataFrame:
-    """Export a department with no label lookup, so that district codes stand in for labels."""
+    """Export a department with no usable label file, so that codes stand in for labels."""
     output = output_folder(spark, output_dir, "extract")
     run = SourcingRun(
-        Snapshots.in_folder(data_dir), output.path, department=department, as_of=as_of
+        Snapshots.in_folder(data_dir), output.path, label_file, department=department, as_of=as_of
     )
     return run.execute(spark).read()
 

@@ -23,6 +23,7 @@ from sitebook.layout import (
     POSTAL_CODE,
     STATE,
 )
+from sitebook.operators.joins import narrowed_to
 
 # The fields that together identify premises. Each is null if it is missing, blank or masked.
 ADDRESS = ("postal_area", "street_number", "street_name")
@@ -77,8 +78,11 @@ def sites(establishments: DataFrame, *fields: str) -> DataFrame:
 
 def districts(geolocation: DataFrame) -> DataFrame:
     """``qpv_code`` of each siret that lies in a priority district; of several, the smallest."""
-    inside = geolocation.where(F.col("siret").isNotNull() & names_district(F.col("plg_qp24")))
-    return inside.groupBy("siret").agg(F.min("plg_qp24").alias("qpv_code"))
+    return _district_rows(geolocation).groupBy("siret").agg(F.min("plg_qp24").alias("qpv_code"))
+
+
+def _district_rows(geolocation: DataFrame) -> DataFrame:
+    return geolocation.where(F.col("siret").isNotNull() & names_district(F.col("plg_qp24")))
 
 
 def smallest_district() -> Column:
@@ -104,8 +108,12 @@ def zoned_sites(establishments: DataFrame, geolocation: DataFrame, *fields: str)
 
 
 def district_sites(establishments: DataFrame, geolocation: DataFrame, *fields: str) -> DataFrame:
-    """The ``sites`` that lie in a priority district, with its ``qpv_code``."""
-    return sites(establishments, *fields).join(districts(geolocation), "siret")
+    """The ``sites`` that lie in a priority district, with its ``qpv_code``.
+
+    They are a small share of the stock, and most of the rest is dropped before the shuffle.
+    """
+    candidates = narrowed_to(establishments, _district_rows(geolocation), "siret")
+    return sites(candidates, *fields).join(districts(geolocation), "siret")
 
 
 def located_sites(establishments: DataFrame, geolocation: DataFrame, *fields: str) -> DataFrame:

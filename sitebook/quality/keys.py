@@ -5,20 +5,20 @@ from pyspark.sql import functions as F
 
 from sitebook.functions.text import as_text
 from sitebook.layout import CEASED
-from sitebook.operators.joins import balanced_join
+from sitebook.operators.joins import balanced_join, narrowed_to
 from sitebook.plans.sites import active, site_field, sites
 
 
 def repeated_keys(table: DataFrame, key: str) -> DataFrame:
     """Each ``key_value`` that occurs more than once, with its rows and its distinct rows.
 
-    A ``version_count`` of 1 means harmless copies; more means that the rows disagree.
+    A ``version_count`` of 1 means harmless copies; more means that the rows disagree. The keys
+    are first counted alone, so that few whole rows have to be shuffled and compared.
     """
-    versions = (
-        table.where(F.col(key).isNotNull())
-        .groupBy(*table.columns)
-        .agg(F.count("*").alias("_n"))
-    )
+    keyed = table.where(F.col(key).isNotNull())
+    repeated = keyed.groupBy(key).count().where(F.col("count") > 1)
+    suspects = narrowed_to(keyed, repeated, key)
+    versions = suspects.groupBy(*table.columns).agg(F.count("*").alias("_n"))
     return (
         versions.groupBy(as_text(key).alias("key_value"))
         .agg(F.sum("_n").alias("row_count"), F.count("*").alias("version_count"))

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from sitebook.functions.dates import interval, time_slot
 from sitebook.layout import CLOSED, EDITED_AT, POSTAL_CODE, STATE
+from sitebook.operators.joins import narrowed_to
 from sitebook.plans.sites import site_field
 from sitebook.sinks.tables import KeyedTable, VersionedTable
 from sitebook.storage import Folder
@@ -88,8 +89,8 @@ class OwnerEditBursts(StreamingJob):
             .drop("slot")
         )
         if self.bursts.exists(before=version):
-            owners = batch.select("siren").distinct()
-            spans = spans.union(self.bursts.read(before=version).join(owners, "siren", "left_semi"))
+            stored = narrowed_to(self.bursts.read(before=version), batch, "siren")
+            spans = spans.union(stored.join(batch.select("siren").distinct(), "siren", "left_semi"))
         self.bursts.replace(_joined_up(spans), version)
 
     def read(self) -> DataFrame:

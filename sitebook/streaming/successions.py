@@ -2,7 +2,7 @@
 
 from datetime import timedelta
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from sitebook.functions.dates import interval, time_slot
@@ -48,7 +48,7 @@ class ConfirmedSuccessions(StreamingJob):
     def store(self, batch: DataFrame, version: int) -> None:
         sightings = batch.withColumn("is_new", F.lit(True))
         if self.events.exists(before=version):
-            logged = narrowed_to(self.events.read(before=version), batch, "new_siret")
+            logged = _close_to(self.events.read(before=version), batch)
             sightings = sightings.union(logged.withColumn("is_new", F.lit(False)))
         events = materialize(
             sightings.groupBy(*batch.columns).agg(F.bool_and("is_new").alias("is_new"))
@@ -61,24 +61,32 @@ class ConfirmedSuccessions(StreamingJob):
         return self.pairs.read()
 
 
+def _own_slot() -> Column:
+    return time_slot(F.col("time"), CONFIRMATION_WINDOW).alias("slot")
+
+
+def _slots_in_reach() -> Column:
+    return F.explode(F.sequence(_own_slot() - 1, _own_slot() + 1)).alias("slot")
+
+
+def _close_to(logged: DataFrame, batch: DataFrame) -> DataFrame:
+    """At least the logged events that an event of the batch may repeat or pair with."""
+    site_slot = F.xxhash64("new_siret", "slot")
+    wanted = batch.select("new_siret", _slots_in_reach()).withColumn("key", site_slot)
+    keyed = logged.select("*", _own_slot()).withColumn("key", site_slot)
+    return narrowed_to(keyed, wanted, "key").select(*logged.columns)
+
+
 def _confirmed(link_events: DataFrame, update_events: DataFrame) -> DataFrame:
     """The links among some events, each with the updates among others that confirm it.
 
     The join is keyed by slot of time as well, so a link meets only the edits of its own few days.
     """
-    slot = time_slot(F.col("time"), CONFIRMATION_WINDOW)
     links = link_events.where(F.col("update_id").isNull()).select(
-        "old_siret",
-        "new_siret",
-        F.col("time").alias("link_time"),
-        F.explode(F.sequence(slot - 1, slot + 1)).alias("slot"),
+        "old_siret", "new_siret", F.col("time").alias("link_time"), _slots_in_reach()
     )
     edits = update_events.where(F.col("update_id").isNotNull()).select(
-        "new_siret",
-        "update_id",
-        F.col("time").alias("update_time"),
-        "code_postal",
-        slot.alias("slot"),
+        "new_siret", "update_id", F.col("time").alias("update_time"), "code_postal", _own_slot()
     )
     met = balanced_join(
         links, edits, ["new_siret", "slot"], "inner", spread_by=links.columns, right_repeats=True

@@ -5,11 +5,12 @@ import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
+from sitebook import Register
 from sitebook.layout import STOCK_DATE
 from sitebook.models import jobs
 from sitebook.models.activity_names import divisions_from_names
 from sitebook.models.closure_risk import closure_risks
-from sitebook.models.clustering import with_clusters
+from sitebook.models.clustering import territories, with_clusters
 from sitebook.models.district_effect import matched_survival_effect
 from sitebook.models.district_status import district_probabilities
 from sitebook.models.forecast import monthly_forecast
@@ -168,6 +169,17 @@ def test_territories_are_compact(spark):
     assert_compact(sites[["x", "y"]].to_numpy(), sites.territory.to_numpy(), 20, 0.04)
 
 
+def test_territories_fitted_on_merged_points_are_as_compact_and_hold_every_site(spark):
+    register = Register(spark, delivery("sf0.1"))
+    sites = territories(register.establishments, register.geolocation, 20, fit_points=2_000)
+    sites = sites.toPandas()
+    expected = exact("SELECT siret, x, y FROM located_sites WHERE is_qpv", register.data_dir)
+
+    assert len(sites[["x", "y"]].drop_duplicates()) > 2_000
+    assert_same_rows(sites[["siret", "x", "y"]].itertuples(index=False), expected)
+    assert_compact(sites[["x", "y"]].to_numpy(), sites.territory.to_numpy(), 20, 0.04)
+
+
 @pytest.mark.parametrize("distinct", [1, 3, 20, 25])
 def test_every_cluster_is_used_if_there_are_enough_points(spark, distinct):
     # Very uneven gaps and weights, on which a random start easily leaves a cluster empty.
