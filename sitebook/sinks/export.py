@@ -16,7 +16,7 @@ from sitebook.storage import Folder, draft_in, publishing
 
 @dataclass(frozen=True)
 class Export:
-    """The pair of folders ``sourcing_<department>_<start of the run>.parquet`` and ``.csv``."""
+    """The pair ``sourcing_<department>_<start of the run>.parquet`` and ``.csv``."""
 
     parquet: Folder
     csv: Folder
@@ -31,8 +31,12 @@ class Export:
             extract.write.parquet(path, compression="snappy")
 
     def write_csv(self, *, single_file: bool = False) -> None:
-        with publishing(self.csv) as path:
-            write_spreadsheet_csv(self.read(), path, single_file=single_file)
+        """Publish a folder of CSV files or, with ``single_file``, a plain file of that name."""
+        self.csv.require_absent()
+        with draft_in(self.csv.parent) as draft:
+            write_spreadsheet_csv(self.read(), draft.path, single_file=single_file)
+            written = draft / draft.names()[0] if single_file else draft
+            written.move_to(self.csv)
 
     def read(self) -> DataFrame:
         """The exported rows."""

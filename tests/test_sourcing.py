@@ -61,8 +61,14 @@ def test_both_exports_are_named_after_the_run_and_hold_the_same_rows(spark, run)
 
 def test_an_empty_department_is_the_whole_country(spark, run):
     export = replace(run, department="", single_csv=True).execute(spark)
-    (part,) = Path(run.output_dir, "sourcing_FRANCE_20260309_0705.csv").glob("*.csv")
-    assert len(part.read_text(encoding="utf-8").splitlines()) == 1 + export.read().count() == 4
+    sheet = Path(run.output_dir, "sourcing_FRANCE_20260309_0705.csv")
+    assert len(sheet.read_text(encoding="utf-8").splitlines()) == 1 + export.read().count() == 4
+
+
+def test_a_single_csv_of_no_sites_is_a_plain_file_with_the_header(spark, run):
+    export = replace(run, department="99", single_csv=True).execute(spark)
+    header = "\ufeff" + ";".join(EXPORT_COLUMNS) + "\n"
+    assert Path(export.csv.path).read_text(encoding="utf-8") == header
 
 
 @pytest.mark.parametrize(
