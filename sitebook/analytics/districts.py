@@ -9,7 +9,7 @@ from sitebook.functions.codes import commune_department
 from sitebook.functions.dates import DAYS_PER_YEAR, in_years
 from sitebook.layout import ACTIVITY, CLOSED
 from sitebook.operators.columns import lead_with
-from sitebook.operators.joins import balanced_join
+from sitebook.operators.joins import balanced_join, scanned_once
 from sitebook.operators.rows import first_per_group
 from sitebook.plans.extract import with_district_label, with_owner_name
 from sitebook.plans.prepare import owner_names
@@ -28,9 +28,10 @@ def young_prospects(
     """Active, public district sites that opened in the ``max_years`` up to ``as_of``."""
     is_young = opened_within(max_years, as_of)
     eligible = active(establishments).where(site_field("is_public") & is_young)
-    prospects = district_sites(eligible, geolocation, "siren", "code_postal", "created")
-    sirens = eligible.select(site_field("siren"))
-    named = with_owner_name(prospects, owner_names(legal_units, wanted_by=sirens), keys=sirens)
+    prospects = scanned_once(
+        district_sites(eligible, geolocation, "siren", "code_postal", "created")
+    )
+    named = with_owner_name(prospects, owner_names(legal_units, wanted_by=prospects))
     return with_district_label(named, labels).select(
         "siret",
         "siren",

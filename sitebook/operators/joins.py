@@ -12,6 +12,8 @@ from math import ceil, log2
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from sitebook.storage import materialize
+
 # Lookups that do not grow with the register are broadcast up to this size in bytes.
 LOOKUP_BROADCAST_LIMIT = 32 * 1024 * 1024
 
@@ -29,6 +31,9 @@ _BITMAP_WORDS = 2**19
 # A smaller table is shuffled faster than a bitmap is built.
 _WORTH_NARROWING_BYTES = 2 * 1024 * 1024
 
+# A smaller table is scanned again faster than a part of it is written down.
+_WORTH_WRITING_BYTES = 16 * 1024 * 1024
+
 # Even a hundredth of this many bytes of wanted keys would set nearly every bit of the bitmap.
 _SATURATING_BYTES = 128 * 1024**3
 
@@ -49,6 +54,16 @@ def fits_broadcast(rows: DataFrame, limit: int | None = None) -> bool:
     return estimated_bytes(rows) <= limit
 
 
+def scanned_once(selection: DataFrame) -> DataFrame:
+    """A small selection from a table, written down if that table is large.
+
+    Spark takes a filtered table for as large as the whole. Once written, the selection has its
+    true size for the broadcast check, and a search for its keys need not scan the table again.
+    """
+    is_large = estimated_bytes(selection) > _WORTH_WRITING_BYTES
+    return materialize(selection) if is_large else selection
+
+
 def balanced_join(
     left: DataFrame,
     right: DataFrame,

@@ -157,7 +157,8 @@ class PointIndex:
         if self._radius is not None:
             visits = in_tiles_reached(visits, _TILE_RADII * self._radius, self._radius)
         if not self._levels:
-            return visits
+            # Keyed by a constant path alone, the visits would be planned into a cross join.
+            return visits if self._root else materialize(visits)
         # Several joins read these visits, and each costs far more than its few bytes lead
         # Spark to expect, so they are spread over all partitions once.
         partitions = shuffle_partitions(probes.sparkSession)

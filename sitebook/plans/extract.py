@@ -20,7 +20,12 @@ from sitebook.layout import (
     TECHNICAL_COLUMNS,
 )
 from sitebook.operators.columns import drop_present, ensure_columns, lead_with, rename_present
-from sitebook.operators.joins import LOOKUP_BROADCAST_LIMIT, balanced_join, narrowed_to
+from sitebook.operators.joins import (
+    LOOKUP_BROADCAST_LIMIT,
+    balanced_join,
+    narrowed_to,
+    scanned_once,
+)
 from sitebook.operators.rows import smallest_per_key
 from sitebook.plans.prepare import clean_establishments, geolocation_codes, owner_names
 
@@ -47,6 +52,8 @@ def enrich(
     """
     sites = clean_establishments(establishments, department)
     codes = geolocation_codes(geolocation, department, mainland_only)
+    if department:
+        sites, codes = scanned_once(sites), scanned_once(codes)
     names = owner_names(legal_units, wanted_by=sites if department else None)
     return _combine(sites, names, codes, labels, as_of)
 

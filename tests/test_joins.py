@@ -69,6 +69,12 @@ def test_narrowing_keeps_every_wanted_row_and_few_others(spark):
     assert narrowed.count() < 10_500
 
 
+def test_narrowing_is_skipped_when_the_wanted_keys_would_fill_the_bitmap(spark):
+    rows = spark.range(10**12)
+    assert narrowed_to(rows, spark.range(10**11), "id") is rows
+    assert narrowed_to(rows, spark.range(10**6), "id") is not rows
+
+
 def test_the_first_rows_of_a_group_are_picked_before_the_shuffle(spark):
     plan = plan_of(first_per_group(skewed(spark, 2, "a"), ["key"], ["a"], 3, "rank"))
     assert "row_number(), 3, Partial" in plan
