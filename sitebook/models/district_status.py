@@ -59,7 +59,8 @@ def _place_rates(examples: DataFrame) -> DataFrame:
     """``qpv_probability`` of every place that occurs, learned from the training sites only."""
     teaches = F.col("split_name") == "train"
     evidence = [
-        F.count_if(teaches).alias("seen"), F.count_if(teaches & F.col("known_qpv")).alias("hits")
+        F.count_if(teaches).alias("seen"),
+        F.count_if(teaches & F.col("known_qpv")).alias("hits"),
     ]
     seen, hits = examples.agg(*evidence).first()
 

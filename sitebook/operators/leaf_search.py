@@ -2,7 +2,8 @@
 
 A task receives its leaves one after the other: first a leaf's spots, then the probes that visit
 it, which are the rows with a ``reach``. The spots are ordered into a k-d tree and all probes
-descend it together, one level per array operation.
+descend it together, one level per array operation. A probe with a ``mark`` passes over the spots
+that have the same one, which only the search for the nearest supports.
 """
 
 from collections.abc import Callable, Iterator, Sequence
@@ -18,23 +19,25 @@ _OPEN_BOXES = 2048
 
 _FAN_OUT = 4
 
+# The dimensions of a box.
+_X, _Y, _LEAF, _MARK = range(4)
 
-def weights_in_reach(batches: Iterator[pa.RecordBatch], leaf: Sequence[str]):
+Batches = Iterator[pa.RecordBatch]
+
+
+def weights_in_reach(batches: Batches, leaf: Sequence[str]) -> Batches:
     """Each probe's ``id`` and the ``weight`` of its leaf's spots in reach, if there are any."""
     for chunk in _chunks(batches, leaf):
         yield from chunk.weights().to_batches()
 
 
-def nearest_in_reach(batches: Iterator[pa.RecordBatch], leaf: Sequence[str], slack: float):
-    """``id``, ``label`` and ``distance`` for at least the spots within ``slack`` of the nearest.
-
-    A probe passes over the spots that have the same non-null ``mark`` as itself.
-    """
+def nearest_in_reach(batches: Batches, leaf: Sequence[str], slack: float) -> Batches:
+    """``id``, ``label`` and ``distance`` for at least the spots within ``slack`` of the nearest."""
     for chunk in _chunks(batches, leaf):
         yield from chunk.nearest(slack).to_batches()
 
 
-def _chunks(batches: Iterator[pa.RecordBatch], leaf: Sequence[str]) -> Iterator["_Chunk"]:
+def _chunks(batches: Batches, leaf: Sequence[str]) -> Iterator["_Chunk"]:
     """The last leaf's spots are carried into the next chunk, where more probes may follow."""
     carried = []
     while fresh := list(islice(batches, _CHUNK_BATCHES)):
@@ -119,15 +122,16 @@ class _Chunk:
             own = self.values.take(probe, 1)[:, None]
             low, high = (ends.take(parent, 2) for ends in self.levels[level])
             ahead, behind = np.subtract(low, own, out=low), np.subtract(own, high, out=high)
-            least, most = np.maximum(ahead[:3], behind[:3]), np.minimum(ahead, behind, out=low)
-            gap = _length(np.maximum(least[:2], 0))
-            has_other_marks = (most[3] != 0) | (own[3] < 0)
-            matters = (gap <= self.reach[probe]) & (least[2] <= 0) & has_other_marks
+            least = np.maximum(ahead[:_MARK], behind[:_MARK])
+            most = np.minimum(ahead, behind, out=low)
+            gap = _length(np.maximum(least[:_LEAF], 0))
+            has_other_marks = (most[_MARK] != 0) | (own[_MARK] < 0)
+            matters = (gap <= self.reach[probe]) & (least[_LEAF] <= 0) & has_other_marks
 
             # A probe's boxes stay side by side, so that they all shorten its reach at once.
             visit, part = np.divmod(np.flatnonzero(matters.T), _FAN_OUT)
             kept = part * len(probe) + visit
-            far = np.where(most[2] == 0, _length(most), np.nan).take(kept)
+            far = np.where(most[_LEAF] == 0, _length(most), np.nan).take(kept)
             probe, box = probe[visit], parent[visit] * _FAN_OUT + part
             opened = should_open(level, probe, box, far) & (gap.take(kept) <= self.reach[probe])
             if level > 0:
@@ -142,4 +146,4 @@ def _by_parent(ends: np.ndarray) -> np.ndarray:
 
 def _length(offsets: np.ndarray) -> np.ndarray:
     with np.errstate(over="ignore"):
-        return np.sqrt(offsets[0] ** 2 + offsets[1] ** 2)
+        return np.sqrt(offsets[_X] ** 2 + offsets[_Y] ** 2)

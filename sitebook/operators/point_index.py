@@ -226,7 +226,7 @@ class PointIndex:
         rows = spots.unionByName(visitors, allowMissingColumns=True)
         # The hash makes the sort cheap. Spots have no reach, and so come before their probes.
         return (
-            rows.repartition(shuffle_partitions(rows.sparkSession), *leaf)
+            rows.repartition(*leaf)
             .sortWithinPartitions(F.xxhash64(*leaf), *leaf, "reach")
             .mapInArrow(partial(search, leaf=leaf), rows.selectExpr(*gives).schema.toNullable())
         )
