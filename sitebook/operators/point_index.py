@@ -25,6 +25,9 @@ cloudpickle.register_pickle_by_value(leaf_search)
 
 LEAF_POINTS = 32_768
 
+# If no tile has more distinct points than this, a plain join is faster than searching leaves.
+SPARSE_POINTS = 256
+
 # A crowded box is cut into at most this many columns and as many rows.
 _MAX_CUTS = 12
 
@@ -107,10 +110,13 @@ class PointIndex:
         spots = materialize(spots.withColumn("path", F.lit("")))
         is_crowded = F.col("spots") > leaf_points
         extent = [*self._box, "spots", "west", "east", "south", "north"]
-        crowded = materialize(self._boxes(spots).where(is_crowded).select(extent))
+        is_large = F.col("spots") > min(leaf_points, SPARSE_POINTS)
+        large = materialize(self._boxes(spots).where(is_large).select(extent))
+        self._is_sparse = radius is not None and large.isEmpty()
 
+        crowded = large.where(is_crowded)
         self._levels, leaves = [], []
-        while not crowded.isEmpty():
+        while not (self._is_sparse or crowded.isEmpty()):
             placed = balanced_join(spots, crowded, self._box, spread_by=["x", "y"])
             leaves.append(placed.where(F.col("spots").isNull()).select(*spots.columns))
             moved = placed.where(is_crowded).withColumn("path", _path_to_part(leaf_points))
@@ -123,6 +129,8 @@ class PointIndex:
 
     def weight_within(self, probes: DataFrame) -> DataFrame:
         """For each ``id`` with something in reach, the total ``weight`` within the radius."""
+        if self._is_sparse:
+            return self._all_in_reach(probes).groupBy("id").agg(F.sum("weight").alias("weight"))
         visits = [self._first_visits(probes)]
         found = []
         for parts in self._levels:
@@ -165,11 +173,16 @@ class PointIndex:
         return materialize(visits.repartition(partitions, "id", "x", "y"))
 
     def _nearest_candidates(self, probes: DataFrame, unlike: str | None, slack: float) -> DataFrame:
-        """``id``, ``label`` and ``distance`` of all points within ``slack`` of the nearest.
+        """``id``, ``label`` and ``distance`` of at least the points within ``slack`` of the best.
 
         Every box names its points with the first and the last label. The nearest point cannot
         be farther than those, so the reach shrinks at each level and few boxes stay in it.
         """
+        if self._is_sparse:
+            near = self._all_in_reach(probes)
+            if unlike:
+                near = near.where(~_sole_label().eqNullSafe(F.col(unlike)))
+            return near.select("id", F.col("first_label").alias("label"), "distance")
 
         def distance_to(name: str) -> Column:
             point = F.col(name)
@@ -196,6 +209,13 @@ class PointIndex:
             visits, contents, self._box, "inner", spread_by=["id", "x"], left_keys=keys
         )
 
+    def _all_in_reach(self, probes: DataFrame) -> DataFrame:
+        """Each probe with the ``distance`` to every point of a sparse index within the radius."""
+        spots = self._leaves.withColumnsRenamed({"x": "spot_x", "y": "spot_y"})
+        met = self._open(self._first_visits(probes), spots)
+        distance = length(F.col("spot_x") - F.col("x"), F.col("spot_y") - F.col("y"))
+        return met.withColumn("distance", distance).where(F.col("distance") <= F.col("reach"))
+
     def _search_leaves(
         self, visits: list[DataFrame], search: Callable, gives: list[str], unlike: str | None = None
     ) -> DataFrame:
@@ -206,13 +226,13 @@ class PointIndex:
         probes = reduce(DataFrame.unionByName, visits)
         needed = F.ceil(F.count("*") / self._leaf_points).alias("shards")
         busy = materialize(probes.groupBy(*self._box).agg(needed).where(F.col("shards") > 1))
-        shards, first_label = F.coalesce("shards", F.lit(1)), F.col("first_label")
+        shards = F.coalesce("shards", F.lit(1))
         place = [*self._box, "x", "y"]
         spots = balanced_join(self._leaves, busy, self._box).select(
             *place,
             F.explode(F.sequence(F.lit(0), shards - 1)).alias("shard"),
-            F.when(first_label == F.col("last_label"), first_label).alias("mark"),
-            first_label.alias("label"),
+            _sole_label().alias("mark"),
+            F.col("first_label").alias("label"),
             "weight",
         )
         visitors = balanced_join(probes, busy, self._box, spread_by=["id", "x"]).select(
@@ -253,6 +273,11 @@ def _path_to_part(leaf_points: int) -> Column:
     return F.concat("path", F.lit("/"), (column * cuts + row).cast("string"))
 
 
+def _sole_label() -> Column:
+    """The label of a spot if all its points bear the same one, else null."""
+    return F.when(F.col("first_label") == F.col("last_label"), F.col("first_label"))
+
+
 def _parent_path() -> Column:
     return F.regexp_replace("path", "/[0-9]+$", "")
 

@@ -202,8 +202,14 @@ def tiny_batches(spark):
         yield
 
 
-@pytest.mark.parametrize("leaf_points", [16, 10_000], ids=["boxes split", "boxes whole"])
-def test_searches_within_a_radius(spark, points, leaf_points, tiny_batches):
+@pytest.mark.usefixtures("tiny_batches")
+@pytest.mark.parametrize(
+    ("leaf_points", "sparse_points"),
+    [(16, 0), (10_000, 0), (10_000, 10_000)],
+    ids=["boxes split", "boxes whole", "plain join"],
+)
+def test_searches_within_a_radius(spark, points, monkeypatch, leaf_points, sparse_points):
+    monkeypatch.setattr("sitebook.operators.point_index.SPARSE_POINTS", sparse_points)
     index = PointIndex(as_table(spark, points), radius=50, leaf_points=leaf_points)
     probes = as_table(spark, points).withColumnRenamed("label", "own")
     near = {p: [q for q in points if distance(p, q) <= 50] for p in points}
