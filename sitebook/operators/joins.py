@@ -20,7 +20,6 @@ LOOKUP_BROADCAST_LIMIT = 32 * 1024 * 1024
 # Hot keys are spotted in a sample. It only decides how rows are spread, never which are kept.
 _SAMPLED_SHARE = 0.01
 _MIN_SAMPLED_ROWS = 20
-_MAX_HOT_KEYS = 1000
 
 # Parts land in partitions by hash, so they must be much smaller than one to even out.
 _PARTS_PER_PARTITION = 16
@@ -123,32 +122,55 @@ def narrowed_to(rows: DataFrame, wanted: DataFrame, key: str) -> DataFrame:
     others. The wanted keys are hashed into a bitmap of fixed size, a Bloom filter with one
     hash function, so it is always safe to broadcast. It filters well up to ten million keys.
     """
+    return _by_bitmap(rows, wanted, key, "left_semi") if _bitmap_pays(rows, wanted, key) else rows
+
+
+def without_keys(rows: DataFrame, unwanted: DataFrame, key: str) -> DataFrame:
+    """The rows whose key is not in ``unwanted``, null keys included, shuffling few of them.
+
+    If the keys are too many to broadcast, the rows that miss their bitmap pass straight from
+    the scan, and only the others go through the anti-join.
+    """
+    keys = unwanted.select(F.col(key).alias("_unwanted"))
+    is_listed = F.col(key) == keys["_unwanted"]
+    if fits_broadcast(keys):
+        return rows.join(F.broadcast(keys), is_listed, "left_anti")
+    if not _bitmap_pays(rows, unwanted, key):
+        return rows.join(keys, is_listed, "left_anti")
+    cleared = _by_bitmap(rows, unwanted, key, "left_semi").join(keys, is_listed, "left_anti")
+    return _by_bitmap(rows, unwanted, key, "left_anti").union(cleared)
+
+
+def _bitmap_pays(rows: DataFrame, listed: DataFrame, key: str) -> bool:
     size = estimated_bytes(rows)
     if size < _WORTH_NARROWING_BYTES:
-        return rows
-    if size > _SATURATING_BYTES and estimated_bytes(wanted.select(key)) > _SATURATING_BYTES:
-        return rows
+        return False
+    return size <= _SATURATING_BYTES or estimated_bytes(listed.select(key)) <= _SATURATING_BYTES
+
+
+def _by_bitmap(rows: DataFrame, listed: DataFrame, key: str, how: str) -> DataFrame:
     position = F.xxhash64(F.col(key).cast("string"))
     word = F.pmod(F.shiftright(position, 6), F.lit(_BITMAP_WORDS))
     bit = F.call_function("shiftleft", F.lit(1).cast("long"), position.bitwiseAND(63).cast("int"))
-    bitmap = wanted.groupBy(word.alias("_word")).agg(F.bit_or(bit).alias("_bits"))
-    is_set = (word == F.col("_word")) & (F.col("_bits").bitwiseAND(bit) != 0)
-    return rows.join(F.broadcast(bitmap), is_set, "left_semi")
+    bitmap = listed.groupBy(word.alias("_word")).agg(F.bit_or(bit).alias("_bits"))
+    is_set = (word == bitmap["_word"]) & (bitmap["_bits"].bitwiseAND(bit) != 0)
+    return rows.join(F.broadcast(bitmap), is_set, how)
 
 
 def splits_per_key(rows: DataFrame, keys: Sequence[str]) -> Column | None:
     """Into how many parts each key's rows should be split, or None if no key needs it.
 
     A key is hot if it would fill half a shuffle partition alone, and is split in proportion
-    to its rows. Any hot keys beyond the largest thousand are joined in the ordinary way.
+    to its rows. There are therefore at most twice as many hot keys as partitions.
     """
     if fits_broadcast(rows):
         return None
     fingerprint = F.xxhash64(*keys)
     sampled = rows.select(fingerprint.alias("key")).sample(_SAMPLED_SHARE, seed=0)
     counts = sampled.rollup("key").count().orderBy(F.desc("count"), "key")
-    largest = dict(counts.take(_MAX_HOT_KEYS + 1))
-    partition_rows = largest.pop(None, 0) / shuffle_partitions(rows.sparkSession)
+    partitions = shuffle_partitions(rows.sparkSession)
+    largest = dict(counts.take(2 * partitions + 1))
+    partition_rows = largest.pop(None, 0) / partitions
 
     # Powers of two keep the expression short: one set lookup per size class.
     by_splits = defaultdict(list)

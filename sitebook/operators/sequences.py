@@ -47,9 +47,19 @@ def least_after(value: Column) -> Running:
     return Running(value, F.min, F.least, backwards=True)
 
 
+def sum_before(value: Column) -> Running:
+    """The sum over earlier rows; 0 if there are none."""
+    return Running(value, F.sum, lambda a, b: F.zeroifnull(a) + F.zeroifnull(b))
+
+
+def sum_after(value: Column) -> Running:
+    """The sum over later rows; 0 if there are none."""
+    return sum_before(value)._replace(backwards=True)
+
+
 def rows_before() -> Running:
     """The number of earlier rows."""
-    return Running(F.lit(1), F.sum, lambda a, b: F.zeroifnull(a) + F.zeroifnull(b))
+    return sum_before(F.lit(1))
 
 
 def with_running(
