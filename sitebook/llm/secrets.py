@@ -142,7 +142,8 @@ def peak_entropy(run: Column, alphabet: str, window: int) -> Column:
         def slide(before: Column, at: Column) -> Column:
             enters, leaves = symbols[at], F.get(symbols, at - window)
             counts = before["counts"]
-            change = rise[counts[enters]] - F.coalesce(rise[counts[leaves] - 1], F.lit(0.0))
+            fall = F.when(at >= window, rise[counts[leaves] - 1]).otherwise(0.0)
+            change = rise[counts[enters]] - fall
             total = before["total"] + F.when(enters == leaves, 0.0).otherwise(change)
             updated = F.transform(
                 counts,
