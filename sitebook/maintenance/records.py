@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from sitebook.functions.dates import epoch_seconds
 from sitebook.layout import EDITED_AT
-from sitebook.operators.joins import narrowed_to
+from sitebook.operators.joins import looked_up
 from sitebook.operators.rows import last_per_key
 
 # The columns that rank the records of one site.
@@ -42,7 +42,7 @@ def newer_records(updates: DataFrame, stored: DataFrame) -> DataFrame:
     Late, replayed and already applied updates fall away here, which is why a merge gives the
     same table however the feed is cut into batches, ordered or repeated.
     """
-    versions = narrowed_to(stored.select("siret", *VERSION), updates, "siret")
+    versions = looked_up(stored.select("siret", *VERSION), updates, "siret")
     best_stored = versions.groupBy("siret").agg(F.max(precedence()).alias("_stored"))
     return (
         current_records(updates)

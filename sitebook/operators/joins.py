@@ -33,6 +33,9 @@ _WORTH_NARROWING_BYTES = 2 * 1024 * 1024
 # A smaller table is scanned again faster than a part of it is written down.
 _WORTH_WRITING_BYTES = 16 * 1024 * 1024
 
+# Up to this many wanted keys are fetched and pushed down to the scan as a filter.
+_PUSHED_KEYS = 1000
+
 # Even a hundredth of this many bytes of wanted keys would set nearly every bit of the bitmap.
 _SATURATING_BYTES = 128 * 1024**3
 
@@ -125,6 +128,27 @@ def narrowed_to(rows: DataFrame, wanted: DataFrame, key: str) -> DataFrame:
     return _by_bitmap(rows, wanted, key, "left_semi") if _bitmap_pays(rows, wanted, key) else rows
 
 
+def looked_up(stored: DataFrame, wanted: DataFrame, key: str) -> DataFrame:
+    """Like ``narrowed_to``, for files that were written ``in_key_order``.
+
+    A few keys become a filter, by which Parquet skips the files and pages that cannot hold them.
+    Many keys would touch most pages anyway.
+    """
+    if estimated_bytes(stored) < _WORTH_NARROWING_BYTES:
+        return stored
+    few = [row[0] for row in wanted.select(key).dropna().distinct().take(_PUSHED_KEYS + 1)]
+    if len(few) > _PUSHED_KEYS:
+        return narrowed_to(stored, wanted, key)
+    return stored.where(F.col(key).isin(few))
+
+
+def in_key_order(rows: DataFrame, key: str) -> DataFrame:
+    """The rows sorted for writing. If they are many, each file gets a range of keys of its own."""
+    if estimated_bytes(rows) > _WORTH_WRITING_BYTES:
+        rows = rows.repartitionByRange(key)
+    return rows.sortWithinPartitions(key)
+
+
 def without_keys(rows: DataFrame, unwanted: DataFrame, key: str) -> DataFrame:
     """The rows whose key is not in ``unwanted``, null keys included, shuffling few of them.
 

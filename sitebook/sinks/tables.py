@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from sitebook.operators.joins import balanced_join
+from sitebook.operators.joins import balanced_join, in_key_order, without_keys
 from sitebook.storage import Folder, publishing
 
 _FULL = "full"
@@ -25,6 +25,7 @@ class _NumberedFolders:
     def __init__(self, folder: Folder):
         self.folder = folder
         self._schema: StructType | None = None
+        self._written: set[int] = set()
 
     def exists(self, before: int | None = None) -> bool:
         """Whether anything has been stored, or had been before the version ``before``."""
@@ -46,6 +47,7 @@ class _NumberedFolders:
             with publishing(self._subfolder(version, kind)) as path:
                 rows.write.parquet(path)
             self._schema = rows.schema
+            self._written.add(version)
 
     def _load(self, versions: dict[int, str]) -> DataFrame:
         if not versions:
@@ -79,8 +81,16 @@ class VersionedTable(_NumberedFolders):
 
     def superseded(self) -> list[str]:
         """The folders that the table no longer reads, for a retention policy to remove."""
-        older = self._versions(before=min(self._live(None), default=0))
-        return [self._subfolder(version, kind).path for version, kind in older.items()]
+        return [self._subfolder(version, kind).path for version, kind in self._dead().items()]
+
+    def remove_own_superseded(self) -> None:
+        """Remove the superseded folders that this very object wrote. No others are touched."""
+        for version, kind in self._dead().items():
+            if version in self._written:
+                self._subfolder(version, kind).remove()
+
+    def _dead(self) -> dict[int, str]:
+        return self._versions(before=min(self._live(None), default=0))
 
     def _live(self, before: int | None) -> dict[int, str]:
         """The last full copy and whatever follows it."""
@@ -93,7 +103,8 @@ class KeyedTable(VersionedTable):
     """A table whose rows are replaced key by key, at the cost of writing only the new ones.
 
     It consists of a full copy and the sets of changes made since. After ``max_change_sets``
-    of those the next change writes a full copy again, which keeps reading cheap.
+    of those the next change writes a full copy again, which keeps reading cheap. Files are in key
+    order, so a few keys can be looked up without a scan, and a read shuffles few unchanged rows.
     """
 
     def __init__(self, folder: Folder, key: str, max_change_sets: int = 16):
@@ -101,6 +112,9 @@ class KeyedTable(VersionedTable):
         self.key = key
         self.max_change_sets = max_change_sets
 
+    def rewrite(self, rows: DataFrame, version: int | None = None) -> None:
+        super().rewrite(in_key_order(rows, self.key), version)
+
     def read(self, before: int | None = None) -> DataFrame:
         live = list(self._live(before).items())
         return self._apply(self._load(dict(live[:1])), [self._load(dict([v])) for v in live[1:]])
@@ -119,7 +133,8 @@ class KeyedTable(VersionedTable):
         if not live:
             self.rewrite(rows, version)
         elif len(live) <= self.max_change_sets:
-            self._publish(rows.select(*self._load(live).columns), version, _CHANGES)
+            changes = rows.select(*self._load(live).columns).sortWithinPartitions(self.key)
+            self._publish(changes, version, _CHANGES)
         else:
             self.rewrite(self._apply(self.read(version), [rows]), version)
 
@@ -129,6 +144,6 @@ class KeyedTable(VersionedTable):
         numbered = (rows.withColumn("_set", F.lit(n)) for n, rows in enumerate(change_sets))
         changes = reduce(DataFrame.unionByName, numbered)
         newest = changes.groupBy(self.key).agg(F.max("_set").alias("_set"))
-        untouched = balanced_join(stored, newest, self.key, "left_anti")
+        untouched = without_keys(stored, newest, self.key)
         replaced = balanced_join(changes, newest, [self.key, "_set"], "left_semi").drop("_set")
         return untouched.unionByName(replaced).select(*stored.columns)

@@ -6,9 +6,10 @@ from types import SimpleNamespace
 import pytest
 from pyspark.sql import functions as F
 
+from sitebook.operators import joins
 from sitebook.sinks.tables import AppendLog, KeyedTable
 from sitebook.storage import Folder, materialize, publishing, shared_folder, short_lived_steps
-from tests.support import rows_of
+from tests.support import plan_of, rows_of, settings
 
 
 def rows(spark, *values):
@@ -80,3 +81,38 @@ def test_a_repeated_version_is_ignored(spark, tmp_path):
     for version in (1, 1, 2):
         log.append(rows(spark, ("a", version)), version)
     assert rows_of(log.read()) == [("a", 1), ("a", 2)]
+
+
+@pytest.fixture
+def large_table(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(joins, "_WORTH_NARROWING_BYTES", 0)
+    monkeypatch.setattr(joins, "_WORTH_WRITING_BYTES", 0)
+    table = KeyedTable(Folder(spark, tmp_path), "key")
+    with settings(spark, {"spark.sql.adaptive.enabled": "false"}):
+        table.rewrite(spark.range(20_000).selectExpr("id * 7919 % 20000 AS key", "0 AS value"))
+        table.replace(spark.range(10).selectExpr("id AS key", "1 AS value"))
+        yield table
+
+
+def shuffled_rows(plan) -> int:
+    own = plan.metrics().get("shuffleRecordsWritten")
+    below = (plan.children().apply(at) for at in range(plan.children().size()))
+    return (own.get().value() if own.isDefined() else 0) + sum(map(shuffled_rows, below))
+
+
+def test_reading_a_keyed_table_leaves_untouched_rows_unshuffled(large_table, no_broadcast):
+    current = large_table.read()
+    assert sorted(current.collect()) == [(key, int(key < 10)) for key in range(20_000)]
+    assert 0 < shuffled_rows(current._jdf.queryExecution().executedPlan()) < 200
+
+
+def test_a_few_keys_are_looked_up_by_range_and_many_by_bitmap(spark, large_table, tmp_path):
+    stored = large_table.read_with_replaced()
+    few = joins.looked_up(stored, spark.range(9, 11).toDF("key"), "key")
+    assert "PushedFilters: [In(key" in plan_of(few)
+    assert sorted(few.collect()) == [(9, 0), (9, 1), (10, 0)]
+    assert 2_010 <= joins.looked_up(stored, spark.range(2_000).toDF("key"), "key").count() < 2_100
+
+    files = spark.read.parquet(str(min(tmp_path.iterdir()))).groupBy("_metadata.file_name")
+    ranges = sorted(row[1:] for row in files.agg(F.min("key"), F.max("key")).collect())
+    assert len(ranges) > 1 and all(a[1] < b[0] for a, b in zip(ranges, ranges[1:]))
