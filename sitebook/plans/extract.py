@@ -1,7 +1,7 @@
 """Sites joined with their owner, geolocation and district label, and shaped for export."""
 
 from collections.abc import Sequence
-from dataclasses import dataclass, replace
+from dataclasses import dataclass
 from datetime import date
 
 from pyspark.sql import DataFrame
@@ -103,20 +103,26 @@ class Enrichment:
     labels: DataFrame | None
     as_of: date
 
+    def lookups(self) -> tuple[DataFrame, DataFrame]:
+        """All that is needed of the inputs: names by ``siren`` and codes by ``siret``."""
+        return owner_names(self.legal_units), geolocation_codes(self.geolocation)
+
     def of_stock(self, records: DataFrame, keep: Sequence[str]) -> DataFrame:
         """The national extract's rows for these records, followed by their columns in ``keep``."""
-        sites = clean_establishments(records, keep=keep)
-        names, codes = owner_names(self.legal_units), geolocation_codes(self.geolocation)
-        return export_layout(_combine(sites, names, codes, self.labels, self.as_of))
+        return self.from_lookups(records, *self.lookups(), keep)
 
     def of_updates(self, records: DataFrame, keep: Sequence[str]) -> DataFrame:
         """The same for a small share of the sites, shuffling only what they need of the inputs."""
-        needed = replace(
-            self,
-            legal_units=narrowed_to(self.legal_units, records, "siren"),
-            geolocation=narrowed_to(geolocation_codes(self.geolocation), records, "siret"),
-        )
-        return needed.of_stock(records, keep)
+        names = owner_names(self.legal_units, wanted_by=records)
+        codes = narrowed_to(geolocation_codes(self.geolocation), records, "siret")
+        return self.from_lookups(records, names, codes, keep)
+
+    def from_lookups(
+        self, records: DataFrame, names: DataFrame, codes: DataFrame, keep: Sequence[str]
+    ) -> DataFrame:
+        """The same from any part of the ``lookups`` that covers the records."""
+        sites = clean_establishments(records, keep=keep)
+        return export_layout(_combine(sites, names, codes, self.labels, self.as_of))
 
 
 def with_owner_name(sites: DataFrame, names: DataFrame, keys: DataFrame | None = None) -> DataFrame:

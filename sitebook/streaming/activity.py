@@ -10,43 +10,34 @@ from pyspark.sql import functions as F
 
 from sitebook.functions.dates import interval, time_slot
 from sitebook.layout import CLOSED, EDITED_AT, POSTAL_CODE, STATE
-from sitebook.operators.joins import narrowed_to
+from sitebook.operators.joins import looked_up
 from sitebook.plans.sites import site_field
 from sitebook.sinks.tables import KeyedTable, VersionedTable
 from sitebook.storage import Folder
-from sitebook.streaming.base import StreamingJob, once_each
+from sitebook.streaming.base import OncePerUpdateJob
 
 LATE_AFTER = timedelta(hours=72)
 BURST_GAP = timedelta(minutes=30)
 
 
-class DailyActivity(StreamingJob):
+class DailyActivity(OncePerUpdateJob):
     """Counts updates, closed records and late arrivals per day of edit and department.
 
     Each batch adds its new updates to the stored counts, whatever days they fall on.
     """
 
-    def __init__(self, folder: Folder, arrival_slack: str | None = None):
-        super().__init__(folder)
-        self.arrival_slack = arrival_slack
+    def __init__(self, folder: Folder):
+        super().__init__(folder, ["received_at", EDITED_AT, POSTAL_CODE, STATE])
         self.counts = VersionedTable(folder / "counts")
 
-    def plan(self, updates: DataFrame) -> DataFrame:
-        is_late = F.col("received_at") > F.col(EDITED_AT) + interval(LATE_AFTER)
-        columns = ["received_at", EDITED_AT, POSTAL_CODE, STATE]
-        return once_each(updates, columns, self.arrival_slack).select(
-            F.to_date(EDITED_AT).alias("event_day"),
-            site_field("department"),
-            (F.col(STATE) == CLOSED).alias("is_closed"),
-            is_late.alias("is_late"),
-        )
-
-    def store(self, batch: DataFrame, version: int) -> None:
+    def store_new(self, updates: DataFrame, version: int) -> None:
         day = ["event_day", "department"]
-        counts = batch.groupBy(*day).agg(
+        is_late = F.col("received_at") > F.col(EDITED_AT) + interval(LATE_AFTER)
+        by_day = updates.groupBy(F.to_date(EDITED_AT).alias("event_day"), site_field("department"))
+        counts = by_day.agg(
             F.count("*").alias("update_count"),
-            F.count_if("is_closed").alias("closed_count"),
-            F.count_if("is_late").alias("late_count"),
+            F.count_if(F.col(STATE) == CLOSED).alias("closed_count"),
+            F.count_if(is_late).alias("late_count"),
         )
         if self.counts.exists(before=version):
             both = counts.union(self.counts.read(before=version))
@@ -57,29 +48,29 @@ class DailyActivity(StreamingJob):
         return self.counts.read()
 
 
-class OwnerEditBursts(StreamingJob):
+class OwnerEditBursts(OncePerUpdateJob):
     """Bundles each owner's edits into bursts with no pause longer than ``BURST_GAP``.
 
     A late edit may join two stored bursts. Spark's session windows would allow that only by
-    holding and re-emitting every burst for ever; here a batch rewrites its own owners only.
+    holding and re-emitting every burst for ever. Here bursts are stored per owner and day, a batch
+    rewrites only the days that it touches, and those that span midnight are joined on reading.
     """
 
-    def __init__(self, folder: Folder, arrival_slack: str | None = None):
-        super().__init__(folder)
-        self.arrival_slack = arrival_slack
-        self.bursts = KeyedTable(folder / "bursts", "siren")
+    def __init__(self, folder: Folder):
+        super().__init__(folder, ["siren", EDITED_AT, STATE])
+        self.bursts = KeyedTable(folder / "bursts", "owner_day")
 
     def plan(self, updates: DataFrame) -> DataFrame:
-        owned = updates.where(F.col("siren").isNotNull())
-        edits = once_each(owned, ["siren", EDITED_AT, STATE], self.arrival_slack)
-        return edits.select(site_field("siren"), EDITED_AT, STATE)
+        return super().plan(updates.dropna(subset="siren"))
 
-    def store(self, batch: DataFrame, version: int) -> None:
+    def store_new(self, updates: DataFrame, version: int) -> None:
+        owner_day = F.concat_ws("/", F.to_date(EDITED_AT), "siren")
+        edits = updates.withColumns({"siren": site_field("siren"), "owner_day": owner_day})
         # Edits in one gap-long slot always share a burst. Merging them first leaves the window
         # over an owner a few dozen rows per day, however many edits that owner makes.
         slot = time_slot(F.col(EDITED_AT), BURST_GAP).alias("slot")
         spans = (
-            batch.groupBy("siren", slot)
+            edits.groupBy("owner_day", "siren", slot)
             .agg(
                 F.min(EDITED_AT).alias("burst_start"),
                 F.max(EDITED_AT).alias("burst_end"),
@@ -89,23 +80,24 @@ class OwnerEditBursts(StreamingJob):
             .drop("slot")
         )
         if self.bursts.exists(before=version):
-            stored = narrowed_to(self.bursts.read(before=version), batch, "siren")
-            spans = spans.union(stored.join(batch.select("siren").distinct(), "siren", "left_semi"))
-        self.bursts.replace(_joined_up(spans), version)
+            stored = looked_up(self.bursts.read(before=version), edits, "owner_day")
+            touched = edits.select("owner_day").distinct()
+            spans = spans.unionByName(stored.join(touched, "owner_day", "left_semi"))
+        self.bursts.replace(_joined_up(spans, "owner_day", "siren"), version)
 
     def read(self) -> DataFrame:
-        return self.bursts.read()
+        return _joined_up(self.bursts.read(), "siren")
 
 
-def _joined_up(spans: DataFrame) -> DataFrame:
-    """Merge each owner's spans of edits that overlap or are at most ``BURST_GAP`` apart."""
-    in_time = Window.partitionBy("siren").orderBy("burst_start")
+def _joined_up(spans: DataFrame, *keys: str) -> DataFrame:
+    """Merge each key's spans of edits that overlap or are at most ``BURST_GAP`` apart."""
+    in_time = Window.partitionBy(*keys).orderBy("burst_start")
     last_edit = F.max("burst_end").over(in_time.rowsBetween(Window.unboundedPreceding, -1))
     continues = F.col("burst_start") <= last_edit + interval(BURST_GAP)
     return (
         spans.withColumn("opens_at", F.when(continues, None).otherwise(F.col("burst_start")))
         .withColumn("burst_start", F.max("opens_at").over(in_time))
-        .groupBy("siren", "burst_start")
+        .groupBy(*keys, "burst_start")
         .agg(
             F.max("burst_end").alias("burst_end"),
             F.sum("update_count").alias("update_count"),

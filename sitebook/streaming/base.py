@@ -1,16 +1,16 @@
 """What the streaming jobs share: the source, removal of repeats and exactly-once results."""
 
 from abc import ABC, abstractmethod
-from collections.abc import Iterator, Sequence
-from contextlib import contextmanager
+from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
-from sitebook.functions.dates import epoch_seconds
-from sitebook.storage import Folder, short_lived_steps
+from sitebook.operators.joins import looked_up
+from sitebook.sinks.tables import AppendLog
+from sitebook.storage import Folder, materialize, short_lived_steps
 
 
 def read_feed(inbox: Folder, schema: StructType) -> DataFrame:
@@ -19,38 +19,6 @@ def read_feed(inbox: Folder, schema: StructType) -> DataFrame:
     return reader.option("recursiveFileLookup", True).parquet(inbox.path)
 
 
-def once_each(updates: DataFrame, columns: Sequence[str], arrival_slack: str | None) -> DataFrame:
-    """``update_id`` and the given columns of each update, once, however late its edit time is.
-
-    Args:
-        arrival_slack: how far out of ``received_at`` order the files may be, such as "1 day".
-            Updates are then forgotten after that long, which bounds the state: a repeat keeps
-            its first arrival time, so a later one is recognised by its age. With None the files
-            may come in any order, and every update is kept.
-    """
-    if arrival_slack is None:
-        return _first_sightings(updates.select("update_id", *columns))
-    arrival = F.timestamp_seconds(epoch_seconds(F.col("received_at"))).alias("_arrival")
-    timed = updates.select("update_id", *columns, arrival).withWatermark("_arrival", arrival_slack)
-    return _first_sightings(timed).drop("_arrival")
-
-
-def _first_sightings(rows: DataFrame) -> DataFrame:
-    """Each distinct row of a stream, once, in the batch in which it first comes.
-
-    On a stream ``dropDuplicates`` shuffles every copy, so a flood of them lands in one task.
-    An aggregation merges them before the shuffle. In update mode it gives the groups that a
-    batch touches, and those that have only ever seen one batch's timestamp are new.
-    """
-    return (
-        rows.withColumn("_batch", F.current_timestamp())
-        .groupBy(*rows.columns)
-        .agg((F.min("_batch") == F.max("_batch")).alias("_is_new"))
-        .where("_is_new")
-        .drop("_is_new")
-    )
-
-
 class StreamingJob(ABC):
     """A streaming query that keeps its checkpoint and its tables in one folder.
 
@@ -77,32 +45,19 @@ class StreamingJob(ABC):
     def read(self) -> DataFrame:
         """The result so far."""
 
-    def start(self, *feeds: DataFrame, partitions: int | None = None, **trigger) -> StreamingQuery:
-        """Start or resume the job, with a trigger such as ``processingTime="1 hour"``.
-
-        ``partitions`` is the number of state partitions, by default that of a shuffle. Spark
-        fixes it at the first start, and every batch then commits a file for each.
-        """
+    def start(self, *feeds: DataFrame, **trigger) -> StreamingQuery:
+        """Start or resume the job, with a trigger such as ``processingTime="1 hour"``."""
         self.prepare()
-        writer = self.plan(*feeds).writeStream.outputMode("update")
+        writer = self.plan(*feeds).writeStream.foreachBatch(self._on_batch)
         writer = writer.option("checkpointLocation", (self.folder / "checkpoint").path)
-        if trigger:
-            writer = writer.trigger(**trigger)
+        return (writer.trigger(**trigger) if trigger else writer).start()
 
-        # No job emits on a watermark, so a batch without data would only cost time.
-        settings = {"spark.sql.streaming.noDataMicroBatches.enabled": "false"}
-        if partitions:
-            settings["spark.sql.shuffle.partitions"] = str(partitions)
-        with _query_settings(self.folder.spark, settings):
-            return writer.foreachBatch(self._on_batch).start()
-
-    def catch_up(self, *feeds: DataFrame, partitions: int | None = None) -> None:
+    def catch_up(self, *feeds: DataFrame) -> None:
         """Process what has arrived since the last stop, and stop again."""
-        self.start(*feeds, partitions=partitions, availableNow=True).awaitTermination()
+        self.start(*feeds, availableNow=True).awaitTermination()
 
     def _on_batch(self, batch: DataFrame, batch_id: int) -> None:
-        # Counting runs the whole batch exactly once. That commits its state even if every
-        # write is skipped, and gives the joins that follow a measured size.
+        # Counting reads the batch once, and gives the joins that follow a measured size.
         batch.persist().count()
         try:
             with short_lived_steps():
@@ -111,14 +66,32 @@ class StreamingJob(ABC):
             batch.unpersist()
 
 
-@contextmanager
-def _query_settings(spark: SparkSession, settings: dict[str, str]) -> Iterator[None]:
-    """Settings for a query started in the block, which copies them from the session."""
-    previous = {name: spark.conf.get(name) for name in settings}
-    try:
-        for name, value in settings.items():
-            spark.conf.set(name, value)
-        yield
-    finally:
-        for name, value in previous.items():
-            spark.conf.set(name, value)
+class OncePerUpdateJob(StreamingJob):
+    """A job that acts on each update once, in whatever order and however late it is delivered.
+
+    There is no watermark. The ids seen so far are logged by the day of ``received_at``, which all
+    copies of an update share, so a batch reads only its own days of the log.
+    """
+
+    def __init__(self, folder: Folder, columns: Sequence[str]):
+        super().__init__(folder)
+        self.columns = columns
+        self.seen = AppendLog(folder / "seen")
+
+    @abstractmethod
+    def store_new(self, updates: DataFrame, version: int) -> None:
+        """Like ``store``, for the ``update_id`` and the job's columns of updates not seen before."""
+
+    def plan(self, updates: DataFrame) -> DataFrame:
+        day = F.unix_date(F.to_date("received_at")).alias("arrival_day")
+        return updates.select("update_id", *self.columns, day)
+
+    def store(self, batch: DataFrame, version: int) -> None:
+        new = batch.distinct()
+        if self.seen.exists(before=version):
+            seen = looked_up(self.seen.read(before=version), batch, "arrival_day")
+            new = new.join(seen, "update_id", "left_anti")
+        new = materialize(new)
+        self.store_new(new.drop("arrival_day"), version)
+        ids = new.select("arrival_day", "update_id")
+        self.seen.append(ids.sortWithinPartitions("arrival_day"), version)

@@ -5,32 +5,36 @@ from pyspark.sql import functions as F
 
 from sitebook.layout import REQUIRED_ESTABLISHMENT_COLUMNS
 from sitebook.operators.columns import lead_with
-from sitebook.operators.joins import narrowed_to
+from sitebook.operators.joins import looked_up
 from sitebook.plans.extract import Enrichment, with_district_label
 from sitebook.plans.sites import active, districts, site_field, sites
-from sitebook.sinks.tables import AppendLog
+from sitebook.sinks.tables import AppendLog, KeyedTable
 from sitebook.storage import Folder
-from sitebook.streaming.base import StreamingJob, once_each
+from sitebook.streaming.base import OncePerUpdateJob, StreamingJob
 
 
-class EnrichedUpdates(StreamingJob):
+class EnrichedUpdates(OncePerUpdateJob):
     """Appends the extract rows of every update to a Parquet table.
 
     The joins run per batch and not as stream-static joins, which would aggregate and shuffle
-    the national tables again for each batch instead of just the keys that it names.
+    the national tables again for each batch. Those are reduced and stored once, at the first start,
+    and a batch looks up just the keys that it names.
     """
 
-    def __init__(self, folder: Folder, enrichment: Enrichment, arrival_slack: str | None = None):
-        super().__init__(folder)
+    def __init__(self, folder: Folder, enrichment: Enrichment):
+        super().__init__(folder, REQUIRED_ESTABLISHMENT_COLUMNS)
         self.enrichment = enrichment
-        self.arrival_slack = arrival_slack
+        self.lookups = KeyedTable(folder / "names", "siren"), KeyedTable(folder / "codes", "siret")
         self.rows = AppendLog(folder / "extract_rows")
 
-    def plan(self, updates: DataFrame) -> DataFrame:
-        return once_each(updates, REQUIRED_ESTABLISHMENT_COLUMNS, self.arrival_slack)
+    def prepare(self) -> None:
+        for table, rows in zip(self.lookups, self.enrichment.lookups()):
+            table.rewrite(rows, version=0)
 
-    def store(self, batch: DataFrame, version: int) -> None:
-        enriched = self.enrichment.of_updates(batch, keep=["update_id"])
+    def store_new(self, updates: DataFrame, version: int) -> None:
+        keys = updates.select(site_field("siren"), site_field("siret"))
+        needed = (looked_up(table.read(), keys, table.key) for table in self.lookups)
+        enriched = self.enrichment.from_lookups(updates, *needed, keep=["update_id"])
         self.rows.append(lead_with(enriched, ["update_id"]), version)
 
     def read(self) -> DataFrame:
@@ -40,7 +44,8 @@ class EnrichedUpdates(StreamingJob):
 class NewDistrictLeads(StreamingJob):
     """Announces each active, public district site that the stock lacks, on its first update.
 
-    The table of leads is also the job's memory of what it has announced.
+    The district sirets that the stock lacks are stored once, at the first start. The table of leads
+    is also the job's memory of what it has announced.
     """
 
     def __init__(
@@ -54,25 +59,26 @@ class NewDistrictLeads(StreamingJob):
         self.establishments = establishments
         self.geolocation = geolocation
         self.labels = labels
+        self.awaited = KeyedTable(folder / "awaited", "siret")
         self.leads = AppendLog(folder / "leads")
 
+    def prepare(self) -> None:
+        unknown = districts(self.geolocation).join(sites(self.establishments), "siret", "left_anti")
+        self.awaited.rewrite(unknown, version=0)
+
     def plan(self, updates: DataFrame) -> DataFrame:
         sighting = F.struct("received_at", "update_id", *map(site_field, ("siren", "code_postal")))
         public = active(updates).where(site_field("is_public"))
         return public.select(site_field("siret"), sighting.alias("sighting"))
 
     def store(self, batch: DataFrame, version: int) -> None:
-        known = self.establishments.select(site_field("siret"))
+        awaited = looked_up(self.awaited.read(), batch, "siret")
         if self.leads.exists(before=version):
-            known = known.union(self.leads.read(before=version).select("siret"))
-        leads = (
-            batch.groupBy("siret")
-            .agg(F.min("sighting").alias("first"))
-            .join(sites(narrowed_to(known, batch, "siret")), "siret", "left_anti")
-            .join(districts(narrowed_to(self.geolocation, batch, "siret")), "siret")
-            .select("siret", "first.*", "qpv_code")
-        )
-        labelled = with_district_label(leads, self.labels)
+            announced = looked_up(self.leads.read(before=version), batch, "siret")
+            awaited = awaited.join(announced, "siret", "left_anti")
+        firsts = batch.groupBy("siret").agg(F.min("sighting").alias("first"))
+        leads = firsts.join(awaited, "siret").select("siret", "first.*", "qpv_code")
+        labelled = with_district_label(leads, self.labels).sortWithinPartitions("siret")
         self.leads.append(lead_with(labelled, ["siret", "update_id"]), version)
 
     def read(self) -> DataFrame:

@@ -21,9 +21,6 @@ from sitebook.streaming.successions import ConfirmedSuccessions
 
 DEFAULT_BATCHES = 3
 
-# A replay delivers strictly in order of arrival, so any slack at all loses nothing.
-_REPLAY_SLACK = "1 hour"
-
 
 def stream_enrich_updates(
     spark: SparkSession,
@@ -36,7 +33,7 @@ def stream_enrich_updates(
     """Enrich each arriving site record and append it to a table of extract rows."""
     register = Register(spark, data_dir)
     enrichment = Enrichment(register.legal_units, register.geolocation, register.labels, as_of)
-    job = EnrichedUpdates(output_folder(spark, output_dir, "enriched"), enrichment, _REPLAY_SLACK)
+    job = EnrichedUpdates(output_folder(spark, output_dir, "enriched"), enrichment)
     return replay(job, _updates(register), batches=batches)
 
 
@@ -61,7 +58,7 @@ def stream_daily_activity(
     output_dir: str | None = None,
 ) -> DataFrame:
     """Monitor the feed's edits, closed records and late arrivals per day and department."""
-    job = DailyActivity(output_folder(spark, output_dir, "activity"), _REPLAY_SLACK)
+    job = DailyActivity(output_folder(spark, output_dir, "activity"))
     return replay(job, _updates(Register(spark, data_dir)), batches=batches)
 
 
@@ -100,7 +97,7 @@ def stream_owner_edit_bursts(
     output_dir: str | None = None,
 ) -> DataFrame:
     """Bundle each owner's edits into bursts, so that a reorganisation makes one notice."""
-    job = OwnerEditBursts(output_folder(spark, output_dir, "bursts"), _REPLAY_SLACK)
+    job = OwnerEditBursts(output_folder(spark, output_dir, "bursts"))
     return replay(job, _updates(Register(spark, data_dir)), batches=batches)
 
 

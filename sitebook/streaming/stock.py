@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from sitebook.layout import ACTIVE, CLOSED, EDITED_AT, STATE
 from sitebook.maintenance.records import VERSION, stock_records
-from sitebook.operators.joins import balanced_join, narrowed_to
+from sitebook.operators.joins import balanced_join, looked_up
 from sitebook.operators.sequences import greatest_before, with_running
 from sitebook.plans.sites import site_field
 from sitebook.sinks.tables import AppendLog, KeyedTable, VersionedTable
@@ -116,7 +116,7 @@ def _greatest_record(records: DataFrame, name: str = "record") -> DataFrame:
 def _known_records(table: KeyedTable, batch: DataFrame, version: int) -> DataFrame:
     """The record ``known`` before this version, for at least the sirets of the batch."""
     stored = table.read_with_replaced(before=version)
-    return _greatest_record(narrowed_to(stored, batch, "siret"), "known")
+    return _greatest_record(looked_up(stored, batch, "siret"), "known")
 
 
 def _beats(other: Column) -> Column:

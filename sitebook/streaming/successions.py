@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from sitebook.functions.dates import interval, time_slot
 from sitebook.functions.text import as_text
 from sitebook.layout import EDITED_AT, LINK_EDITED_AT, PREDECESSOR, SUCCESSOR
-from sitebook.operators.joins import balanced_join, narrowed_to
+from sitebook.operators.joins import balanced_join, looked_up, narrowed_to
 from sitebook.plans.sites import site_field
 from sitebook.sinks.tables import AppendLog
 from sitebook.storage import Folder, materialize
@@ -22,7 +22,7 @@ class ConfirmedSuccessions(StreamingJob):
 
     Either side may come first, by any margin, so nothing can ever be forgotten. Spark's own
     join of two streams would hold it all in its state, a busy site's share in a single task.
-    Here both sides are kept in a Parquet log, and each batch is joined with what it needs of it.
+    Here both sides are kept in a Parquet log by slot of time, and a batch reads the slots in reach.
     """
 
     def __init__(self, folder: Folder):
@@ -54,7 +54,8 @@ class ConfirmedSuccessions(StreamingJob):
             sightings.groupBy(*batch.columns).agg(F.bool_and("is_new").alias("is_new"))
         )
         new, known = events.where("is_new"), events.where(~F.col("is_new"))
-        self.events.append(new.drop("is_new"), version)
+        by_slot = new.select(*batch.columns, _own_slot()).sortWithinPartitions("slot")
+        self.events.append(by_slot, version)
         self.pairs.append(_confirmed(new, events).union(_confirmed(known, new)), version)
 
     def read(self) -> DataFrame:
@@ -73,8 +74,8 @@ def _close_to(logged: DataFrame, batch: DataFrame) -> DataFrame:
     """At least the logged events that an event of the batch may repeat or pair with."""
     site_slot = F.xxhash64("new_siret", "slot")
     wanted = batch.select("new_siret", _slots_in_reach()).withColumn("key", site_slot)
-    keyed = logged.select("*", _own_slot()).withColumn("key", site_slot)
-    return narrowed_to(keyed, wanted, "key").select(*logged.columns)
+    keyed = looked_up(logged, wanted, "slot").withColumn("key", site_slot)
+    return narrowed_to(keyed, wanted, "key").select(*batch.columns)
 
 
 def _confirmed(link_events: DataFrame, update_events: DataFrame) -> DataFrame:

@@ -1,5 +1,9 @@
 """Streaming jobs under crashes, redelivered rows and files that come out of order."""
 
+import shutil
+from pathlib import Path
+
+import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
@@ -10,6 +14,7 @@ from sitebook.maintenance.records import arrival_batch
 from sitebook.plans.extract import Enrichment
 from sitebook.statements import statement
 from sitebook.storage import Folder
+from sitebook.streaming import jobs
 from sitebook.streaming.activity import DailyActivity, OwnerEditBursts
 from sitebook.streaming.base import read_feed
 from sitebook.streaming.extract import EnrichedUpdates, NewDistrictLeads
@@ -82,28 +87,16 @@ def test_no_row_is_lost_or_doubled(spark, register, tmp_path, monkeypatch, name)
     )
 
 
-def test_an_arrival_slack_bounds_the_state_and_still_catches_old_repeats(spark, register, tmp_path):
-    feed, inbox = register.updates, Folder(spark, tmp_path / "inbox")
-    job = DailyActivity(Folder(spark, tmp_path / "job"), arrival_slack="1 day")
-
-    for _ in range(3):
-        feed.write.mode("append").parquet(inbox.path)
-        query = job.start(read_feed(inbox, feed.schema), availableNow=True)
-        query.awaitTermination()
-
-    kept = sum(operator.numRowsTotal for operator in query.lastProgress.stateOperators)
-    assert 0 < kept < feed.select("update_id").distinct().count() / 4
-    sql = statement("sitebook.streaming", "stream_daily_activity")
-    assert_matches_statement(job.read(), sql, register.data_dir)
-
-
-def test_copies_of_an_update_are_merged_before_the_shuffle(spark, register, tmp_path, capsys):
-    inbox = Folder(spark, tmp_path / "inbox")
-    register.updates.write.parquet(inbox.path)
-    job = DailyActivity(Folder(spark, tmp_path / "job"))
-    query = job.start(read_feed(inbox, register.updates.schema), availableNow=True)
-    query.awaitTermination()
+@pytest.mark.parametrize(
+    "name", ["stream_enrich_updates", "stream_daily_activity", "stream_owner_edit_bursts"]
+)
+def test_a_job_resumed_with_earlier_updates_counts_each_once(spark, register, tmp_path, name):
+    partial = Path(shutil.copytree(register.data_dir, tmp_path / "later half"))
+    feed = pq.read_table(partial / "establishment_updates.parquet").sort_by("received_at")
+    pq.write_table(feed.slice(len(feed) // 2), partial / "establishment_updates.parquet")
 
-    query.explain()
+    for data_dir in (str(partial), register.data_dir):
+        result = getattr(jobs, name)(spark, data_dir, batches=2, output_dir=str(tmp_path / "job"))
 
-    assert "partial_min" in capsys.readouterr().out.rpartition("Exchange")[2]
+    assert_matches_statement(result, statement("sitebook.streaming", name), register.data_dir)
+    assert not (tmp_path / "job/checkpoint/state").exists()
