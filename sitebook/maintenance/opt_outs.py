@@ -1,15 +1,19 @@
 """A stored contact list from which sites are deleted when their owners opt out."""
 
+import logging
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from sitebook.layout import OPTED_OUT
 from sitebook.maintenance.records import VERSION, all_records, current_records
-from sitebook.operators.joins import balanced_join, narrowed_to
+from sitebook.operators.joins import balanced_join, narrowed_to, without_keys
 from sitebook.plans.sites import site_field, sites
 from sitebook.sinks.tables import AppendLog, VersionedTable
 from sitebook.storage import Folder
 
+log = logging.getLogger(__name__)
+
 
 class ContactStore:
     """The table ``contacts``, one row per site, and the log of sirets ``deleted`` from it."""
@@ -26,8 +30,9 @@ class ContactStore:
         """Delete the sites whose current record, or whose owner, has opted out.
 
         The sirets are logged first and the table is then rewritten without any logged siret,
-        so a purge that stops in between is completed by the next one. The new files hold no
-        trace of the deleted rows; ``table.superseded()`` names the old ones.
+        so a purge that stops in between is completed by the next one. With nothing to delete, the
+        table is not written again. Old versions are erased if this run wrote them; those of
+        earlier runs are named in a warning, and by ``table.superseded()``.
         """
         contacts = self.table.read()
         hidden_units = legal_units.where(F.col("statutDiffusionUniteLegale") == OPTED_OUT)
@@ -40,7 +45,12 @@ class ContactStore:
             doomed = doomed.join(self.deleted.read(), "siret", "left_anti")
 
         self.deleted.append(doomed)
-        self.table.rewrite(contacts.join(self.deleted.read(), "siret", "left_anti"))
+        deleted = self.deleted.read()
+        if not narrowed_to(contacts, deleted, "siret").join(deleted, "siret").isEmpty():
+            self.table.rewrite(without_keys(contacts, deleted, "siret"))
+        self.table.remove_own_superseded()
+        for path in self.table.superseded():
+            log.warning("%s still holds purged contacts and should be removed", path)
 
     def read(self) -> DataFrame:
         return self.table.read()

@@ -117,6 +117,22 @@ def test_an_interrupted_purge_is_completed_and_logs_each_site_once(spark, tmp_pa
         assert rows_of(store.deleted.read()) == [("hid later",), ("hidden",), ("owner hid",)]
 
 
+def test_a_purge_erases_the_copies_of_its_run_and_writes_no_needless_one(spark, tmp_path, caplog):
+    sites = stock(dict(siret="public"), dict(siret="later"), dict(siret="hidden", diffusion="P"))
+    store = ContactStore(Folder(spark, tmp_path))
+    store.load(sites)
+    for _ in range(2):
+        store.purge(sites, updates(), units())
+        assert [path.name for path in (tmp_path / "contacts").iterdir()] == ["0000000001-full"]
+    on_disk = spark.read.parquet(f"{tmp_path}/contacts/*")
+    assert rows_of(on_disk, "siret") == [("later",), ("public",)]
+
+    feed = updates(dict(id=1, siret="later", diffusion="P", edited=NEW))
+    ContactStore(Folder(spark, tmp_path)).purge(sites, feed, units())
+    assert (tmp_path / "contacts/0000000001-full").exists()
+    assert "0000000001-full still holds purged contacts" in caplog.text
+
+
 def test_the_changes_turn_the_old_list_of_prospects_into_the_new_one(spark, awkward_delivery):
     register = Register(spark, awkward_delivery)
     sites, feed, places = register.establishments, register.updates, register.geolocation
