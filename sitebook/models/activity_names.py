@@ -1,21 +1,19 @@
 """A company's line of business, guessed from the words of its name."""
 
-from pyspark.ml.classification import NaiveBayes
-from pyspark.ml.feature import CountVectorizer, StringIndexer
-from pyspark.sql import DataFrame
+import math
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from sitebook.functions.codes import activity_division
 from sitebook.functions.text import as_text
+from sitebook.operators.joins import balanced_join
 from sitebook.plans.sites import site_field
 from sitebook.storage import materialize
 
 # Rarer words are mostly proper names, which say nothing about the next company.
 _MIN_NAMES_PER_WORD = 3
 
-# The model has one weight per word and division, so this bounds its size.
-_VOCABULARY_SIZE = 100_000
-
 
 def divisions_from_names(legal_units: DataFrame) -> DataFrame:
     """Each named company's ``predicted_division``, from a naive Bayes model of its words.
@@ -43,21 +41,60 @@ def divisions_from_names(legal_units: DataFrame) -> DataFrame:
 
 
 def _with_prediction(companies: DataFrame) -> DataFrame:
+    """The model is a table with a row per word, so the vocabulary may be of any size.
+
+    With add-one smoothing, a division's score is its log prior, plus log(1 + count) for each known
+    word of the name, less the log of its smoothed total for each of those words.
+    """
     training = companies.where(F.col("split_name") == "train")
-    if training.isEmpty():
+    # Divisions are two-character codes, about a hundred in all.
+    sizes = training.groupBy("known_division").count().orderBy(F.desc("count"), "known_division")
+    sizes = dict(sizes.collect())
+    if not sizes:
         return companies.withColumn("predicted_division", F.lit(None).cast("string"))
 
-    divisions = StringIndexer(inputCol="known_division", outputCol="label").fit(training)
-    vocabulary = CountVectorizer(
-        inputCol="words",
-        outputCol="features",
-        minDF=_MIN_NAMES_PER_WORD,
-        vocabSize=_VOCABULARY_SIZE,
-    ).fit(training)
-    if not vocabulary.vocabulary:
-        return companies.withColumn("predicted_division", F.lit(divisions.labels[0]))
-
-    model = NaiveBayes().fit(vocabulary.transform(divisions.transform(training)))
-    scored = model.transform(vocabulary.transform(companies))
-    predicted = F.get(F.lit(divisions.labels), F.col("prediction").cast("int"))
-    return scored.withColumn("predicted_division", predicted)
+    vocabulary = materialize(_word_counts(training))
+    totals = dict(vocabulary.select(F.explode("counts")).groupBy("key").sum("value").collect())
+    known_words = max(vocabulary.count(), 1)
+    divisions = F.lit(list(sizes))
+    priors = F.lit([math.log(size) for size in sizes.values()])
+    costs = F.lit([math.log(totals.get(division, 0) + known_words) for division in sizes])
+
+    def score(division: Column, at: Column) -> Column:
+        def with_word(total: Column, counts: Column) -> Column:
+            return total + F.log1p(F.zeroifnull(F.try_element_at(counts, division))) - costs[at]
+
+        return F.aggregate("evidence", priors[at], with_word)
+
+    def standing(division: Column, at: Column) -> Column:
+        return F.struct((-score(division, at)).alias("loss"), at.alias("at"))
+
+    mentions = companies.select("siren", F.explode("words").alias("word"))
+    evidence = balanced_join(mentions, vocabulary, "word", "inner", spread_by=["siren"])
+    # Sorted, so that the same name always adds up to the same scores.
+    words = F.array_sort(
+        F.collect_list(F.struct("word", "counts")),
+        lambda a, b: F.when(a.word < b.word, -1).otherwise(1),
+    )
+    best = F.array_min(F.transform(divisions, standing))["at"]
+    predictions = (
+        evidence.groupBy("siren")
+        .agg(words["counts"].alias("evidence"))
+        .select("siren", F.get(divisions, best).alias("predicted_division"))
+    )
+    commonest = next(iter(sizes))
+    return companies.join(predictions, "siren", "left").fillna({"predicted_division": commonest})
+
+
+def _word_counts(training: DataFrame) -> DataFrame:
+    """Each ``word`` that is common enough, with the ``counts`` of its names by division."""
+    pairs = training.select("known_division", F.explode("words").alias("word"))
+    counts = F.map_from_entries(F.collect_list(F.struct("known_division", "count")))
+    return (
+        pairs.groupBy("word", "known_division")
+        .count()
+        .groupBy("word")
+        .agg(counts.alias("counts"), F.sum("count").alias("names"))
+        .where(F.col("names") >= _MIN_NAMES_PER_WORD)
+        .drop("names")
+    )

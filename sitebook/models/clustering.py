@@ -9,7 +9,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from sitebook.layout import ACTIVITY
-from sitebook.operators.point_index import grid_index
 from sitebook.plans.sites import active, district_sites, located_sites
 from sitebook.storage import materialize
 
@@ -17,10 +16,6 @@ from sitebook.storage import materialize
 _STARTS = 3
 _MAX_ITERATIONS = 100
 
-# Territories are fitted on at most this many weighted points, merged on ever coarser grids.
-FIT_POINTS = 50_000
-_FINEST_CELL_M = 50.0
-
 
 def district_types(
     establishments: DataFrame, geolocation: DataFrame, types: int, min_sites: int
@@ -47,45 +42,21 @@ def district_types(
     return typed.selectExpr("qpv_code", "site_count", "cluster AS zone_type")
 
 
-def territories(
-    establishments: DataFrame, geolocation: DataFrame, teams: int, fit_points: int = FIT_POINTS
-) -> DataFrame:
-    """A compact ``territory`` for each active district site with a mainland point.
-
-    K-means reads its points once per iteration, so close sites are first merged into their
-    centre of mass. Every site still weighs in, and is then assigned by its own point.
-    """
+def territories(establishments: DataFrame, geolocation: DataFrame, teams: int) -> DataFrame:
+    """A compact ``territory`` for each active district site with a mainland point."""
     located = materialize(
         located_sites(active(establishments), geolocation).dropna(subset="qpv_code")
     )
-    point = F.array("x", "y").alias("point")
-    masses = _centres_of_mass(located, max(fit_points, 100 * teams)).select(point, "count")
-    divided = with_clusters(located.select("*", point), "point", teams, masses)
+    divided = with_clusters(located.withColumn("point", F.array("x", "y")), "point", teams)
     return divided.selectExpr("siret", "x", "y", "cluster AS territory")
 
 
-def _centres_of_mass(points: DataFrame, at_most: int) -> DataFrame:
-    """``x``, ``y`` and the ``count`` of the points per cell, on a grid just coarse enough."""
-    masses, side = materialize(points.groupBy("x", "y").count()), _FINEST_CELL_M
-    count = F.sum("count")
-    while masses.count() > at_most:
-        cells = masses.groupBy(*(grid_index(F.col(axis), side) for axis in "xy"))
-        means = ((F.sum(F.col(axis) * F.col("count")) / count).alias(axis) for axis in "xy")
-        masses = materialize(cells.agg(*means, count.alias("count")).select("x", "y", "count"))
-        side *= 3
-    return masses
-
-
-def with_clusters(
-    rows: DataFrame, column: str, clusters: int, masses: DataFrame | None = None
-) -> DataFrame:
+def with_clusters(rows: DataFrame, column: str, clusters: int) -> DataFrame:
     """Add a ``cluster`` numbered from 0, by k-means on a column of equally long number lists.
 
-    The fit runs on ``masses``, which has that column and a ``count``. By default these are the
-    distinct values of the rows. Equal rows always share a cluster.
+    The fit runs on all distinct values, weighted by their rows. Equal rows share a cluster.
     """
-    if masses is None:
-        masses = materialize(rows.groupBy(column).count())
+    masses = materialize(rows.groupBy(column).count())
     features = array_to_vector(F.col(column)).alias("features")
     points = masses.select(features, "count")
     wanted = min(clusters, points.count())

@@ -10,7 +10,7 @@ from sitebook.analytics.demography import survives
 from sitebook.functions.dates import DAYS_PER_YEAR
 from sitebook.layout import ACTIVE, CLOSED, PLACEHOLDER_YEAR, STATE
 from sitebook.models.traits import site_traits
-from sitebook.plans.sites import site_field
+from sitebook.plans.sites import known_statuses, site_field
 
 _COHORT_YEARS = 5
 _Z_95 = 1.959964
@@ -26,25 +26,29 @@ def matched_survival_effect(
     """Per horizon, the survival of district sites less that of like sites outside.
 
     This is coarsened exact matching (Iacus, King and Porro, 2012). Sites are alike if they
-    share activity, legal form, staff band and five-year cohort. The ``effect`` averages the
-    differences within such strata over the district sites, and ``crude_difference`` is what
-    a comparison without matching would claim. Traits that the register lacks can still bias it.
+    share department, activity, legal form, staff band and five-year cohort. The ``effect``
+    averages the differences within such strata over the district sites, and ``crude_difference``
+    is what a comparison without matching would claim. Traits that the register lacks can still
+    bias it.
 
     A site counts for a horizon once it could have reached it. Sites whose state or closure day
-    is unknown are left out, since they would all pass for survivors.
+    is unknown are left out, since they would all pass for survivors, and so are those whose
+    district status is unknown, which would all pass for sites outside.
     """
     state = F.col(STATE)
     outcome_known = (state == ACTIVE) | ((state == CLOSED) & site_field("closed").isNotNull())
     horizon = F.col("horizon_years")
     observed = (
         site_traits(establishments.where(outcome_known), legal_units, geolocation)
+        .join(known_statuses(geolocation), "siret", "left_semi")
         .where(F.year("created") > PLACEHOLDER_YEAR)
         .withColumn("horizon_years", F.explode(F.lit(list(horizons))))
         .where(F.datediff(F.lit(as_of), "created") >= DAYS_PER_YEAR * horizon)
     )
     inside = F.col("is_qpv")
     cohort = F.floor(F.year("created") / _COHORT_YEARS)
-    strata = observed.groupBy(horizon, "division", "legal_form", "staff_band", cohort).agg(
+    traits = ("department", "division", "legal_form", "staff_band", cohort)
+    strata = observed.groupBy(horizon, *traits).agg(
         F.count_if(inside).alias("inside"),
         F.count_if(~inside).alias("outside"),
         F.count_if(inside & survives(horizon)).alias("alive_inside"),

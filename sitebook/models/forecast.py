@@ -6,7 +6,6 @@ from pyspark.sql import functions as F
 from sitebook.plans.sites import sites
 from sitebook.storage import materialize
 
-_HISTORY_YEARS = 10
 _MONTHS = range(1, 13)
 
 # What a year counts for against the next. Departments drift, while seasons hardly do.
@@ -68,12 +67,11 @@ def monthly_forecast(establishments: DataFrame, year: int) -> DataFrame:
 def _monthly_history(establishments: DataFrame, year: int) -> DataFrame:
     """``openings`` by ``years_back`` and ``month``, with all twelve months for each department."""
     years_back = year - F.year("created")
-    in_history = years_back.between(0, _HISTORY_YEARS)
     by_month = [F.count_if(F.month("created") == month) for month in _MONTHS]
     return (
         sites(establishments, "department", "created")
         .dropna(subset="department")
-        .groupBy("department", F.when(in_history, years_back).alias("years_back"))
+        .groupBy("department", F.when(years_back >= 0, years_back).alias("years_back"))
         .agg(F.array(*by_month).alias("by_month"))
         .select("department", "years_back", F.posexplode("by_month").alias("position", "openings"))
         .withColumn("month", F.col("position") + 1)

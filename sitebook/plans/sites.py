@@ -91,6 +91,12 @@ def smallest_district() -> Column:
     return F.min(F.when(names_district(code), code))
 
 
+def known_statuses(geolocation: DataFrame) -> DataFrame:
+    """Each siret that has any district code, with a ``qpv_code`` that is null if it is outside."""
+    coded = geolocation.where(F.col("plg_qp24") != "")
+    return coded.groupBy("siret").agg(smallest_district().alias("qpv_code"))
+
+
 def has_mainland_point() -> Column:
     """Whether a geolocation row holds a usable Lambert-93 position."""
     return (F.col("epsg") == MAINLAND_EPSG) & finite(F.col("x")) & finite(F.col("y"))

@@ -169,9 +169,9 @@ def test_territories_are_compact(spark):
     assert_compact(sites[["x", "y"]].to_numpy(), sites.territory.to_numpy(), 20, 0.04)
 
 
-def test_territories_fitted_on_merged_points_are_as_compact_and_hold_every_site(spark):
+def test_territories_of_many_points_are_compact_and_hold_every_site(spark):
     register = Register(spark, delivery("sf0.1"))
-    sites = territories(register.establishments, register.geolocation, 20, fit_points=2_000)
+    sites = territories(register.establishments, register.geolocation, 20)
     sites = sites.toPandas()
     expected = exact("SELECT siret, x, y FROM located_sites WHERE is_qpv", register.data_dir)
 
@@ -245,12 +245,12 @@ def test_matching_removes_a_difference_that_comes_from_the_activity():
         dict(siret="in-unmatched", activity="01.17K"),
         dict(siret="in-unknown", state="F", since="n/a"),
     ]
-    codes = positions(
-        *(
-            dict(siret=row["siret"], zone="QN07801A")
-            for row in rows if row["siret"].startswith("in")
-        )
-    )
+    zones = {"in": "QN07801A", "out": "HZ"}
+    codes = positions(*(dict(siret=r["siret"], zone=zones[r["siret"].split("-")[0]]) for r in rows))
+    # Neither sites of unknown status nor those of another department are comparable.
+    rows += [dict(siret=f"unlocated-{n}", state="F", since="2016-02-01") for n in range(50)]
+    rows += [dict(siret="elsewhere", postal="01000", state="F", since="2016-02-01")]
+    codes = codes.union(positions(dict(siret="elsewhere"), dict(siret="unlocated-0", zone="")))
 
     first, third = sorted(
         matched_survival_effect(stock(*rows), units(), codes, [1, 3], STOCK_DATE).collect()
