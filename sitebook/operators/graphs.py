@@ -6,11 +6,12 @@ step and the plan does not grow. Hubs are handled by salted joins.
 """
 
 from collections.abc import Iterator
+from functools import reduce
 from itertools import count, islice
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from sitebook.operators.joins import balanced_join
@@ -140,43 +141,60 @@ def least_upstream(links: DataFrame, values: DataFrame) -> DataFrame:
 
     Values flow one link per pass while the links are shortened: a link from a node with no
     source has delivered all it can and is dropped, and one from a node with a single source
-    moves back to that source. Chains halve in each pass, and the links never multiply. Where
-    every node has several sources, a node also asks the origin of its value for a better one,
-    which leaps ever farther as long as values fall upstream.
+    moves back to that source. Chains halve in each pass, and the links never multiply. A node with
+    several sources also keeps a leap: it asks an ancestor, and next time the one that the ancestor
+    asked, so a run of mergers halves too. Nodes that neither ask nor are asked are set aside.
     """
     linked = links.select(F.explode(F.array("source", "target")).alias("node")).distinct()
-    signed = F.when(F.col("value").isNotNull(), F.struct("value", F.col("node").alias("origin")))
-    own = values.join(linked, "node", "left_semi").select(
-        "node", signed.alias("best"), F.lit(False).alias("was_known")
-    )
+    own = values.join(linked, "node", "left_semi").selectExpr("node", "value AS best")
     incoming = links.select(
         F.col("target").alias("node"), F.nullif("source", "target").alias("source")
-    )
-    # A node has a row for the value that `was_known` to it before the last pass, and a row per
-    # link with the value that came over it. Each names the `source`, if any, to ask for more.
-    flows = materialize(own.unionByName(incoming.distinct(), allowMissingColumns=True))
-    is_link = F.col("was_known").isNull()
+    ).distinct()
+    # A node has a row of the kind `known` with its value before the last pass, and one for each
+    # `link` and `leap` with the value that came over it and the `source`, if any, to ask next.
+    flows = own.unionByName(incoming.withColumn("kind", F.lit("link")), allowMissingColumns=True)
+    flows, finished = materialize(flows), []
+
+    def of(kind: str, column: str) -> Column:
+        return F.when(F.col("kind") == kind, F.col(column))
+
     while True:
-        earlier = F.min(F.when(F.col("was_known"), F.col("best")))
-        nodes = flows.groupBy("node").agg(
+        asking = flows.dropna(subset="source").select("node", "source", "kind")
+        asked = asking.selectExpr("source AS node", "true AS is_asked")
+        nodes = flows.unionByName(asked, allowMissingColumns=True).groupBy("node").agg(
             F.min("best").alias("best"),
-            (~F.min("best").eqNullSafe(earlier)).alias("improved"),
-            F.min(F.when(is_link, F.col("source"))).alias("first_source"),
-            F.max(F.when(is_link, F.col("source"))).alias("last_source"),
+            (~F.min("best").eqNullSafe(F.min(of("known", "best")))).alias("improved"),
+            F.min(of("link", "source")).alias("first_source"),
+            F.max(of("link", "source")).alias("last_source"),
+            F.min(F.when(F.col("kind") != "link", F.col("source"))).alias("leap"),
+            F.max("is_asked").alias("is_asked"),
         )
         is_merger = F.col("first_source") != F.col("last_source")
-        shortened = F.when(is_merger, F.col("source")).otherwise(F.col("first_source"))
-        still_open = F.when(is_link, F.nullif(shortened, F.col("node")))
-        deliveries = balanced_join(
-            flows.dropna(subset="source").select("node", "source", "was_known"),
-            nodes.withColumnRenamed("node", "source"),
-            "source",
-            "inner",
-            spread_by=["node"],
-        ).select("node", "best", still_open.alias("source"))
-
-        leap = F.when(is_merger, F.nullif("best.origin", "node")).alias("source")
-        known = nodes.select("node", "best", "improved", F.lit(True).alias("was_known"), leap)
-        flows = materialize(known.unionByName(deliveries, allowMissingColumns=True))
+        onward = (
+            F.when(F.isnull("first_source"), None)
+            .when(F.col("kind") != "link", F.coalesce("leap", "first_source"))
+            .when(is_merger, F.col("source"))
+            .otherwise(F.col("first_source"))
+        )
+        answers = nodes.withColumnRenamed("node", "source")
+        deliveries = balanced_join(asking, answers, "source", "inner", spread_by=["node"]).select(
+            "node",
+            "best",
+            F.nullif(onward, F.col("node")).alias("source"),
+            F.coalesce(of("link", "kind"), F.lit("leap")).alias("kind"),
+        )
+
+        is_idle = F.isnull("first_source") & F.isnull("leap") & F.isnull("is_asked")
+        known = nodes.select(
+            "node",
+            "best",
+            "improved",
+            F.when(is_idle, "final").otherwise("known").alias("kind"),
+            F.when(is_merger & F.isnull("leap"), F.col("first_source")).alias("source"),
+        )
+        written = materialize(known.unionByName(deliveries, allowMissingColumns=True))
+        finished.append(written.where("kind = 'final'"))
+        flows = written.where("kind != 'final'")
         if flows.where("improved").isEmpty():
-            return flows.where("was_known").select("node", "best.value")
+            settled = reduce(DataFrame.union, finished, flows.where("kind = 'known'"))
+            return settled.selectExpr("node", "best AS value")
