@@ -4,13 +4,14 @@ Cut a text in three: two edits leave at least one piece intact, and it reappears
 text at one of very few places. So texts are put in buckets by their pieces and compared only
 within a bucket, as in Li et al., "Pass-Join" (2011). A common word still makes a crowded
 bucket, but what remains of two close texts without the shared piece is close too. A crowded
-bucket is therefore split by the pieces of the remainders, until none is left. No pair is lost.
+bucket therefore loses the beginning and the ending that all its remainders share, and is split by
+the pieces of what is left, until none is crowded. No pair is lost.
 """
 
 from collections.abc import Sequence
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from sitebook.operators.joins import balanced_join
@@ -31,11 +32,11 @@ def near_texts(
     A bucket in which more than ``bucket_texts`` are filed is split.
     """
     texts = rows.groupBy(*group, F.col(column).alias("text")).agg(F.count("*").alias("bearers"))
+    texts = materialize(texts.withColumn("id", F.monotonically_increasing_id()))
     # A text is filed once, with a null growth, and seeks texts that are 0, 1 or 2 shorter.
     growths = F.lit([None, *range(MAX_EDITS + 1)])
     entries = texts.select(
-        F.struct(*group).alias("group"),
-        "text",
+        "id",
         F.explode(growths).alias("growth"),
         F.xxhash64(*group).alias("bucket"),
         F.col("text").alias("rest"),
@@ -50,27 +51,54 @@ def near_texts(
         crowded = materialize(sizes.where(F.col("count") > bucket_texts).select("bucket"))
         if crowded.isEmpty():
             break
-        settled.append(balanced_join(entries, crowded, "bucket", "left_anti", spread_by=["text"]))
-        entries = materialize(
-            balanced_join(entries, crowded, "bucket", "left_semi", spread_by=["text"])
-        )
+        settled.append(balanced_join(entries, crowded, "bucket", "left_anti", spread_by=["id"]))
+        entries = balanced_join(entries, crowded, "bucket", "left_semi", spread_by=["id"])
+        entries = materialize(_without_shared_ends(materialize(entries)))
     entries = reduce(DataFrame.unionByName, settled, entries)
 
-    filed = entries.where(is_filed).selectExpr("bucket", "group", "text AS text_a")
-    seeking = entries.where(~is_filed).selectExpr("bucket", "text AS text_b")
-    a, b = F.col("text_a"), F.col("text_b")
-    in_order = (F.length(a) < F.length(b)) | (a < b)
+    filed = entries.where(is_filed).selectExpr("bucket", "id AS a", "rest AS filed_rest")
+    seeking = entries.where(~is_filed).withColumnRenamed("id", "b")
+    in_order = (F.col("growth") > 0) | (F.col("a") < F.col("b"))
     # Spark's size estimate overlooks how much the entries multiplied, so no side is broadcast.
+    met = balanced_join(
+        seeking, filed.hint("shuffle_merge"), "bucket", "inner", spread_by=["b"], broadcast_limit=-1
+    )
+    close = met.where(in_order & (F.levenshtein("rest", "filed_rest", MAX_EDITS) >= 0))
     pairs = (
-        seeking.join(filed.hint("shuffle_merge"), "bucket")
-        .select("group.*", a, b, F.when(in_order, F.levenshtein(a, b, MAX_EDITS)).alias("edits"))
-        .where(F.col("edits") >= 0)
+        close.select("a", "b")
         .distinct()
+        .join(texts.select(*group, F.col("id").alias("a"), F.col("text").alias("text_a")), "a")
+        .join(texts.selectExpr("id AS b", "text AS text_b"), "b")
+        .withColumn("edits", F.levenshtein("text_a", "text_b", MAX_EDITS))
+        .where(F.col("edits") >= 0)
+        .select(*group, "text_a", "text_b", "edits")
     )
     shared = texts.where(F.col("bearers") > 1)
     return pairs.union(shared.select(*group, "text", "text", F.lit(0)))
 
 
+def _without_shared_ends(entries: DataFrame) -> DataFrame:
+    """Cut what all of a bucket's remainders begin and end with, which changes no edit distance."""
+    rest = F.col("rest")
+    ends = entries.groupBy("bucket").agg(
+        _shared_start(rest).alias("head"),
+        _shared_start(F.reverse(rest)).alias("tail"),
+        F.min(F.length(rest)).alias("shortest"),
+    )
+    cut = F.least(F.col("head") + F.col("tail"), "shortest")
+    trimmed = rest.substr(F.col("head") + 1, F.length(rest) - cut)
+    joined = balanced_join(entries, ends, "bucket", "inner", spread_by=["id"])
+    return joined.withColumn("rest", trimmed).select(*entries.columns)
+
+
+def _shared_start(text: Column) -> Column:
+    """Aggregates texts to the length of their common prefix: that of the first and the last."""
+    agreements = F.zip_with(
+        F.split(F.min(text), ""), F.split(F.max(text), ""), lambda a, b: a.eqNullSafe(b)
+    )
+    return (F.array_position(F.array_append(agreements, False), False) - 1).cast("int")
+
+
 def _by_piece(entries: DataFrame) -> DataFrame:
     """Move each entry to a bucket per piece that it may share, and cut that from its ``rest``."""
     rest, growth, piece = F.col("rest"), F.col("growth"), F.col("piece")
