@@ -34,6 +34,9 @@ _MAX_CUTS = 12
 # Tiles are this many radii wide, so that most circles lie in a single one.
 _TILE_RADII = 8
 
+# Distances beyond this overflow when they are squared.
+_LARGEST_RADIUS = 1e154
+
 
 def grid_index(coordinate: Column, side: float) -> Column:
     """The number of a grid cell along one axis. It stays a double, so no point is too far."""
@@ -81,7 +84,7 @@ class PointIndex:
 
     Args:
         group: columns without nulls; a probe only finds points of its own group.
-        radius: how far a search looks, or None for no limit.
+        radius: how far a search looks, or None for anywhere in the group.
         weight: what a row counts for.
         leaf_points: a box with more distinct points than this is split.
     """
@@ -94,6 +97,8 @@ class PointIndex:
         weight: Column | int = 1,
         leaf_points: int = LEAF_POINTS,
     ):
+        if not group and radius is None:
+            raise ValueError("an index needs groups or a radius; see nearest_at_any_distance")
         self._radius = radius
         self._leaf_points = leaf_points
         # A box is named by its root, a group or a tile of it, and by the path of splits to it.
@@ -165,8 +170,7 @@ class PointIndex:
         if self._radius is not None:
             visits = in_tiles_reached(visits, _TILE_RADII * self._radius, self._radius)
         if not self._levels:
-            # Keyed by a constant path alone, the visits would be planned into a cross join.
-            return visits if self._root else materialize(visits)
+            return visits
         # Several joins read these visits, and each costs far more than its few bytes lead
         # Spark to expect, so they are spread over all partitions once.
         partitions = shuffle_partitions(probes.sparkSession)
@@ -261,6 +265,31 @@ class PointIndex:
         )
 
 
+def nearest_at_any_distance(
+    points: DataFrame,
+    probes: DataFrame,
+    decimals: int,
+    first_radius: float,
+    leaf_points: int = LEAF_POINTS,
+) -> DataFrame:
+    """Each probe's ``id`` with the nearest ``distance`` and ``label``, null if there is no point.
+
+    A probe first looks in the tiles around it. Only those that find nothing search again, within
+    a radius that grows ever faster. Ties are settled as by ``PointIndex.nearest_label``.
+    """
+    answers, radius, growth = [], first_radius, 32.0
+    while True:
+        index = PointIndex(points, radius=radius, leaf_points=leaf_points)
+        found = materialize(probes.join(index.nearest_label(probes, decimals), "id", "left"))
+        # A point just beyond the radius could tie with one just inside it, once both are rounded.
+        is_sure = F.coalesce(F.col("distance") + 10.0**-decimals <= radius, F.lit(False))
+        probes = found.where(~is_sure).select(*probes.columns)
+        if probes.isEmpty() or points.isEmpty() or radius >= _LARGEST_RADIUS:
+            return reduce(DataFrame.union, answers, found).select("id", "distance", "label")
+        answers.append(found.where(is_sure))
+        radius, growth = min(radius * growth, _LARGEST_RADIUS), growth * growth
+
+
 def _path_to_part(leaf_points: int) -> Column:
     """The part of its crowded box in which a point falls.
 

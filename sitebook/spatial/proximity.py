@@ -5,10 +5,13 @@ from pyspark.sql import functions as F
 
 from sitebook.layout import ACTIVITY
 from sitebook.operators.density import density_clusters
-from sitebook.operators.point_index import PointIndex
+from sitebook.operators.point_index import PointIndex, nearest_at_any_distance
 from sitebook.plans.sites import active, located_sites, sites
 from sitebook.storage import materialize
 
+# Nearly all prospects have a branch of a national network within this distance.
+_USUAL_BRANCH_DISTANCE_M = 5_000.0
+
 
 def density_grid(establishments: DataFrame, geolocation: DataFrame, cell_m: float) -> DataFrame:
     """Sites per occupied grid cell, and in the block of nine cells around it."""
@@ -71,8 +74,8 @@ def nearest_branches(
     involved = materialize(located.where(is_branch | F.col("qpv_code").isNotNull()))
 
     prospects = involved.where(~is_branch).selectExpr("siret AS id", "x", "y")
-    branches = PointIndex(involved.where(is_branch).withColumnRenamed("siret", "label"))
-    routed = prospects.join(branches.nearest_label(prospects, decimals=3), "id", "left")
+    branches = involved.where(is_branch).withColumnRenamed("siret", "label")
+    routed = nearest_at_any_distance(branches, prospects, 3, _USUAL_BRANCH_DISTANCE_M)
     return routed.selectExpr("id AS siret", "label AS branch_siret", "distance AS distance_m")
 
 
