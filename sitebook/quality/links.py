@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from sitebook.functions.text import as_text
 from sitebook.layout import PREDECESSOR, SUCCESSOR
+from sitebook.operators.cycles import links_on_cycles
 from sitebook.operators.joins import balanced_join
 from sitebook.plans.sites import sites
 
@@ -16,7 +17,9 @@ def link_problems(establishments: DataFrame, links: DataFrame) -> DataFrame:
         as_text(SUCCESSOR).alias("new_siret"),
         F.col("dateLienSuccession").alias("handover_date"),
     )
-    handovers = raw.distinct()
+    ends = ["old_siret", "new_siret"]
+    looping = links_on_cycles(raw.select(ends).toDF("source", "target")).toDF(*ends)
+    handovers = raw.distinct().join(looping.withColumn("loops", F.lit(True)), ends, "left")
     lives = sites(establishments, "created", "closed").select(
         "siret", F.struct("created", "closed")
     )
@@ -29,6 +32,7 @@ def link_problems(establishments: DataFrame, links: DataFrame) -> DataFrame:
     old, new, day = F.col("old"), F.col("new"), F.col("handover_date")
     problems = {
         "link_to_itself": F.col("old_siret") == F.col("new_siret"),
+        "on_cycle": F.col("loops"),
         "unknown_predecessor": old.isNull(),
         "unknown_successor": new.isNull(),
         "predecessor_not_yet_created": old.created > day,

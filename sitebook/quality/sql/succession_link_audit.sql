@@ -1,10 +1,19 @@
-WITH {{sites}},
+WITH RECURSIVE {{sites}},
 handovers AS (
     SELECT DISTINCT siretEtablissementPredecesseur AS old_siret,
            siretEtablissementSuccesseur AS new_siret, dateLienSuccession AS handover_date
     FROM succession_links
+),
+chains(origin, reached) AS (
+    SELECT old_siret, new_siret FROM handovers
+    UNION
+    SELECT origin, new_siret FROM chains JOIN handovers ON old_siret = reached
 )
-SELECT *, 'link_to_itself' AS problem FROM handovers WHERE old_siret = new_siret
+SELECT *, 'on_cycle' AS problem
+FROM handovers SEMI JOIN chains ON origin = new_siret AND reached = old_siret
+WHERE old_siret <> new_siret
+UNION ALL
+SELECT *, 'link_to_itself' FROM handovers WHERE old_siret = new_siret
 UNION ALL
 SELECT *, 'unknown_predecessor' FROM handovers ANTI JOIN sites ON siret = old_siret
 UNION ALL

@@ -11,9 +11,10 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
+from sitebook.operators.cycles import links_on_cycles
 from sitebook.operators.density import density_clusters
 from sitebook.operators.graphs import connected_components, least_upstream, walk_ends
-from sitebook.operators.point_index import PointIndex
+from sitebook.operators.point_index import PointIndex, nearest_at_any_distance
 from sitebook.operators.quantiles import exact_medians
 from sitebook.operators.sequences import greatest_before, least_after, rows_before, with_running
 from sitebook.operators.similarity import near_texts
@@ -128,17 +129,31 @@ def test_the_least_value_travels_through_chains_mergers_and_cycles(spark, chance
     assert_same_rows(found.dropna(), expected)
 
 
-def test_the_least_value_leaps_along_a_chain_of_mergers(spark):
+@pytest.mark.parametrize("value", ["id", "if(id = 0, 0, 1000 - id)"], ids=["rising", "falling"])
+def test_the_least_value_leaps_along_a_chain_of_mergers(spark, value):
     braid = [(node, node + step) for node in range(400) for step in (1, 2)]
     links = spark.createDataFrame(braid, "source long, target long")
 
     with patch("sitebook.operators.graphs.materialize", wraps=materialize) as passes:
-        found = least_upstream(links, spark.range(402).selectExpr("id AS node", "id AS value"))
+        found = least_upstream(links, spark.range(402).selectExpr("id node", f"{value} value"))
 
     assert_same_rows(found, [(node, 0) for node in range(402)])
     assert passes.call_count < 20
 
 
+@pytest.mark.parametrize("task_links", [1_000, 40], ids=["in tasks", "coloured first"])
+def test_exactly_the_links_that_lead_back_are_on_cycles(spark, chance, task_links):
+    links = [(chance.randrange(50), chance.randrange(50)) for _ in range(80)]
+    links += [*pairwise(range(100, 130)), (129, 110), (200, 201), (200, 202), (201, 202)]
+    following = defaultdict(set)
+    for source, target in links:
+        following[source].add(target)
+
+    found = links_on_cycles(spark.createDataFrame(links, "source long, target long"), task_links)
+
+    assert_same_rows(found, {(a, b) for a, b in links if a != b and a in reachable(b, following)})
+
+
 def edit_distance(a: str, b: str) -> int:
     row = list(range(len(b) + 1))
     for i, letter in enumerate(a, 1):
@@ -176,6 +191,28 @@ def test_every_pair_within_two_edits_is_found(spark, chance, bucket_texts):
     )
 
 
+def test_a_longer_shared_stem_makes_no_more_work(spark, chance):
+    endings = sorted({"".join(chance.choices("ABCDEF", k=4)) for _ in range(100)})
+    distances = {pair: edit_distance(*pair) for pair in combinations(endings, 2)}
+    rows_written = defaultdict(int)
+    for stem in ("SOCIETEDES" * 3, "SOCIETEDES" * 30):
+
+        def counted(rows, stem=stem):
+            written = materialize(rows)
+            rows_written[stem] += written.count()
+            return written
+
+        names = spark.createDataFrame([(0, stem + end) for end in endings], "g int, name string")
+        with patch("sitebook.operators.similarity.materialize", counted):
+            found = near_texts(names, ["g"], "name")
+        assert_same_rows(
+            found.select(F.least("text_a", "text_b"), F.greatest("text_a", "text_b"), "edits"),
+            [(stem + a, stem + b, edits) for (a, b), edits in distances.items() if edits <= 2],
+        )
+    short, long = rows_written.values()
+    assert short == long < 1_000
+
+
 @pytest.fixture
 def points(chance):
     """A lattice full of ties, a dense blob, a pile on one spot and two far outliers."""
@@ -223,9 +260,10 @@ def test_searches_within_a_radius(spark, points, monkeypatch, leaf_points, spars
 def test_the_nearest_label_at_any_distance_with_ties_after_rounding(spark, points):
     targets = [(n, x, y, f"{n:04d}") for n, x, y, label in points[:-2] if label == "a"]
     probes = [p for p in points[:-1] if p[3] != "a"] + [(-1, 3e6, 4e6, "far")]
-    index = PointIndex(as_table(spark, targets), leaf_points=16)
 
-    found = index.nearest_label(as_table(spark, probes).drop("label"), decimals=0)
+    found = nearest_at_any_distance(
+        as_table(spark, targets), as_table(spark, probes).drop("label"), 0, 10.0, leaf_points=16
+    )
 
     best = {
         p[0]: min((float(math.floor(distance(p, q) + 0.5)), q[3]) for q in targets) for p in probes
