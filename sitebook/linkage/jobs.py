@@ -42,7 +42,7 @@ def current_successor(spark: SparkSession, data_dir: str) -> DataFrame:
 def zone_move_balance(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count the businesses that each priority district gained and lost through moves."""
     register = Register(spark, data_dir)
-    return district_moves(register.succession_links, register.geolocation)
+    return district_moves(register.establishments, register.succession_links, register.geolocation)
 
 
 def shared_address_groups(spark: SparkSession, data_dir: str) -> DataFrame:

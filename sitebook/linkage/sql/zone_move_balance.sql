@@ -1,7 +1,7 @@
-WITH {{districts}},
+WITH {{sites}},
 places AS (
-    SELECT DISTINCT siret, qpv_code
-    FROM geolocation LEFT JOIN districts USING (siret)
+    SELECT DISTINCT siret, districts.qpv_code, postal_area, street_number, street_name
+    FROM geolocation LEFT JOIN districts USING (siret) LEFT JOIN sites USING (siret)
     WHERE plg_qp24 <> ''
 ),
 moves AS (
@@ -11,6 +11,9 @@ moves AS (
     JOIN places origin ON origin.siret = siretEtablissementPredecesseur
     JOIN places destination ON destination.siret = siretEtablissementSuccesseur
     WHERE continuiteEconomique AND origin.siret <> destination.siret
+      AND (origin.postal_area = destination.postal_area
+           AND origin.street_name = destination.street_name
+           AND origin.street_number IS NOT DISTINCT FROM destination.street_number) IS NOT TRUE
 )
 SELECT qpv_code,
        count(*) FILTER (old_code IS DISTINCT FROM qpv_code) AS moved_in,

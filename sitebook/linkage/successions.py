@@ -10,7 +10,7 @@ from sitebook.functions.text import as_text
 from sitebook.layout import ACTIVE, CLOSED, PREDECESSOR, STATE, SUCCESSOR
 from sitebook.operators.graphs import least_upstream, walk_ends
 from sitebook.operators.joins import balanced_join
-from sitebook.plans.sites import sites, smallest_district
+from sitebook.plans.sites import ADDRESS, known_statuses, sites
 from sitebook.storage import materialize
 
 
@@ -63,18 +63,24 @@ def final_successors(establishments: DataFrame, links: DataFrame) -> DataFrame:
     )
 
 
-def district_moves(links: DataFrame, geolocation: DataFrame) -> DataFrame:
+def district_moves(
+    establishments: DataFrame, links: DataFrame, geolocation: DataFrame
+) -> DataFrame:
     """Per district, the businesses that moved in, out or within it, and its ``net_gain``.
 
     A move counts only if the district status of both its sites is known. Otherwise every site
-    that lacks geolocation would pass for one outside.
+    that lacks geolocation would pass for one outside. A handover between two sites with the same
+    postal code, street and number, or lack of a number, is a takeover and no move.
     """
-    known = geolocation.where(F.col("plg_qp24") != "").groupBy("siret").agg(smallest_district())
+    addressed = sites(establishments, *ADDRESS).dropna(subset=["postal_area", "street_name"])
+    addresses = addressed.select("siret", F.struct(*ADDRESS))
+    known = materialize(known_statuses(geolocation).join(addresses, "siret", "left"))
     raw = _continuing(links)
     moves = raw.distinct()
-    for end, code in (("source", "old_code"), ("target", "new_code")):
-        places = known.toDF(end, code)
+    for end, side in (("source", "old"), ("target", "new")):
+        places = known.toDF(end, f"{side}_code", f"{side}_address")
         moves = balanced_join(moves, places, end, "inner", spread_by=raw.columns, left_keys=raw)
+    moves = moves.where(F.coalesce(F.col("old_address") != F.col("new_address"), F.lit(True)))
 
     old, new, district = F.col("old_code"), F.col("new_code"), F.col("qpv_code")
     return (
