@@ -10,6 +10,7 @@ from pyspark.sql import SparkSession
 
 from sitebook.catalog import jobs
 from sitebook.layout import DEFAULT_DEPARTMENT
+from sitebook.plans import jobs as extract_jobs
 from sitebook.plans.labels import publish_atlas_labels
 from sitebook.plans.sourcing import SourcingRun
 from sitebook.sinks.csv_files import write_spreadsheet_csv
@@ -52,7 +53,7 @@ def _parser() -> ArgumentParser:
         help="use only Lambert-93 geolocation",
     )
     extract.add_argument("--as-of", type=date.fromisoformat, help="day for ages; default today")
-    extract.add_argument("--single-csv", action="store_true", help="write the CSV as one file")
+    extract.add_argument("--repair", action="store_true", help="mend damaged identifiers first")
     extract.add_argument("--restartable", action="store_true", help="work from staged copies")
     extract.add_argument(
         "--resume",
@@ -104,7 +105,11 @@ def _add_job_options(parser: ArgumentParser, job: Callable) -> None:
 
 
 def _job_defaults(job: Callable) -> dict:
-    return inspect.getfullargspec(job).kwonlydefaults or {}
+    defaults = dict(inspect.getfullargspec(job).kwonlydefaults or {})
+    # Extracts give today's ages, as under the extract command. Reports describe the stock's day.
+    if inspect.getmodule(job) is extract_jobs and "as_of" in defaults:
+        defaults["as_of"] = date.today()
+    return defaults
 
 
 def _flag(name: str) -> str:
@@ -124,7 +129,7 @@ def _extract(spark: SparkSession, arguments: Namespace) -> None:
         department=arguments.department,
         mainland_only=arguments.mainland_only,
         as_of=arguments.as_of,
-        single_csv=arguments.single_csv,
+        repair=arguments.repair,
         started_at=arguments.resume or datetime.now(),
     )
     if arguments.restartable or arguments.resume:

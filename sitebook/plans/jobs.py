@@ -20,7 +20,7 @@ from sitebook.sinks.csv_files import read_spreadsheet_csv, write_spreadsheet_csv
 from sitebook.sinks.export import export_by_department
 from sitebook.sources.label_files import label_entries, read_labels
 from sitebook.sources.snapshots import Register, Snapshots
-from sitebook.storage import output_folder
+from sitebook.storage import Folder, output_folder
 
 
 def sourcing_extract(
@@ -51,6 +51,21 @@ def sourcing_extract_france(
     return sourcing_extract(spark, data_dir, department=None, as_of=as_of, output_dir=output_dir)
 
 
+def sourcing_extract_repaired(
+    spark: SparkSession, data_dir: str, *, as_of: date = STOCK_DATE, output_dir: str | None = None
+) -> DataFrame:
+    """Export the whole country after mending the ids and postal codes that can be confirmed."""
+    run = SourcingRun(
+        Snapshots.in_folder(data_dir),
+        output_folder(spark, output_dir, "extract").path,
+        delivery_label_file(spark, data_dir),
+        department=None,
+        as_of=as_of,
+        repair=True,
+    )
+    return run.execute(spark).read()
+
+
 def sourcing_extract_overseas(
     spark: SparkSession,
     data_dir: str,
@@ -98,6 +113,7 @@ def extract_without_labels(
 ) -> DataFrame:
     """Export a department with no usable label file, so that codes stand in for labels."""
     output = output_folder(spark, output_dir, "extract")
+    label_file = label_file or (Folder(spark, data_dir) / "labels.csv").path
     run = SourcingRun(
         Snapshots.in_folder(data_dir), output.path, label_file, department=department, as_of=as_of
     )

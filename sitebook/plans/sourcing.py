@@ -10,9 +10,10 @@ from pyspark.sql import DataFrame, SparkSession
 
 from sitebook.layout import DEFAULT_DEPARTMENT
 from sitebook.plans.extract import enrich, export_layout
+from sitebook.quality.identifiers import with_confirmed_repairs
 from sitebook.sinks.export import Export
 from sitebook.sources.label_files import read_labels
-from sitebook.sources.snapshots import Snapshots
+from sitebook.sources.snapshots import Snapshots, standard_release
 from sitebook.sources.staging import StagingArea
 from sitebook.storage import Folder, shared_folder
 
@@ -30,7 +31,7 @@ class SourcingRun:
         department: a postal code prefix; None or the empty string means the whole country.
         mainland_only: use only Lambert-93 geolocation. Turn it off for overseas departments.
         as_of: the day on which open sites' ages are measured, by default that of the start.
-        single_csv: write the CSV as one file, if it fits a worksheet.
+        repair: first mend the ids and postal codes whose repair another source confirms.
         started_at: the time in the exports' names, by default now.
     """
 
@@ -40,7 +41,7 @@ class SourcingRun:
     department: str | None = DEFAULT_DEPARTMENT
     mainland_only: bool = True
     as_of: date | None = None
-    single_csv: bool = False
+    repair: bool = False
     started_at: datetime = field(default_factory=datetime.now)
 
     def __post_init__(self):
@@ -51,7 +52,7 @@ class SourcingRun:
         """Write both exports straight from the snapshots. Existing exports are an error."""
         export = self._unused_export(spark)
         export.write_parquet(self._extract(spark, self.snapshots))
-        export.write_csv(single_file=self.single_csv)
+        export.write_csv()
         return export
 
     def execute_restartably(self, spark: SparkSession) -> Export:
@@ -69,7 +70,7 @@ class SourcingRun:
         if not export.parquet.exists():
             export.write_parquet(self._extract(spark, Snapshots(*(copy.path for copy in copies))))
         if not export.csv.exists():
-            export.write_csv(single_file=self.single_csv)
+            export.write_csv()
         staging.remove()
         return export
 
@@ -83,8 +84,14 @@ class SourcingRun:
         return shared_folder(spark) / f"sitebook/staging-{identity}"
 
     def _extract(self, spark: SparkSession, snapshots: Snapshots) -> DataFrame:
+        legal_units, establishments, geolocation = snapshots.read(spark)
+        if self.repair:
+            release = standard_release(geolocation)
+            establishments = with_confirmed_repairs(establishments, legal_units, release)
         enriched = enrich(
-            *snapshots.read(spark),
+            legal_units,
+            establishments,
+            geolocation,
             read_labels(spark, self.label_file),
             department=self.department,
             mainland_only=self.mainland_only,

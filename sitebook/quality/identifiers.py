@@ -21,7 +21,7 @@ DIGITS = {"siret": (6, 14), "siren": (1, 9), POSTAL_CODE: (4, 5)}
 def repaired(column: str) -> Column:
     """The value without white space and with its zeros, or as it is if that cannot mend it."""
     fewest, width = DIGITS[column]
-    digits = F.regexp_replace(as_text(column), r"(?U)\s+", "")
+    digits = _without_spaces(column)
     can_be_mended = matches(digits, f"[0-9]{{{fewest},{width}}}")
     return F.when(can_be_mended, F.lpad(digits, width, "0")).otherwise(as_text(column))
 
@@ -63,3 +63,44 @@ def identifier_repairs(
     fits_commune = (F.col("column_name") == POSTAL_CODE) & (F.substring(value, 1, 2) == prefix)
     confirmed = F.coalesce("is_known", fits_commune, F.lit(False)).alias("confirmed")
     return checked.select("siret", "column_name", "raw_value", value, confirmed)
+
+
+def with_confirmed_repairs(
+    establishments: DataFrame, legal_units: DataFrame, geolocation: DataFrame
+) -> DataFrame:
+    """The same rows, with each damaged value replaced if the register knows the mended one.
+
+    A siret must be in the geolocation, a siren in the legal units, and a postal code on some site
+    of the same commune. Only the few damaged rows are joined; the rest pass straight from the scan.
+    """
+    stock = establishments.withColumns({column: as_text(column) for column in DIGITS})
+    witnesses = {
+        "siret": geolocation.select(as_text("siret")),
+        "siren": legal_units.select(as_text("siren")),
+        POSTAL_CODE: stock.select(POSTAL_CODE, "codeCommuneEtablissement"),
+    }
+    is_damaged = F.coalesce(*map(_proposal, DIGITS)).isNotNull()
+    mended = damaged = materialize(stock.where(is_damaged))
+    for column, known in witnesses.items():
+        proposals = damaged.withColumn("proposal", _proposal(column))
+        known = narrowed_to(known.withColumnRenamed(column, "proposal"), proposals, "proposal")
+        checked = balanced_join(
+            mended.withColumn("proposal", _proposal(column)),
+            known.distinct().withColumn("confirmed", F.col("proposal")),
+            known.columns,
+            spread_by=["siret"],
+            left_keys=proposals,
+        )
+        mended = checked.withColumn(column, F.coalesce("confirmed", column)).select(stock.columns)
+    return stock.where(~is_damaged).union(materialize(mended))
+
+
+def _proposal(column: str) -> Column:
+    """The well-formed value that a damaged one may stand for; null if it is sound or hopeless."""
+    width, digits = DIGITS[column][1], _without_spaces(column)
+    is_sound = matches(as_text(column), f"[0-9]{{{width}}}")
+    return F.when(~is_sound & matches(digits, f"[0-9]{{1,{width}}}"), F.lpad(digits, width, "0"))
+
+
+def _without_spaces(column: str) -> Column:
+    return F.regexp_replace(as_text(column), r"(?U)\s+", "")

@@ -22,18 +22,11 @@ _FAITHFUL_CSV = {
 }
 
 
-def write_spreadsheet_csv(
-    rows: DataFrame, path: str, *, single_file: bool = False, partition_by: Sequence[str] = ()
-) -> None:
+def write_spreadsheet_csv(rows: DataFrame, path: str, *, partition_by: Sequence[str] = ()) -> None:
     """Write ``;``-separated files that each start with a byte-order mark and fit a worksheet.
 
-    Null is an empty field and the empty string is quoted. ``single_file`` is for extracts
-    that people open by hand, and is refused for more rows than a worksheet holds.
+    Null is an empty field and the empty string is quoted.
     """
-    if single_file:
-        if rows.count() > SHEET_ROWS:
-            raise ValueError(f"a single CSV file is limited to a worksheet's {SHEET_ROWS} rows")
-        rows = rows.repartition(1)
     # Spark has no option for the mark, but it starts every file with the first column's name.
     first = next(name for name in rows.columns if name not in partition_by)
     writer = rows.withColumnRenamed(first, BYTE_ORDER_MARK + first).write.partitionBy(*partition_by)

@@ -30,13 +30,9 @@ class Export:
         with publishing(self.parquet) as path:
             extract.write.parquet(path, compression="snappy")
 
-    def write_csv(self, *, single_file: bool = False) -> None:
-        """Publish a folder of CSV files or, with ``single_file``, a plain file of that name."""
-        self.csv.require_absent()
-        with draft_in(self.csv.parent) as draft:
-            write_spreadsheet_csv(self.read(), draft.path, single_file=single_file)
-            written = draft / draft.names()[0] if single_file else draft
-            written.move_to(self.csv)
+    def write_csv(self) -> None:
+        with publishing(self.csv) as path:
+            write_spreadsheet_csv(self.read(), path)
 
     def read(self) -> DataFrame:
         """The exported rows."""
@@ -49,7 +45,8 @@ def export_by_department(
     """Give each ``department`` its own pair of exports, with one write per format.
 
     Rebalancing gathers a department's rows into few files, yet splits a large department
-    over as many tasks as it needs.
+    over as many tasks as it needs. The exports appear one by one, and the empty file
+    ``_SUCCESS_<start of the run>`` says that all are there.
     """
     with draft_in(output) as draft:
         parquet, csv = draft / "parquet", draft / "csv"
@@ -64,4 +61,5 @@ def export_by_department(
             exports[department] = Export.named(output, department, started_at)
             (parquet / partition).move_to(exports[department].parquet)
             (csv / partition).move_to(exports[department].csv)
+        output.mark(f"_SUCCESS_{started_at:%Y%m%d_%H%M}")
         return exports

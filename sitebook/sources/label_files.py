@@ -19,7 +19,7 @@ from sitebook.storage import Folder
 log = logging.getLogger(__name__)
 
 # A field and a non-empty record as RFC 4180 defines them.
-_FIELD = r'(?:"(?:[^"]++|"")*+"(?![^,\r\n])|[^,\r\n]*+)'
+_FIELD = r'(?:"(?:[^"]++|"")*+"(?![^,\r\n])|(?!")[^,\r\n]*+)'
 _RECORD = rf"(?=[^\r\n]){_FIELD}(?:,{_FIELD})*+"
 
 
@@ -33,16 +33,22 @@ def read_labels(spark: SparkSession, path: str | None) -> DataFrame | None:
     if not Folder(spark, path).exists():
         log.warning("No label file at %s: district codes will stand in for labels", path)
         return None
-    return label_entries(read_text_files(spark, path)).drop("file_name")
+    files = read_text_files(spark, path)
+    if not files.inputFiles():
+        raise ValueError(f"no readable file at {path}: Spark skips names that start with _ or .")
+    return label_entries(files).drop("file_name")
 
 
 def label_entries(files: DataFrame) -> DataFrame:
     """``file_name``, ``qpv_code`` and ``nom_qpv`` for every record that has a code.
 
     All fields are untrimmed text, so leading zeros stay. A file whose code or label header
-    is not recognised gives no entry.
+    is not recognised gives no entry, and one with a badly quoted field fails the job.
     """
-    content = F.regexp_replace("content", rf"\A{BYTE_ORDER_MARK}", "")
+    text = F.regexp_replace("content", rf"\A{BYTE_ORDER_MARK}", "")
+    complaint = F.format_string("a quoted field of %s is not closed properly", "file_name")
+    is_malformed = ~text.rlike(rf"\A{_FIELD}(?:[,\r\n]{_FIELD})*+\z")
+    content = F.when(is_malformed, F.raise_error(complaint)).otherwise(text)
     header = F.translate(F.get("records", 0), ascii_uppercase, ascii_lowercase)
     code_at, label_at = F.col("code_at"), F.col("label_at")
     lines = (

@@ -6,6 +6,7 @@ from datetime import date
 import pytest
 from hypothesis import example, given, settings
 from hypothesis import strategies as st
+from pyspark.errors import SparkRuntimeException
 
 from sitebook.plans.jobs import resolve_label_files, spreadsheet_csv_round_trip
 from sitebook.plans.labels import publish_atlas_labels
@@ -51,11 +52,17 @@ def test_every_file_starts_with_one_mark_and_the_header(spark, tmp_path, monkeyp
     assert all(text.startswith(f"{MARK}id\n") and text.count(MARK) == 1 for text in texts)
 
 
-def test_a_single_file_is_refused_beyond_a_worksheet(spark, tmp_path):
-    with pytest.raises(ValueError, match="worksheet"):
-        write_spreadsheet_csv(
-            spark.range(csv_files.SHEET_ROWS + 1), str(tmp_path), single_file=True
-        )
+@pytest.mark.parametrize("record", ['A,"Nord, Est', 'A,"Nord" Est', '"A,Nord\nB,"Sud"'])
+def test_a_badly_quoted_label_file_is_an_error(spark, tmp_path, record):
+    (tmp_path / "labels.csv").write_text(f"code_qp,lib_qp\n{record}\n")
+    with pytest.raises(SparkRuntimeException, match="labels.csv is not closed"):
+        read_labels(spark, str(tmp_path / "labels.csv")).collect()
+
+
+def test_a_label_file_that_spark_would_skip_is_an_error(spark, tmp_path):
+    (tmp_path / "_labels.csv").write_text("code_qp,lib_qp\nA,Nord\n")
+    with pytest.raises(ValueError, match="no readable file"):
+        read_labels(spark, str(tmp_path / "_labels.csv"))
 
 
 @few_examples

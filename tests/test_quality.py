@@ -4,12 +4,14 @@ import pytest
 
 from sitebook import Register
 from sitebook.quality.drift import release_drift
+from sitebook.quality.identifiers import with_confirmed_repairs
+from sitebook.quality.links import link_problems
 from sitebook.quality.profile import text_column_profile
 from sitebook.quality.towns import usual_town_names
 from sitebook.quality.validation import validate_sites
 from sitebook.storage import Folder
 from tests.support import assert_same_rows, rows_of
-from tests.tables import positions, stock, table
+from tests.tables import links, positions, stock, table, units
 
 
 def test_each_site_is_either_accepted_or_quarantined(spark, awkward_delivery, tmp_path):
@@ -67,3 +69,31 @@ def test_drift_takes_a_real_shift_in_enough_rows_or_a_missing_department():
         [("78", "epsg", 1.0), ("78", "qualite_xy", 1.0)],
     )
     assert set(rows_of(drifted.where("latest_rows = 0"), "department", "shift")) == {("2A", None)}
+
+
+def test_links_on_short_and_long_cycles_are_flagged_but_not_a_tail_into_one():
+    cycles = ["ab", "ba", "cd", "de", "ef", "fg", "gc"]
+    handovers = links(*(dict(old=old, new=new) for old, new in [*cycles, "st", "tc", "ex", "zz"]))
+    problems = link_problems(stock(*(dict(siret=siret) for siret in "abcdefgstxz")), handovers)
+    assert rows_of(problems, "old_siret", "new_siret", "problem") == [
+        *((old, new, "on_cycle") for old, new in cycles),
+        ("z", "z", "link_to_itself"),
+    ]
+
+
+def test_only_repairs_that_the_register_confirms_are_applied():
+    damaged = dict(siret="1 2", siren="7", postal="1000", commune="01053")
+    sites = stock(
+        damaged,
+        damaged,
+        dict(siret="sound", siren=None, postal="01000", commune="01053"),
+        dict(siret="13", siren=" ", postal="1000", commune=None),
+    )
+    owners = units(dict(siren="000000007"), dict(siren="000000000"))
+    repaired = with_confirmed_repairs(sites, owners, positions(dict(siret="00000000000012")))
+    assert repaired.columns == sites.columns
+    assert rows_of(repaired, "siret", "siren", "codePostalEtablissement") == [
+        *[("00000000000012", "000000007", "01000")] * 2,
+        ("13", " ", "1000"),
+        ("sound", None, "01000"),
+    ]

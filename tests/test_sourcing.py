@@ -12,7 +12,7 @@ from pyspark.errors import AnalysisException
 
 from sitebook import Snapshots, SourcingRun
 from sitebook.layout import EXPORT_COLUMNS
-from sitebook.plans.jobs import sourcing_extract_by_department
+from sitebook.plans.jobs import extract_without_labels, sourcing_extract_by_department
 from sitebook.sinks.csv_files import read_spreadsheet_csv
 from sitebook.sinks.export import Export
 from sitebook.sources.staging import StagingArea, describe_copies
@@ -60,15 +60,20 @@ def test_both_exports_are_named_after_the_run_and_hold_the_same_rows(spark, run)
 
 
 def test_an_empty_department_is_the_whole_country(spark, run):
-    export = replace(run, department="", single_csv=True).execute(spark)
-    sheet = Path(run.output_dir, "sourcing_FRANCE_20260309_0705.csv")
-    assert len(sheet.read_text(encoding="utf-8").splitlines()) == 1 + export.read().count() == 4
+    export = replace(run, department="").execute(spark)
+    sheets = str(Path(run.output_dir, "sourcing_FRANCE_20260309_0705.csv"))
+    assert read_spreadsheet_csv(spark, sheets, export.read().schema).count() == 3
 
 
-def test_a_single_csv_of_no_sites_is_a_plain_file_with_the_header(spark, run):
-    export = replace(run, department="99", single_csv=True).execute(spark)
-    header = "\ufeff" + ";".join(EXPORT_COLUMNS) + "\n"
-    assert Path(export.csv.path).read_text(encoding="utf-8") == header
+def test_the_csv_of_no_sites_has_the_header(spark, run):
+    (part,) = Path(replace(run, department="99").execute(spark).csv.path).glob("*.csv")
+    assert part.read_text(encoding="utf-8") == "\ufeff" + ";".join(EXPORT_COLUMNS) + "\n"
+
+
+def test_the_job_without_labels_goes_on_after_missing_the_file(spark, data_dir, caplog):
+    extract = extract_without_labels(spark, data_dir)
+    assert rows_of(extract, "siret", "nom_qpv") == [("a", "QN07801A"), ("b", None)]
+    assert "No label file" in caplog.text
 
 
 @pytest.mark.parametrize(
@@ -168,8 +173,9 @@ def test_each_department_gets_exports_that_stand_alone(spark, data_dir, tmp_path
     result = sourcing_extract_by_department(spark, data_dir, output_dir=str(output))
 
     assert rows_of(result, "department", "siret") == [("01", "c"), ("78", "a"), ("78", "b")]
-    (stamp,) = {Path(name).stem.split("_", 2)[2] for name in names_in(output)}
-    assert names_in(output) == [
+    (marker,) = output.glob("_SUCCESS_*")
+    stamp = marker.name.removeprefix("_SUCCESS_")
+    assert Folder(spark, output).names() == [
         f"sourcing_{department}_{stamp}.{kind}"
         for department in ("01", "78") for kind in ("csv", "parquet")
     ]
