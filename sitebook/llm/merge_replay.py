@@ -79,8 +79,9 @@ def replay(
     index.file(pair_at, positions)
 
     while index:
-        rank, here = index.pop_lowest()
-        here = _without_overlaps(here[pair_at[here] == rank], after)
+        rank, due = index.pop_lowest()
+        due = due[pair_at[due] == rank]
+        here = _without_overlaps(due, after)
         if not len(here):
             continue
         left, right = before[here], after[after[here]]
@@ -93,7 +94,7 @@ def replay(
         is_urgent = np.minimum(left_pairs, right_pairs) < rank
         if is_urgent.any():
             waits = _follows_in_word(is_urgent, np.searchsorted(gaps, here))
-            index.file(pair_at[here[waits]], here[waits])
+            index.file(pair_at[due], due)
             here, left, right = here[~waits], left[~waits], right[~waits]
             left_pairs, right_pairs = left_pairs[~waits], right_pairs[~waits]
 

@@ -6,7 +6,7 @@ from pathlib import Path
 import numpy as np
 import pytest
 import tiktoken
-from hypothesis import given, settings
+from hypothesis import example, given, settings
 from hypothesis import strategies as st
 
 from sitebook.llm import bpe, jobs
@@ -45,6 +45,7 @@ def merged_one_by_one(word: bytes, ranks: dict[bytes, int]) -> list[int]:
     st.lists(st.text("ab", min_size=2, max_size=5), unique=True, max_size=25),
     st.lists(st.text("ab", max_size=30), max_size=6),
 )
+@example(["bbb", "bb"], ["bbbbb"])
 def test_replay_equals_greedy_merging_for_ranks_in_any_order(tokens, words):
     ranks = {token: rank for rank, token in enumerate(BYTES + [one.encode() for one in tokens])}
     data = np.frombuffer("".join(words).encode(), np.uint8)
