@@ -10,8 +10,9 @@ from hypothesis import strategies as st
 from sitebook.llm import jaccard, jobs
 from sitebook.llm.prefix_tree import OrderedSets, similar_sets
 from sitebook.operators import joins
+from sitebook.statements import statement
 from tests.llm.corpus import ODD_TEXTS, numbered, prose, sample_rows, words_in
-from tests.support import assert_same_rows, delivery
+from tests.support import assert_matches_statement, assert_same_rows, delivery
 
 
 def by_brute_force(texts: dict[int, str | None], width: int, percent: int) -> list[tuple]:
@@ -73,10 +74,9 @@ def test_the_tree_finds_exactly_the_similar_pairs_that_it_owns(rows, weights, ma
 def test_the_job_matches_brute_force_on_the_sample(spark):
     texts = {row["doc_id"]: row["text"] for row in sample_rows("documents")}
     found = jobs.near_duplicate_classes(spark, delivery("sf0.01"))
-    assert found.dtypes == [
-        (name, "bigint") for name in ("doc_id", "n_shingles", "component_id", "n_links")
-    ]
     assert_same_rows(found, by_brute_force(texts, 4, 85))
+    sql = statement("sitebook.llm", "near_duplicate_classes")
+    assert_matches_statement(found, sql, delivery("sf0.01"))
 
 
 def test_large_families_in_many_tiles_match_brute_force(spark, no_broadcast, monkeypatch):

@@ -6,8 +6,9 @@ from pyspark.sql import functions as F
 
 from sitebook.llm import jobs, quality
 from sitebook.llm.quality import Rule, Step
+from sitebook.statements import statement
 from tests.llm.corpus import ODD_TEXTS, by_id, numbered, prose, sample_rows, words_in, write_documents
-from tests.support import assert_same_rows, delivery, plan_of
+from tests.support import assert_matches_statement, assert_same_rows, delivery, plan_of
 
 CLEAN = prose(1, 100)
 
@@ -53,7 +54,10 @@ def test_the_report_matches_plain_counting_without_python(spark, tmp_path):
 
 
 def test_labelled_junk_goes_and_clean_documents_stay(spark):
-    found = by_id(jobs.quality_report(spark, delivery("sf0.01")))
+    report = jobs.quality_report(spark, delivery("sf0.01"))
+    sql = statement("sitebook.llm", "quality_report")
+    assert_matches_statement(report, sql, delivery("sf0.01"))
+    found = by_id(report)
     for label in sample_rows("labels"):
         row = found[label["doc_id"]]
         if not (row.base_failed or label["toxic"]):
