@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sitebook.llm import bpe, jaccard, mixing, quality, secrets
-from sitebook.llm.expressions import on_all_cores, or_empty
+from sitebook.llm.expressions import on_all_cores, or_empty, packed, unpacked
 from sitebook.llm.jobs import SOURCE_WEIGHTS, default_vocabulary
 from sitebook.sources.snapshots import table_path
 from sitebook.storage import materialize
@@ -29,11 +29,16 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 
 def mask_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Replace every secret by a mask, and correct ``n_chars``. All rows stay; null stays null."""
-    cleaned = docs.withColumn("text", secrets.masked(F.col("text"), secrets.find_secrets("text")))
-    if "n_chars" not in docs.columns:
-        return cleaned
-    return cleaned.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
+    """Replace every secret by a mask, and count ``n_chars`` again where the text has changed.
+
+    All rows stay, and a null text stays null.
+    """
+    rows = packed(docs, clean=secrets.masked(F.col("text"), secrets.find_secrets("text")))
+    row = F.col("row").withField("text", F.col("clean"))
+    if "n_chars" in docs.columns:
+        recounted = F.when(F.col("clean") != F.col("row.text"), F.length("clean"))
+        row = row.withField("n_chars", recounted.otherwise(F.col("row.n_chars")))
+    return unpacked(rows.select(row.alias("row")))
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
