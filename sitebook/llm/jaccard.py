@@ -109,7 +109,7 @@ def _classes(texts: DataFrame, width: int, similarity: float, block_sets: int) -
 
 
 def _equal_sets(texts: DataFrame, width: int) -> DataFrame:
-    """Each ``doc_id`` with its ``size`` and, if it can link, its set's ``set_id`` and ``copies``."""
+    """Each ``doc_id`` with its ``size`` and, if it can link, its ``set_id`` and ``copies``."""
     summaries = texts.select("doc_id", shingle_summary("text", width).alias("set"))
     can_link = F.col("doc_id").isNotNull() & (F.col("set.size") > 0)
     digest = F.when(can_link, F.col("set.digest")).alias("digest")
@@ -186,7 +186,7 @@ def _tiles(paths: DataFrame, block_sets: int) -> DataFrame:
 
 
 def _join_tiles(tiles: DataFrame, threshold: Fraction) -> DataFrame:
-    """Per tile, each linked ``set_id`` with its ``links`` to documents and its forest's ``root``."""
+    """Per tile, each linked ``set_id`` with its ``links`` to documents and a tree's ``root``."""
 
     def join_tile(tile: pa.Table) -> pa.Table:
         group, stored_block, probing_block = (tile[name][0].as_py() for name in _TILE)

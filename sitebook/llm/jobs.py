@@ -6,7 +6,17 @@ from pathlib import Path
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sitebook.llm import bpe, jaccard, language, licenses, mixing, neighbours, quality, secrets, urls
+from sitebook.llm import (
+    bpe,
+    jaccard,
+    language,
+    licenses,
+    mixing,
+    neighbours,
+    quality,
+    secrets,
+    urls,
+)
 from sitebook.llm.chat import format_conversations
 from sitebook.llm.chat_audit import audit_windows
 from sitebook.llm.expressions import on_all_cores

@@ -131,17 +131,23 @@ class TemplateIndex:
         words = _Words(texts)
         matches = [set() for _ in texts]
         for text, template, stripe in self._candidates(words).tolist():
-            wanted, drift = self._words[template], int(self._drift[template])
-            lowest, highest = (stripe - 1) * drift, (stripe + 3) * drift - 1
-            first = max(lowest, int(words.first_of_text[text]))
-            end = min(highest + len(wanted), words.first_of_text[text + 1])
-            score, pairs = align(wanted, words.between(first, end), lowest - first, highest - first)
-            coverage = len(pairs) / len(wanted)
-            if pairs and coverage >= least_coverage and self._required[template] <= pairs.keys():
-                span = words.starts[first + min(pairs.values())], words.ends[first + max(pairs.values())]
-                start, stop = (int(edge - words.text_starts[text]) for edge in span)
-                matches[text].add(Match(start, stop, self._licenses[template], coverage, score))
-        return [_best_apart(found, len(text)) if found else [] for found, text in zip(matches, texts)]
+            match = self._aligned(words, text, template, stripe)
+            if match and match.coverage >= least_coverage:
+                matches[text].add(match)
+        return [_best_apart(found, len(text)) for found, text in zip(matches, texts)]
+
+    def _aligned(self, words: _Words, text: int, template: int, stripe: int) -> Match | None:
+        """The template's match around a stripe, if it has all the required words."""
+        wanted, drift = self._words[template], int(self._drift[template])
+        lowest, highest = (stripe - 1) * drift, (stripe + 3) * drift - 1
+        first = max(lowest, int(words.first_of_text[text]))
+        last = min(highest + len(wanted), words.first_of_text[text + 1])
+        score, pairs = align(wanted, words.between(first, last), lowest - first, highest - first)
+        if not (pairs and self._required[template] <= pairs.keys()):
+            return None
+        start = int(words.starts[first + min(pairs.values())] - words.text_starts[text])
+        end = int(words.ends[first + max(pairs.values())] - words.text_starts[text])
+        return Match(start, end, self._licenses[template], len(pairs) / len(wanted), score)
 
     def _candidates(self, words: _Words) -> np.ndarray:
         """Rows of text, template and stripe. Stripe s holds offsets of s to s + 2 drifts."""

@@ -131,7 +131,7 @@ def search(
     def dealt(rows: DataFrame, own: str, other: str) -> DataFrame:
         rows = rows.join(F.broadcast(blocks), "list")
         rows = rows.withColumn(own, F.pmod(F.xxhash64("vec_id"), F.col(own)))
-        rows = rows.withColumn(other, F.explode(F.sequence(F.lit(0).cast("long"), F.col(other) - 1)))
+        rows = rows.withColumn(other, F.explode(F.sequence(F.lit(0), F.col(other) - 1)))
         return rows.groupBy("list", "shards", "batches")
 
     def best_of_block(posted: pa.Table, asking: pa.Table) -> pa.Table:

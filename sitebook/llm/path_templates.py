@@ -123,9 +123,9 @@ def _rate_tree(nodes: list[dict]) -> Iterator[tuple[int, str, float]]:
     def branches_below(parents: tuple) -> list[_Branch]:
         by_segment = {}
         for node in (child for parent in parents for child in children[parent]):
-            segment = node["segment"]
+            segment, labels = node["segment"], (node["labelled"], node["bad"])
             onward = frozenset(child["segment"] for child in children[node["node"]])
-            one = _Branch(frozenset([segment]), onward, (node["node"],), node["labelled"], node["bad"])
+            one = _Branch(frozenset([segment]), onward, (node["node"],), *labels)
             by_segment[segment] = one.merged(by_segment[segment]) if segment in by_segment else one
         return _merge_similar([by_segment[segment] for segment in sorted(by_segment)])
 

@@ -34,10 +34,13 @@ def library():
 
 def merged_one_by_one(word: bytes, ranks: dict[bytes, int]) -> list[int]:
     parts = [bytes([byte]) for byte in word]
-    while pairs := [(ranks[a + b], i) for i, (a, b) in enumerate(zip(parts, parts[1:])) if a + b in ranks]:
+    while True:
+        joined = (a + b for a, b in zip(parts, parts[1:]))
+        pairs = [(ranks[pair], at) for at, pair in enumerate(joined) if pair in ranks]
+        if not pairs:
+            return [ranks[part] for part in parts]
         at = min(pairs)[1]
         parts[at : at + 2] = [parts[at] + parts[at + 1]]
-    return [ranks[part] for part in parts]
 
 
 @settings(max_examples=300, deadline=None)
@@ -60,7 +63,8 @@ def test_the_job_agrees_with_tiktoken_and_decodes_back(spark, tmp_path, library)
     found = by_id(jobs.token_round_trip(spark, write_documents(tmp_path, texts)))
     for doc_id, text in enumerate(texts):
         ids = library.encode_ordinary(text or "")
-        digests = (sha256(one.encode()).hexdigest() for one in (",".join(map(str, ids)), text or ""))
+        written = ",".join(map(str, ids))
+        digests = (sha256(one.encode()).hexdigest() for one in (written, text or ""))
         assert found[doc_id] == (doc_id, len(ids), *digests)
 
 

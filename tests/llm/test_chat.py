@@ -59,7 +59,8 @@ def test_odd_and_hostile_turns_are_read_back_exactly(spark):
     ]
     rows += rows[:20] + [(-1, 0, "system", "alone"), (-2, 0, "system", prose(1, 3000))]
     rows += [(-2, 1, "assistant", prose(2, 100_000)), (-2, 2, "assistant", "after")]
-    rows += [(1000 + r["conv_id"], r["turn"], r["role"], r["text"]) for r in sample_rows("conversations")]
+    for row in sample_rows("conversations"):
+        rows.append((1000 + row["conv_id"], row["turn"], row["role"], row["text"]))
     turns = spark.createDataFrame(rows, TURNS).withColumns({"tokens": F.lit("x"), "tie": F.lit(0)})
     assert_same_rows(jobs.chat_report(turns).select(*AUDIT), digests(rows))
 

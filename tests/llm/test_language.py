@@ -37,10 +37,11 @@ def by_out_of_place(text: str, size: int) -> tuple[str, float]:
 
 def test_scores_are_the_out_of_place_distance(spark):
     lessons = [*LESSONS.items(), (None, "zzz zzz"), ("xx", None), ("yy", "123")]
-    profiles = language.learn_profiles(spark.createDataFrame(lessons, "lang string, text string"), size=40)
+    training = spark.createDataFrame(lessons, "lang string, text string")
+    guess = language.identify("text", language.learn_profiles(training, size=40))
     texts = ["The DOG, and 2 foxes!", "Über den Wald", "лиса", "日本語", "and the " * 100_000]
     letterless = [None, "", " ", "12 + 3", "😀", "\u0301"]
-    guesses = numbered(spark, texts + letterless).select("text", language.identify("text", profiles))
+    guesses = numbered(spark, texts + letterless).select("text", guess)
     expected = {text: by_out_of_place(text, 40) for text in texts}
     assert dict(guesses.collect()) == expected | dict.fromkeys(letterless, ("und", 0.0))
 

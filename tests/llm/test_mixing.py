@@ -39,9 +39,9 @@ def test_every_source_comes_near_its_reshared_target(spark, tmp_path):
     sizes = {source: sum(row.size for row in own) for source, own in members.items()}
     for source, target in reshared(sizes).items():
         own = members[source]
-        assert all((row.source_size, row.target) == (sizes[source], pytest.approx(target)) for row in own)
         assert abs(sum(row.taken for row in own) - target) <= max(row.size for row in own) / 2
         for row in own:
+            assert (row.source_size, row.target) == (sizes[source], pytest.approx(target))
             assert row.taken <= 3 * row.size
             assert not row.size or abs(row.copies - target / sizes[source]) < 1
 

@@ -23,9 +23,9 @@ def empty_tables(tmp_path_factory):
 
 
 def test_each_stage_acts_on_what_the_last_one_kept(spark, tmp_path):
+    texts = [prose(1, 100), prose(1, 100), f"{prose(1, 100)} more"]
     # The password is made up.
-    texts = [prose(1, 100), prose(1, 100), f"{prose(1, 100)} more", f"{prose(2, 99)} passwd=hunter2x"]
-    texts += [prose(3, 100).upper(), *ODD_TEXTS]
+    texts += [f"{prose(2, 99)} passwd=hunter2x", prose(3, 100).upper(), *ODD_TEXTS]
     folder = write_documents(tmp_path, texts, n_chars=[len(text or "") for text in texts])
     docs = spark.read.parquet(f"{folder}/documents.parquet")
     clashing = ("row", "size", "copies", "rejected_by", "component_id", "token_ids", "count", "col")

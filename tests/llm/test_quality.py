@@ -7,7 +7,15 @@ from pyspark.sql import functions as F
 from sitebook.llm import jobs, quality
 from sitebook.llm.quality import Rule, Step
 from sitebook.statements import statement
-from tests.llm.corpus import ODD_TEXTS, by_id, numbered, prose, sample_rows, words_in, write_documents
+from tests.llm.corpus import (
+    ODD_TEXTS,
+    by_id,
+    numbered,
+    prose,
+    sample_rows,
+    words_in,
+    write_documents,
+)
 from tests.support import assert_matches_statement, assert_same_rows, delivery, plan_of
 
 CLEAN = prose(1, 100)
