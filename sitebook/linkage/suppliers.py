@@ -45,7 +45,8 @@ def match_suppliers(
     known = _described(named, F.col("raison_sociale"), F.col("line")).groupBy(_DESCRIPTION)
     known = known.agg(F.min("siret").alias("first"), F.max("siret").alias("last"))
 
-    matches = materialize(_best_matches(entries.select(_DESCRIPTION).distinct(), materialize(known)))
+    wanted = entries.select(_DESCRIPTION).distinct()
+    matches = materialize(_best_matches(wanted, materialize(known)))
     zoned = matches.join(districts(narrowed_to(geolocation, matches, "siret")), "siret", "left")
     zoned = zoned.withColumnRenamed("siret", "matched_siret")
     matched = balanced_join(entries, zoned, _DESCRIPTION, spread_by=suppliers.columns)
@@ -78,12 +79,13 @@ def _with_keys(described: DataFrame) -> DataFrame:
 
 def _best_matches(wanted: DataFrame, known: DataFrame) -> DataFrame:
     """Each wanted description with the ``siret`` that fits it best, if only one does."""
-    offers = _with_keys(known).select(
-        "key", "first", "last", F.col("dropped").alias("added"), F.xxhash64("address").alias("spelt")
+    offers = _with_keys(known).selectExpr(
+        "key", "first", "last", "dropped AS added", "xxhash64(address) AS spelling"
     )
     # Spark's size estimate overlooks how much the keys multiplied, so no side is broadcast.
     met = _with_keys(wanted).join(offers.hint("shuffle_merge"), "key")
-    misfit = 2 * (F.col("dropped") + F.col("added")) + (F.col("spelt") != F.xxhash64("address")).cast("int")
+    is_respelt = F.col("spelling") != F.xxhash64("address")
+    misfit = 2 * (F.col("dropped") + F.col("added")) + is_respelt.cast("int")
     best = met.groupBy(_DESCRIPTION).agg(
         F.min(F.struct(misfit, "first"))["first"].alias("siret"),
         F.max(F.struct(-misfit, "last"))["last"].alias("rival"),

@@ -53,9 +53,10 @@ def _with_component(links: DataFrame) -> DataFrame:
 
 
 def _within_colours(links: DataFrame, seed: int) -> DataFrame:
-    """The links whose ends have one colour, ``is_proved`` if one node is ancestor and descendant."""
+    """The links whose ends have one colour, ``is_proved`` if ancestor and descendant agree."""
     nodes = links.select(F.explode(F.array("source", "target")).alias("node")).distinct()
-    hashed = nodes.withColumn("value", F.struct(F.xxhash64("node", F.lit(seed)).alias("hash"), "node"))
+    draw = F.xxhash64("node", F.lit(seed)).alias("draw")
+    hashed = nodes.withColumn("value", F.struct(draw, "node"))
     above = least_upstream(links, hashed).toDF("node", "above")
     below = least_upstream(links.toDF("target", "source"), hashed).toDF("node", "below")
     colour = F.struct("above", "below").alias("colour")

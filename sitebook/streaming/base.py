@@ -80,7 +80,7 @@ class OncePerUpdateJob(StreamingJob):
 
     @abstractmethod
     def store_new(self, updates: DataFrame, version: int) -> None:
-        """Like ``store``, for the ``update_id`` and the job's columns of updates not seen before."""
+        """Like ``store``, for the ``update_id`` and the job's columns of the unseen updates."""
 
     def plan(self, updates: DataFrame) -> DataFrame:
         day = F.unix_date(F.to_date("received_at")).alias("arrival_day")

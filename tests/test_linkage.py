@@ -27,7 +27,7 @@ def test_a_takeover_in_place_is_no_move():
 def test_a_supplier_is_matched_despite_a_typing_error_unless_several_sites_fit(spark):
     names = {"1": "Boulangerie Martin", "2": "Boulangerie Martine", "3": "Taxis Roux", "4": None}
     owners = units(*(dict(siren=siren, name=name) for siren, name in names.items()))
-    sites = stock(*(dict(siret=f"{siren}{end}", siren=siren) for siren, end in zip("112334", "aaaaba")))
+    sites = stock(*(dict(siret=siret, siren=siret[0]) for siret in "1a 1a 2a 3a 3b 4a".split()))
     here = "1 HAUTE 78000 VERSAILLES"
     expected = [
         ("BOULANGERIE MARTIN", here, "1a", "QN07801A"),
