@@ -53,7 +53,7 @@ def rate_shapes(shapes: DataFrame) -> DataFrame:
         *(F.sum(count).alias(count) for count in _COUNTS)
     )
     kept = nodes.where(F.isnull("parent") | (F.col("pages") >= F.col("least")))
-    node = F.struct("node", "parent", "segment", "labelled", "bad")
+    node = F.struct("node", "parent", "segment", *_COUNTS)
     trees = kept.groupBy("host").agg(F.collect_list(node).alias("nodes"))
     ratings = pa.struct({"node": pa.int64(), "template": pa.string(), "purity": pa.float64()})
 
@@ -115,7 +115,7 @@ class _Branch(NamedTuple):
 
 
 def _rate_tree(nodes: list[dict]) -> Iterator[tuple[int, str, float]]:
-    """Each node with its template and purity. Merged branches pool their subtrees."""
+    """Each node at which pages end, with template and purity. Merged branches pool subtrees."""
     children = defaultdict(list)
     for node in nodes:
         children[node["parent"]].append(node)
@@ -129,15 +129,19 @@ def _rate_tree(nodes: list[dict]) -> Iterator[tuple[int, str, float]]:
             by_segment[segment] = one.merged(by_segment[segment]) if segment in by_segment else one
         return _merge_similar([by_segment[segment] for segment in sorted(by_segment)])
 
-    waiting = [((None,), [], _PRIOR)]
+    ends = {
+        node["node"]
+        for node in nodes
+        if node["pages"] > sum(child["pages"] for child in children[node["node"]])
+    }
+    path, waiting = [], [(root, 0, _PRIOR) for root in branches_below((None,))]
     while waiting:
-        parents, above, prior = waiting.pop()
-        for branch in branches_below(parents):
-            names = "|".join(sorted(branch.segments))
-            path = [*above, names if len(branch.segments) == 1 else f"({names})"]
-            purity = (branch.bad + _SMOOTHING * prior) / (branch.labelled + _SMOOTHING)
-            yield from ((node, "/".join(path) or "/", purity) for node in branch.nodes)
-            waiting.append((branch.nodes, path, purity))
+        branch, depth, prior = waiting.pop()
+        names = "|".join(sorted(branch.segments))
+        path[depth:] = [names if len(branch.segments) == 1 else f"({names})"]
+        purity = (branch.bad + _SMOOTHING * prior) / (branch.labelled + _SMOOTHING)
+        yield from ((node, "/".join(path) or "/", purity) for node in branch.nodes if node in ends)
+        waiting += [(child, depth + 1, purity) for child in branches_below(branch.nodes)]
 
 
 def _merge_similar(siblings: list[_Branch]) -> list[_Branch]:
