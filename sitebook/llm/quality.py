@@ -31,26 +31,36 @@ def _duplicate_lines(text: Column, words: Column) -> Column:
     return let(lines, lambda found: F.size(found) - F.size(F.array_distinct(found)))
 
 
+def _with_twin(entries: Column, key: Callable[[Column], Column]) -> Column:
+    """The entries that share their key, by which they must sort, with another one."""
+
+    def among(ordered: Column) -> Column:
+        def has_twin(entry: Column, at: Column) -> Column:
+            return key(entry).isin(key(F.get(ordered, at - 1)), key(F.get(ordered, at + 1)))
+
+        return F.filter(ordered, has_twin)
+
+    return let(F.sort_array(entries), among)
+
+
 def _words_in_repeats(text: Column, words: Column) -> Column:
-    """Sorting the three-word windows puts equal ones side by side, however long the text is."""
-    last = F.size(words) - 3
+    """Three-word windows are sorted by a hash, and only those that share one by their words."""
 
-    def window(at: Column) -> Column:
-        phrase = F.concat_ws(" ", words[at], words[at + 1], words[at + 2])
-        return F.struct(phrase.alias("phrase"), at.alias("at"))
+    def window(at: Column) -> list[Column]:
+        return [words[at], words[at + 1], words[at + 2]]
 
-    def covered(ordered: Column) -> Column:
-        def places(index: Column) -> Column:
-            return F.sequence(ordered[index]["at"], ordered[index]["at"] + 2)
+    def hashed(at: Column) -> Column:
+        return F.shiftleft(F.hash(*window(at)).cast("long"), 32) + at
 
-        repeats = F.filter(
-            F.sequence(F.lit(1), last), lambda i: ordered[i]["phrase"] == ordered[i - 1]["phrase"]
-        )
-        of_both = F.transform(repeats, lambda i: F.concat(places(i - 1), places(i)))
-        return F.size(F.array_distinct(F.flatten(of_both)))
+    def spelt(entry: Column) -> Column:
+        at = entry.bitwiseAND(2**31 - 1).cast("int")
+        return F.struct(F.concat_ws(" ", *window(at)).alias("phrase"), at.alias("at"))
 
-    windows = F.sort_array(F.transform(F.sequence(F.lit(0), last), window))
-    return F.when(last > 0, let(windows, covered)).otherwise(0)
+    starts = F.sequence(F.lit(0), F.size(words) - 3)
+    likely = _with_twin(F.transform(starts, hashed), lambda entry: F.shiftright(entry, 32))
+    repeated = _with_twin(F.transform(likely, spelt), lambda entry: entry["phrase"])
+    covered = F.flatten(F.transform(repeated, lambda one: F.sequence(one["at"], one["at"] + 2)))
+    return F.when(F.size(words) > 3, F.size(F.array_distinct(covered))).otherwise(0)
 
 
 def _letterless_words(text: Column, words: Column) -> Column:
