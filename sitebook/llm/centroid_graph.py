@@ -7,7 +7,7 @@ from typing import NamedTuple
 
 import numpy as np
 
-from sitebook.llm.blocks import place_in_run, run_starts
+from sitebook.llm.blocks import run_starts
 
 _NEAREST_LINKS = 20
 _BEAM = 16
@@ -29,8 +29,11 @@ class Visits(NamedTuple):
     def select(self, which: np.ndarray) -> "Visits":
         return Visits(*(values[which] for values in self))
 
-    def nearest_distance(self) -> np.ndarray:
-        return self.distance[np.searchsorted(self.point, self.point)]
+    def nth_distance(self, n: int) -> np.ndarray:
+        """For each visit, the distance of its point's ``n``-th nearest centroid, or of its last."""
+        starts = run_starts(self.point)
+        counts = np.diff(starts, append=len(self.point))
+        return np.repeat(self.distance[starts + np.minimum(counts, n) - 1], counts)
 
 
 def unit(vectors: np.ndarray) -> np.ndarray:
@@ -85,7 +88,7 @@ class CentroidGraph:
         self._entries = np.unique(np.linspace(0, count - 1, _BEAM).astype(int))
 
     def search(self, points: np.ndarray, ratio: float = 1.0, least: int = 1) -> Visits:
-        """Each point's ``least`` nearest centroids, and all within ``ratio`` of the nearest.
+        """Each point's ``least`` nearest centroids, and all within ``ratio`` of the last of them.
 
         All points walk the graph in step. A walk goes on from its best few centroids and from all
         within the ratio, until they lead to nothing new.
@@ -100,13 +103,14 @@ class CentroidGraph:
             new = Visits(point, centroid, self._distances(points, point, centroid))
             both = Visits(*map(np.concatenate, zip(kept, new)))
             order = np.lexsort((both.distance, both.point))
-            order = order[_is_close(both.select(order), ratio, max(least, _BEAM))]
+            ranked = both.select(order)
+            order = order[_is_within(ranked, ratio, least) | _is_within(ranked, 1.0, _BEAM)]
             frontier = both.select(order[order >= len(kept.point)])
             kept = both.select(order)
             linked = (frontier.point[:, None] * count + self._links[frontier.centroid]).ravel()
             linked = np.sort(linked[~is_seen[linked]])
             reached = linked[run_starts(linked)]
-        return kept.select(_is_close(kept, ratio, least))
+        return kept.select(_is_within(kept, ratio, least))
 
     def closure(self, points: np.ndarray, ratio: float, most: int) -> Visits:
         """Each point's nearest centroid, then up to ``most`` - 1 others that are nearly as close.
@@ -131,6 +135,5 @@ class CentroidGraph:
         return np.maximum(2 - 2 * np.concatenate([[], *products]), 0)
 
 
-def _is_close(visits: Visits, ratio: float, least: int) -> np.ndarray:
-    is_within = visits.distance <= ratio * visits.nearest_distance()
-    return is_within | (place_in_run(visits.point) < least)
+def _is_within(visits: Visits, ratio: float, n: int) -> np.ndarray:
+    return visits.distance <= ratio * visits.nth_distance(n)

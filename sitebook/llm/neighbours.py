@@ -3,7 +3,7 @@
 The design follows Chen et al., "SPANN", 2021. Centroids are fitted on a bounded sample and kept
 in memory with a graph. Every vector is posted to its nearest centroid's list, and one near a
 boundary to further lists. A query reads the lists whose centroids are within a ratio of its
-nearest one, and that ratio is tuned against brute force on the sample.
+nearest few, and that ratio is tuned against brute force on the sample.
 
 An extra coordinate puts all vectors on a sphere, where the nearest is the largest inner product.
 Lists and their queries meet in blocks of bounded size, so copies of one vector spread over tasks.
@@ -32,7 +32,11 @@ _TRIAL_QUERIES = 256
 
 # A vector is posted to at most this many lists, whose centroids are within this ratio.
 _MOST_REPLICAS = 4
-_REPLICA_RATIO = 1.1
+_REPLICA_RATIO = 1.2
+
+# A query reads at least this many lists, and the last sets the scale of the pruning ratio. The
+# very nearest would not do: a query that happens to lie on a centroid would read nothing else.
+_LEAST_LISTS = 6
 
 _SCORED_QUERIES = 256
 _MERGED_PARTS = 16
@@ -51,7 +55,8 @@ class Router(NamedTuple):
 
     def lists_to_read(self, queries: np.ndarray, residents: np.ndarray, needed: int) -> Visits:
         """The lists within the ratio, or more if they are not home to ``needed`` vectors."""
-        points, waiting, found, least = _on_equator(queries), np.arange(len(queries)), [], 2
+        points, waiting = _on_equator(queries), np.arange(len(queries))
+        found, least = [], _LEAST_LISTS
         while len(waiting):
             visits = self.graph.search(points[waiting], self.pruning_ratio, least)
             reached = np.bincount(visits.point, residents[visits.centroid])
@@ -194,10 +199,10 @@ def _ratio_for_recall(router: Router, sample: np.ndarray, k: int, recall: float)
         scores[np.arange(len(trials)), trials] = -np.inf
         posted = router.lists_to_post(sample[np.argpartition(-scores, k - 1)[:, :k].ravel()])
         distances = np.maximum(2 - 2 * _on_equator(sample[trials]) @ router.graph.centroids.T, 1e-6)
-        relative = distances / distances.min(axis=1, keepdims=True)
+        relative = distances / np.sort(distances)[:, :_LEAST_LISTS].max(axis=1, keepdims=True)
         of_postings = relative[posted.point // k, posted.centroid]
         ratios.append(np.minimum.reduceat(of_postings, run_starts(posted.point)))
-    return float(np.quantile(np.concatenate(ratios), recall, method="higher"))
+    return max(float(np.quantile(np.concatenate(ratios), recall, method="higher")), 1.0)
 
 
 def _routed(vectors: DataFrame, route: Callable[[np.ndarray], Visits]) -> DataFrame:

@@ -70,4 +70,4 @@ def test_lists_are_balanced_and_the_graph_finds_the_nearest_centroid():
     assert (graph.search(points).centroid == nearest).mean() >= 0.99
     near = graph.search(points[:500], ratio=1.5)
     assert 500 < len(near.point) < 500 * 20
-    assert (near.distance <= 1.5 * near.nearest_distance()).all()
+    assert (near.distance <= 1.5 * near.nth_distance(1)).all()
