@@ -26,6 +26,8 @@ def text_blocks(batches: Iterable[pa.Array], size: int) -> Iterator[pa.Array]:
                 parts, room = [], size
     if parts:
         yield pa.concat_arrays(parts)
+    # The worker outlives the task, and would hold on to Arrow's buffers while it is idle.
+    pa.default_memory_pool().release_unused()
 
 
 def as_strings(texts: pa.Array) -> Iterator[str]:

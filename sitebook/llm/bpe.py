@@ -26,10 +26,11 @@ from sitebook.llm.merge_replay import MergeTable, replay
 # How the GPT-2 family of vocabularies cuts a text into words, across which nothing merges.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
-# One replay covers this much text, and needs about ten times as much memory.
-BLOCK_BYTES = 12 * 1024 * 1024
+# One replay covers this much text, and needs about eight times as much memory.
+BLOCK_BYTES = 8 * 1024 * 1024
 
-_DECODED_ROWS = 512
+# Texts are assembled from their words, or decoded, this many at a time.
+_ROWS_AT_ONCE = 128
 
 
 class Vocabulary:
@@ -60,8 +61,7 @@ def encode(text: Column | str, vocabulary: Vocabulary, block_bytes: int = BLOCK_
 
     @F.arrow_udf("array<int>")
     def bpe_encode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        for texts in text_blocks(batches, block_bytes):
-            yield _encode_block(texts, split_pattern, merges)
+        return _encoded(text_blocks(batches, block_bytes), split_pattern, merges)
 
     return bpe_encode(or_empty(text))
 
@@ -73,17 +73,38 @@ def decode(ids: Column | str, vocabulary: Vocabulary) -> Column:
     @F.arrow_udf("binary")
     def bpe_decode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for batch in batches:
-            for start in range(0, len(batch), _DECODED_ROWS):
-                yield _decode_block(batch[start : start + _DECODED_ROWS], spellings)
+            for start in range(0, len(batch), _ROWS_AT_ONCE):
+                yield _decoded(batch[start : start + _ROWS_AT_ONCE], spellings)
 
     return bpe_decode(ids)
 
 
-def _encode_block(texts: pa.Array, split_pattern: str, merges: MergeTable) -> pa.Array:
-    data, byte_offsets, occurrences, text_offsets = _distinct_words(texts, split_pattern)
-    tokens, token_offsets = replay(merges, data, byte_offsets)
-    in_order = pa.ListArray.from_arrays(token_offsets, tokens).take(occurrences)
-    return pa.ListArray.from_arrays(in_order.offsets.take(text_offsets), in_order.values)
+def round_trip(text: Column | str, vocabulary: Vocabulary) -> Column:
+    """A text's ``ids`` and their ``decoded`` bytes, from one Python worker per task and not two."""
+
+    @F.arrow_udf("ids array<int>, decoded binary")
+    def bpe_round_trip(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        blocks = text_blocks(batches, BLOCK_BYTES)
+        for ids in _encoded(blocks, vocabulary.split_pattern, vocabulary.merges):
+            decoded = _decoded(ids, vocabulary.spellings)
+            yield pa.StructArray.from_arrays([ids, decoded], ["ids", "decoded"])
+
+    return bpe_round_trip(or_empty(text))
+
+
+def _encoded(
+    blocks: Iterator[pa.Array], split_pattern: str, merges: MergeTable
+) -> Iterator[pa.Array]:
+    for texts in blocks:
+        # Arrow would keep the last block's buffers while the replay needs the memory.
+        pa.default_memory_pool().release_unused()
+        data, byte_offsets, occurrences, text_offsets = _distinct_words(texts, split_pattern)
+        tokens, token_offsets = replay(merges, data, byte_offsets)
+        words = pa.ListArray.from_arrays(token_offsets, tokens)
+        for start in range(0, len(texts), _ROWS_AT_ONCE):
+            cuts = text_offsets[start : start + _ROWS_AT_ONCE + 1]
+            in_order = words.take(occurrences[cuts[0] : cuts[-1]])
+            yield pa.ListArray.from_arrays(in_order.offsets.take(cuts - cuts[0]), in_order.values)
 
 
 def _distinct_words(texts: pa.Array, split_pattern: str) -> tuple[np.ndarray, ...]:
@@ -98,7 +119,7 @@ def _distinct_words(texts: pa.Array, split_pattern: str) -> tuple[np.ndarray, ..
     return data, byte_offsets, np.asarray(occurrences), np.array(text_offsets)
 
 
-def _decode_block(sequences: pa.Array, spellings: pa.Array) -> pa.Array:
+def _decoded(sequences: pa.Array, spellings: pa.Array) -> pa.Array:
     ids = sequences.flatten()
     is_known = pc.and_(pc.greater_equal(ids, 0), pc.less(ids, len(spellings)))
     pieces = spellings.take(pc.if_else(is_known, ids, None))

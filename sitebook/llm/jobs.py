@@ -33,6 +33,7 @@ URL_RULES = (
     urls.UrlRule(urls.BLOCK, "net", "/fr/"),
 )
 
+_ARROW_BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 _REPORTED_MEASURES = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
 _MARKUP = r"(?is)<(script|style)\b.*?(?:</\1>|\z)|<[^<>]*>|&#?\w+;"
 
@@ -42,16 +43,25 @@ def default_vocabulary(rank_file: str | None = None) -> bpe.Vocabulary:
     return bpe.Vocabulary.from_rank_file(rank_file or Path(os.environ["TOKENIZER_DIR"], RANK_FILE))
 
 
+def limit_arrow_batches(spark: SparkSession) -> None:
+    """Have the session pass rows to Python a few megabytes at a time, unless told otherwise.
+
+    A default batch of documents takes tens of megabytes, several times over outside the heap.
+    """
+    if spark.conf.get(_ARROW_BATCH_SETTING, None) is None:
+        spark.conf.set(_ARROW_BATCH_SETTING, "4m")
+
+
 def token_round_trip(spark: SparkSession, data_dir: str, rank_file: str | None = None) -> DataFrame:
     """Encode every document and decode it again, with digests of its ids and of the bytes."""
     vocabulary = default_vocabulary(rank_file)
     documents = _table(spark, data_dir, "documents")
-    encoded = documents.select("doc_id", bpe.encode("text", vocabulary).alias("ids"))
-    return encoded.select(
+    encoded = documents.select("doc_id", bpe.round_trip("text", vocabulary).alias("trip"))
+    return encoded.select("doc_id", "trip.*").select(
         "doc_id",
         F.size("ids").cast("long").alias("n_tokens"),
         F.sha2(F.array_join(F.col("ids").cast("array<string>"), ","), 256).alias("ids_sha256"),
-        F.sha2(bpe.decode("ids", vocabulary), 256).alias("decoded_sha256"),
+        F.sha2("decoded", 256).alias("decoded_sha256"),
     )
 
 
@@ -59,7 +69,7 @@ def near_duplicate_classes(
     spark: SparkSession, data_dir: str, shingle_words: int = 4, similarity: float = 0.85
 ) -> DataFrame:
     """Group the documents that are linked, directly or not, by similar sets of shingles."""
-    documents = spark.read.parquet(table_path(data_dir, "documents"))
+    documents = _table(spark, data_dir, "documents")
     return jaccard.similarity_classes(documents, shingle_words, similarity)
 
 
@@ -116,6 +126,7 @@ def secret_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def chat_report(turns: DataFrame, rank_file: str | None = None) -> DataFrame:
     """Format conversations into windows of BPE tokens, and audit what the windows hold."""
+    limit_arrow_batches(turns.sparkSession)
     vocabulary = default_vocabulary(rank_file)
     return audit_windows(
         format_conversations(turns, lambda text: F.size(bpe.encode(text, vocabulary)))
@@ -154,6 +165,7 @@ def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    limit_arrow_batches(spark)
     return on_all_cores(spark.read.parquet(table_path(data_dir, name)))
 
 

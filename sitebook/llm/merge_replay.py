@@ -12,6 +12,9 @@ import numpy as np
 
 from sitebook.llm.blocks import run_starts
 
+# The first pairs are filed in chunks, which keeps the temporary arrays small.
+_FILED_AT_ONCE = 2**17
+
 
 class MergeTable:
     """Which token two adjacent tokens make: the one that spells their bytes, however split."""
@@ -40,7 +43,7 @@ class _PairIndex:
 
     def __init__(self, none: int):
         self._none = none
-        self._positions: dict[int, list[np.ndarray]] = {}
+        self._positions: dict[int, bytearray] = {}
         self._ranks: list[int] = []
 
     def __bool__(self) -> bool:
@@ -49,17 +52,17 @@ class _PairIndex:
     def file(self, ranks: np.ndarray, positions: np.ndarray) -> None:
         mergeable = ranks != self._none
         entries = np.sort(ranks[mergeable].astype(np.int64) << 32 | positions[mergeable])
-        ranks, positions = entries >> 32, entries.astype(np.int32)
+        ranks, positions = entries >> 32, entries.astype(np.int32).data
         starts = run_starts(ranks).tolist()
         for rank, start, end in zip(ranks[starts].tolist(), starts, [*starts[1:], None]):
             if rank not in self._positions:
-                self._positions[rank] = []
+                self._positions[rank] = bytearray()
                 heapq.heappush(self._ranks, rank)
-            self._positions[rank].append(positions[start:end])
+            self._positions[rank] += positions[start:end]
 
     def pop_lowest(self) -> tuple[int, np.ndarray]:
         rank = heapq.heappop(self._ranks)
-        return rank, np.sort(np.concatenate(self._positions.pop(rank)))
+        return rank, np.sort(np.frombuffer(self._positions.pop(rank), np.int32))
 
 
 def replay(
@@ -72,11 +75,13 @@ def replay(
     """
     gaps = offsets + np.arange(len(offsets))
     tokens = np.insert(table.of_byte[data], offsets, table.none)
-    positions = np.arange(len(tokens), dtype=np.int32)
-    before, after = positions - 1, positions + 1
-    pair_at = table.merged(tokens, np.roll(tokens, -1))
-    index = _PairIndex(table.none)
-    index.file(pair_at, positions)
+    before = np.arange(-1, len(tokens) - 1, dtype=np.int32)
+    after = before + 2
+    pair_at, index = np.full_like(tokens, table.none), _PairIndex(table.none)
+    for start in range(0, len(tokens) - 1, _FILED_AT_ONCE):
+        here = np.arange(start, min(start + _FILED_AT_ONCE, len(tokens) - 1))
+        pair_at[here] = table.merged(tokens[here], tokens[here + 1])
+        index.file(pair_at[here], here)
 
     while index:
         rank, due = index.pop_lowest()
