@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from sitebook.llm import bpe, jaccard, mixing, quality, secrets
 from sitebook.llm.expressions import on_all_cores, or_empty, packed, unpacked
-from sitebook.llm.jobs import SOURCE_WEIGHTS, default_vocabulary
+from sitebook.llm.jobs import SOURCE_WEIGHTS, default_vocabulary, limit_arrow_batches
 from sitebook.sources.snapshots import table_path
 from sitebook.storage import materialize
 
@@ -25,6 +25,7 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
     Of rows that share an id, one stays. Rows without an id or without words all stay.
     """
+    limit_arrow_batches(spark)
     return jaccard.one_per_class(docs)
 
 
@@ -48,16 +49,14 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Give each row its ``token_ids``, none for a null text, and say whether they decode to it."""
-    vocabulary = default_vocabulary()
-    token_ids = bpe.encode("text", vocabulary).alias("token_ids")
-    encoded = docs.select("doc_id", "source", "text", token_ids)
-    decodes_back = bpe.decode("token_ids", vocabulary) == or_empty("text").cast("binary")
-    return encoded.select(
+    limit_arrow_batches(spark)
+    trip = bpe.round_trip("text", default_vocabulary()).alias("trip")
+    return docs.select("doc_id", "source", "text", trip).select(
         "doc_id",
         "source",
-        F.size("token_ids").cast("long").alias("n_tokens"),
-        "token_ids",
-        decodes_back.alias("decodes_back"),
+        F.size("trip.ids").cast("long").alias("n_tokens"),
+        F.col("trip.ids").alias("token_ids"),
+        (F.col("trip.decoded") == or_empty("text").cast("binary")).alias("decodes_back"),
     )
 
 
