@@ -5,22 +5,26 @@ remain are a sample of fixed size: documents are ranked by the odds of a random
 the odds of their inclusion probability, and taken in that order until the words are reached
 (Rosén, "On sampling with probability proportional to size", 1997).
 
-The outcome is a cut-off per source, which each document is compared with where it lies. Only
-sizes and ranks are sorted, and a hot source in many tasks.
+The outcome is a cut-off per source, which each document is compared with where it lies. The cut-off
+is found from histograms of the ranks, so documents are never sorted, however large a source is.
 """
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from sitebook.llm.expressions import packed, unpacked, word_count
 from sitebook.operators.joins import LOOKUP_BROADCAST_LIMIT, balanced_join
-from sitebook.operators.sequences import rows_before, sum_before, with_running
+from sitebook.operators.sequences import rows_before, with_running
 from sitebook.storage import materialize
 
 MOST_COPIES = 3
 
+# Ranks are whole numbers of this many bits, and each histogram settles a part of them.
+_RANK_BITS = 50
+_HISTOGRAM_BITS = 10
+
 
 def weights_in_turn(documents: DataFrame, cycle: Sequence[float]) -> DataFrame:
     """Each ``source`` with the next ``weight`` of the cycle, by code point and with null last."""
@@ -71,9 +75,9 @@ def allocate(
     rows = rows.withColumns({"preference": liking.cast("double"), "chance": chance})
 
     sizes = materialize(rows.select("source", "size", "preference", "chance"))
-    sources = materialize(_targets(sizes, weights, share, most_copies))
-    ranked = _with_source(rows, materialize(_with_cutoffs(sizes, sources)))
-    is_drawn = (_pareto_rank() <= F.col("cutoff")) | (_pareto_rank() == F.col("closer"))
+    sources = _with_cutoffs(sizes, _targets(sizes, weights, share, most_copies))
+    ranked = _ranked(rows, _with_closers(sizes, sources))
+    is_drawn = (F.col("rank") < F.col("cutoff")) | (F.col("rank") == F.col("closer"))
     copies = F.col("whole_copies") + F.when(is_drawn, 1).otherwise(0)
     allocated = ranked.withColumn("copies", F.when(F.col("size") > 0, copies).otherwise(0))
     return unpacked(allocated, "size", "source_size", "target", "copies")
@@ -120,40 +124,65 @@ def _size_per_weight(sources: DataFrame, share: float, limit: Column) -> float:
         level = raised
 
 
-def _pareto_rank() -> Column:
-    """Random odds over inclusion odds: 0 for a certain document, null if nothing is sampled."""
+def _ranked(rows: DataFrame, sources: DataFrame) -> DataFrame:
+    """Add the source's columns and a ``rank`` that grows with random odds over inclusion odds.
+
+    It is 0 for a certain document, and null where nothing is sampled.
+    """
     expected = F.try_divide(F.col("sample_size") * F.col("preference"), "preferred_size")
-    odds_against = F.try_divide(F.greatest(1 - expected, F.lit(0.0)), expected)
-    return F.col("chance") / (1 - F.col("chance")) * odds_against
+    odds_against = F.when(expected > 0, F.greatest(1 - expected, F.lit(0.0)) / expected)
+    ratio = F.col("chance") / (1 - F.col("chance")) * odds_against
+    joined = balanced_join(
+        rows, sources, "source", spread_by=["chance"], broadcast_limit=LOOKUP_BROADCAST_LIMIT
+    )
+    return joined.withColumn("rank", F.floor((1 - 1 / (1 + ratio)) * (2**_RANK_BITS - 1)))
 
 
 def _with_cutoffs(sizes: DataFrame, sources: DataFrame) -> DataFrame:
-    """Add the last rank that fits each sample as ``cutoff``, and the rank of its ``closer``.
+    """Add the first rank that does not fit each sample as ``cutoff``, and the ``gap`` left.
 
-    The next document in line may be far too long, so the sample is closed by the one document
-    left that brings it nearest to its size, if any does.
+    Each pass moves the cut-off to the bin in which the sample fills up, and the next looks into
+    that bin, until it holds a single rank.
+    """
+    gap = F.col("sample_size")
+    sources = materialize(sources.withColumns({"cutoff": F.lit(0), "gap": gap, "is_open": gap > 0}))
+    for shift in reversed(range(0, _RANK_BITS, _HISTOGRAM_BITS)):
+        number = F.shiftright(F.col("rank") - F.col("cutoff"), shift)
+        bins = (
+            _ranked(sizes, sources)
+            .where(F.col("is_open") & number.between(0, 2**_HISTOGRAM_BITS - 1))
+            .groupBy("source", "gap", number)
+            .agg(F.sum("size"), F.min("rank"), F.max("rank"))
+            .toDF("source", "gap", "number", "size", "low", "high")
+        )
+        ahead = F.sum("size").over(Window.partitionBy("source").orderBy("low")) - F.col("size")
+        bins = bins.select("source", "size", "low", "high", (F.col("gap") - ahead).alias("room"))
+        joined = sources.join(bins.where("room >= 0 AND room < size"), "source", "left")
+        narrowed = {
+            "cutoff": F.coalesce("low", "cutoff"),
+            "gap": F.coalesce("room", "gap"),
+            "is_open": F.col("low") < F.col("high"),
+        }
+        sources = materialize(joined.withColumns(narrowed).select(sources.columns))
+        if sources.where("is_open").isEmpty():
+            break
+    return sources
+
+
+def _with_closers(sizes: DataFrame, sources: DataFrame) -> DataFrame:
+    """Add the rank of each sample's ``closer``.
+
+    The document at the cut-off may be far too long, so of those left the one is taken that brings
+    the sample nearest to its size, if any brings it nearer.
     """
-    ranks = _with_source(sizes, sources).withColumn("rank", _pareto_rank()).dropna(subset="rank")
-    in_line = ranks.groupBy("source", "sample_size", "rank").agg(F.sum("size").alias("size"))
-    in_line = with_running(in_line, "source", ["rank"], sizes, ahead=sum_before(F.col("size")))
-    fits = F.col("ahead") + F.col("size") <= F.col("sample_size")
-    in_line = materialize(in_line.withColumn("fits", fits))
-
-    cutoffs = in_line.groupBy("source").agg(
-        F.max(F.when(F.col("fits"), F.col("rank"))).alias("cutoff"),
-        F.max(F.when(~F.col("fits"), F.col("sample_size") - F.col("ahead"))).alias("gap"),
-    )
-    miss = F.abs(F.col("size") - F.col("gap"))
-    closing = F.when(~F.col("fits") & (miss < F.col("gap")), F.struct(miss, "rank"))
-    closed = (
-        _with_source(in_line, materialize(cutoffs))
-        .groupBy("source", "cutoff")
-        .agg(F.min(closing)["rank"].alias("closer"))
-    )
-    return sources.join(closed, "source", "left")
 
+    def with_best(candidates: DataFrame) -> DataFrame:
+        miss = F.abs(F.col("size") - F.col("gap"))
+        best = F.min(F.struct(miss, "rank"))["rank"].alias("closer")
+        closers = candidates.where(miss < F.col("gap")).groupBy("source").agg(best)
+        return materialize(sources.join(closers, "source", "left"))
 
-def _with_source(rows: DataFrame, sources: DataFrame) -> DataFrame:
-    return balanced_join(
-        rows, sources, "source", spread_by=["size"], broadcast_limit=LOOKUP_BROADCAST_LIMIT
-    )
+    proposed = with_best(_ranked(sizes, sources).where("rank >= cutoff"))
+    # Repeated rows are drawn together, so the proposal is weighed again with all its rows.
+    finalists = _ranked(sizes, proposed).where("rank IN (cutoff, closer)")
+    return with_best(finalists.groupBy("source", "gap", "rank").agg(F.sum("size").alias("size")))
