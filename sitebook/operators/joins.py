@@ -18,7 +18,9 @@ from sitebook.storage import materialize
 LOOKUP_BROADCAST_LIMIT = 32 * 1024 * 1024
 
 # Hot keys are spotted in a sample. It only decides how rows are spread, never which are kept.
+# A small table gives a larger share, or its sample would be too thin to show them.
 _SAMPLED_SHARE = 0.01
+_MIN_SAMPLED_BYTES = 128 * 1024
 _MIN_SAMPLED_ROWS = 20
 
 # Parts land in partitions by hash, so they must be much smaller than one to even out.
@@ -190,7 +192,8 @@ def splits_per_key(rows: DataFrame, keys: Sequence[str]) -> Column | None:
     if fits_broadcast(rows):
         return None
     fingerprint = F.xxhash64(*keys)
-    sampled = rows.select(fingerprint.alias("key")).sample(_SAMPLED_SHARE, seed=0)
+    share = max(_SAMPLED_SHARE, _MIN_SAMPLED_BYTES / max(estimated_bytes(rows), _MIN_SAMPLED_BYTES))
+    sampled = rows.select(fingerprint.alias("key")).sample(share, seed=0)
     counts = sampled.rollup("key").count().orderBy(F.desc("count"), "key")
     partitions = shuffle_partitions(rows.sparkSession)
     largest = dict(counts.take(2 * partitions + 1))
