@@ -6,7 +6,8 @@ boundary to further lists. A query reads the lists whose centroids are within a
 nearest few, and that ratio is tuned against brute force on the sample.
 
 An extra coordinate puts all vectors on a sphere, where the nearest is the largest inner product.
-Lists and their queries meet in blocks of bounded size, so copies of one vector spread over tasks.
+Neighbouring lists share a shelf, to which a vector or a query travels only once. A shelf and its
+queries meet in blocks of bounded size, so copies of one vector spread over tasks.
 """
 
 import math
@@ -25,7 +26,9 @@ from sitebook.storage import materialize
 
 SAMPLE_SIZE = 100_000
 RECALL = 0.96
-BLOCK_ROWS = 1024
+
+# The vectors of a block, and its queries, have about this many coordinates in all.
+BLOCK_VALUES = 2**20
 
 _SAMPLED_PER_LIST = 48
 _TRIAL_QUERIES = 256
@@ -38,7 +41,9 @@ _REPLICA_RATIO = 1.2
 # very nearest would not do: a query that happens to lie on a centroid would read nothing else.
 _LEAST_LISTS = 6
 
-_SCORED_QUERIES = 256
+_SHELF_LISTS = 32
+_ROWS_AT_ONCE = 256
+_PAIRS_AT_ONCE = 2**18
 _MERGED_PARTS = 16
 
 
@@ -108,7 +113,7 @@ def build_index(
 
 
 def search(
-    index: VectorIndex, queries: DataFrame, k: int = 20, block_rows: int = BLOCK_ROWS
+    index: VectorIndex, queries: DataFrame, k: int = 20, block_values: int = BLOCK_VALUES
 ) -> DataFrame:
     """For each query, the ``k`` best vectors found: ``query_id``, ``rank``, ``vec_id``, ``score``.
 
@@ -123,21 +128,22 @@ def search(
     router = index.router
     queries = _usable(queries).where(F.size("embedding") == index.dimension)
 
-    # This and the blocks below have a row per centroid, so the sample size bounds them.
+    # This and the blocks below have at most a row per centroid, so the sample size bounds them.
     residents = np.zeros(len(router.graph.centroids))
     for number, count in index.postings.where("is_nearest").groupBy("list").count().collect():
         residents[number] = count
     probes = _routed(queries, lambda some: router.lists_to_read(some, residents, k + 1))
     probes = materialize(probes)
+    block_rows = max(block_values // index.dimension, 1)
     blocks = _blocks(index.postings, block_rows, "shards").join(
-        _blocks(probes, block_rows, "batches"), "list"
+        _blocks(probes, block_rows, "batches"), "shelf"
     )
 
     def dealt(rows: DataFrame, own: str, other: str) -> DataFrame:
-        rows = rows.join(F.broadcast(blocks), "list")
+        rows = rows.join(F.broadcast(blocks), "shelf")
         rows = rows.withColumn(own, F.pmod(F.xxhash64("vec_id"), F.col(own)))
         rows = rows.withColumn(other, F.explode(F.sequence(F.lit(0), F.col(other) - 1)))
-        return rows.groupBy("list", "shards", "batches")
+        return rows.groupBy("shelf", "shards", "batches")
 
     def best_of_block(posted: pa.Table, asking: pa.Table) -> pa.Table:
         return _best_of_block(posted, asking, k)
@@ -206,55 +212,97 @@ def _ratio_for_recall(router: Router, sample: np.ndarray, k: int, recall: float)
 
 
 def _routed(vectors: DataFrame, route: Callable[[np.ndarray], Visits]) -> DataFrame:
-    """A copy of each row for each ``list`` that it is routed to, one of which ``is_nearest``."""
+    """A copy of each row per ``shelf`` that it is routed to, with a bit for each of its ``lists``.
+
+    ``list`` is the closest of those, and on one copy that ``is_nearest`` of all.
+    """
 
-    def to_lists(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for some in in_chunks(batch, _SCORED_QUERIES):
-                visits = route(_matrix(some["embedding"]))
-                copies = some.take(visits.point).append_column("list", pa.array(visits.centroid))
-                yield copies.append_column("is_nearest", pa.array(place_in_run(visits.point) == 0))
+    def to_shelves(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for some in (chunk for batch in batches for chunk in in_chunks(batch, _ROWS_AT_ONCE)):
+            row, number, _ = route(_matrix(some["embedding"]))
+            shelf, place = np.divmod(number, _SHELF_LISTS)
+            _, first, copy = np.unique(row << 32 | shelf, return_index=True, return_inverse=True)
+            columns = {
+                **{name: some[name].take(row[first]) for name in ("vec_id", "embedding")},
+                "shelf": shelf[first],
+                "lists": np.bincount(copy, 1 << place).astype(np.int64),
+                "list": number[first],
+                "is_nearest": place_in_run(row)[first] == 0,
+            }
+            yield pa.record_batch(columns)
 
     kind = vectors.schema["embedding"].dataType.simpleString()
-    schema = f"vec_id long, embedding {kind}, list long, is_nearest boolean"
-    return vectors.mapInArrow(to_lists, schema)
+    schema = f"vec_id long, embedding {kind}, shelf long, lists long, list long, is_nearest boolean"
+    return vectors.mapInArrow(to_shelves, schema)
 
 
 def _blocks(rows: DataFrame, block_rows: int, name: str) -> DataFrame:
-    return rows.groupBy("list").agg(F.ceil(F.count("*") / block_rows).alias(name))
+    return rows.groupBy("shelf").agg(F.ceil(F.count("*") / block_rows).alias(name))
+
+
+class _Side(NamedTuple):
+    """The vectors or the queries of a block."""
+
+    ids: np.ndarray
+    lists: np.ndarray
+    matrix: np.ndarray
+
+    @classmethod
+    def of(cls, rows: pa.Table) -> "_Side":
+        return cls(rows["vec_id"].to_numpy(), rows["lists"].to_numpy(), _matrix(rows["embedding"]))
+
+    def select(self, which: np.ndarray) -> "_Side":
+        return _Side(*(values[which] for values in self))
+
+    def in_list(self, place: int) -> np.ndarray:
+        return np.flatnonzero(self.lists >> place & 1)
 
 
 def _best_of_block(posted: pa.Table, asking: pa.Table, k: int) -> pa.Table:
-    """Each query's ``best`` vectors in a block, with the negated score as ``loss``."""
-    ids, query_ids = posted["vec_id"].to_numpy(), asking["vec_id"].to_numpy()
-    parts = [(np.empty(0, int), np.empty(0), np.empty(0, int))]
-    if len(ids) and len(query_ids):
-        vectors, queries = _matrix(posted["embedding"]), _matrix(asking["embedding"])
-        for some in in_chunks(np.arange(len(queries)), _SCORED_QUERIES):
-            query, loss, found = _top_scores(queries[some], query_ids[some], vectors, ids, k)
-            parts.append((some[query], loss, found))
-    query, loss, found = map(np.concatenate, zip(*parts))
-    starts = run_starts(query)
-    entries = pa.StructArray.from_arrays([loss, found], ["loss", "vec_id"])
-    best = pa.ListArray.from_arrays(np.append(starts, len(query)), entries)
-    return pa.table({"query_id": query_ids[query[starts]], "best": best})
-
-
-def _top_scores(
-    queries: np.ndarray, query_ids: np.ndarray, vectors: np.ndarray, ids: np.ndarray, k: int
-) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Each query's ``best`` vectors in its lists of a block, with the negated score as ``loss``."""
+    nothing = np.empty(0, int), np.empty(0), np.empty(0, int)
+    parts = [nothing]
+    if len(posted) and len(asking):
+        vectors = _Side.of(posted)
+        lists = [vectors.select(vectors.in_list(place)) for place in range(_SHELF_LISTS)]
+        for queries in map(_Side.of, in_chunks(asking, 4 * _ROWS_AT_ONCE)):
+            scored = [
+                _top_scores(queries.select(some), listed, k)
+                for place, listed in enumerate(lists)
+                if len(listed.ids)
+                for some in in_chunks(queries.in_list(place), _PAIRS_AT_ONCE // len(listed.ids) + 1)
+            ]
+            parts.append(_first_per_query(*map(np.concatenate, zip(nothing, *scored)), k))
+    query_id, loss, vec_id = map(np.concatenate, zip(*parts))
+    starts = run_starts(query_id)
+    entries = pa.StructArray.from_arrays([loss, vec_id], ["loss", "vec_id"])
+    best = pa.ListArray.from_arrays(np.append(starts, len(query_id)), entries)
+    return pa.table({"query_id": query_id[starts], "best": best})
+
+
+def _top_scores(queries: _Side, vectors: _Side, k: int) -> tuple[np.ndarray, ...]:
     # A matrix product may round equal vectors differently. It only shortlists, with a margin,
     # and the scores are then summed in the order of the coordinates.
-    rough = np.where(query_ids[:, None] == ids, -np.inf, queries @ vectors.T)
-    kth = np.partition(rough, -min(k, len(ids)))[:, -min(k, len(ids))]
-    margin = 1e-12 * np.linalg.norm(queries, axis=1) * np.linalg.norm(vectors, axis=1).max()
-    query, vector = np.nonzero((rough >= (kth - margin)[:, None]) & (rough > -np.inf))
+    rough = queries.matrix @ vectors.matrix.T
+    rough[queries.ids[:, None] == vectors.ids] = -np.inf
+    last = -min(k, len(vectors.ids))
+    norms = np.linalg.norm(queries.matrix, axis=1) * np.linalg.norm(vectors.matrix, axis=1).max()
+    enough = np.partition(rough, last)[:, last] - 1e-12 * norms
+    query, vector = np.nonzero((rough >= enough[:, None]) & (rough > -np.inf))
     score = np.zeros(len(query))
-    for of_queries, of_vectors in zip(queries.T.copy(), vectors.T.copy()):
+    for of_queries, of_vectors in zip(queries.matrix.T.copy(), vectors.matrix.T.copy()):
         score += of_queries[query] * of_vectors[vector]
-    order = np.lexsort((ids[vector], -score, query))
-    order = order[place_in_run(query[order]) < k]
-    return query[order], -score[order], ids[vector[order]]
+    return _first_per_query(queries.ids[query], -score, vectors.ids[vector], k)
+
+
+def _first_per_query(
+    query_id: np.ndarray, loss: np.ndarray, vec_id: np.ndarray, k: int
+) -> tuple[np.ndarray, ...]:
+    """The same arrays in order, without repeats and with at most ``k`` entries for a query."""
+    order = np.lexsort((vec_id, loss, query_id))
+    order = order[np.union1d(run_starts(query_id[order]), run_starts(vec_id[order]))]
+    order = order[place_in_run(query_id[order]) < k]
+    return query_id[order], loss[order], vec_id[order]
 
 
 def _best(lists: Column, k: int) -> Column:

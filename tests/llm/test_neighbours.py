@@ -45,7 +45,7 @@ def test_recall_with_clusters_unequal_norms_and_a_hot_vector(spark):
     table = spark.createDataFrame(pa.table({"vec_id": range(3000), "embedding": list(vectors)}))
     index = neighbours.build_index(table)
     assert index.postings.where("is_nearest").count() == 3000 < index.postings.count()
-    result = neighbours.search(index, table.where("vec_id % 10 = 0"), block_rows=64)
+    result = neighbours.search(index, table.where("vec_id % 10 = 0"), block_values=64 * 12)
     assert recall_of(result, vectors, range(0, 3000, 10)) >= 0.9
 
 
