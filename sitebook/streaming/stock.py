@@ -13,7 +13,7 @@ from sitebook.operators.joins import balanced_join, looked_up
 from sitebook.operators.sequences import greatest_before, with_running
 from sitebook.plans.sites import site_field
 from sitebook.sinks.tables import AppendLog, KeyedTable, VersionedTable
-from sitebook.storage import Folder
+from sitebook.storage import Folder, materialize
 from sitebook.streaming.base import StreamingJob
 
 
@@ -42,14 +42,11 @@ class DepartmentCounts(StreamingJob):
 
     def store(self, batch: DataFrame, version: int) -> None:
         known = _known_records(self.records, batch, version)
-        changes = _greatest_record(batch).join(known, "siret", "left").where(_beats(F.col("known")))
-        changes.persist()
-        try:
-            self.records.replace(changes, version)
-            moves = _tally(changes, "record", +1).union(_tally(changes, "known", -1))
-            self.counts.rewrite(_added_up(self.counts.read(before=version).union(moves)), version)
-        finally:
-            changes.unpersist()
+        latest = _greatest_record(batch).join(known, "siret", "left")
+        changes = materialize(latest.where(_beats(F.col("known"))))
+        self.records.replace(changes, version)
+        moves = _tally(changes, "record", +1).union(_tally(changes, "known", -1))
+        self.counts.rewrite(_added_up(self.counts.read(before=version).union(moves)), version)
 
     def read(self) -> DataFrame:
         return self.counts.read()
