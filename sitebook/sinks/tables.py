@@ -11,13 +11,17 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from sitebook.operators.joins import balanced_join, in_key_order, without_keys
+from sitebook.operators.joins import balanced_join, estimated_bytes, in_key_order, without_keys
 from sitebook.storage import Folder, publishing
 
 _FULL = "full"
 _CHANGES = "changes"
+_MERGED = "merged"
 _APPENDED = "appended"
 
+# A full copy is written again only once the changes take this share of its size.
+_REWRITTEN_AT_SHARE = 0.25
+
 
 class _NumberedFolders:
     """Subfolders named ``<version>-<kind>``, all with the same schema."""
@@ -90,21 +94,28 @@ class VersionedTable(_NumberedFolders):
                 self._subfolder(version, kind).remove()
 
     def _dead(self) -> dict[int, str]:
-        return self._versions(before=min(self._live(None), default=0))
+        live = self._live(None)
+        older = self._versions(before=max(live, default=0))
+        return {version: kind for version, kind in older.items() if version not in live}
 
     def _live(self, before: int | None) -> dict[int, str]:
-        """The last full copy and whatever follows it."""
+        """The last full copy and whatever follows it, less the changes that were merged."""
         versions = self._versions(before)
-        start = max((version for version, kind in versions.items() if kind == _FULL), default=0)
-        return {version: kind for version, kind in versions.items() if version >= start}
+
+        def last(*kinds: str) -> int:
+            return max((version for version, kind in versions.items() if kind in kinds), default=0)
+
+        full, start = last(_FULL), last(_FULL, _MERGED)
+        return {n: kind for n, kind in versions.items() if n == full or n >= start}
 
 
 class KeyedTable(VersionedTable):
     """A table whose rows are replaced key by key, at the cost of writing only the new ones.
 
     It consists of a full copy and the sets of changes made since. After ``max_change_sets``
-    of those the next change writes a full copy again, which keeps reading cheap. Files are in key
-    order, so a few keys can be looked up without a scan, and a read shuffles few unchanged rows.
+    of those, the next change merges them into one, which keeps reading cheap. The full copy is
+    rewritten only when they have grown to a fair share of it. Files are in key order, so a few
+    keys can be looked up without a scan, and a read shuffles few unchanged rows.
     """
 
     def __init__(self, folder: Folder, key: str, max_change_sets: int = 16):
@@ -116,8 +127,7 @@ class KeyedTable(VersionedTable):
         super().rewrite(in_key_order(rows, self.key), version)
 
     def read(self, before: int | None = None) -> DataFrame:
-        live = list(self._live(before).items())
-        return self._apply(self._load(dict(live[:1])), [self._load(dict([v])) for v in live[1:]])
+        return self._apply(*self._parts(before))
 
     def read_with_replaced(self, before: int | None = None) -> DataFrame:
         """The table's rows along with some that they replaced, which takes no join.
@@ -136,9 +146,20 @@ class KeyedTable(VersionedTable):
             changes = rows.select(*self._load(live).columns).sortWithinPartitions(self.key)
             self._publish(changes, version, _CHANGES)
         else:
-            self.rewrite(self._apply(self.read(version), [rows]), version)
+            self._compact(rows, version)
+
+    def _compact(self, rows: DataFrame, version: int | None) -> None:
+        full, *change_sets = self._parts(version)
+        if sum(map(estimated_bytes, change_sets)) < _REWRITTEN_AT_SHARE * estimated_bytes(full):
+            merged = self._apply(*change_sets, rows)
+            self._publish(in_key_order(merged, self.key), version, _MERGED)
+        else:
+            self.rewrite(self._apply(full, *change_sets, rows), version)
+
+    def _parts(self, before: int | None) -> list[DataFrame]:
+        return [self._load({version: kind}) for version, kind in self._live(before).items()]
 
-    def _apply(self, stored: DataFrame, change_sets: list[DataFrame]) -> DataFrame:
+    def _apply(self, stored: DataFrame, *change_sets: DataFrame) -> DataFrame:
         if not change_sets:
             return stored
         numbered = (rows.withColumn("_set", F.lit(n)) for n, rows in enumerate(change_sets))

@@ -94,6 +94,36 @@ def large_table(spark, tmp_path, monkeypatch):
         yield table
 
 
+def test_small_changes_are_merged_without_rewriting_the_full_copy(spark, tmp_path):
+    def numbered(start: int, end: int, seed: int):
+        keys = spark.range(start, end, numPartitions=1)
+        return keys.select(F.col("id").alias("key"), F.xxhash64("id", F.lit(seed)).alias("value"))
+
+    table, expected, history = KeyedTable(Folder(spark, tmp_path), "key", max_change_sets=2), {}, []
+    spans = [(0, 20_000), (0, 5), (3, 8), (4, 6), (19_999, 20_002), (5, 7), (6, 15_000), (0, 1)]
+    for version, span in enumerate(spans):
+        # The second call stands for a batch that is run again.
+        table.replace(numbered(*span, version), version)
+        table.replace(numbered(*span, -1), version)
+        expected |= dict(numbered(*span, version).collect())
+        history.append(sorted(expected.items()))
+
+    folders = sorted(tmp_path.iterdir())
+    kinds = " ".join(folder.name.partition("-")[2] for folder in folders)
+    assert kinds == "full changes changes merged changes merged changes full"
+    assert [Path(path) for path in table.superseded()] == folders[:-1]
+    for version in (3, 4, 5, 7):
+        assert sorted(table.read(before=version + 1).collect()) == history[version]
+
+
+def test_merged_changes_supersede_their_parts_but_not_the_full_copy(spark, large_table, tmp_path):
+    large_table.max_change_sets = 1
+    large_table.replace(spark.range(5, 15).selectExpr("id AS key", "2 AS value"))
+    large_table.remove_own_superseded()
+    assert Folder(spark, tmp_path).names() == ["0000000000-full", "0000000002-merged"]
+    assert dict(large_table.read().groupBy("value").count().collect()) == {0: 19_985, 1: 5, 2: 10}
+
+
 def shuffled_rows(plan) -> int:
     own = plan.metrics().get("shuffleRecordsWritten")
     below = (plan.children().apply(at) for at in range(plan.children().size()))
