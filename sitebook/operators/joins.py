@@ -17,6 +17,11 @@ from sitebook.storage import materialize
 # Lookups that do not grow with the register are broadcast up to this size in bytes.
 LOOKUP_BROADCAST_LIMIT = 32 * 1024 * 1024
 
+# Estimates come from compressed files, which can hide far larger rows. A side estimated above the
+# first size is measured, and is not broadcast if its rows take more than the second.
+_UNMEASURED_BYTES = 2 * 1024 * 1024
+_MOST_BROADCAST_BYTES = 64 * 1024 * 1024
+
 # Hot keys are spotted in a sample. It only decides how rows are spread, never which are kept.
 # A small table gives a larger share, or its sample would be too thin to show them.
 _SAMPLED_SHARE = 0.01
@@ -51,6 +56,12 @@ def estimated_bytes(rows: DataFrame) -> int:
     return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
 
 
+def measured_bytes(rows: DataFrame) -> int:
+    """About what the rows take uncompressed: their text and a word per field. This runs a job."""
+    size = F.octet_length(F.struct("*").cast("string")) + 8 * len(rows.columns)
+    return rows.agg(F.zeroifnull(F.sum(size))).first()[0]
+
+
 def fits_broadcast(rows: DataFrame, limit: int | None = None) -> bool:
     """Whether a table is within ``limit`` bytes, by default the session's broadcast threshold."""
     if limit is None:
@@ -93,7 +104,10 @@ def balanced_join(
     """
     keys = [on] if isinstance(on, str) else list(on)
     if fits_broadcast(right, broadcast_limit):
-        return left.join(F.broadcast(right), keys, how)
+        if _is_small_uncompressed(right):
+            return left.join(F.broadcast(right), keys, how)
+        # Spark would otherwise broadcast it on the strength of the same estimate.
+        right = right.hint("shuffle_merge")
     if left.select(*keys).dtypes != right.select(*keys).dtypes:
         raise ValueError(f"the join keys {keys} must have the same types on both sides")
 
@@ -160,13 +174,19 @@ def without_keys(rows: DataFrame, unwanted: DataFrame, key: str) -> DataFrame:
     keys = unwanted.select(F.col(key).alias("_unwanted"))
     is_listed = F.col(key) == keys["_unwanted"]
     if fits_broadcast(keys):
-        return rows.join(F.broadcast(keys), is_listed, "left_anti")
+        strategy = "broadcast" if _is_small_uncompressed(keys) else "shuffle_merge"
+        return rows.join(keys.hint(strategy), is_listed, "left_anti")
     if not _bitmap_pays(rows, unwanted, key):
         return rows.join(keys, is_listed, "left_anti")
     cleared = _by_bitmap(rows, unwanted, key, "left_semi").join(keys, is_listed, "left_anti")
     return _by_bitmap(rows, unwanted, key, "left_anti").union(cleared)
 
 
+def _is_small_uncompressed(rows: DataFrame) -> bool:
+    is_tiny = estimated_bytes(rows) <= _UNMEASURED_BYTES
+    return is_tiny or measured_bytes(rows) <= _MOST_BROADCAST_BYTES
+
+
 def _bitmap_pays(rows: DataFrame, listed: DataFrame, key: str) -> bool:
     size = estimated_bytes(rows)
     if size < _WORTH_NARROWING_BYTES:

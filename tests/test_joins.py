@@ -3,8 +3,9 @@
 import pytest
 from pyspark.sql import functions as F
 
-from sitebook.operators.joins import balanced_join, narrowed_to
+from sitebook.operators.joins import balanced_join, fits_broadcast, narrowed_to, without_keys
 from sitebook.operators.rows import first_per_group
+from sitebook.storage import materialize
 from tests.support import plan_of, settings
 
 
@@ -56,6 +57,18 @@ def test_only_a_side_within_the_limit_is_broadcast(spark, no_broadcast):
     assert "Broadcast" not in plan_of(balanced_join(left, right, "id", broadcast_limit=7_999))
 
 
+@pytest.mark.parametrize(("padding", "is_broadcast"), [(0, True), (900, False)])
+def test_a_side_that_is_small_only_on_disk_is_not_broadcast(spark, padding, is_broadcast):
+    key = F.concat(F.sha2(F.col("id").cast("string"), 256), F.lit(" " * padding)).alias("key")
+    with settings(spark, {"spark.sql.parquet.compression.codec": "zstd"}):
+        right = materialize(spark.range(90_000).select(key))
+    left = spark.range(89_990, 90_005).select(key)
+    assert fits_broadcast(right)
+    for kept in (balanced_join(left, right, "key", "left_anti"), without_keys(left, right, "key")):
+        assert ("Broadcast" in plan_of(kept)) == is_broadcast
+        assert kept.count() == 5
+
+
 def test_keys_of_different_types_are_refused(spark, no_broadcast):
     with pytest.raises(ValueError, match="same types"):
         balanced_join(spark.range(3), spark.range(3).selectExpr("int(id) AS id"), "id")
