@@ -3,32 +3,30 @@
 Texts are not encoded one by one. A task gathers the distinct words of its share of the corpus,
 replays the vocabulary's merges once over all of them (see ``merge_replay``), and assembles each
 text from its words' tokens. Nothing is shuffled, so copies and frequent words cannot skew it.
+Words are cut as for the GPT-2 family of vocabularies (see ``word_split``).
 """
 
-import array
 import base64
-from collections import defaultdict
 from collections.abc import Iterator, Mapping
-from itertools import count
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-import regex
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from sitebook.llm.blocks import as_strings, offsets_of, text_blocks
 from sitebook.llm.expressions import or_empty
 from sitebook.llm.merge_replay import MergeTable, replay
-
-# How the GPT-2 family of vocabularies cuts a text into words, across which nothing merges.
-SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+from sitebook.llm.word_split import split_words
 
 # One replay covers this much text, and needs about eight times as much memory.
 BLOCK_BYTES = 8 * 1024 * 1024
 
+# Texts are split in smaller parts, since that takes several bytes for each character.
+_SPLIT_BYTES = 256 * 1024
+
 # Texts are assembled from their words, or decoded, this many at a time.
 _ROWS_AT_ONCE = 128
 
@@ -36,19 +34,18 @@ _ROWS_AT_ONCE = 128
 class Vocabulary:
     """Tokens by their bytes. A token's rank is both its id and its place in the merge order."""
 
-    def __init__(self, ranks: Mapping[bytes, int], split_pattern: str = SPLIT_PATTERN):
+    def __init__(self, ranks: Mapping[bytes, int]):
         if any(bytes([byte]) not in ranks for byte in range(256)):
             raise ValueError("a byte-level vocabulary must have a token for each of the 256 bytes")
-        self.split_pattern = split_pattern
         self.merges = MergeTable(ranks)
         by_id = {rank: token for token, rank in ranks.items()}
         self.spellings = pa.array(map(by_id.get, range(self.merges.none)), pa.binary())
 
     @classmethod
-    def from_rank_file(cls, path: str | Path, split_pattern: str = SPLIT_PATTERN) -> "Vocabulary":
+    def from_rank_file(cls, path: str | Path) -> "Vocabulary":
         """Read a ``.tiktoken`` file. Only the machine that builds the plan needs to have it."""
         entries = (line.split() for line in Path(path).read_bytes().splitlines() if line.strip())
-        return cls({base64.b64decode(token): int(rank) for token, rank in entries}, split_pattern)
+        return cls({base64.b64decode(token): int(rank) for token, rank in entries})
 
 
 def encode(text: Column | str, vocabulary: Vocabulary, block_bytes: int = BLOCK_BYTES) -> Column:
@@ -57,11 +54,11 @@ def encode(text: Column | str, vocabulary: Vocabulary, block_bytes: int = BLOCK_
     There are no special tokens: their strings are ordinary text. A null or empty text has no
     tokens, and equal texts get equal ids wherever they lie. No other column is read.
     """
-    merges, split_pattern = vocabulary.merges, vocabulary.split_pattern
+    merges = vocabulary.merges
 
     @F.arrow_udf("array<int>")
     def bpe_encode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        return _encoded(text_blocks(batches, block_bytes), split_pattern, merges)
+        return _encoded(text_blocks(batches, block_bytes), merges)
 
     return bpe_encode(or_empty(text))
 
@@ -84,21 +81,18 @@ def round_trip(text: Column | str, vocabulary: Vocabulary) -> Column:
 
     @F.arrow_udf("ids array<int>, decoded binary")
     def bpe_round_trip(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        blocks = text_blocks(batches, BLOCK_BYTES)
-        for ids in _encoded(blocks, vocabulary.split_pattern, vocabulary.merges):
+        for ids in _encoded(text_blocks(batches, BLOCK_BYTES), vocabulary.merges):
             decoded = _decoded(ids, vocabulary.spellings)
             yield pa.StructArray.from_arrays([ids, decoded], ["ids", "decoded"])
 
     return bpe_round_trip(or_empty(text))
 
 
-def _encoded(
-    blocks: Iterator[pa.Array], split_pattern: str, merges: MergeTable
-) -> Iterator[pa.Array]:
+def _encoded(blocks: Iterator[pa.Array], merges: MergeTable) -> Iterator[pa.Array]:
     for texts in blocks:
-        # Arrow would keep the last block's buffers while the replay needs the memory.
+        data, byte_offsets, occurrences, text_offsets = _distinct_words(texts)
+        # Arrow would keep its spent buffers while the replay needs the memory.
         pa.default_memory_pool().release_unused()
-        data, byte_offsets, occurrences, text_offsets = _distinct_words(texts, split_pattern)
         tokens, token_offsets = replay(merges, data, byte_offsets)
         words = pa.ListArray.from_arrays(token_offsets, tokens)
         for start in range(0, len(texts), _ROWS_AT_ONCE):
@@ -107,16 +101,14 @@ def _encoded(
             yield pa.ListArray.from_arrays(in_order.offsets.take(cuts - cuts[0]), in_order.values)
 
 
-def _distinct_words(texts: pa.Array, split_pattern: str) -> tuple[np.ndarray, ...]:
+def _distinct_words(texts: pa.Array) -> tuple[np.ndarray, ...]:
     """The bytes of the distinct words and the texts as word numbers, each with its offsets."""
-    splitter, numbers = regex.compile(split_pattern), defaultdict(count().__next__)
-    occurrences, text_offsets = array.array("i"), [0]
-    for text in as_strings(texts):
-        occurrences.extend(map(numbers.__getitem__, splitter.findall(text, concurrent=False)))
-        text_offsets.append(len(occurrences))
-    data = np.frombuffer("".join(numbers).encode(), np.uint8)
-    byte_offsets = offsets_of([len(word.encode()) for word in numbers])
-    return data, byte_offsets, np.asarray(occurrences), np.array(text_offsets)
+    parts = [split_words(list(as_strings(part))) for part in text_blocks([texts], _SPLIT_BYTES)]
+    numbered = pa.concat_arrays([part.values for part in parts]).dictionary_encode()
+    byte_offsets = offsets_of(pc.binary_length(numbered.dictionary).to_numpy())
+    data = np.frombuffer(numbered.dictionary.buffers()[2], np.uint8, byte_offsets[-1])
+    text_offsets = offsets_of(np.concatenate([part.value_lengths() for part in parts]))
+    return data, byte_offsets, numbered.indices.to_numpy(), text_offsets
 
 
 def _decoded(sequences: pa.Array, spellings: pa.Array) -> pa.Array:

@@ -1,10 +1,12 @@
 import base64
 import os
+import sys
 from hashlib import sha256
 from pathlib import Path
 
 import numpy as np
 import pytest
+import regex
 import tiktoken
 from hypothesis import example, given, settings
 from hypothesis import strategies as st
@@ -12,6 +14,7 @@ from hypothesis import strategies as st
 from sitebook.llm import bpe, jobs
 from sitebook.llm.blocks import offsets_of
 from sitebook.llm.merge_replay import MergeTable, replay
+from sitebook.llm.word_split import SPLIT_PATTERN, split_words
 from tests.llm.corpus import ODD_TEXTS, by_id, numbered, prose, sample_rows, write_documents
 from tests.support import plan_of
 
@@ -27,9 +30,7 @@ def vocabulary():
 def library():
     lines = Path(os.environ["TOKENIZER_DIR"], jobs.RANK_FILE).read_bytes().splitlines()
     ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
-    return tiktoken.Encoding(
-        "test", pat_str=bpe.SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={}
-    )
+    return tiktoken.Encoding("test", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
 
 
 def merged_one_by_one(word: bytes, ranks: dict[bytes, int]) -> list[int]:
@@ -57,6 +58,29 @@ def test_replay_equals_greedy_merging_for_ranks_in_any_order(tokens, words):
     assert found == [merged_one_by_one(word.encode(), ranks) for word in words]
 
 
+@settings(max_examples=2_000, deadline=None)
+@given(st.lists(st.text("'''   strevmldS1é.\n\x1c\x85\u00a0½😀", max_size=12), max_size=4))
+@example(["it'", "s we'l", "l ", "", "x  'd !'m\n're've'sa"])
+def test_words_are_the_matches_of_the_pattern_in_each_text(texts):
+    expected = [[word.encode() for word in regex.findall(SPLIT_PATTERN, text)] for text in texts]
+    assert split_words(texts).to_pylist() == expected
+
+
+@pytest.mark.parametrize(("kind", "member"), [(r"\p{L}", "a"), (r"\p{N}", "1"), (r"\s", "\n")])
+def test_every_character_is_of_the_same_kind_as_for_tiktoken(kind, member):
+    characters = [chr(point) for point in range(sys.maxunicode + 1) if not 0xD800 <= point < 0xE000]
+    ranks = {byte: rank for rank, byte in enumerate(BYTES)}
+    sieve = tiktoken.Encoding("sieve", pat_str=kind, mergeable_ranks=ranks, special_tokens={})
+    words = split_words([member + one for one in characters]).value_lengths().to_pylist()
+    joining = "".join(one for one, count in zip(characters, words) if count == 1)
+    assert joining == sieve.decode(sieve.encode_ordinary("".join(characters)))
+
+
+def test_a_block_of_only_empty_texts_has_no_tokens(spark, vocabulary):
+    encoded = numbered(spark, [None, ""]).select(bpe.encode("text", vocabulary))
+    assert [row[0] for row in encoded.collect()] == [[], []]
+
+
 def test_the_job_agrees_with_tiktoken_and_decodes_back(spark, tmp_path, library):
     long = [prose(1, 200_000), "a" * 20_001, " " * 5_000 + "x", "=-" * 3_000]
     texts = ODD_TEXTS * 2 + long + [row["text"] for row in sample_rows("documents")]
