@@ -8,6 +8,8 @@
    a set goes to the groups of its first items. A large group is cut into tiles of bounded size.
 5. Each tile is joined through a prefix tree (see ``prefix_tree``). It returns a count of links
    and one edge of a spanning forest per set, never the pairs.
+6. If only the classes are wanted, a few tiles of each group come first. The largest class that
+   they find there is not joined with itself again, so a family of near copies costs linear work.
 
 Nothing is capped or sampled away. Shingles are known by 64-bit hashes.
 """
@@ -48,6 +50,7 @@ def similarity_classes(
     shingle_words: int = SHINGLE_WORDS,
     similarity: float = SIMILARITY,
     block_sets: int = BLOCK_SETS,
+    count_links: bool = True,
 ) -> DataFrame:
     """Each ``doc_id`` with its ``n_shingles``, ``component_id`` and ``n_links``.
 
@@ -56,9 +59,12 @@ def similarity_classes(
     included. A ``text`` that is null or has no word links with nothing. Rows that share an id are
     one document, with the first of their texts in code point order. A row without an id links with
     nothing and has no component. Other columns are ignored.
+
+    Counting the links within a family of distinct near copies takes work that grows with its
+    square. Without ``count_links`` the classes are the same, and there is no ``n_links``.
     """
     texts = _one_per_id(documents.select("doc_id", "text"))
-    return _classes(texts, shingle_words, similarity, block_sets)
+    return _classes(texts, shingle_words, similarity, block_sets, count_links)
 
 
 def one_per_class(
@@ -66,7 +72,8 @@ def one_per_class(
 ) -> DataFrame:
     """One row for the least id of each component, and the rows without an id, all unchanged."""
     documents = _one_per_id(documents)
-    classes = _classes(documents.select("doc_id", "text"), shingle_words, similarity, BLOCK_SETS)
+    texts = documents.select("doc_id", "text")
+    classes = _classes(texts, shingle_words, similarity, BLOCK_SETS, count_links=False)
     surplus = classes.where(F.col("doc_id") != F.col("component_id")).select("doc_id")
     return without_keys(documents, materialize(surplus), "doc_id")
 
@@ -81,7 +88,9 @@ def _one_per_id(documents: DataFrame) -> DataFrame:
     return materialize(first.union(documents.where(F.isnull("doc_id"))))
 
 
-def _classes(texts: DataFrame, width: int, similarity: float, block_sets: int) -> DataFrame:
+def _classes(
+    texts: DataFrame, width: int, similarity: float, block_sets: int, count_links: bool
+) -> DataFrame:
     if width < 1 or not 0 < similarity <= 1:
         raise ValueError("shingles need a word at least, and the similarity must be in (0, 1]")
     threshold = Fraction(similarity).limit_denominator(10**6)
@@ -95,16 +104,18 @@ def _classes(texts: DataFrame, width: int, similarity: float, block_sets: int) -
     wanted = narrowed_to(distinct, linkable, "set_id").join(linkable, "set_id", "left_semi")
     shingled = materialize(wanted.select("set_id", shingle_set("text", width).alias("shingles")))
     paths = materialize(_ordered_paths(shingled, linkable, threshold))
-    found = materialize(_join_tiles(_tiles(paths, block_sets), threshold))
+    grouped = _in_blocks(paths, block_sets)
+    if count_links:
+        linked = _counted(grouped, threshold)
+    else:
+        linked = _connected(grouped, threshold, block_sets)
 
-    edges = found.select(F.col("set_id").alias("a"), F.col("root").alias("b"))
-    components = connected_components(edges).select(F.col("node").alias("set_id"), "component")
-    linked = components.join(found.groupBy("set_id").agg(F.sum("links").alias("links")), "set_id")
+    n_links = F.zeroifnull(F.col("copies") - 1) + F.zeroifnull("links")
     return balanced_join(members, linked, "set_id", spread_by=["doc_id"]).select(
         "doc_id",
         F.col("size").alias("n_shingles"),
         F.coalesce("component", "set_id", "doc_id").alias("component_id"),
-        (F.zeroifnull(F.col("copies") - 1) + F.zeroifnull("links")).alias("n_links"),
+        *([n_links.alias("n_links")] if count_links else []),
     )
 
 
@@ -169,20 +180,90 @@ def _ordered_paths(shingled: DataFrame, sets: DataFrame, threshold: Fraction) ->
     return paths.where(F.size("groups") > 0)
 
 
-def _tiles(paths: DataFrame, block_sets: int) -> DataFrame:
-    """The sets of each tile: a group's blocks are joined two at a time."""
+def _in_blocks(paths: DataFrame, block_sets: int) -> DataFrame:
+    """Each set in each ``group`` that it shares, with its ``block`` of the group's ``blocks``."""
     members = paths.withColumn("group", F.explode("groups")).drop("groups")
-    load = F.greatest(F.count("*") / block_sets, F.sum(F.size("items")) / _BLOCK_ITEMS)
-    groups = members.groupBy("group").agg(
-        F.ceil(load).cast("int").alias("blocks"), F.count("*").alias("sets")
+    groups = _loads(members, "group").where("sets > 1")
+    blocks = _blocks_for(F.col("sets"), F.col("entries"), block_sets).alias("blocks")
+    members = balanced_join(
+        members, groups.select("group", blocks), "group", "inner", spread_by=["set_id"]
     )
-    groups = groups.where("sets > 1").drop("sets")
-    members = balanced_join(members, groups, "group", "inner", spread_by=["set_id"])
-    members = members.withColumn("block", F.pmod(F.hash("set_id"), F.col("blocks")))
-    paired = members.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
-    return paired.withColumns(
-        {"stored_block": F.least("block", "other"), "probing_block": F.greatest("block", "other")}
-    ).drop("other", "blocks")
+    return members.withColumn("block", F.pmod(F.hash("set_id"), F.col("blocks")))
+
+
+def _loads(members: DataFrame, *keys: str) -> DataFrame:
+    entries = F.sum(F.size("items")).alias("entries")
+    return members.groupBy(*keys).agg(F.count("*").alias("sets"), entries)
+
+
+def _blocks_for(sets: Column, entries: Column, block_sets: int) -> Column:
+    return F.ceil(F.greatest(sets / block_sets, entries / _BLOCK_ITEMS)).cast("int")
+
+
+def _counted(grouped: DataFrame, threshold: Fraction) -> DataFrame:
+    """Each linked ``set_id`` with its ``component`` and ``links``, from every tile."""
+    every_block = F.sequence(F.lit(0), F.col("blocks") - 1)
+    found = materialize(_join_tiles(_tiles(grouped, every_block), threshold))
+    links = found.groupBy("set_id").agg(F.sum("links").alias("links"))
+    return _components(found).join(links, "set_id")
+
+
+def _connected(grouped: DataFrame, threshold: Fraction, block_sets: int) -> DataFrame:
+    """Each linked ``set_id`` with its ``component``, without the tiles that cannot change one.
+
+    A block first meets itself and its two neighbours in a ring, which settles up to three blocks.
+    """
+    ring = [F.pmod(F.col("block") + step, F.col("blocks")) for step in (-1, 0, 1)]
+    found = materialize(_join_tiles(_tiles(grouped, F.array_distinct(F.array(*ring))), threshold))
+    components = materialize(_components(found))
+    unsettled = grouped.where(F.col("blocks") > len(ring)).join(components, "set_id", "left")
+    unsettled = materialize(unsettled.withColumn("component", F.coalesce("component", "set_id")))
+    if unsettled.isEmpty():
+        return components
+    more = materialize(_join_tiles(_tiles_around_cores(unsettled, block_sets), threshold))
+    return components if more.isEmpty() else _components(found.union(more))
+
+
+def _tiles_around_cores(members: DataFrame, block_sets: int) -> DataFrame:
+    """Tiles for all of a group but the pairs within its core, its largest ``component`` so far."""
+    groups = _loads(members, "group", "component").groupBy("group").agg(
+        F.max(F.struct("sets", "entries", "component")).alias("core"),
+        *(F.sum(load).alias(load) for load in ("sets", "entries")),
+    )
+    core = F.col("core")
+    loose = (F.col(load) - core[load] for load in ("sets", "entries"))
+    groups = groups.select(
+        "group",
+        core["component"].alias("core"),
+        _blocks_for(core["sets"], core["entries"], block_sets).alias("core_blocks"),
+        _blocks_for(*loose, block_sets).alias("loose_blocks"),
+    )
+    members = balanced_join(
+        members, groups.where("loose_blocks > 0"), "group", "inner", spread_by=["set_id"]
+    )
+
+    # The blocks of the loose sets are numbered first, and those of the core meet only them.
+    in_core, draw = F.col("component") == core, F.hash("set_id")
+    loose_blocks, core_blocks = F.col("loose_blocks"), F.col("core_blocks")
+    block = F.when(in_core, loose_blocks + F.pmod(draw, core_blocks))
+    members = members.withColumn("block", block.otherwise(F.pmod(draw, loose_blocks)))
+    met = loose_blocks + F.when(in_core, 0).otherwise(core_blocks)
+    return _tiles(members, F.sequence(F.lit(0), met - 1))
+
+
+def _tiles(members: DataFrame, other_blocks: Column) -> DataFrame:
+    """The sets of each tile: a set goes to one for each of the blocks that its own must meet."""
+    return members.withColumn("other", F.explode(other_blocks)).select(
+        "group",
+        F.least("block", "other").alias("stored_block"),
+        F.greatest("block", "other").alias("probing_block"),
+        *("block", "set_id", "size", "copies", "items"),
+    )
+
+
+def _components(found: DataFrame) -> DataFrame:
+    edges = found.select(F.col("set_id").alias("a"), F.col("root").alias("b"))
+    return connected_components(edges).select(F.col("node").alias("set_id"), "component")
 
 
 def _join_tiles(tiles: DataFrame, threshold: Fraction) -> DataFrame:

@@ -79,7 +79,10 @@ def test_the_job_matches_brute_force_on_the_sample(spark):
     assert_matches_statement(found, sql, delivery("sf0.01"))
 
 
-def test_large_families_in_many_tiles_match_brute_force(spark, no_broadcast, monkeypatch):
+@pytest.mark.parametrize("count_links", [True, False])
+def test_large_families_in_many_tiles_match_brute_force(
+    spark, no_broadcast, monkeypatch, count_links
+):
     monkeypatch.setattr(joins, "_WORTH_NARROWING_BYTES", 0)
     passage = prose(1, 60)
     texts = ODD_TEXTS * 2 + [passage] * 150 + drifting_copies(2, 70, 200)
@@ -87,8 +90,38 @@ def test_large_families_in_many_tiles_match_brute_force(spark, no_broadcast, mon
     texts += [f"{passage} {prose(seed, seed % 25)}" for seed in range(100, 160)]
     # Their 16 and 15 shingles are at and just below four fifths of the first one's 20.
     texts += [" ".join(prose(5, 24).split()[:length]) for length in (24, 20, 19)]
-    found = jaccard.similarity_classes(numbered(spark, texts), block_sets=32)
-    assert_same_rows(found, by_brute_force(dict(enumerate(texts)), 5, 80))
+    documents = numbered(spark, texts)
+    found = jaccard.similarity_classes(documents, block_sets=32, count_links=count_links)
+    expected = by_brute_force(dict(enumerate(texts)), 5, 80)
+    assert_same_rows(found, expected if count_links else [row[:3] for row in expected])
+
+
+@pytest.fixture
+def tile_rows(monkeypatch):
+    """How many sets each join of tiles has been sent."""
+    sent, join_tiles = [], jaccard._join_tiles
+
+    def counting(tiles, threshold):
+        sent.append(tiles.count())
+        return join_tiles(tiles, threshold)
+
+    monkeypatch.setattr(jaccard, "_join_tiles", counting)
+    return sent
+
+
+def test_links_that_the_first_tiles_miss_still_join_their_classes(spark, tile_rows):
+    pick, words = random.Random(0), prose(1, 14).split()
+    texts = [" ".join(pick.sample(words, pick.randint(5, 10))) for _ in range(300)]
+    found = jaccard.similarity_classes(numbered(spark, texts), 1, block_sets=6, count_links=False)
+    assert_same_rows(found, [row[:3] for row in by_brute_force(dict(enumerate(texts)), 1, 80)])
+    assert len(tile_rows) == 2 and all(tile_rows)
+
+
+def test_the_class_of_a_large_family_takes_linear_work(spark, tile_rows):
+    texts = [f"{prose(1, 60)} copy{number}" for number in range(2_000)]
+    found = jaccard.similarity_classes(numbered(spark, texts), block_sets=20, count_links=False)
+    assert_same_rows(found, [(number, 57, 0) for number in range(2_000)])
+    assert sum(tile_rows) == 3 * len(texts)
 
 
 def test_one_row_of_each_class_stays_with_all_its_columns(spark):
