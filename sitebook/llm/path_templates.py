@@ -1,15 +1,19 @@
 """Learns a tree of path templates for each host, and how purely bad each template's pages are.
 
-Numbers and ids become wildcards by their form, and any other segment does if it is rare on its
-host. Spark counts the pages under every node. Only nodes with a fixed share of their host's pages
-are kept, so even the largest host has a small tree; the pages of the others count in, and are
-judged by, their nearest kept ancestor. Sibling branches whose labels do not differ significantly
-are then merged, and each purity is smoothed towards that of its parent.
+Numbers and ids become wildcards by their form, and any other segment does if fewer than five pages
+of its host have it at that depth. Every node with five pages is kept, however large its host; the
+pages of the others count in, and are judged by, their nearest kept ancestor. From the root down,
+sibling branches whose labels do not differ significantly are merged and pool their subtrees, and
+each purity is smoothed towards that of its parent. Spark does this level by level, until a
+subtree is small enough for one task to finish.
 """
 
+import heapq
 import math
-from collections import defaultdict
+from bisect import insort
+from collections import Counter, defaultdict
 from collections.abc import Iterator
+from functools import reduce
 from typing import NamedTuple
 
 import pyarrow as pa
@@ -21,9 +25,8 @@ from sitebook.storage import materialize
 
 ANY = "*"
 
-# A segment stays literal, and a node is kept, with this many pages and this share of its host's.
+# A segment stays literal, and a node is kept, with this many pages.
 _LEAST_PAGES = 5
-_LEAST_SHARE = 0.001
 
 # A parent's purity counts as this many labels. Above a host's root stands the prior.
 _SMOOTHING = 4
@@ -32,8 +35,20 @@ _PRIOR = 0.1
 # Branches merge if their shares of bad pages are within this many standard errors.
 _SIMILAR_Z = 2.0
 
+# A subtree within both sizes is rated in one task. They decide where work is done, not its result.
+_TASK_PATHS = 20_000
+_TASK_SEGMENTS = 2_000_000
+
+# Every page carries its template, so a wider branch is named by its first segment and its width.
+_SPELT_OUT_WIDTH = 1000
+
 _ID = r"(?i)(?<![0-9a-z])(?:[0-9a-f]{8}(?:-[0-9a-f]{4}){3}-[0-9a-f]{12}|[0-9a-f]{16,}+)(?![a-z])"
 _COUNTS = ("pages", "labelled", "bad")
+_BRANCH = ["host", "branch"]
+_RATING = ["host", "path", "template", "purity"]
+
+# The way on that all siblings without children have in common.
+_DEAD_END = 0
 
 
 def path_shape(path: Column) -> Column:
@@ -48,110 +63,247 @@ def rate_shapes(shapes: DataFrame) -> DataFrame:
     ``shapes`` has one row for each, with its ``segments`` and its numbers of ``pages``, of
     ``labelled`` ones and of ``bad`` ones.
     """
-    steps = materialize(_steps(shapes))
-    nodes = steps.groupBy("host", "node", "parent", "segment", "least").agg(
-        *(F.sum(count).alias(count) for count in _COUNTS)
-    )
-    kept = nodes.where(F.isnull("parent") | (F.col("pages") >= F.col("least")))
-    node = F.struct("node", "parent", "segment", *_COUNTS)
-    trees = kept.groupBy("host").agg(F.collect_list(node).alias("nodes"))
-    ratings = pa.struct({"node": pa.int64(), "template": pa.string(), "purity": pa.float64()})
+    ends = materialize(_kept_paths(shapes))
+    paths = ends.groupBy("host", "path", "segments").agg(*_label_sums())
+    rated = materialize(reduce(DataFrame.unionByName, _rate_levels(paths)))
+    found = balanced_join(ends, rated, ["host", "path"], "inner", spread_by=["shape"])
+    template = F.when(F.col("template") == "", "/").otherwise(F.col("template"))
+    return found.select("host", "shape", template.alias("template"), "purity")
+
+
+def _label_sums() -> list[Column]:
+    return [F.sum(count).alias(count) for count in ("labelled", "bad")]
 
-    @F.arrow_udf("array<struct<node long, template string, purity double>>")
-    def merge_branches(hosts: pa.Array) -> pa.Array:
-        return pa.array([list(_rate_tree(tree.as_py())) for tree in hosts], pa.list_(ratings))
 
-    rated = trees.withColumn("nodes", merge_branches("nodes")).select("host", F.inline("nodes"))
-    along = balanced_join(steps, materialize(rated), ["host", "node"], "inner", spread_by=["shape"])
-    deepest = F.max_by(F.struct("template", "purity"), "depth").alias("deepest")
-    return along.groupBy("host", "shape").agg(deepest).select("host", "shape", "deepest.*")
+def _smoothed(bad, labelled, prior):
+    """The purity of a branch, from numbers or from columns."""
+    return (bad + _SMOOTHING * prior) / (labelled + _SMOOTHING)
+
+
+def _kept_paths(shapes: DataFrame) -> DataFrame:
+    """Each shape with the ``segments`` down to its deepest kept node, and their id ``path``."""
+    steps = materialize(_steps(shapes))
+    is_kept = (F.sum("pages") >= _LEAST_PAGES) | (F.min("depth") == 0)
+    kept = steps.groupBy("host", "node").agg(is_kept.alias("is_kept")).where("is_kept")
+    steps = balanced_join(steps, kept, ["host", "node"], "left_semi", spread_by=["shape"])
+    segments = F.sort_array(F.collect_list(F.struct("depth", "segment")))["segment"]
+    ends = steps.groupBy("host", "shape", "labelled", "bad").agg(segments.alias("segments"))
+    return ends.withColumn("path", F.xxhash64("segments"))
 
 
 def _steps(shapes: DataFrame) -> DataFrame:
-    """A row per segment of each shape, with the ``node`` that it leads to and its ``parent``."""
-    least = F.greatest(F.sum("pages") * _LEAST_SHARE, F.lit(_LEAST_PAGES))
-    hosts = shapes.groupBy("host").agg(least.alias("least"))
-    steps = balanced_join(shapes, hosts, "host", spread_by=["shape"]).select(
-        "host", "shape", "least", *_COUNTS, F.posexplode("segments").alias("depth", "segment")
+    """A row per segment of each shape, with the ``node`` that it leads to."""
+    steps = shapes.select(
+        "host", "shape", *_COUNTS, F.posexplode("segments").alias("depth", "segment")
     )
     place = ["host", "depth", "segment"]
-    literals = steps.groupBy(*place).agg((F.sum("pages") >= F.max("least")).alias("is_literal"))
+    literals = steps.groupBy(*place).agg((F.sum("pages") >= _LEAST_PAGES).alias("is_literal"))
     steps = balanced_join(steps, literals.where("is_literal"), place, spread_by=["shape"])
     is_literal = F.col("is_literal") | (F.col("depth") == 0)
     steps = steps.withColumn("segment", F.when(is_literal, F.col("segment")).otherwise(ANY))
 
     down = Window.partitionBy("host", "shape").orderBy("depth")
     prefix = F.bit_xor(F.xxhash64("depth", "segment"))
-    parent = prefix.over(down.rowsBetween(Window.unboundedPreceding, -1))
-    return steps.withColumns({"node": prefix.over(down), "parent": parent}).drop("is_literal")
+    return steps.withColumn("node", prefix.over(down)).drop("is_literal")
 
 
-class _Branch(NamedTuple):
-    """Nodes that count as one, with the segments that lead to them and on from them."""
+def _rate_levels(paths: DataFrame) -> Iterator[DataFrame]:
+    """The ratings of all paths, in parts.
 
-    segments: frozenset[str]
-    onward: frozenset[str]
-    nodes: tuple[int, ...]
-    labelled: int
-    bad: int
+    A waiting path has the ``branch`` that it has reached, with that one's ``template`` and
+    ``purity``, and the ``segments`` that are still ahead of it.
+    """
+    start = {"branch": F.lit(0), "template": F.lit(None).cast("string"), "purity": F.lit(_PRIOR)}
+    waiting = materialize(paths.withColumns(start))
+    ahead = F.size("segments")
+    # The longest path does not count, as no further level would split it.
+    is_large = (F.count("*") > _TASK_PATHS) | (F.sum(ahead) - F.max(ahead) > _TASK_SEGMENTS)
+    while True:
+        sizes = waiting.groupBy(*_BRANCH).agg(is_large.alias("is_large"))
+        large = materialize(sizes.where("is_large"))
+        if large.isEmpty():
+            yield _rate_subtrees(waiting)
+            return
+        sized = balanced_join(waiting, large, _BRANCH, spread_by=["path"])
+        yield _rate_subtrees(sized.where(F.isnull("is_large")))
+        lower = materialize(_descend(sized.where("is_large").drop("is_large")))
+        yield lower.where(ahead == 0).select(*_RATING)
+        waiting = lower.where(ahead > 0)
 
-    def merged(self, other: "_Branch") -> "_Branch":
-        return _Branch(
-            self.segments | other.segments,
-            self.onward | other.onward,
-            self.nodes + other.nodes,
-            self.labelled + other.labelled,
-            self.bad + other.bad,
-        )
-
-    def resembles(self, other: "_Branch") -> bool:
-        """Both go on alike, and a test of two proportions cannot tell their labels apart."""
-        goes_on_alike = self.onward == other.onward or self.onward & other.onward
-        if not (goes_on_alike and self.labelled and other.labelled):
-            return False
-        pooled = (self.bad + other.bad) / (self.labelled + other.labelled)
-        error = math.sqrt(pooled * (1 - pooled) * (1 / self.labelled + 1 / other.labelled))
-        return abs(self.bad / self.labelled - other.bad / other.labelled) <= _SIMILAR_Z * error
-
-
-def _rate_tree(nodes: list[dict]) -> Iterator[tuple[int, str, float]]:
-    """Each node at which pages end, with template and purity. Merged branches pool subtrees."""
-    children = defaultdict(list)
-    for node in nodes:
-        children[node["parent"]].append(node)
-
-    def branches_below(parents: tuple) -> list[_Branch]:
-        by_segment = {}
-        for node in (child for parent in parents for child in children[parent]):
-            segment, labels = node["segment"], (node["labelled"], node["bad"])
-            onward = frozenset(child["segment"] for child in children[node["node"]])
-            one = _Branch(frozenset([segment]), onward, (node["node"],), *labels)
-            by_segment[segment] = one.merged(by_segment[segment]) if segment in by_segment else one
-        return _merge_similar([by_segment[segment] for segment in sorted(by_segment)])
-
-    ends = {
-        node["node"]
-        for node in nodes
-        if node["pages"] > sum(child["pages"] for child in children[node["node"]])
+
+def _descend(paths: DataFrame) -> DataFrame:
+    """Move every path on by one segment, into the branch in which that segment is merged."""
+    stepping = paths.withColumn("segment", F.col("segments")[0])
+    siblings = materialize(_with_groups(materialize(_siblings(stepping))))
+    group = [*_BRANCH, "group"]
+    spelt_out = F.collect_list(F.when(F.col("width") <= _SPELT_OUT_WIDTH, F.col("segment")))
+    first, width = F.min("segment"), F.count("*")
+    name = (
+        F.when(width == 1, first)
+        .when(width > _SPELT_OUT_WIDTH, F.format_string("(%s|{%s more})", first, width - 1))
+        .otherwise(F.format_string("(%s)", F.array_join(F.sort_array(spelt_out), "|")))
+    )
+    groups = materialize(siblings.groupBy(*group).agg(name.alias("name"), *_label_sums()))
+    groups = groups.select(*group, F.struct("name", "labelled", "bad").alias("merged"))
+
+    members = siblings.select(*group, "segment")
+    placed = balanced_join(members, groups, group, "inner", spread_by=["segment"])
+    moved = balanced_join(
+        stepping, materialize(placed), [*_BRANCH, "segment"], "inner", spread_by=["path"]
+    )
+    lower = {
+        "branch": F.xxhash64("branch", "group"),
+        "segments": F.slice("segments", 2, F.size("segments")),
+        "template": F.concat_ws("/", "template", "merged.name"),
+        "purity": _smoothed(F.col("merged.bad"), F.col("merged.labelled"), F.col("purity")),
     }
-    path, waiting = [], [(root, 0, _PRIOR) for root in branches_below((None,))]
+    return moved.withColumns(lower).select(*paths.columns)
+
+
+def _siblings(stepping: DataFrame) -> DataFrame:
+    """A row per branch and ``segment``, with its labels and the ways ``onward`` that it shares.
+
+    Next segments that follow the very same siblings are one way, known by a hash of those.
+    """
+    edges = stepping.groupBy(*_BRANCH, "segment", F.get("segments", 1).alias("next"))
+    edges = materialize(edges.agg(*_label_sums()))
+    following = [*_BRANCH, "next"]
+    way = F.when(F.count("next") > 1, F.bit_xor(F.xxhash64("segment")))
+    ways = edges.groupBy(*following).agg(way.alias("way")).where(F.isnotnull("way"))
+    edges = balanced_join(edges, ways, following, spread_by=["segment"])
+    dead_end = F.when(F.count("next") == 0, F.array(F.lit(_DEAD_END).cast("long")))
+    onward = dead_end.otherwise(F.sort_array(F.collect_set("way")))
+    return edges.groupBy(*_BRANCH, "segment").agg(*_label_sums(), onward.alias("onward"))
+
+
+def _with_groups(siblings: DataFrame) -> DataFrame:
+    """Add the ``group`` in which each sibling is merged, and its ``width`` if it can merge at all.
+
+    The children of a hot parent stay spread over the tasks. Only their kinds meet in one.
+    """
+    siblings = siblings.withColumn("kind", F.xxhash64("labelled", "bad", "onward"))
+    mergeable = siblings.where((F.col("labelled") > 0) & (F.size("onward") > 0))
+    kinds = mergeable.groupBy(*_BRANCH, "kind", "labelled", "bad", "onward").agg(
+        F.min("segment").alias("first"), F.count("*").alias("width")
+    )
+    kind = [*_BRANCH, "kind"]
+
+    def merge_kinds(rows: pa.Table) -> pa.Table:
+        found = list(map(_Kind, *(rows[field].to_pylist() for field in _Kind._fields)))
+        firsts, widths = [None] * len(found), [None] * len(found)
+        for group in _merge_similar(found):
+            width = sum(found[at].width for at in group)
+            for at in group:
+                firsts[at], widths[at] = found[group[0]].first, width
+        return rows.select(kind).append_column("group", [firsts]).append_column("width", [widths])
+
+    schema = kinds.select(*kind, F.col("first").alias("group"), "width").schema.toNullable()
+    merged = materialize(kinds.groupBy(*_BRANCH).applyInArrow(merge_kinds, schema))
+    grouped = balanced_join(siblings.drop("onward"), merged, kind, spread_by=["segment"])
+    return grouped.withColumn("group", F.coalesce("group", "segment"))
+
+
+def _rate_subtrees(paths: DataFrame) -> DataFrame:
+    """Rate all that lies below each branch at once."""
+    below = F.collect_list(F.struct("path", "segments", "labelled", "bad")).alias("below")
+    trees = paths.groupBy(*_BRANCH, F.col("template").alias("above"), "purity").agg(below)
+    ratings = pa.struct({"ends": pa.list_(pa.int64()), "rest": pa.string(), "purity": pa.float64()})
+
+    @F.arrow_udf("array<struct<ends array<long>, rest string, purity double>>")
+    def merge_branches(subtrees: pa.Array, priors: pa.Array) -> pa.Array:
+        each = (_rate_tree(tree.as_py(), prior.as_py()) for tree, prior in zip(subtrees, priors))
+        return pa.array(list(map(list, each)), pa.list_(ratings))
+
+    rated = trees.withColumn("below", merge_branches("below", "purity"))
+    rated = rated.select("host", "above", F.inline("below"))
+    rated = rated.withColumn("template", F.concat_ws("/", "above", "rest"))
+    return rated.withColumn("path", F.explode("ends")).select(*_RATING)
+
+
+def _rate_tree(paths: list[dict], prior: float) -> Iterator[tuple[list[int], str, float]]:
+    """The paths that end at each branch, with its template and purity."""
+    names, waiting = [], [(*branch, 0, prior) for branch in _branches(paths, 0)]
     while waiting:
-        branch, depth, prior = waiting.pop()
-        names = "|".join(sorted(branch.segments))
-        path[depth:] = [names if len(branch.segments) == 1 else f"({names})"]
-        purity = (branch.bad + _SMOOTHING * prior) / (branch.labelled + _SMOOTHING)
-        yield from ((node, "/".join(path) or "/", purity) for node in branch.nodes if node in ends)
-        waiting += [(child, depth + 1, purity) for child in branches_below(branch.nodes)]
-
-
-def _merge_similar(siblings: list[_Branch]) -> list[_Branch]:
-    """From the cleanest branch on, join the latest group that it resembles or begin a new one."""
-    groups = []
-    for branch in sorted(siblings, key=lambda one: one.bad / max(one.labelled, 1)):
-        for at in reversed(range(len(groups))):
-            if groups[at].resembles(branch):
-                groups[at] = groups[at].merged(branch)
-                break
+        name, through, depth, prior = waiting.pop()
+        names[depth:] = [name]
+        labelled, bad = _labels(through)
+        purity = _smoothed(bad, labelled, prior)
+        if ends := [path["path"] for path in through if len(path["segments"]) == depth + 1]:
+            yield ends, "/".join(names), purity
+        longer = [path for path in through if len(path["segments"]) > depth + 1]
+        waiting += [(*branch, depth + 1, purity) for branch in _branches(longer, depth + 1)]
+
+
+def _labels(paths: list[dict]) -> tuple[int, int]:
+    return sum(path["labelled"] for path in paths), sum(path["bad"] for path in paths)
+
+
+def _branches(paths: list[dict], depth: int) -> Iterator[tuple[str, list[dict]]]:
+    """The name and the paths of each branch in which the segments at ``depth`` are merged."""
+    through, onward = defaultdict(list), defaultdict(set)
+    for path in paths:
+        segment, *following = path["segments"][depth : depth + 2]
+        through[segment].append(path)
+        onward[segment].update(following)
+
+    takers = Counter(way for ways in onward.values() for way in ways)
+    twins = defaultdict(list)
+    for segment, ways in onward.items():
+        shared = [way for way in ways if takers[way] > 1] if ways else [_DEAD_END]
+        labelled, bad = _labels(through[segment])
+        if labelled and shared:
+            twins[labelled, bad, frozenset(shared)].append(segment)
         else:
-            groups.append(branch)
+            yield segment, through[segment]
+
+    members = list(twins.values())
+    for group in _merge_similar([_Kind(*key, min(same), len(same)) for key, same in twins.items()]):
+        segments = sorted(segment for at in group for segment in members[at])
+        yield _name(segments), [path for segment in segments for path in through[segment]]
+
+
+def _name(segments: list[str]) -> str:
+    if len(segments) > _SPELT_OUT_WIDTH:
+        return f"({segments[0]}|{{{len(segments) - 1} more}})"
+    return segments[0] if len(segments) == 1 else f"({'|'.join(segments)})"
+
+
+class _Kind(NamedTuple):
+    """``width`` siblings from the segment ``first`` on, each with these labels and ways on."""
+
+    labelled: int
+    bad: int
+    onward: frozenset | list
+    first: str
+    width: int
+
+    def resembles(self, labelled: int, bad: int) -> bool:
+        """A test of two proportions cannot tell one sibling's labels from the given ones."""
+        pooled = (self.bad + bad) / (self.labelled + labelled)
+        error = math.sqrt(pooled * (1 - pooled) * (1 / self.labelled + 1 / labelled))
+        return abs(self.bad / self.labelled - bad / labelled) <= _SIMILAR_Z * error
+
+
+def _merge_similar(kinds: list[_Kind]) -> list[list[int]]:
+    """The groups that labelled siblings form, as positions in ``kinds``.
+
+    From the cleanest on, a sibling joins the latest group that it resembles and shares a way on
+    with, or begins a new one. That brings the group closer to its twins, so they all follow it.
+    """
+    groups, labels, holders, held = [], [], defaultdict(list), set()
+    shares = [(kind.bad / kind.labelled, kind.first) for kind in kinds]
+    for at in sorted(range(len(kinds)), key=shares.__getitem__):
+        kind = kinds[at]
+        alike = heapq.merge(*(reversed(holders[way]) for way in kind.onward), reverse=True)
+        chosen = next((group for group in alike if kind.resembles(*labels[group])), len(groups))
+        if chosen == len(groups):
+            groups.append([])
+            labels.append((0, 0))
+        groups[chosen].append(at)
+        labelled, bad = labels[chosen]
+        labels[chosen] = labelled + kind.width * kind.labelled, bad + kind.width * kind.bad
+        for way in kind.onward:
+            if (way, chosen) not in held:
+                held.add((way, chosen))
+                insort(holders[way], chosen)
     return groups

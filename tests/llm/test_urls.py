@@ -1,8 +1,10 @@
 """All addresses in this file are made up."""
 
+import random
+
 from pyspark.sql import functions as F
 
-from sitebook.llm import jobs, urls
+from sitebook.llm import jobs, path_templates, urls
 from tests.llm.corpus import by_id, prose, sample_rows
 from tests.support import assert_same_rows, delivery
 
@@ -50,6 +52,50 @@ def test_templates_carry_labels_to_unseen_urls(spark, no_broadcast):
     assert {url: (found[url].template, found[url].verdict) for url in unseen} == unseen
 
 
+def test_a_small_bad_section_is_blocked_on_a_host_of_any_size(spark):
+    def host(name: str, size: int):
+        section = "CASE WHEN id < 900 THEN 'spam' WHEN id < 950 THEN 'news/ads' ELSE 'news' END"
+        url = f"concat('http://{name}/', {section}, '/', id) AS url"
+        return spark.range(size).selectExpr(url, "id < 950 AS bad")
+
+    pages = host("small.org", 5_000).union(host("large.org", 1_000_000))
+    found = urls.judge_urls(pages, [], F.col("bad")).groupBy("host", "template", "verdict").count()
+    blocked = [("/spam/{n}", "block", 900), ("/news/ads/{n}", "block", 50)]
+    expected = [(name, *section) for name in ("small.org", "large.org") for section in blocked]
+    expected += [("small.org", "/news/{n}", "allow", 4_050)]
+    expected += [("large.org", "/news/{n}", "allow", 999_050)]
+    assert_same_rows(found, expected)
+
+
+def test_every_child_of_a_very_wide_parent_is_judged_by_its_labels(spark):
+    slug = "translate(string(id DIV 5), '0123456789', 'ghijklmnop')"
+    pages = spark.range(150_000).selectExpr(
+        f"concat('http://wide.org/', {slug}) AS url", "id DIV 5 % 10 = 1 AS bad"
+    )
+    found = urls.judge_urls(pages, [], F.col("bad")).groupBy("bad", "template", "verdict").count()
+    expected = [
+        (False, "/(g|{26999 more})", "allow", 135_000),
+        (True, "/(h|{2999 more})", "block", 15_000),
+    ]
+    assert_same_rows(found, expected)
+
+
+def test_a_tree_is_rated_alike_in_one_task_and_level_by_level(spark, no_broadcast, monkeypatch):
+    pick, rows = random.Random(1), []
+    for _ in range(500):
+        segments = [pick.choice("ghijklmnoé"[: pick.randint(2, 10)]) for _ in range(3)]
+        url = f"http://{pick.choice('aaabc')}.org/{'/'.join(segments[: pick.randint(0, 4)])}"
+        share = pick.choice([None, 0, 0.5, 1] if segments[0] < "j" else [None, 1])
+        for _ in range(pick.randint(1, 9)):
+            rows.append((url, None if share is None else pick.random() < share))
+    pages = spark.createDataFrame(rows, "url string, bad boolean")
+
+    at_once = urls.judge_urls(pages, [], F.col("bad")).collect()
+    assert any("|" in row.template for row in at_once)
+    monkeypatch.setattr(path_templates, "_TASK_PATHS", 8)
+    assert_same_rows(urls.judge_urls(pages, [], F.col("bad")), map(tuple, at_once))
+
+
 def test_the_job_judges_every_page_of_the_sample(spark):
     found = by_id(jobs.url_verdicts(spark, delivery("sf0.01")))
     pages = sample_rows("pages")
