@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from sitebook.llm.expressions import WORD, let, or_empty, packed, unpacked, words_of
 
-# Common English insults. Several have harmless senses, so only a high density rejects a text.
+# Common English insults. Several have harmless senses, so one alone rejects only a short text.
 INSULTS = (
     "asshole bastard bitch clown cretin disgusting dumbass idiot imbecile jerk loser moron "
     "pathetic scum scumbag stupid trash worthless"
@@ -90,18 +90,23 @@ MEASURES: dict[str, Callable[[Column, Column], Column]] = {
 
 
 class Rule(NamedTuple):
-    """Bounds on one of the ``MEASURES``, as a count or else in percent of the measure ``per``."""
+    """Bounds on one of the ``MEASURES``, as a count or else in percent of the measure ``per``.
+
+    ``most_count`` bounds the count beside its percentage, so that a long text cannot dilute it.
+    """
 
     name: str
     measure: str
     least: float | None = None
     most: float | None = None
     per: str | None = None
+    most_count: int | None = None
 
     def rejects(self, measured: Callable[[str], Column]) -> Column:
         def is_outside(both: Column) -> Column:
             breaches = [] if self.least is None else [100 * both[0] < self.least * both[1]]
             breaches += [] if self.most is None else [100 * both[0] > self.most * both[1]]
+            breaches += [] if self.most_count is None else [both[0] > self.most_count]
             return reduce(or_, breaches, F.lit(False))
 
         whole = measured(self.per) if self.per else F.lit(100)
@@ -118,7 +123,7 @@ RULES = (
     Rule("duplicate_lines", "n_dup_lines", most=50, per="n_lines"),
     Rule("few_letters", "n_letterless_words", most=30, per="n_words"),
     Rule("shouting", "n_capitals", most=50, per="word_chars"),
-    Rule("abusive", "n_insults", most=1, per="n_words"),
+    Rule("abusive", "n_insults", most=1, per="n_words", most_count=1),
 )
 
 

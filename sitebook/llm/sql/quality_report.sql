@@ -35,6 +35,7 @@ SELECT doc_id,
            AND 2 * len(regexp_extract_all(body, '\p{Lu}')) <= word_chars
            AND 100 * len(regexp_extract_all(body,
                '(?i)\b(asshole|bastard|bitch|clown|cretin|disgusting|dumbass|idiot|imbecile|jerk'
-               || '|loser|moron|pathetic|scum|scumbag|stupid|trash|worthless)s?\b')) <= n_words
+               || '|loser|moron|pathetic|scum|scumbag|stupid|trash|worthless)s?\b'))
+               <= least(n_words, 100)
            AS kept
 FROM split LEFT JOIN repeats USING (doc_id)

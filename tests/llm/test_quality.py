@@ -79,6 +79,15 @@ def test_each_rule_rejects_its_junk_in_any_order(spark):
         assert_same_rows(screened.select("doc_id", "rejected_by"), enumerate([None, *JUNK]))
 
 
+def test_a_long_text_does_not_dilute_repeated_insults(spark, tmp_path):
+    # The remarks are made up for the test.
+    long = prose(7, 2000)
+    texts = [f"{long} you stupid idiot", f"{long} take out the trash", f"{prose(8, 60)} you idiot"]
+    folder = write_documents(tmp_path, texts)
+    report = jobs.quality_report(spark, folder)
+    assert_same_rows(report.select("doc_id", "kept"), enumerate([False, True, False]))
+
+
 def test_rules_are_ordered_by_what_they_still_reject_per_cost():
     rules = [Rule(name, "n_words") for name in ("slow", "fast", "shadowed", "idle")]
     outcomes = [
