@@ -1,14 +1,23 @@
 """Exact density-based clustering (DBSCAN) that never lists the pairs inside a dense area.
 
-It follows the grid method of Gunawan, "A faster algorithm for DBSCAN" (2013). Cells are small
-enough for all their points to be neighbours, so a cell with enough points is core as a whole
+The plane is cut into tiles, as in He et al., "MR-DBSCAN" (2011). Each tile is clustered with a
+margin of the points around it, and clusters that meet on the seams between tiles are joined.
+Points are shuffled, not their pairs, so the bytes per point do not grow as an area fills up.
+Tiles that are too crowded for one task are clustered by joins instead.
+
+Both ways follow the grid method of Gunawan, "A faster algorithm for DBSCAN" (2013). Cells are
+small enough for all their points to be neighbours, so a cell with enough points is core as a whole
 and acts as one unit. Any other cell holds only a few points, each a unit of its own.
 """
 
-from pyspark.sql import DataFrame
+from functools import partial
+
+from pyspark import cloudpickle
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from sitebook.functions.geometry import length
+from sitebook.operators import tile_clusters
 from sitebook.operators.graphs import connected_components
 from sitebook.operators.joins import balanced_join
 from sitebook.operators.point_index import (
@@ -19,18 +28,22 @@ from sitebook.operators.point_index import (
     in_own_tile,
     in_tiles_reached,
 )
+from sitebook.operators.tile_clusters import CELL_RADII, CELLS_AHEAD, clusters_per_tile
 from sitebook.storage import materialize
 
-# The side of a cell in radii: its diagonal is just under one, and neighbours are at most two
-# cells apart.
-_CELL_RADII = 0.7
-_CELL = ["cell_x", "cell_y"]
+# The clustering of a tile travels with its tasks, so the workers need not have this package.
+cloudpickle.register_pickle_by_value(tile_clusters)
 
-# Single points meet in tiles this many radii wide.
-_TILE_RADII = 2.5
+# A tile with more points than this, its margin included, is not given to one task.
+TILE_POINTS = 500_000
 
-# Half of the cells around a cell, so that each pair of cells is looked at once.
-_CELLS_AHEAD = [(dx, dy) for dx in range(3) for dy in range(-2, 3) if (dx, dy) > (0, 0)]
+# Tiles are this many radii wide, so that their margins add about a fifth to the points.
+_TILE_RADII = 40
+_TILE = ["tile_x", "tile_y"]
+_CELL = ["cell_x", "cell_y"]
+
+# In a join, single points meet in smaller tiles, this many radii wide.
+_MEETING_RADII = 2.5
 
 
 def density_clusters(points: DataFrame, radius: float, min_points: int) -> DataFrame:
@@ -40,7 +53,79 @@ def density_clusters(points: DataFrame, radius: float, min_points: int) -> DataF
     it is that near to a core point, and otherwise ``noise``. A cluster is named by its least
     core id, and a border point joins the least cluster that it touches.
     """
-    side = _CELL_RADII * radius
+    found = _tile_clusters(materialize(points.select("id", "x", "y")), radius, min_points)
+    seam = F.when(F.col("is_core"), _seam_cell(radius)).alias("seam")
+    found = found.select("id", "is_own", "is_core", "clusters", seam)
+    found = materialize(found.where("is_own OR seam IS NOT NULL"))
+
+    # The core points of a cell are neighbours, whichever of up to four tiles found them.
+    on_seams = found.dropna(subset="seam").select("seam", F.explode("clusters").alias("cluster"))
+    meeting = on_seams.groupBy("seam").agg(F.collect_set("cluster").alias("clusters"))
+    edges = meeting.select(F.array_min("clusters").alias("a"), F.explode("clusters").alias("b"))
+    joined = materialize(connected_components(edges).select("node", "component"))
+
+    def renamed(rows: DataFrame) -> DataFrame:
+        members = rows.select("id", "is_core", F.explode("clusters").alias("node"))
+        return balanced_join(members, joined, "node", spread_by=["id"]).select(
+            "id",
+            F.when(F.col("is_core"), "core").otherwise("border").alias("role"),
+            F.coalesce("component", "node").alias("cluster"),
+        )
+
+    own, touched = found.where("is_own"), F.size("clusters")
+    between = renamed(own.where(touched > 1)).groupBy("id", "role").agg(F.min("cluster"))
+    noise = own.where(touched == 0).select("id", F.lit("noise"), F.lit(None))
+    return renamed(own.where(touched == 1)).union(between).union(noise)
+
+
+def _seam_cell(radius: float) -> Column:
+    """The cell of a point that may have neighbours in another tile, else null."""
+    side, margin = _TILE_RADII * radius, 1.001 * radius
+    across_x, across_y = (
+        grid_index(F.col(axis) - margin, side) != grid_index(F.col(axis) + margin, side)
+        for axis in "xy"
+    )
+    cell = F.struct(*(grid_index(F.col(axis), CELL_RADII * radius).alias(axis) for axis in "xy"))
+    return F.when(across_x | across_y, cell)
+
+
+def _tile_clusters(points: DataFrame, radius: float, min_points: int) -> DataFrame:
+    """The points that each tile sees, with ``is_own``, ``is_core`` and their ``clusters`` there.
+
+    The margin is two radii wide, so a tile knows which neighbours of its own points are core.
+    Farther out it may miss a core point, but never takes another point for one.
+    """
+    side = _TILE_RADII * radius
+    own_x, own_y = (F.col(f"tile_{axis}") == grid_index(F.col(axis), side) for axis in "xy")
+    seen = in_tiles_reached(points, side, 2 * radius).withColumn("is_own", own_x & own_y)
+    sizes = seen.groupBy(*_TILE).count()
+    crowded = materialize(sizes.where(F.col("count") > TILE_POINTS).select(*_TILE))
+    if crowded.isEmpty():
+        return _clusters_in_tasks(seen, radius, min_points)
+
+    small, large = (
+        balanced_join(seen, crowded, _TILE, how, spread_by=["id"])
+        for how in ("left_anti", "left_semi")
+    )
+    # The crowded tiles count as one, which sees each of their points once.
+    crowd = large.groupBy("id", "x", "y").agg(F.max("is_own").alias("is_own"))
+    return _clusters_in_tasks(small, radius, min_points).unionByName(
+        _clusters_by_joins(crowd, radius, min_points)
+    )
+
+
+def _clusters_in_tasks(seen: DataFrame, radius: float, min_points: int) -> DataFrame:
+    """Add ``is_core`` and the touched ``clusters`` within each tile, whose size is bounded."""
+    gives = seen.withColumns({"is_core": F.lit(True), "clusters": F.array("id")})
+    search = partial(clusters_per_tile, radius=radius, min_points=min_points)
+    # The hash makes the sort cheap.
+    by_tile = seen.repartition(*_TILE).sortWithinPartitions(F.xxhash64(*_TILE), *_TILE)
+    return by_tile.mapInArrow(search, gives.schema.toNullable()).drop(*_TILE)
+
+
+def _clusters_by_joins(points: DataFrame, radius: float, min_points: int) -> DataFrame:
+    """Add ``is_core`` and the touched ``clusters`` to any number of points, however crowded."""
+    side = CELL_RADII * radius
     cells = materialize(points.withColumns({f"cell_{a}": grid_index(F.col(a), side) for a in "xy"}))
     spots = materialize(_spots(cells, min_points))
     dense, sparse = spots.where("dense"), spots.where(~F.col("dense"))
@@ -53,14 +138,17 @@ def density_clusters(points: DataFrame, radius: float, min_points: int) -> DataF
         clusters.withColumn("is_core", F.lit(True))
         .unionByName(touching.select("unit", "cluster", F.lit(False).alias("is_core")))
         .groupBy("unit")
-        .agg(F.min("cluster").alias("cluster"), F.max("is_core").alias("is_core"))
+        .agg(F.collect_set("cluster").alias("clusters"), F.max("is_core").alias("is_core"))
     )
     member_spots = balanced_join(
         spots.select("x", "y", "unit"), members, "unit", "inner", spread_by=["x", "y"]
     )
     placed = balanced_join(cells, materialize(member_spots), ["x", "y"], spread_by=["id"])
-    role = F.when(F.col("is_core"), "core").when(~F.col("is_core"), "border").otherwise("noise")
-    return placed.select("id", role.alias("role"), "cluster")
+    return placed.select(
+        *points.columns,
+        F.coalesce("is_core", F.lit(False)).alias("is_core"),
+        F.coalesce("clusters", F.array()).alias("clusters"),
+    )
 
 
 def _spots(cells: DataFrame, min_points: int) -> DataFrame:
@@ -89,10 +177,10 @@ def _contacts(sparse: DataFrame, spots: DataFrame, radius: float) -> DataFrame:
 
     Only a fixed number of sparse spots fit near any spot, so the join is linear in the spots.
     """
-    others = in_own_tile(spots, _TILE_RADII * radius).select(
+    others = in_own_tile(spots, _MEETING_RADII * radius).select(
         "tile_x", "tile_y", F.struct("x", "y", "weight", "unit").alias("other")
     )
-    probes = in_tiles_reached(sparse.select("x", "y", "unit"), _TILE_RADII * radius, radius)
+    probes = in_tiles_reached(sparse.select("x", "y", "unit"), _MEETING_RADII * radius, radius)
     other = F.col("other")
     return (
         balanced_join(probes, others, ["tile_x", "tile_y"], "inner", right_repeats=True)
@@ -108,7 +196,7 @@ def _dense_contacts(dense: DataFrame, radius: float) -> DataFrame:
     ahead = F.array(
         *(
             F.struct((F.col("cell_x") + dx).alias("cell_x"), (F.col("cell_y") + dy).alias("cell_y"))
-            for dx, dy in _CELLS_AHEAD
+            for dx, dy in CELLS_AHEAD
         )
     )
     cells = dense.groupBy(*_CELL, F.col("unit").alias("other")).agg(*box_extent())

@@ -283,3 +283,50 @@ def test_density_clusters(spark, points):
     found = density_clusters(as_table(spark, points).drop("label"), radius=20, min_points=5)
 
     assert_same_rows(found, [(n, roles[n], touched[n]) for n in near])
+
+
+def clusters_by_brute_force(points: list[tuple], radius: float, min_points: int) -> list[tuple]:
+    near = {p[0]: {q[0] for q in points if distance(p, q) <= radius} for p in points}
+    cores = {n for n in near if len(near[n]) >= min_points}
+    between_cores, cluster = {n: near[n] & cores for n in cores}, {}
+    for n in sorted(cores):
+        if n not in cluster:
+            cluster |= dict.fromkeys(reachable(n, between_cores), n)
+    roles = {n: "core" if n in cores else "border" if near[n] & cores else "noise" for n in near}
+    return [(n, roles[n], min(map(cluster.get, near[n] & cores), default=None)) for n in near]
+
+
+@pytest.mark.usefixtures("tiny_batches", "no_broadcast")
+@pytest.mark.parametrize(
+    "tile_points", [10_000, 80, 0], ids=["in tasks", "crowded tiles by joins", "all by joins"]
+)
+def test_density_clusters_across_tiles(spark, points, chance, monkeypatch, tile_points):
+    monkeypatch.setattr("sitebook.operators.density.TILE_POINTS", tile_points)
+    monkeypatch.setattr("sitebook.operators.density._TILE_RADII", 5)
+    monkeypatch.setattr("sitebook.operators.tile_clusters._CHUNK_PAIRS", 50)
+    places = [p[1:3] for p in points]
+    places += [(chance.uniform(200, 800), chance.uniform(-300, 300)) for _ in range(1_100)]
+    places += [(10.0 * step, 450.0) for step in range(-60, 60)]
+    chance.shuffle(places)
+    scattered = [(n, x, y, "") for n, (x, y) in enumerate(places)]
+
+    found = density_clusters(as_table(spark, scattered).drop("label"), radius=20, min_points=5)
+
+    assert_same_rows(found, clusters_by_brute_force(scattered, 20, 5))
+
+
+def test_rows_written_per_point_do_not_grow_as_an_area_fills_up(spark, chance):
+    rows_per_point = defaultdict(float)
+
+    def counted(rows):
+        written = materialize(rows)
+        rows_per_point[size] += written.count() / size
+        return written
+
+    for size in (400, 1_600):
+        town = [(n, chance.uniform(150, 550), chance.uniform(0, 400), "") for n in range(size)]
+        with patch("sitebook.operators.density.materialize", counted):
+            found = density_clusters(as_table(spark, town).drop("label"), radius=20, min_points=5)
+        assert_same_rows(found, clusters_by_brute_force(town, 20, 5))
+    thin, full = rows_per_point.values()
+    assert full < 1.1 * thin < 3
