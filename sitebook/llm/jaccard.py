Jaccard join: shuffle the shingles of linkable sets once

Symptom: near_duplicate_classes wrote 1,142 MB of shuffle for 0.51 GB of documents, half of it while turning shared shingles into weighted items.
Evidence: The shingles were shuffled once to be counted (214 MB) and again to be joined (221 MB). Weights were then summed per set and item, a shuffle that went from 11 to 94 MB on five times the input.
Fix: Counting and joining share one shuffle, and an item is weighed once and finds its sets through one of its shingles. Hot shingles are still summed before the shuffle and joined with salt.
Effect, together with 3 more commits on this code: at 0.6 GB of input CPU 642 -> 548 s, shuffle 1.27 -> 0.89 GB, spill 0.00 -> 0.00 GB, read 2.41 -> 2.24 GB, longest task 10 -> 9 s, peak JVM execution memory of a task 352 -> 310 MB; at 6 GB of input CPU 3666 -> 3184 s, shuffle 21.87 -> 16.06 GB, spill 4.13 -> 0.00 GB, read 36.63 -> 22.70 GB, longest task 29 -> 25 s, peak JVM execution memory of a task 1242 -> 662 MB; with hot keys, at 0.6 GB of input CPU 499 -> 545 s, shuffle 1.05 -> 0.86 GB, spill 0.00 -> 0.00 GB, read 0.86 -> 0.77 GB, longest task 10 -> 11 s, peak JVM execution memory of a task 269 -> 269 MB.

@@ -25,7 +25,7 @@ from sitebook.llm.expressions import packed, unpacked
 from sitebook.llm.prefix_tree import OrderedSets, similar_sets
 from sitebook.llm.shingles import shingle_set, shingle_summary
 from sitebook.operators.graphs import connected_components
-from sitebook.operators.joins import balanced_join, narrowed_to, without_keys
+from sitebook.operators.joins import balanced_join, narrowed_to, splits_per_key, without_keys
 from sitebook.operators.rows import first_per_group
 from sitebook.storage import materialize
 
@@ -159,17 +159,7 @@ def _ordered_paths(shingled: DataFrame, sets: DataFrame, threshold: Fraction) ->
     An item is named by a hash of the sets that hold it, and its group by the least of them. Near
     copies therefore meet in a few groups, however many items they share.
     """
-    postings = shingled.select("set_id", F.explode("shingles").alias("shingle"))
-    shared = postings.groupBy("shingle").agg(
-        F.count("*").alias("holders"),
-        F.bit_xor(F.xxhash64("set_id")).alias("name"),
-        F.min("set_id").alias("group"),
-    )
-    held = balanced_join(
-        postings, shared.where("holders > 1"), "shingle", "inner", spread_by=["set_id"]
-    )
-    items = held.groupBy("set_id", "holders", "name", "group").agg(F.count("*").alias("weight"))
-
+    items = _held_items(shingled)
     from_the_end = Window.partitionBy("set_id").orderBy(F.desc("holders"), F.desc("name"))
     before = F.col("size") - F.sum("weight").over(from_the_end)
     items = items.join(sets, "set_id").withColumn("may_lead", _can_lose(before, threshold))
@@ -180,6 +170,36 @@ def _ordered_paths(shingled: DataFrame, sets: DataFrame, threshold: Fraction) ->
     return paths.where(F.size("groups") > 0)
 
 
+def _held_items(shingled: DataFrame) -> DataFrame:
+    """Each ``set_id`` with the ``holders``, ``name``, ``group`` and ``weight`` of its items.
+
+    A set holds all of an item's shingles or none, so the item is weighed once, and any one of its
+    shingles finds its sets.
+    """
+    # Counting and joining share one shuffle only if Spark adds no null check to either side.
+    postings = shingled.select("set_id", F.explode("shingles").alias("shingle"))
+    postings = postings.where(F.isnotnull("set_id") & F.isnotnull("shingle"))
+    splits = splits_per_key(postings, ["shingle"])
+    is_hot = F.lit(False) if splits is None else splits > 1
+    hot, usual = postings.where(is_hot), postings.where(~is_hot).repartition("shingle")
+
+    shared = _shared_shingles(usual).union(_shared_shingles(hot))
+    items = shared.groupBy("holders", "name", "group").agg(
+        F.count("*").alias("weight"), F.min("shingle").alias("shingle")
+    )
+    of_hot = balanced_join(hot, items, "shingle", "inner", spread_by=["set_id"])
+    return usual.join(items, "shingle").unionByName(of_hot).drop("shingle")
+
+
+def _shared_shingles(postings: DataFrame) -> DataFrame:
+    counted = postings.groupBy("shingle").agg(
+        F.count("*").alias("holders"),
+        F.bit_xor(F.xxhash64("set_id")).alias("name"),
+        F.min("set_id").alias("group"),
+    )
+    return counted.where("holders > 1")
+
+
 def _in_blocks(paths: DataFrame, block_sets: int) -> DataFrame:
     """Each set in each ``group`` that it shares, with its ``block`` of the group's ``blocks``."""
     members = paths.withColumn("group", F.explode("groups")).drop("groups")

@@ -11,8 +11,9 @@ from sitebook.llm import jaccard, jobs
 from sitebook.llm.prefix_tree import OrderedSets, similar_sets
 from sitebook.operators import joins
 from sitebook.statements import statement
+from sitebook.storage import materialize
 from tests.llm.corpus import ODD_TEXTS, numbered, prose, sample_rows, words_in
-from tests.support import assert_matches_statement, assert_same_rows, delivery
+from tests.support import assert_matches_statement, assert_same_rows, delivery, shuffled_rows
 
 
 def by_brute_force(texts: dict[int, str | None], width: int, percent: int) -> list[tuple]:
@@ -124,6 +125,33 @@ def test_the_class_of_a_large_family_takes_linear_work(spark, tile_rows):
     assert sum(tile_rows) == 3 * len(texts)
 
 
+@pytest.mark.parametrize("small_sets", [0, 4_000])
+def test_shingles_are_shuffled_once_and_a_hot_one_keeps_its_weight(spark, no_broadcast, small_sets):
+    # Sets 2n and 2n + 1 share 500 shingles. All sets hold the shingle -1, and small ones no other.
+    rows = [(n, [-1, *range(n // 2 * 500, n // 2 * 500 + 500)]) for n in range(40)]
+    rows += [(n, [-1]) for n in range(40, 40 + small_sets)]
+    shingled = materialize(spark.createDataFrame(rows, "set_id long, shingles array<long>"))
+    sets = shingled.selectExpr("set_id", "size(shingles) AS size", "1 AS copies")
+
+    paths = jaccard._ordered_paths(shingled, sets, Fraction(4, 5))
+
+    assert sum(count >= 20 * 500 for count in shuffled_rows(paths)) == 1
+    assert_same_rows(
+        paths.select("set_id", "items.holders", "items.weight"),
+        [(n, [2, len(rows)], [500, 1]) if n < 40 else (n, [len(rows)], [1]) for n, _ in rows],
+    )
+
+
+def test_odd_rows_keep_their_place_among_the_classes(spark, no_broadcast):
+    text = prose(1, 100)
+    rows = [(1, text), (1, text), (2, text), (3, f"{text} end"), (3, None), (4, None), (5, " ")]
+    documents = spark.createDataFrame([*rows, (None, text)], "doc_id long, text string")
+    linked = [(1, 96, 1, 2), (2, 96, 1, 2), (3, 97, 1, 2)]
+    alone = [(4, 0, 4, 0), (5, 0, 5, 0), (None, 96, None, 0)]
+    assert_same_rows(jaccard.similarity_classes(documents), linked + alone)
+    assert jaccard.similarity_classes(documents.limit(0)).isEmpty()
+
+
 def test_one_row_of_each_class_stays_with_all_its_columns(spark):
     text, other = prose(1, 100), prose(2, 100)
     kept = [(1, text, 7, "a"), (4, other, 7, "a"), (5, None, 7, "a"), (6, "", None, None)]

@@ -49,6 +49,25 @@ def plan_of(result: DataFrame) -> str:
     return printed.getvalue()
 
 
+def shuffled_rows(result: DataFrame) -> list[int]:
+    """Compute a result, and say how many rows each of its shuffles wrote."""
+    result.collect()
+    written, nodes = {}, [result._jdf.queryExecution().executedPlan()]
+    while nodes:
+        node = nodes.pop()
+        name, children = node.nodeName(), node.children()
+        if name == "Exchange":
+            written[node.id()] = node.metrics().apply("shuffleRecordsWritten").value()
+        elif name == "AdaptiveSparkPlan":
+            nodes.append(node.executedPlan())
+        elif name == "ReusedExchange":
+            nodes.append(node.child())
+        elif name.endswith("QueryStage"):
+            nodes.append(node.plan())
+        nodes.extend(children.apply(place) for place in range(children.size()))
+    return list(written.values())
+
+
 def connect(data_dir: str) -> duckdb.DuckDBPyConnection:
     """An in-memory DuckDB with a view of each table in the folder."""
     connection = duckdb.connect()
