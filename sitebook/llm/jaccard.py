@@ -97,11 +97,12 @@ def _classes(
     members = _equal_sets(texts, width)
     is_first = F.col("doc_id") == F.col("set_id")
     sets = members.where(is_first).select("set_id", "size", "copies")
-    distinct = without_keys(texts.dropna(subset="doc_id"), members.where(~is_first), "doc_id")
-    distinct = distinct.withColumnRenamed("doc_id", "set_id")
+    # Written down, the ids of the copies have their own size for the broadcast check.
+    copies = materialize(members.where(~is_first).select(F.col("doc_id").alias("set_id")))
+    texts = texts.dropna(subset="doc_id").withColumnRenamed("doc_id", "set_id")
 
-    linkable = materialize(_linkable(sets, distinct, width, threshold))
-    wanted = narrowed_to(distinct, linkable, "set_id").join(linkable, "set_id", "left_semi")
+    linkable = materialize(_linkable(sets, without_keys(texts, copies, "set_id"), width, threshold))
+    wanted = narrowed_to(texts, linkable, "set_id").join(linkable, "set_id", "left_semi")
     shingled = materialize(wanted.select("set_id", shingle_set("text", width).alias("shingles")))
     paths = materialize(_ordered_paths(shingled, linkable, threshold))
     grouped = _in_blocks(paths, block_sets)

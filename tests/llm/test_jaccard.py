@@ -12,6 +12,7 @@ from sitebook.llm.prefix_tree import OrderedSets, similar_sets
 from sitebook.operators import joins
 from sitebook.statements import statement
 from sitebook.storage import materialize
+from tests import support
 from tests.llm.corpus import ODD_TEXTS, numbered, prose, sample_rows, words_in
 from tests.support import assert_matches_statement, assert_same_rows, delivery, shuffled_rows
 
@@ -142,6 +143,24 @@ def test_shingles_are_shuffled_once_and_a_hot_one_keeps_its_weight(spark, no_bro
     )
 
 
+def test_a_few_copies_are_left_out_once_without_shuffling_texts(spark, monkeypatch):
+    plans = []
+
+    def recording(rows):
+        plans.append(support.plan_of(rows))
+        return materialize(rows)
+
+    monkeypatch.setattr(jaccard, "materialize", recording)
+    documents = spark.range(5_010).selectExpr("id AS doc_id", "concat('word', id % 5000) AS text")
+    # The ids of ten copies are within this size, and those of all documents are not.
+    with support.settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "8k"}):
+        found = jaccard.similarity_classes(documents).where("doc_id != component_id")
+        assert_same_rows(found, [(5_000 + number, 1, number, 1) for number in range(10)])
+
+    anti_joins = [plan for plan in plans if "LeftAnti" in plan]
+    assert len(anti_joins) == 1 and "BroadcastHashJoin LeftAnti" in anti_joins[0]
+
+
 def test_odd_rows_keep_their_place_among_the_classes(spark, no_broadcast):
     text = prose(1, 100)
     rows = [(1, text), (1, text), (2, text), (3, f"{text} end"), (3, None), (4, None), (5, " ")]
