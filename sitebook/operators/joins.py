@@ -182,6 +182,19 @@ def without_keys(rows: DataFrame, unwanted: DataFrame, key: str) -> DataFrame:
     return _by_bitmap(rows, unwanted, key, "left_anti").union(cleared)
 
 
+def distinct_rows(rows: DataFrame, key: str) -> DataFrame:
+    """The rows of ``rows.distinct()``, for a wide table in which few keys come more than once.
+
+    Only the keys are shuffled to find those that repeat. A row that misses their bitmap has no
+    copy and passes straight from the scan; the others are compared in all their columns.
+    """
+    if estimated_bytes(rows) < _WORTH_NARROWING_BYTES:
+        return rows.distinct()
+    repeated = materialize(rows.groupBy(key).count().where("count > 1").select(key))
+    compared = _by_bitmap(rows, repeated, key, "left_semi").distinct()
+    return _by_bitmap(rows, repeated, key, "left_anti").union(compared)
+
+
 def _is_small_uncompressed(rows: DataFrame) -> bool:
     is_tiny = estimated_bytes(rows) <= _UNMEASURED_BYTES
     return is_tiny or measured_bytes(rows) <= _MOST_BROADCAST_BYTES

@@ -3,14 +3,15 @@
 import pytest
 
 from sitebook import Register
+from sitebook.operators import joins
 from sitebook.quality.drift import release_drift
 from sitebook.quality.identifiers import with_confirmed_repairs
 from sitebook.quality.links import link_problems
 from sitebook.quality.profile import text_column_profile
 from sitebook.quality.towns import usual_town_names
-from sitebook.quality.validation import validate_sites
+from sitebook.quality.validation import validate_sites, with_broken_rules
 from sitebook.storage import Folder
-from tests.support import assert_same_rows, rows_of
+from tests.support import assert_same_rows, rows_of, settings, shuffled_rows
 from tests.tables import links, positions, stock, table, units
 
 
@@ -31,6 +32,36 @@ def test_a_sound_stock_leaves_an_empty_but_readable_quarantine(spark, tmp_path):
     assert spark.read.parquet(str(tmp_path / "quarantine")).isEmpty()
 
 
+def test_validation_shuffles_only_the_records_whose_siret_repeats(no_broadcast, monkeypatch):
+    monkeypatch.setattr(joins, "_WORTH_NARROWING_BYTES", 0)
+    records = [dict(siret=f"{number:014d}") for number in range(1_000)]
+    checked = with_broken_rules(stock(*records, *records[:10]))
+
+    assert sum(shuffled_rows(checked)) < 50
+    assert_same_rows(checked.drop("broken_rules"), stock(*records))
+
+
+def test_validation_merges_only_equal_records_with_or_without_a_siret(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(joins, "_WORTH_NARROWING_BYTES", 0)
+    sound = [dict(siret="1" * 14), dict(siret="1" * 14, town=None), dict(siret="2" * 14)]
+    unsound = [dict(siret=None), dict(siret=None, town="POISSY"), dict(siret="")]
+    unsound += [dict(siret="1" * 14, state=None)]
+    sites = stock(*sound, *unsound * 2, *sound[:1] * 200)
+
+    validated = validate_sites(sites, Folder(spark, tmp_path / "odd"))
+
+    assert_same_rows(validated.accepted.drop("broken_rules"), stock(*sound))
+    assert_same_rows(validated.quarantine.drop("broken_rules"), stock(*unsound))
+    assert all(rows.isEmpty() for rows in validate_sites(stock(), Folder(spark, tmp_path / "none")))
+
+
+def test_validation_leaves_the_limit_on_open_files_as_it_was(spark, tmp_path):
+    limit = "spark.sql.maxConcurrentOutputFileWriters"
+    with settings(spark, {limit: "1"}):
+        validate_sites(stock(dict(siret="1" * 14), dict(siret="1")), Folder(spark, tmp_path))
+        assert spark.conf.get(limit) == "1"
+
+
 def test_validation_names_a_missing_column(spark, tmp_path):
     with pytest.raises(ValueError, match="dateDebut"):
         validate_sites(stock().drop("dateDebut"), Folder(spark, tmp_path))
