merge_geolocation_release: shuffle each code once, as a plain column

Symptom: Storing one release and merging the next wrote and read 127 MB of shuffle for 47 MB of input.
Evidence: Choosing a site's best row sent its three codes twice, as a struct of values and as a nested sort key. Each release took 50 MB, against 26 MB for as many stored rows.
Fix: The best row is chosen by first_per_group over the four plain columns, which still reduces a repeated siret before the shuffle. The structs for the comparison are built after the join. Nothing is broadcast.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 346 -> 283 s, shuffle 1.32 -> 0.72 GB, spill 0.00 -> 0.00 GB, read 0.35 -> 0.35 GB, longest task 9 -> 6 s, peak JVM execution memory of a task 403 -> 268 MB; at 6 GB of input CPU 1130 -> 957 s, shuffle 7.86 -> 4.31 GB, spill 0.00 -> 0.00 GB, read 2.23 -> 2.19 GB, longest task 19 -> 15 s, peak JVM execution memory of a task 470 -> 470 MB; with hot keys, at 1 GB of input CPU 333 -> 299 s, shuffle 1.32 -> 0.72 GB, spill 0.00 -> 0.00 GB, read 0.35 -> 0.35 GB, longest task 8 -> 6 s, peak JVM execution memory of a task 403 -> 268 MB.

@@ -1,10 +1,11 @@
 """Stored tables that take the update feed and the monthly geolocation releases."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from sitebook.layout import EDITED_AT, REQUIRED_ESTABLISHMENT_COLUMNS
 from sitebook.maintenance.records import VERSION, newer_records, stock_records
+from sitebook.operators.rows import first_per_group
 from sitebook.plans.extract import Enrichment
 from sitebook.sinks.tables import KeyedTable, VersionedTable
 from sitebook.storage import Folder, materialize
@@ -63,22 +64,22 @@ class GeolocationStore:
     def load(self, release: DataFrame) -> None:
         """Start from a release, unless the store has been started before."""
         inserted = F.lit("inserted").alias("merge_action")
-        self.table.rewrite(_best_codes(release).select("siret", "released.*", inserted), version=0)
+        self.table.rewrite(_best_codes(release).select("*", inserted), version=0)
 
     def merge(self, release: DataFrame) -> None:
         """Take a release's codes, and keep the sites that it dropped.
 
         A release names nearly every site, so the table is rewritten in one outer join.
         """
-        stored = self.table.read().select("siret", F.struct(*RELEASE_CODES).alias("stored"))
-        old, new = F.col("stored"), F.col("released")
+        stored, released = self.table.read().alias("stored"), _best_codes(release).alias("released")
+        old, new = _codes_of("stored"), _codes_of("released")
         action = (
             F.when(old.isNull(), "inserted")
             .when(new.isNull(), "retained")
             .when(old == new, "unchanged")
             .otherwise("updated")
         )
-        merged = stored.join(_best_codes(release), "siret", "full").select(
+        merged = stored.join(released, "siret", "full").select(
             "siret", F.coalesce(new, old).alias("codes"), action.alias("merge_action")
         )
         self.table.rewrite(merged.select("siret", "codes.*", "merge_action"))
@@ -88,9 +89,12 @@ class GeolocationStore:
 
 
 def _best_codes(release: DataFrame) -> DataFrame:
-    nulls_last = F.struct(*(F.struct(F.isnull(code), code) for code in RELEASE_CODES))
-    return (
-        release.where(F.col("siret").isNotNull())
-        .groupBy("siret")
-        .agg(F.min_by(F.struct(*RELEASE_CODES), nulls_last).alias("released"))
-    )
+    rows = release.where(F.col("siret").isNotNull()).select("siret", *RELEASE_CODES)
+    order = [F.asc_nulls_last(code) for code in RELEASE_CODES]
+    return first_per_group(rows, ["siret"], order, 1, "place").drop("place")
+
+
+def _codes_of(side: str) -> Column:
+    """The codes on one side of the join, or null if that side lacks the site."""
+    codes = F.struct(*(f"{side}.{code}" for code in RELEASE_CODES))
+    return F.when(F.isnotnull(f"{side}.siret"), codes)

@@ -1,5 +1,6 @@
 """Stored tables end up the same however the feed is cut, ordered, repeated or interrupted."""
 
+import re
 from datetime import date, datetime
 
 import pytest
@@ -14,7 +15,7 @@ from sitebook.maintenance.stores import EstablishmentStore, ExtractStore, Geoloc
 from sitebook.plans.extract import Enrichment
 from sitebook.sinks.tables import VersionedTable
 from sitebook.storage import Folder
-from tests.support import assert_same_rows, rows_of
+from tests.support import assert_same_rows, plan_of, rows_of
 from tests.tables import positions, stock, units, updates
 
 OLD, NEW = datetime(2025, 1, 1), datetime(2026, 1, 10)
@@ -90,6 +91,46 @@ def test_merging_a_release_again_changes_no_code(spark, awkward_delivery, tmp_pa
     assert set(rows_of(store.read(), "merge_action")) == {("retained",), ("unchanged",)}
 
 
+def test_a_merge_shuffles_each_code_once_and_reduces_repeats_before(spark, tmp_path, monkeypatch):
+    plans, rewrite = [], VersionedTable.rewrite
+
+    def recording(table, rows, version=None):
+        plans.append(plan_of(rows))
+        rewrite(table, rows, version)
+
+    monkeypatch.setattr(VersionedTable, "rewrite", recording)
+    store = GeolocationStore(Folder(spark, tmp_path))
+    store.load(positions(dict(siret="1"), dict(siret="2")))
+    store.merge(positions(dict(siret="2"), dict(siret="3")))
+
+    shuffled_columns = re.findall(r"\) Exchange\nInput \[(\d+)\]", "".join(plans))
+    assert shuffled_columns == ["4"] * 3
+    assert all("row_number(), 1, Partial" in plan for plan in plans)
+
+
+def test_a_merge_puts_null_codes_last_and_tells_them_from_a_missing_site(spark, tmp_path):
+    blank = dict(quality=None, zone=None, commune=None)
+    earlier = [dict(siret="wiped"), dict(siret="blank", **blank), dict(siret="gone", **blank)]
+    later = [dict(siret=siret, **blank) for siret in ("wiped", "blank", "new", "several")]
+    later += [dict(siret="several", quality="2", zone=""), dict(siret="several", zone=None)]
+    later += [dict(siret="several", commune=None), dict(siret="several", commune="")]
+    store = GeolocationStore(Folder(spark, tmp_path))
+
+    store.load(positions(*earlier * 2, dict(siret=None)))
+    store.merge(positions(*later * 2, dict(siret=None)))
+
+    expected = [
+        ("blank", None, None, None, "unchanged"),
+        ("gone", None, None, None, "retained"),
+        ("new", None, None, None, "inserted"),
+        ("several", "11", "HZ", "", "inserted"),
+        ("wiped", None, None, None, "updated"),
+    ]
+    assert_same_rows(store.read(), expected)
+    store.merge(positions())
+    assert_same_rows(store.read(), [(*row[:-1], "retained") for row in expected])
+
+
 def test_an_interrupted_purge_is_completed_and_logs_each_site_once(spark, tmp_path, monkeypatch):
     sites = stock(
         dict(siret="public", diffusion=None, siren=None),
