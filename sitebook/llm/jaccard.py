Jaccard join: keep the exploded shingles out of a broadcast

Symptom: At Spark's default broadcast threshold, near_duplicate_classes could broadcast every shingle of the linkable sets.
Evidence: Spark sizes exploded rows by their compressed files, and on a small table explain() showed the shingles as the broadcast side of their join with the items.
Fix: That join is always a sort-merge join, over the shuffle that counting the shingles has already made.
Effect, together with 3 more commits on this code: at 0.6 GB of input CPU 642 -> 548 s, shuffle 1.27 -> 0.89 GB, spill 0.00 -> 0.00 GB, read 2.41 -> 2.24 GB, longest task 10 -> 9 s, peak JVM execution memory of a task 352 -> 310 MB; at 6 GB of input CPU 3666 -> 3184 s, shuffle 21.87 -> 16.06 GB, spill 4.13 -> 0.00 GB, read 36.63 -> 22.70 GB, longest task 29 -> 25 s, peak JVM execution memory of a task 1242 -> 662 MB; with hot keys, at 0.6 GB of input CPU 499 -> 545 s, shuffle 1.05 -> 0.86 GB, spill 0.00 -> 0.00 GB, read 0.86 -> 0.77 GB, longest task 10 -> 11 s, peak JVM execution memory of a task 269 -> 269 MB.

@@ -189,7 +189,9 @@ def _held_items(shingled: DataFrame) -> DataFrame:
         F.count("*").alias("weight"), F.min("shingle").alias("shingle")
     )
     of_hot = balanced_join(hot, items, "shingle", "inner", spread_by=["set_id"])
-    return usual.join(items, "shingle").unionByName(of_hot).drop("shingle")
+    # Spark sizes the postings by their compressed files, and might otherwise broadcast them.
+    of_usual = usual.join(items.hint("shuffle_merge"), "shingle")
+    return of_usual.unionByName(of_hot).drop("shingle")
 
 
 def _shared_shingles(postings: DataFrame) -> DataFrame:

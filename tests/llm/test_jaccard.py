@@ -143,6 +143,11 @@ def test_shingles_are_shuffled_once_and_a_hot_one_keeps_its_weight(spark, no_bro
     )
 
 
+def test_shingles_are_not_broadcast_for_the_small_size_of_their_files(spark):
+    shingled = materialize(spark.range(50).selectExpr("id AS set_id", "sequence(0L, 99) shingles"))
+    assert "BroadcastExchange" not in support.plan_of(jaccard._held_items(shingled))
+
+
 def test_a_few_copies_are_left_out_once_without_shuffling_texts(spark, monkeypatch):
     plans = []
 
